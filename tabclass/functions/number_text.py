@@ -16,7 +16,7 @@ _PLAIN_BIGINT = literal(rf"\A *+{_WHOLE} *+\z")
 _BIGINT = literal(rf"\A *+{_WHOLE}(?:\.0)? *+\z")
 _DOUBLE = literal(rf"\A *+{_DECIMAL} *+\z")
 
-# Inferred types from the narrowest to the widest; ``type_rank`` counts them from 1.
+# Inferred types from the narrowest to the widest.
 TYPES_BY_RANK = ("bigint", "double", "string")
 
 
@@ -31,8 +31,7 @@ def parse(text: str, data_type: str) -> str:
 
 
 def type_rank(text: str) -> str:
-    """The rank of the narrowest type that holds a text's value, or 0 for null."""
-    return f"""CASE WHEN {text} IS NULL THEN 0Y
-                    WHEN {text} RLIKE {_PLAIN_BIGINT} THEN 1Y
-                    WHEN {parse(text, "double")} IS NOT NULL THEN 2Y
-                    ELSE 3Y END"""
+    """The place in ``TYPES_BY_RANK`` of the narrowest type that holds a text's value."""
+    return f"""CASE WHEN {text} RLIKE {_PLAIN_BIGINT} THEN 0
+                    WHEN {parse(text, "double")} IS NOT NULL THEN 1
+                    ELSE 2 END"""

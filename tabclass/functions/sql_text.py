@@ -67,7 +67,7 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"array_compact({array_of(marks, 'STRING')})"
 
 
-def stacked(values: Mapping[str, str], name_column: str, value_columns: str) -> str:
+def stacked(values: Mapping[str | int, str], name_column: str, value_columns: str) -> str:
     """A generator of one row per entry: its name, then its comma-separated expressions."""
     rows = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
     return f"stack({len(values)}, {rows}) AS ({name_column}, {value_columns})"

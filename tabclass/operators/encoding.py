@@ -6,7 +6,7 @@ feature is the index of its one set indicator; the indicators that are zero are
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import accumulate
 
@@ -25,7 +25,6 @@ from tabclass.functions.sql_text import (
 )
 from tabclass.operators.joins import lookup, row_bytes
 from tabclass.operators.ordering import arrange, running_totals
-from tabclass.operators.selection import category_cells
 from tabclass.schema import Roles, require_columns
 from tabclass.storage.scratch import checkpoint
 
@@ -70,9 +69,8 @@ class Encoder:
     def fit(cls, rows: DataFrame, roles: Roles) -> Encoder:
         """Learn every non-null value of the categorical features and the label, in one pass."""
         require_columns(rows.columns, roles.labelled)
-        cells = category_cells(rows, [*roles.categorical, roles.label]).where("category IS NOT NULL")
-        counts = cells.groupBy("column_name", "category").agg(F.expr("count(*) AS n"))
-        return cls(roles, checkpoint(counts))
+        counts = per_category(rows, [*roles.categorical, roles.label], ["count(*) AS n"])
+        return cls(roles, checkpoint(counts.where("category IS NOT NULL")))
 
     @property
     def n_classes(self) -> int:
@@ -156,20 +154,16 @@ class Encoder:
         marked = self.index(rows, targets).selectExpr("*", f"{unseen} AS unseen")
         return marked.drop(*targets.values())
 
-    def unseen_cells(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """``column_name`` and ``category`` of every unseen value, beside the ``keep`` columns."""
-        targets = self._feature_targets
-        cells = {name: f"{as_text(name)}, {index}" for name, index in targets.items()}
-        return (
-            self.index(rows, targets)
-            .selectExpr(*map(quote, keep), stacked(cells, "column_name", "category, _index"))
-            .where(f"_index = {UNSEEN}")
-            .drop("_index")
+    def unseen_report(self, rows: DataFrame, key: str) -> DataFrame:
+        """Every unseen value, with the number of distinct keys that carry it and the lowest one."""
+        cells = self._unseen_cells(rows, key).distinct()
+        return cells.groupBy("column_name", "category").agg(
+            F.expr("count(*) AS n"), F.min(quote(key)).alias(f"first_{key}")
         )
 
     def require_seen(self, rows: DataFrame) -> None:
         """Fail, naming column and value, if any row has a null or unseen category."""
-        cell = self.unseen_cells(rows).first() if self.roles.categorical else None
+        cell = self._unseen_cells(rows).first() if self.roles.categorical else None
         if cell is not None:
             raise UnseenCategoryError(f"unseen category in {cell.column_name}: {cell.category!r}")
 
@@ -181,6 +175,16 @@ class Encoder:
     def _numbered(self) -> DataFrame:
         return number_categories(self.counts, max(self.widths.values()))
 
+    def _unseen_cells(self, rows: DataFrame, *keep: str) -> DataFrame:
+        targets = self._feature_targets
+        cells = {name: f"{as_text(name)}, {index}" for name, index in targets.items()}
+        return (
+            self.index(rows, targets)
+            .selectExpr(*map(quote, keep), stacked(cells, "column_name", "category, _index"))
+            .where(f"_index = {UNSEEN}")
+            .drop("_index")
+        )
+
     def _values_of(self, name: str) -> DataFrame:
         values = self._numbered.where(f"column_name = {literal(name)}")
         return values.selectExpr("category AS _category", "category_index AS _index")
@@ -201,6 +205,24 @@ class Encoder:
         return listed
 
 
+def per_category(
+    rows: DataFrame, columns: Sequence[str], aggregates: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """SQL ``aggregates`` for every ``column_name`` and ``category`` of several columns at once."""
+    require_columns(rows.columns, columns)
+    values = array_of(map(as_text, columns), "STRING")
+    return (
+        rows.selectExpr("*", f"posexplode({values}) AS (_column_no, _category)")
+        .groupBy("_column_no", "_category", *map(quote, by))
+        .agg(*map(F.expr, aggregates))
+        .selectExpr(
+            f"{text_array(columns)}[_column_no] AS column_name",
+            "_category AS category",
+            "* EXCEPT (_column_no, _category)",
+        )
+    )
+
+
 def number_categories(values: DataFrame, max_width: int) -> DataFrame:
     """Add ``category_index``: a distinct ``category``'s place within its ``column_name``, from 0."""
     arranged = arrange(values.selectExpr("*", "1L AS one"), ["column_name"], "category", max_width)

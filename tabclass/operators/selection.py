@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tabclass.functions.sql_text import as_double, as_text, quote, quoted, stacked
+from tabclass.functions.sql_text import as_double, quote, quoted
 from tabclass.functions.validity import all_present, missing_names
 from tabclass.schema import Roles, require_columns
 
@@ -56,12 +54,5 @@ def select_by_role(rows: DataFrame, roles: Roles) -> DataFrame:
     )
 
 
-def category_cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    """One row per input row and column: the ``keep`` expressions, ``column_name`` and ``category``."""
-    require_columns(rows.columns, columns)
-    values = {name: as_text(name) for name in columns}
-    return rows.selectExpr(*keep, stacked(values, "column_name", "category"))
-
-
 def _doubles(roles: Roles) -> list[str]:
     return [f"{as_double(name)} AS {quote(name)}" for name in roles.numeric]

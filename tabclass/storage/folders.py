@@ -80,10 +80,10 @@ class Folder:
         matches = files.globStatus(path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def names(self) -> list[str]:
-        """The names of everything directly inside this folder."""
-        files, path = (self / "*")._locate()
-        return [status.getPath().getName() for status in files.globStatus(path) or ()]
+    def random_children(self) -> list[Folder]:
+        """The subfolders that are named like those from ``new_child``."""
+        files, path = (self / ("[0-9a-f]" * 32))._locate()
+        return [self / status.getPath().getName() for status in files.globStatus(path) or ()]
 
     @contextmanager
     def new_child(self, keep: bool = True) -> Iterator[Folder]:

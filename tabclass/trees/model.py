@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import array_of, literal, quoted
+from tabclass.functions.validity import all_present
 from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
 from tabclass.schema import Roles, require_columns
@@ -23,7 +24,7 @@ INLINE_DEPTH = 48
 INLINE_TREES = 32
 
 # Jobs that send every row through every tree refuse more trees than this.
-MAX_COMPARED_TREES = 10_000
+MAX_COMPARED_TREES = 1_000
 
 
 class Trees:
@@ -82,6 +83,10 @@ class Trees:
     def n_nodes(self) -> int:
         return self.nodes.count() if self._listed is None else len(self._listed)
 
+    def fingerprint(self) -> int:
+        """A value that changes when any node does."""
+        return self.nodes.selectExpr(f"bit_xor(xxhash64({', '.join(NODE_COLUMNS)}))").first()[0]
+
     @cached_property
     def n_bytes(self) -> int:
         """The memory that the ``NODE_COLUMNS`` take."""
@@ -101,6 +106,12 @@ class Trees:
         kept = quoted(name for name in rows.columns if name not in END_COLUMNS)
         return self._router.route(rows).selectExpr(*kept, "_end.*")
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Like ``route``, with the class as ``predicted`` and a ``status``: scored or bad_number."""
+        status = f"IF({all_present(rows, self.roles.numeric)}, 'scored', 'bad_number')"
+        routed = self.route(rows).withColumnRenamed("node_class", "predicted")
+        return routed.withColumn("status", F.expr(status))
+
     def route_through_all(self, rows: DataFrame) -> DataFrame:
         """Route a copy of every row through every tree."""
         model_ids = array_of(map(literal, self.model_ids()), "BIGINT")
