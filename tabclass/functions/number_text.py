@@ -7,31 +7,34 @@ optional sign and ASCII digits, with perhaps spaces around it.
 from __future__ import annotations
 
 from tabclass.functions.sql_text import literal
+from tabclass.functions.validity import INFINITY
 
 # Up to 18 digits always fit a bigint. Exports often write whole numbers with a trailing ".0".
 _WHOLE = r"[+-]?[0-9]{1,18}"
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-_PLAIN_BIGINT = literal(rf"\A *+{_WHOLE} *+\z")
-_BIGINT = literal(rf"\A *+{_WHOLE}(?:\.0)? *+\z")
-_DOUBLE = literal(rf"\A *+{_DECIMAL} *+\z")
+_PLAIN_BIGINT = literal(rf"\A *{_WHOLE} *\z")
+_BIGINT = literal(rf"\A *{_WHOLE}(?:\.0)? *\z")
+_DOUBLE = literal(rf"\A *{_DECIMAL} *\z")
 
 # Inferred types from the narrowest to the widest.
 TYPES_BY_RANK = ("bigint", "double", "string")
 
 
-def parse(text: str, data_type: str) -> str:
-    """The value of a text expression under a declared type; null if it is no such number."""
+def is_number(text: str, data_type: str) -> str:
+    """Whether a text expression holds a bigint, or a finite double."""
     if data_type == "bigint":
-        return f"IF({text} RLIKE {_BIGINT}, try_cast(substring_index({text}, '.', 1) AS BIGINT), NULL)"
-    if data_type == "double":
-        number = f"try_cast({text} AS DOUBLE)"
-        return f"IF({text} RLIKE {_DOUBLE} AND abs({number}) < {literal(float('inf'))}, {number}, NULL)"
-    return text
+        return f"({text} RLIKE {_BIGINT})"
+    return f"({text} RLIKE {_DOUBLE} AND abs(try_cast({text} AS DOUBLE)) < {INFINITY})"
+
+
+def value_of(text: str, data_type: str) -> str:
+    """A text expression under a declared type. Numbers must have passed ``is_number``."""
+    if data_type == "bigint":
+        return f"try_cast(substring_index({text}, '.', 1) AS BIGINT)"
+    return f"try_cast({text} AS {data_type})"
 
 
 def type_rank(text: str) -> str:
     """The place in ``TYPES_BY_RANK`` of the narrowest type that holds a text's value."""
-    return f"""CASE WHEN {text} RLIKE {_PLAIN_BIGINT} THEN 0
-                    WHEN {parse(text, "double")} IS NOT NULL THEN 1
-                    ELSE 2 END"""
+    return f"CASE WHEN {text} RLIKE {_PLAIN_BIGINT} THEN 0 WHEN {is_number(text, 'double')} THEN 1 ELSE 2 END"

@@ -71,3 +71,12 @@ def stacked(values: Mapping[str | int, str], name_column: str, value_columns: st
     """A generator of one row per entry: its name, then its comma-separated expressions."""
     rows = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
     return f"stack({len(values)}, {rows}) AS ({name_column}, {value_columns})"
+
+
+def unfused(expression: str) -> str:
+    """The same value, but its projection is left out of whole-stage code generation.
+
+    Spark fuses a stage into one Java method, and the JVM never compiles a method over 8,000 bytes.
+    A very large projection therefore runs several times faster on its own, which a lambda forces.
+    """
+    return f"transform(array(0), _unused -> {expression})[0]"

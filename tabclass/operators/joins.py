@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tabclass.functions.sql_text import quote
+from tabclass.functions.sql_text import any_of, quote
 from tabclass.storage.scratch import settle
 
 # A table is broadcast only if it is known to hold no more than this.
@@ -68,9 +68,10 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     hot = F.broadcast(settle(commonest.selectExpr(*on, salts), partitions))
 
     # The partition number is the same when a task is retried, and also tells exact copies apart.
-    salted = rows.join(hot, on, "left").selectExpr(
-        "* EXCEPT (_salts)", "pmod(spark_partition_id(), coalesce(_salts, 1)) AS _salt"
-    )
+    # A null key matches nothing, so such rows may go anywhere.
+    has_null = any_of(f"{quote(name)} IS NULL" for name in on)
+    salt = f"pmod(spark_partition_id(), IF({has_null}, {partitions}, coalesce(_salts, 1))) AS _salt"
+    salted = rows.join(hot, on, "left").selectExpr("* EXCEPT (_salts)", salt)
     copies = table.join(hot, on, "left").selectExpr(
         "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     )

@@ -26,7 +26,7 @@ _HASH_DIGITS = 32
 # Each counting pass looks at three more hex digits, so it returns up to 4,096 counts per cut.
 _DIGITS_PER_PASS = 3
 # Once this few rows share a cut's prefix, the next pass fetches their whole hashes.
-_FETCH_ROWS = 100_000
+FETCH_ROWS = 100_000
 
 
 def row_hash(key: str, seed: int) -> str:
@@ -56,7 +56,7 @@ class ShuffledOrder:
             if digits == _HASH_DIGITS:
                 return [f"({self._hash} <= '{prefix}')" for prefix in prefixes]
             near = self._hashes.where(f"left(hash, {digits}) IN ({', '.join(map(literal, prefixes))})")
-            few = all(counts[prefix] <= _FETCH_ROWS for prefix in prefixes)
+            few = all(counts[prefix] <= FETCH_ROWS for prefix in prefixes)
             digits = _HASH_DIGITS if few else min(digits + _DIGITS_PER_PASS, _HASH_DIGITS)
             counts = _prefix_counts(near, digits)
 

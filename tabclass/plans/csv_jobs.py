@@ -11,18 +11,18 @@ from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import SparkSession
 
+from tabclass.functions.sql_text import literal
 from tabclass.plans.ingest import parsed_csv, write_csv_records
 from tabclass.plans.reporting import write_metrics
 from tabclass.plans.training import DEFAULTS, Settings, fit_on_split, predict_labelled
 from tabclass.schema import Field, Roles, require_columns
 from tabclass.sources import csv_files
+from tabclass.storage.folders import Folder
 from tabclass.storage.versions import Version, Versions
 from tabclass.trees.classifier import read_tree
 from tabclass.trees.model import Trees
 
-# A line's side of the split follows from its file's name, so moving the folder changes nothing.
-_LINE_KEY = "line_key"
-_LINE_KEY_VALUE = "concat(substring_index(file, '/', -1), ':', line_no)"
+_LINE_KEY = "_line_key"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,9 @@ def train_from_csv(
         [csv_files.folder_fingerprint(spark, input_folder), list(map(astuple, fields))],
         lambda version: write_csv_records(version, input_folder, fields, required=roles.labelled),
     )
-    table = records.read("records").selectExpr("*", f"{_LINE_KEY_VALUE} AS {_LINE_KEY}")
+    # A line's side of the split follows from its place below the folder, wherever that folder lies.
+    file_name = f"substring_index(file, {literal(Folder(spark, input_folder).url_path() + '/')}, -1)"
+    table = records.read("records").selectExpr("*", f"{file_name} || ':' || line_no AS {_LINE_KEY}")
 
     def fit(version: Version) -> None:
         fitted = fit_on_split(table, roles, settings)

@@ -21,8 +21,8 @@ from tabclass.storage.versions import Version, Versions
 
 def load_records(records: DataFrame, fields: Sequence[Field], output: str) -> Version:
     """Publish positional records as ``records``, their ``column_types`` and a ``quarantine``."""
-    versions = Versions(records.sparkSession, output)
-    with cached(type_records(records, fields)) as typed, versions.publish() as version:
+    typed = _raw_only_if_bad(type_records(records, fields), "cells")
+    with cached(typed), Versions(records.sparkSession, output).publish() as version:
         good = typed.where(IS_OK).drop("cells", "status", "offending")
         bad = typed.where(f"NOT {IS_OK}")
         version.write_all(
@@ -65,5 +65,10 @@ def parsed_csv(
             "status": F.expr(f"IF({has_gaps}, 'incomplete', status)"),
             "offending": F.expr(f"IF({has_gaps}, {missing_names(parsed, required)}, offending)"),
         }
-        with cached(parsed.withColumns(verdict)) as checked:
+        with cached(_raw_only_if_bad(parsed.withColumns(verdict), "text")) as checked:
             yield checked
+
+
+def _raw_only_if_bad(rows: DataFrame, raw: str) -> DataFrame:
+    """Only the quarantine needs the raw input, so good rows are cached without it."""
+    return rows.withColumn(raw, F.expr(f"IF({IS_OK}, NULL, {raw})"))

@@ -21,7 +21,7 @@ from tabclass.operators.sampling import assign_folds, hold_out
 from tabclass.operators.selection import complete_rows
 from tabclass.plans.training import DEFAULTS, Settings, fit_on_split, predict_labelled, prepare
 from tabclass.schema import Roles, require_columns
-from tabclass.session import concurrently
+from tabclass.session import concurrently, spread
 from tabclass.sources.tables import literal_table
 from tabclass.storage.scratch import checkpoint
 from tabclass.storage.versions import Version, Versions
@@ -61,7 +61,7 @@ def cross_validate(
         lambda: Encoder.fit(rows, roles),
         lambda: assign_folds(rows, roles.key, n_folds, settings.seed),
     )
-    training = _for_models(folded, f"array_remove(sequence(0L, {n_folds - 1}L), fold)")
+    training = _for_models(spread(folded), f"array_remove(sequence(0L, {n_folds - 1}L), fold)")
     trees = Trees.fit_each(training, encoder, settings.max_depth)
     predictions = predict_labelled(trees, folded.withColumn("model_id", F.col("fold")), "fold")
 
@@ -103,7 +103,7 @@ def learning_curve(
     first_model = " ".join(f"WHEN {within} THEN {no}L" for no, within in enumerate(shares))
     last_model = literal(len(sizes) - 1)
 
-    training = _for_models(split.train, f"sequence(CASE {first_model} END, {last_model})")
+    training = _for_models(spread(split.train), f"sequence(CASE {first_model} END, {last_model})")
     trees = Trees.fit_each(training, encoder, settings.max_depth)
     scores = _scores(trees, _for_models(split.test, f"sequence(0L, {last_model})"))
     return _describe_models(scores, zip(percents, sizes), ["train_percent", "n_train"])
@@ -126,7 +126,7 @@ def feature_ablation(
         models = ", ".join(str(no) for no, dropped in enumerate(variants.values()) if name in dropped)
         blank = "0" if name in roles.numeric else "NULL"
         blanked[name] = F.expr(f"IF(model_id IN ({models}), {blank}, {quote(name)})")
-    training = _for_models(split.train, all_models).withColumns(blanked)
+    training = _for_models(spread(split.train), all_models).withColumns(blanked)
     trees = Trees.fit_each(training, encoder, settings.max_depth)
 
     slots = {
@@ -154,7 +154,7 @@ def backtest_by_quarter(
         lambda: sorted(rows.groupBy("_quarter").count().collect()),
     )
     quarters = array_of((literal(quarter) for quarter, _ in sizes[1:]), "BIGINT")
-    training = _for_models(rows, quarters).where("_quarter < model_id")
+    training = _for_models(spread(rows), quarters).where("_quarter < model_id")
     trees = Trees.fit_each(training, encoder, settings.max_depth)
 
     roots = trees.nodes.where("node_path = 'T'").selectExpr("model_id", "n AS n_train")

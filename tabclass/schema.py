@@ -20,6 +20,13 @@ def require_columns(available: Iterable[str], needed: Iterable[str]) -> None:
         raise MissingColumnError(f"missing column(s): {', '.join(missing)}")
 
 
+def reserve_columns(used: Iterable[str], added: Iterable[str]) -> None:
+    """Fail if a step would add a column whose name the caller's own columns already use."""
+    clashes = sorted({name.lower() for name in used} & set(added))
+    if clashes:
+        raise ValueError(f"rename the column(s) {', '.join(clashes)}: this step adds its own")
+
+
 @dataclass(frozen=True)
 class Field:
     """A declared column of text input. ``raw_name`` is its name in files, by default ``name``."""

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tabclass.functions.number_text import parse
-from tabclass.functions.sql_text import literal, names_where, quote
-from tabclass.schema import Field
+from tabclass.functions.number_text import is_number, value_of
+from tabclass.functions.sql_text import literal, names_where, quote, unfused
+from tabclass.schema import Field, reserve_columns
 
 IS_OK = "status = 'ok'"
 
@@ -26,25 +26,18 @@ def type_cells(
     is set; else ``bad_number`` if a number is unreadable, with those fields in ``offending``; else
     ``ok``. The typed columns are null unless it is ``ok``.
     """
-    marks = ", ".join(map(literal, null_marks))
-    texts = (
-        f"IF(problem IS NOT NULL OR {cell} IN ({marks}), NULL, {cell}) AS _text{no}"
-        for no, cell in enumerate(cells)
-    )
-    values = (f"{parse(f'_text{no}', field.data_type)} AS _value{no}" for no, field in enumerate(fields))
+    reserve_columns((field.name for field in fields), [*keep, "status", "offending"])
+    is_given = f"NOT IN ({', '.join(map(literal, null_marks))})"
     unreadable = {
-        field.name: f"_text{no} IS NOT NULL AND _value{no} IS NULL"
-        for no, field in enumerate(fields)
+        field.name: f"NOT {is_number(cell, field.data_type)} AND {cell} {is_given}"
+        for cell, field in zip(cells, fields)
         if field.is_number
     }
+    offending = f"IF(problem IS NULL, {names_where(unreadable)}, array()) AS offending"
+    is_ok = "problem IS NULL AND size(offending) = 0"
     typed = (
-        f"IF(size(offending) = 0, _value{no}, NULL) AS {quote(field.name)}"
-        for no, field in enumerate(fields)
-    )
-    status = "coalesce(problem, IF(size(offending) = 0, 'ok', 'bad_number')) AS status"
-    return (
-        rows.selectExpr(*keep, "problem", *texts)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{names_where(unreadable)} AS offending")
-        .selectExpr(*keep, status, "offending", *typed)
+        f"IF({is_ok} AND {cell} {is_given}, {value_of(cell, field.data_type)}, NULL) AS {quote(field.name)}"
+        for cell, field in zip(cells, fields)
     )
+    status = unfused(f"IF({is_ok}, 'ok', coalesce(problem, 'bad_number'))")
+    return rows.selectExpr("*", offending).selectExpr(*keep, f"{status} AS status", "offending", *typed)

@@ -102,6 +102,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def url_path(self) -> str:
+        """The absolute path as it appears in the URLs that Spark gives for the files below it."""
+        files, path = self._locate()
+        return files.makeQualified(path).toUri().getRawPath()
+
     def _locate(self) -> tuple[Any, Any]:
         """Hadoop's file system and path objects for this folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

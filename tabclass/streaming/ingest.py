@@ -41,7 +41,7 @@ def ingest_csv(
             files.apply(batch, _account(parsed, fields))
 
     def read() -> DataFrame:
-        return files.read() if files.has(0) else spark.createDataFrame([], _ACCOUNT_SCHEMA)
+        return spark.createDataFrame([], _ACCOUNT_SCHEMA) if files.last_load() is None else files.read()
 
     return Feed(start_batches(csv_files.stream_text(spark, folder), load, output, every), read)
 

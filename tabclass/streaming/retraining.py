@@ -10,7 +10,6 @@ from tabclass.functions.sql_text import literal, quoted
 from tabclass.operators import outcomes as pairing
 from tabclass.operators.selection import complete_rows
 from tabclass.schema import Roles
-from tabclass.session import cached, concurrently
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.storage.scratch import scratch_folder
 from tabclass.storage.versions import Versions
@@ -19,97 +18,79 @@ from tabclass.trees.classifier import Classifier
 
 log = logging.getLogger(__name__)
 
+_PREDICTION = ("request_id", "prospect_id", "model_version", "status", "predicted", "yes_share")
 
-def score_and_retrain(
-    requests: DataFrame,
-    outcomes: DataFrame,
-    history: DataFrame,
-    roles: Roles,
-    output: str,
-    refit_share: float = 0.01,
-    max_depth: int | None = 8,
-    every: str | None = None,
-) -> Feed:
-    """Score each request once, with the model that is current when it arrives.
 
-    The first model is fitted on the labelled ``history``. Once the prospects with a new or corrected
-    outcome amount to ``refit_share`` of its training rows, the next is fitted on the history plus all
-    labelled requests. It is published in ``<output>/model`` and takes over from the following batch.
-    Every prediction names its ``model_version``.
-    """
-    job = _Retraining(history, roles, output, refit_share, max_depth)
-    # One query reads both streams, so a batch that runs again sees the same rows and the same model.
-    events = (
-        requests.dropDuplicates(["request_id"])
-        .selectExpr("struct(*) AS request")
-        .unionByName(
-            outcomes.dropDuplicates(["outcome_id"]).selectExpr("struct(*) AS outcome"),
-            allowMissingColumns=True,
-        )
-    )
-    return Feed(start_batches(events, job.handle, output, every), job.predictions)
+class LiveModel:
+    """Two independent streams around one model folder: ``score`` reads it and ``learn`` writes it.
 
+    The first model is fitted on the labelled ``history``. Once the prospects with a new or corrected
+    outcome amount to ``refit_share`` of a model's training rows, the next is fitted on the history
+    plus all labelled requests. Scoring carries on meanwhile, and switches at its next batch.
 
-class _Retraining:
-    """The stored state of the job. Every step of a batch can be repeated without effect."""
+    All state lies in ``output``, so either stream can be stopped and started again at any time.
+    """
 
     def __init__(
-        self, history: DataFrame, roles: Roles, output: str, refit_share: float, max_depth: int | None
+        self,
+        history: DataFrame,
+        roles: Roles,
+        output: str,
+        refit_share: float = 0.01,
+        max_depth: int | None = 8,
     ):
-        self.spark = history.sparkSession
-        self.history = complete_rows(history, roles).selectExpr(quoted(roles.labelled))
-        self.roles = roles
-        self.refit_share = refit_share
-        self.max_depth = max_depth
-        self.scored = LoadedTable(self.spark, f"{output}/predictions")
-        self.outcomes = LoadedTable(
-            self.spark, f"{output}/outcomes", pairing.PROSPECT, pairing.OUTCOME_VERSION
+        self._spark = history.sparkSession
+        self._history = complete_rows(history, roles).selectExpr(quoted(roles.labelled))
+        self._roles = roles
+        self._output = output
+        self._refit_share = refit_share
+        self._max_depth = max_depth
+        self._scored = LoadedTable(self._spark, f"{output}/predictions")
+        self._outcomes = LoadedTable(
+            self._spark, f"{output}/outcomes", pairing.PROSPECT, pairing.OUTCOME_VERSION
         )
-        self.models = Versions(self.spark, f"{output}/model")
+        self._loaded: dict[int, Classifier] = {}
+        self.models = Versions(self._spark, f"{output}/model")
         if self.models.latest() is None:
-            self.publish_model(self.history, batch=-1)
-        self.load_model()
-
-    def predictions(self) -> DataFrame:
-        return self.scored.read().select(
-            "request_id", "prospect_id", "model_version", "status", "predicted", "yes_share"
-        )
-
-    def handle(self, events: DataFrame, batch: int) -> None:
-        with cached(events):
-            requests = events.where("request IS NOT NULL").select("request.*").drop(self.roles.label)
-            scored = self.model.score(requests, unseen="ignore").selectExpr(
-                "*", f"{literal(self.version.number)} AS model_version"
-            )
-            reported = events.where("outcome IS NOT NULL").select("outcome.*")
-            current = pairing.current_outcomes(reported, self.roles.label)
-            concurrently(
-                events.sparkSession,
-                lambda: self.scored.apply(batch, scored),
-                lambda: self.outcomes.apply(batch, current.selectExpr("*", f"{batch}L AS batch")),
-            )
-        if self.is_refit_due():
-            self.refit(batch)
-
-    def is_refit_due(self) -> bool:
-        n_new = self.outcomes.read().where(f"batch > {self.version.notes['batch']}").count()
-        return n_new > 0 and n_new >= self.refit_share * self.version.notes["n_train"]
-
-    def refit(self, batch: int) -> None:
-        labelled = pairing.label_requests(self.scored.read(), self.outcomes.read(), self.roles)
-        fresh = complete_rows(labelled, self.roles).selectExpr(quoted(self.roles.labelled))
-        with scratch_folder(self.spark) as scratch:
-            self.publish_model(self.history.unionByName(scratch.write(fresh)), batch)
-        self.load_model()
-
-    def publish_model(self, rows: DataFrame, batch: int) -> None:
-        model = Classifier.fit(rows, self.roles, self.max_depth)
+            self._fit_and_publish(self._history, batch=-1)
+
+    def score(self, requests: DataFrame, every: str | None = None) -> Feed:
+        """Predict each request once, with the model that is current; ``model_version`` names it."""
+        first_copies = requests.drop(self._roles.label).dropDuplicates(["request_id"])
+        query = start_batches(first_copies, self._score_batch, f"{self._output}/scoring", every)
+        return Feed(query, lambda: self._scored.read().select(*_PREDICTION))
+
+    def learn(self, outcomes: DataFrame, every: str | None = None) -> Feed:
+        """Keep each prospect's current outcome, and publish a new model whenever one is due."""
+        first_copies = outcomes.dropDuplicates(["outcome_id"])
+        query = start_batches(first_copies, self._learn_batch, f"{self._output}/learning", every)
+        return Feed(query, self._outcomes.read)
+
+    def _score_batch(self, requests: DataFrame, batch: int) -> None:
+        version = self.models.current()
+        if version.number not in self._loaded:
+            self._loaded = {version.number: Classifier.read_from(version)}
+        scored = self._loaded[version.number].score(requests, unseen="ignore")
+        self._scored.apply(batch, scored.selectExpr("*", f"{literal(version.number)} AS model_version"))
+
+    def _learn_batch(self, outcomes: DataFrame, batch: int) -> None:
+        current = pairing.current_outcomes(outcomes, self._roles.label)
+        self._outcomes.apply(batch, current.selectExpr("*", f"{literal(batch)} AS batch"))
+        if self._scored.last_load() is None or not self._is_refit_due():
+            return
+        # Outcomes are matched afresh at every refit, since a request may arrive after its outcome.
+        labelled = pairing.label_requests(self._scored.read(), self._outcomes.read(), self._roles)
+        fresh = complete_rows(labelled, self._roles).selectExpr(quoted(self._roles.labelled))
+        with scratch_folder(self._spark) as scratch:
+            self._fit_and_publish(self._history.unionByName(scratch.write(fresh)), batch)
+
+    def _is_refit_due(self) -> bool:
+        last_fit = self.models.current().notes
+        n_new = self._outcomes.read().where(f"batch > {last_fit['batch']}").count()
+        return n_new > 0 and n_new >= self._refit_share * last_fit["n_train"]
+
+    def _fit_and_publish(self, rows: DataFrame, batch: int) -> None:
+        model = Classifier.fit(rows, self._roles, self._max_depth)
         n_train = model.tree.nodes.selectExpr("max(n)").first()[0]
-        if n_train is None:
-            raise ValueError("the history has no complete row to fit a first model on")
         version = model.save(self.models.folder.path, batch=batch, n_train=n_train)
         log.info("published model %d, fitted on %d rows", version.number, n_train)
-
-    def load_model(self) -> None:
-        self.version = self.models.current()
-        self.model = Classifier.read_from(self.version)

@@ -32,7 +32,7 @@ def match_outcomes(
     tree: Trees,
     output: str,
     days: int = 30,
-    salts: int = 8,
+    salts: int = 4,
     every: str | None = None,
 ) -> Feed:
     """Append to ``<output>/matches`` each prediction with every outcome decided within ``days``.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.validity import missing_names
 from tabclass.operators.encoding import Encoder
-from tabclass.schema import Roles
+from tabclass.schema import Roles, reserve_columns
 from tabclass.storage.versions import Version, Versions
 from tabclass.trees.model import Trees
 
@@ -28,6 +28,8 @@ class Classifier:
     def fit(cls, rows: DataFrame, roles: Roles, max_depth: int | None = None) -> Classifier:
         """Learn the categories and grow the tree on the same complete rows."""
         encoder = Encoder.fit(rows, roles)
+        if not encoder.n_classes:
+            raise ValueError("there is no labelled row to fit on")
         return cls(encoder, Trees.fit(rows, encoder, max_depth))
 
     @property
@@ -44,6 +46,7 @@ class Classifier:
         """
         if unseen not in get_args(UnseenPolicy):
             raise ValueError(f"unseen must be one of {get_args(UnseenPolicy)}, not {unseen!r}")
+        reserve_columns(self.roles.features, ["unseen", "n_unseen", "offending"])
         if unseen == "error":
             self.encoder.require_seen(records)
         is_refused = "size(unseen) > 0" if unseen == "refuse" else "false"

@@ -77,7 +77,7 @@ def gain_importance(tree: Trees) -> DataFrame:
 def permutation_importance(tree: Trees, labelled: DataFrame, seed: int = SEED) -> DataFrame:
     """The accuracy that is left when each row takes one feature from a random other row.
 
-    A row is routed again only for the features on its own path, since no other can change its end.
+    A row is routed again only if a feature on its own path changes; nothing else can move it.
     """
     roles = tree.roles
     is_right = f"int(node_class = {as_text(roles.label)})"
@@ -90,8 +90,10 @@ def permutation_importance(tree: Trees, labelled: DataFrame, seed: int = SEED) -
     on_path_bytes = tree.n_bytes + 8 * len(roles.features) * tree.n_nodes()
     routed = tree.route(_with_donors(labelled, tree, seed))
     # Trial -1 changes nothing. Every row has it, and it supplies the row count and base accuracy.
+    differs = " ".join(f"WHEN {no} THEN {c} != _donor.{c}" for no, c in enumerate(quoted(roles.features)))
+    worth_trying = f"filter(coalesce(_on_path, array()), _no -> CASE _no {differs} END)"
     trials = lookup(routed, on_path, ["node_path"], n_bytes=on_path_bytes).selectExpr(
-        "*", "explode(array_append(coalesce(_on_path, array()), -1)) AS _trial"
+        "*", f"explode(array_append({worth_trying}, -1)) AS _trial"
     )
     swapped = trials.selectExpr(
         "_trial",

@@ -78,15 +78,14 @@ class _Growth:
             max_depth=max_depth,
             tolerance=splits.TIE_TOLERANCE,
         )
-        n_rows = examples.count()
-        rows_per_core = n_rows // parallelism(examples.sparkSession) + 1
+        self.n_rows = examples.count()
+        rows_per_core = self.n_rows // parallelism(examples.sparkSession) + 1
         fits_memory = _TASK_NUMBERS // (len(roles.features) + 3 * encoder.n_classes) + 1
         self.task_rows = task_rows or min(fits_memory, max(_MIN_TASK_ROWS, 2 * rows_per_core))
         # A tree with more than a core's share of the table never goes to one task whole.
         self.root_rows = min(self.task_rows, rows_per_core)
         # The open nodes of a level share no rows, which bounds their number.
-        self.max_open = n_rows // self.root_rows
-        self.max_counts = splits.max_value_counts(examples, encoder, n_rows)
+        self.max_open = self.n_rows // self.root_rows
 
     def run(self) -> DataFrame:
         large = self.examples.groupBy("model_id").count().where(f"count > {self.root_rows}")
@@ -145,7 +144,8 @@ class _Growth:
             )
         )
         searched = counts.limit(0) if depth == self.rules.max_depth else counts
-        candidates = splits.candidate_splits(searched, self.rules.n_numeric, self.max_counts)
+        max_counts = splits.max_value_counts(counts, self.n_rows)
+        candidates = splits.candidate_splits(searched, self.rules.n_numeric, max_counts)
         best = splits.best_splits(candidates).withColumnRenamed("node", "split_node")
         return (
             classes.join(best, F.expr("node = split_node AND n_majority < n"), "left")
@@ -217,7 +217,7 @@ class _Growth:
         rules = self.rules
         return (
             rows.drop("node")
-            .repartition(4 * self.max_open + 1, "model_id", "node_path")
+            .repartitionByRange(2 * self.max_open + 1, "model_id", "node_path")
             .groupBy("model_id", "node_path")
             .applyInArrow(
                 lambda group: subtree.grow_subtree(group, rules),

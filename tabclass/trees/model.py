@@ -11,7 +11,7 @@ from tabclass.functions.sql_text import array_of, literal, quoted
 from tabclass.functions.validity import all_present
 from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
-from tabclass.schema import Roles, require_columns
+from tabclass.schema import Roles, require_columns, reserve_columns
 from tabclass.trees.growth import grow
 from tabclass.trees.paths import ROOT
 from tabclass.trees.routing import END_COLUMNS, BroadcastRouter, ExpressionRouter, JoinRouter, Router
@@ -39,6 +39,7 @@ class Trees:
     def __init__(self, nodes: DataFrame, roles: Roles, model_id: int | None = None):
         """``model_id`` names the tree if ``nodes`` holds just one; rows then need not name it."""
         require_columns(nodes.columns, NODE_COLUMNS)
+        reserve_columns(roles.labelled, ["model_id", *END_COLUMNS])
         self.nodes = nodes
         self.roles = roles
         self.model_id = model_id
@@ -108,6 +109,7 @@ class Trees:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Like ``route``, with the class as ``predicted`` and a ``status``: scored or bad_number."""
+        reserve_columns(self.roles.features, ["status", "predicted"])
         status = f"IF({all_present(rows, self.roles.numeric)}, 'scored', 'bad_number')"
         routed = self.route(rows).withColumnRenamed("node_class", "predicted")
         return routed.withColumn("status", F.expr(status))

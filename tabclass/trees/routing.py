@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabclass.functions.sql_text import array_of, as_double, as_text, literal, text_array
+from tabclass.functions.sql_text import array_of, as_double, as_text, literal, text_array, unfused
 from tabclass.functions.validity import all_present
 from tabclass.operators.joins import lookup, row_bytes
 from tabclass.schema import Roles, require_columns
@@ -57,10 +57,8 @@ class ExpressionRouter:
         routable = all_present(rows, self._roles.numeric)
         choice = f"CASE WHEN NOT {routable} THEN CAST(NULL AS INT) {trees} END"
         ends = json.dumps([{name: node[name] for name in END_COLUMNS} for node in self._nodes])
-        # Inside a lambda the conditions are evaluated one by one. Generated code would put the
-        # whole tree into one method, too long for the JVM to compile and several times slower.
         return (
-            rows.selectExpr("*", f"transform(array(0), _unused -> {choice})[0] AS _place")
+            rows.selectExpr("*", f"{unfused(choice)} AS _place")
             .withColumn("_end", F.get(F.from_json(F.lit(ends), f"ARRAY<{_END_TYPE}>"), "_place"))
             .drop("_place")
         )

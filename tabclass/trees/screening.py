@@ -26,10 +26,8 @@ _DISTRIBUTION_STEPS = 2_000
 def best_split_per_slot(rows: DataFrame, encoder: Encoder, n_rows: int) -> DataFrame:
     """``slot, feature, category, threshold, gain, n_left`` for each slot that divides the rows."""
     n_numeric = len(encoder.roles.numeric)
-    examples = encode_examples(rows, encoder, "0L AS node")
-    counts = checkpoint(splits.value_counts(examples))
-    max_counts = splits.max_value_counts(examples, encoder, n_rows)
-    candidates = splits.candidate_splits(counts, n_numeric, max_counts)
+    counts = checkpoint(splits.value_counts(encode_examples(rows, encoder, "0L AS node")))
+    candidates = splits.candidate_splits(counts, n_numeric, splits.max_value_counts(counts, n_rows))
     numbers = splits.best_splits(candidates.where(f"feature_no < {n_numeric}"), ["node", "feature_no"])
     indicators = candidates.where(f"feature_no >= {n_numeric}").select(numbers.columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.operators import ordering
-from tabclass.operators.encoding import UNSEEN, Encoder
+from tabclass.operators.encoding import UNSEEN
 
 # Gains that differ by no more than this are equal.
 TIE_TOLERANCE = 1e-12
@@ -31,12 +31,11 @@ def value_counts(examples: DataFrame) -> DataFrame:
     return feature_cells(examples).groupBy(*_SEARCH, "value", "label").agg(F.expr("count(*) AS n"))
 
 
-def max_value_counts(examples: DataFrame, encoder: Encoder, n_rows: int) -> int:
-    """About how many counts one feature of one node may have. Small tables need no pass to tell."""
+def max_value_counts(stored_counts: DataFrame, n_rows: int) -> int:
+    """A bound on the counts that one feature of one node has. Small tables need no job to tell."""
     if n_rows <= ordering.WINDOW_ROWS:
         return n_rows
-    estimates = (f"approx_count_distinct(features[{no}])" for no in range(len(encoder.roles.features)))
-    return min(n_rows, max(examples.selectExpr(*estimates).first()) * encoder.n_classes)
+    return stored_counts.groupBy(*_SEARCH).count().agg(F.max("count")).first()[0]
 
 
 def candidate_splits(counts: DataFrame, n_numeric: int, max_counts: int) -> DataFrame:
