@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabclass.operators.ordering import latest_per_key
-from tabclass.storage.versions import Versions
+from tabclass.storage.versions import Version, Versions
 
 # Whenever this many parts of one size have piled up, they are written as one.
-_MERGE_PARTS = 8
+MERGE_PARTS = 8
 
 
 class LoadedTable:
@@ -42,31 +42,34 @@ class LoadedTable:
             return
         latest = self.versions.latest()
         parts = [*latest.notes["builds_on"], latest.folder.name] if latest else []
-        with self.versions.publish(load=load) as version:
+        with self.versions.publish(load=load, key=self._key, version=self._version) as version:
             n_kept = len(parts) - _parts_to_merge(version.number)
             if parts[n_kept:]:
                 rows = rows.unionByName(self._read(parts[n_kept:], rows.schema))
-            version.write("rows", self._resolve(rows))
+            version.write("rows", _resolve(rows, version))
             version.notes["builds_on"] = parts[:n_kept]
 
     def read(self) -> DataFrame:
+        """The present rows. The key is stored with the table, so a reader needs only the path."""
         current = self.versions.current()
         earlier = current.notes["builds_on"]
         rows = self._read([*earlier, current.folder.name], current.schema("rows"))
-        return self._resolve(rows) if earlier else rows
+        return _resolve(rows, current) if earlier else rows
 
     def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         folder = self.versions.folder
         return folder.spark.read.schema(schema).parquet(*((folder / p / "rows").path for p in parts))
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._key, self._version) if self._key else rows
+
+def _resolve(rows: DataFrame, stored: Version) -> DataFrame:
+    key = stored.notes["key"]
+    return latest_per_key(rows, key, stored.notes["version"]) if key else rows
 
 
 def _parts_to_merge(n_loads: int) -> int:
     """How many of the newest parts the ``n_loads``-th load absorbs, like carries in a counter."""
     absorbed = 0
-    while n_loads % _MERGE_PARTS == 0:
-        absorbed += _MERGE_PARTS - 1
-        n_loads //= _MERGE_PARTS
+    while n_loads % MERGE_PARTS == 0:
+        absorbed += MERGE_PARTS - 1
+        n_loads //= MERGE_PARTS
     return absorbed

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabclass.storage.loaded_table import LoadedTable
+
 # Rows may be repeated or matched however late they come, so state has to live on disk, not the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,3 +60,14 @@ def start_batches(
     """Pass each batch's new or changed rows, and the batch's id, to ``handle``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return start(stream.sparkSession, writer, output, every)
+
+
+def store(table: LoadedTable, batch: int, rows: DataFrame) -> None:
+    """Apply a batch of a stateful stream to a table.
+
+    A batch that the table has already is still computed, since that is what advances Spark's state.
+    """
+    if table.has(batch):
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.apply(batch, rows)

@@ -16,7 +16,7 @@ from tabclass.operators.metrics import pair_counts
 from tabclass.operators.selection import complete_rows
 from tabclass.schema import Roles
 from tabclass.storage.loaded_table import LoadedTable
-from tabclass.streaming.feed import Feed, start_batches
+from tabclass.streaming.feed import Feed, start_batches, store
 
 
 def track_vocabulary(labelled: DataFrame, roles: Roles, output: str, every: str | None = None) -> Feed:
@@ -77,5 +77,5 @@ def _keep_counts(
     counts: DataFrame, key: list[str], count: str, output: str, name: str, every: str | None
 ) -> Feed:
     table = LoadedTable(counts.sparkSession, f"{output}/{name}", key, version=[count])
-    query = start_batches(counts, lambda changed, batch: table.apply(batch, changed), output, every)
+    query = start_batches(counts, lambda changed, batch: store(table, batch, changed), output, every)
     return Feed(query, table.read)

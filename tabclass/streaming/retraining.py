@@ -13,7 +13,7 @@ from tabclass.schema import Roles
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.storage.scratch import scratch_folder
 from tabclass.storage.versions import Versions
-from tabclass.streaming.feed import Feed, start_batches
+from tabclass.streaming.feed import Feed, start_batches, store
 from tabclass.trees.classifier import Classifier
 
 log = logging.getLogger(__name__)
@@ -71,11 +71,11 @@ class LiveModel:
         if version.number not in self._loaded:
             self._loaded = {version.number: Classifier.read_from(version)}
         scored = self._loaded[version.number].score(requests, unseen="ignore")
-        self._scored.apply(batch, scored.selectExpr("*", f"{literal(version.number)} AS model_version"))
+        store(self._scored, batch, scored.selectExpr("*", f"{literal(version.number)} AS model_version"))
 
     def _learn_batch(self, outcomes: DataFrame, batch: int) -> None:
         current = pairing.current_outcomes(outcomes, self._roles.label)
-        self._outcomes.apply(batch, current.selectExpr("*", f"{literal(batch)} AS batch"))
+        store(self._outcomes, batch, current.selectExpr("*", f"{literal(batch)} AS batch"))
         if self._scored.last_load() is None or not self._is_refit_due():
             return
         # Outcomes are matched afresh at every refit, since a request may arrive after its outcome.

@@ -9,7 +9,7 @@ from tabclass.operators.outcomes import is_usable_outcome
 from tabclass.operators.selection import scorable_rows
 from tabclass.schema import require_columns
 from tabclass.storage.loaded_table import LoadedTable
-from tabclass.streaming.feed import Feed, start, start_batches
+from tabclass.streaming.feed import Feed, start, start_batches, store
 from tabclass.trees.model import Trees
 
 
@@ -20,7 +20,7 @@ def score_requests(requests: DataFrame, tree: Trees, output: str, every: str | N
     table = LoadedTable(requests.sparkSession, f"{output}/predictions")
 
     def score(new: DataFrame, batch: int) -> None:
-        table.apply(batch, tree.score(new).select("request_id", "prospect_id", "status", "predicted"))
+        store(table, batch, tree.score(new).select("request_id", "prospect_id", "status", "predicted"))
 
     first_copies = requests.selectExpr(quoted(columns)).dropDuplicates(["request_id"])
     return Feed(start_batches(first_copies, score, output, every), table.read)

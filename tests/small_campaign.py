@@ -54,7 +54,10 @@ _random = random.Random(7)
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name])), path)
+    # A running stream must never see half a file, and it ignores names that start with a dot.
+    pending = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name])), pending)
+    pending.rename(path)
 
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
