@@ -7,12 +7,14 @@ from tabclass.schema import Field, MissingColumnError, Roles
 from tabclass.session import build_session
 from tabclass.storage.versions import Versions
 from tabclass.trees.classifier import Classifier
+from tabclass.trees.growth import Limits
 from tabclass.trees.model import Trees
 
 __all__ = [
     "Classifier",
     "Encoder",
     "Field",
+    "Limits",
     "MissingColumnError",
     "Roles",
     "Settings",

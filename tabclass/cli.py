@@ -11,12 +11,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tabclass import campaign
-from tabclass.plans.csv_jobs import score_from_csv, train_from_csv
+from tabclass.plans.csv_jobs import score_from_csv, train_from_csv, training_fields
+from tabclass.plans.ingest import infer_fields
 from tabclass.plans.training import DEFAULTS
 from tabclass.schema import Field
 from tabclass.session import build_session
 from tabclass.storage.versions import Version, Versions
 from tabclass.trees.classifier import read_tree
+from tabclass.trees.growth import Limits
 
 _SHOWN_ROWS = 100
 
@@ -29,17 +31,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    texts = [field.name for field in options.fields if not field.is_number and field.name != options.label]
+    fields = _fields(spark, options)
+    texts = [field.name for field in fields if not field.is_number and field.name != options.label]
     run = train_from_csv(
         spark,
         options.input,
         options.output,
-        options.fields,
+        fields,
         options.label,
         texts if options.categorical is None else options.categorical,
         options.fraction,
         options.seed,
-        options.max_depth,
+        Limits(options.max_depth, options.max_bins),
     )
     print(f"Hold-out accuracy: {run.results.read('accuracy').first().shown}")
     run.results.read("class_report").orderBy("label", "kind").show(_SHOWN_ROWS, truncate=False)
@@ -48,8 +51,9 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
-    tree = read_tree(Versions(spark, options.model).current())
-    version = score_from_csv(spark, options.input, tree, options.output, options.fields)
+    model = Versions(spark, options.model).current()
+    fields = _fields(spark, options) if options.fields else training_fields(model)
+    version = score_from_csv(spark, options.input, read_tree(model), options.output, fields)
     version.read("predictions").groupBy("predicted").count().orderBy("predicted").show(_SHOWN_ROWS)
     _print_tables(version)
 
@@ -67,11 +71,15 @@ def _print_tables(*versions: Version) -> None:
             print(f"{name}: {(version.folder / name).path}")
 
 
-def _read_fields(path: str) -> list[Field]:
-    return [Field(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
+def _fields(spark: SparkSession, options: argparse.Namespace) -> Sequence[Field]:
+    if options.fields == "infer":
+        return infer_fields(spark, options.input)
+    if options.fields in (None, "campaign"):
+        return campaign.FIELDS
+    return [Field(**entry) for entry in json.loads(Path(options.fields).read_text(encoding="utf-8"))]
 
 
-def _depth_limit(text: str) -> int | None:
+def _limit(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
@@ -81,9 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--output", required=True, help="folder in which the results are published")
     files.add_argument(
         "--fields",
-        type=_read_fields,
-        default=campaign.FIELDS,
-        help="JSON file with each column's name, data_type and raw_name (default: the campaign's)",
+        help="'campaign', 'infer', or a JSON file with each column's name, data_type and raw_name"
+        " (default: 'campaign' for train, and those of the model for score)",
     )
 
     parser = argparse.ArgumentParser(prog="tabclass", description=__doc__)
@@ -94,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--categorical", nargs="*", help="features to encode (default: all text columns)")
     train.add_argument("--fraction", type=float, default=DEFAULTS.fraction, help="share to hold out")
     train.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of the split")
-    train.add_argument("--max-depth", type=_depth_limit, default=DEFAULTS.max_depth, help="or 'none'")
+    train.add_argument("--max-depth", type=_limit, default=DEFAULTS.limits.max_depth, help="or 'none'")
+    train.add_argument("--max-bins", type=_limit, default=DEFAULTS.limits.max_bins, help="or 'none'")
     train.set_defaults(run=_train)
 
     score = commands.add_parser("score", parents=[files], help="predict a class for every line")

@@ -13,7 +13,7 @@ from tabclass.functions.sql_text import literal
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 _FIELD_AND_COMMA = literal(rf"({_FIELD}),")
-_BYTE_ORDER_MARK = literal("﻿")
+_BYTE_ORDER_MARK = literal("\ufeff")
 
 # Field values that stand for a missing value.
 NULL_MARKS = ("", "NA")

@@ -73,6 +73,12 @@ def stacked(values: Mapping[str | int, str], name_column: str, value_columns: st
     return f"stack({len(values)}, {rows}) AS ({name_column}, {value_columns})"
 
 
+def numbered_items(array: str, number_column: str, item_column: str) -> str:
+    """A generator of one row per item of an array that is never empty, with the item's place."""
+    # For a plain posexplode, Spark would compute the array a second time to filter out empty ones.
+    return f"posexplode_outer({array}) AS ({number_column}, {item_column})"
+
+
 def unfused(expression: str) -> str:
     """The same value, but its projection is left out of whole-stage code generation.
 

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import (
+    any_of,
     array_of,
     as_double,
     as_text,
     literal,
     names_where,
+    numbered_items,
     quote,
     stacked,
     text_array,
@@ -122,29 +124,42 @@ class Encoder:
         found = self._values_of(self.roles.label).where(f"_category = {literal(label)}").first()
         return found["_index"] if found else UNSEEN
 
+    def compact(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The ``keep`` expressions and ``features``: the numbers, then each category's index.
+
+        This is a row of the feature matrix with one entry per feature instead of one per slot.
+        """
+        require_columns(rows.columns, self.roles.features)
+        targets = self._feature_targets
+        features = array_of(map(as_double, [*self.roles.numeric, *targets.values()]), "DOUBLE")
+        return self.index(rows, targets).selectExpr(*keep, f"{features} AS features")
+
+    def slot_of(self, feature_no: str, entry: str) -> str:
+        """An expression for the slot that an entry of ``compact`` features stands for."""
+        n_numeric = len(self.roles.numeric)
+        firsts = array_of(map(literal, [*range(n_numeric), *self.first_slots.values()]), "BIGINT")
+        return f"{firsts}[{feature_no}] + IF({feature_no} < {n_numeric}, 0, bigint({entry}))"
+
     def one_hot(self, rows: DataFrame, key: str) -> DataFrame:
         """Per row and categorical feature: which of its ``width`` indicators is set."""
         targets = self._feature_targets
-        blocks = {name: f"{index}, {literal(self.widths[name])}" for name, index in targets.items()}
-        return self.index(rows, targets).selectExpr(
-            quote(key), stacked(blocks, "column_name", "hot_index, width")
-        )
+        widths = array_of((literal(self.widths[name]) for name in targets), "BIGINT")
+        indexes = f"posexplode({array_of(targets.values(), 'BIGINT')}) AS (_no, hot_index)"
+        columns = (f"{text_array(targets)}[_no] AS column_name", "hot_index", f"{widths}[_no] AS width")
+        return self.index(rows, targets).selectExpr(quote(key), indexes).selectExpr(quote(key), *columns)
 
     def matrix(self, rows: DataFrame, key: str) -> DataFrame:
         """The non-zero cells of the feature matrix: ``key, slot, value``.
 
         A null or unseen category leaves its whole block zero.
         """
-        require_columns(rows.columns, self.roles.features)
-        targets = self._feature_targets
-        cells = {name: f"{slot}L, {as_double(name)}" for slot, name in enumerate(self.roles.numeric)}
-        for name, index in targets.items():
-            cells[name] = f"{self.first_slots[name]} + {index}, IF({index} = {UNSEEN}, 0D, 1D)"
+        is_number = f"_no < {len(self.roles.numeric)}"
+        slot, value = self.slot_of("_no", "_entry"), f"IF({is_number}, _entry, 1D)"
         return (
-            self.index(rows, targets)
-            .selectExpr(quote(key), stacked(cells, "_feature", "slot, value"))
-            .where("value IS DISTINCT FROM 0D")
-            .drop("_feature")
+            self.compact(rows, quote(key))
+            .selectExpr(quote(key), numbered_items("features", "_no", "_entry"))
+            .where(f"_entry IS DISTINCT FROM IF({is_number}, 0D, {UNSEEN}D)")
+            .selectExpr(quote(key), f"{slot} AS slot", f"{value} AS value")
         )
 
     def mark_unseen(self, rows: DataFrame) -> DataFrame:
@@ -180,6 +195,7 @@ class Encoder:
         cells = {name: f"{as_text(name)}, {index}" for name, index in targets.items()}
         return (
             self.index(rows, targets)
+            .where(any_of(f"{index} = {UNSEEN}" for index in targets.values()))
             .selectExpr(*map(quote, keep), stacked(cells, "column_name", "category, _index"))
             .where(f"_index = {UNSEEN}")
             .drop("_index")

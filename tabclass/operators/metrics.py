@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabclass.functions.sql_text import as_text, literal, quoted, stacked
 from tabclass.operators.ordering import arrange, running_totals
 from tabclass.schema import require_columns
+from tabclass.session import parallelism
 
 _SCORES = ("precision", "recall", "f1")
 _IS_JUDGED = "actual IS NOT NULL AND predicted IS NOT NULL"
@@ -91,16 +92,26 @@ def headline_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The full square of ``actual, predicted, n``. ``pair_counts`` is the same without the zeros."""
-    sides = counts.where(_IS_JUDGED).selectExpr(
-        *quoted(by), "stack(2, actual, struct(predicted, n), predicted, NULL) AS (actual, cell)"
+    cells = counts.where(_IS_JUDGED).selectExpr(*quoted(by), "actual", "predicted", "n")
+    group = f"struct({', '.join([*quoted(by), '0'])}) AS _group"
+    classes = (
+        cells.selectExpr(group, "explode(array(actual, predicted)) AS label")
+        .distinct()
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY _group ORDER BY label) AS class_no",
+            "count(*) OVER (PARTITION BY _group) AS n_classes",
+        )
     )
-    lines = _aggregate(sides, [*by, "actual"], "map_from_entries(collect_list(cell)) AS cells")
-    group = f"PARTITION BY {', '.join(quoted(by))}" if by else ""
-    return (
-        lines.selectExpr("*", f"collect_list(actual) OVER ({group}) AS classes")
-        .selectExpr("*", "explode(classes) AS predicted")
-        .selectExpr(*quoted(by), "actual", "predicted", "coalesce(cells[predicted], 0) AS n")
+    # Each class lays out its own line of zeros, so that many tasks share a large square.
+    lines = classes.repartition(parallelism(counts.sparkSession), "_group", "label").selectExpr(
+        "_group", "label AS actual", "explode(sequence(1, int(n_classes))) AS class_no"
+    )
+    names = classes.selectExpr("_group", "class_no", "label AS predicted")
+    zeros = lines.join(names, ["_group", "class_no"]).selectExpr(
+        *(f"_group.{name}" for name in quoted(by)), "actual", "predicted", "0L"
     )
+    return _aggregate(cells.union(zeros), [*by, "actual", "predicted"], "sum(n) AS n")
 
 
 def accuracy_interval(

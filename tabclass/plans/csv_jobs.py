@@ -20,6 +20,7 @@ from tabclass.sources import csv_files
 from tabclass.storage.folders import Folder
 from tabclass.storage.versions import Version, Versions
 from tabclass.trees.classifier import read_tree
+from tabclass.trees.growth import Limits
 from tabclass.trees.model import Trees
 
 _LINE_KEY = "_line_key"
@@ -43,11 +44,11 @@ def train_from_csv(
     categorical: Sequence[str],
     fraction: float = DEFAULTS.fraction,
     seed: int = DEFAULTS.seed,
-    max_depth: int | None = DEFAULTS.max_depth,
+    limits: Limits = DEFAULTS.limits,
 ) -> CsvTraining:
     """Load the complete lines, fit and save a model, and evaluate it on the held-out lines."""
     roles = Roles.assign([field.name for field in fields], label, categorical, key=_LINE_KEY)
-    settings = Settings(fraction, seed, max_depth)
+    settings = Settings(fraction, seed, limits)
 
     records = Versions(spark, f"{output_folder}/records").ensure(
         [csv_files.folder_fingerprint(spark, input_folder), list(map(astuple, fields))],
@@ -60,7 +61,7 @@ def train_from_csv(
     def fit(version: Version) -> None:
         fitted = fit_on_split(table, roles, settings)
         fitted.model.write_to(version)
-        version.notes["is_test"] = fitted.split.is_test
+        version.notes.update(is_test=fitted.split.is_test, fields=list(map(asdict, fields)))
 
     model = Versions(spark, f"{output_folder}/model").ensure(
         [records.folder.name, asdict(roles), asdict(settings)], fit
@@ -75,6 +76,14 @@ def train_from_csv(
     return CsvTraining(records, model, results)
 
 
+def training_fields(model: Version) -> list[Field]:
+    """The columns of the files that a model was trained on; for other models, its features."""
+    if "fields" in model.notes:
+        return [Field(**entry) for entry in model.notes["fields"]]
+    roles = Roles(**model.notes["roles"])
+    return [Field(name, "double" if name in roles.numeric else "string") for name in roles.features]
+
+
 def score_from_csv(
     spark: SparkSession, input_folder: str, tree: Trees, output_folder: str, fields: Sequence[Field]
 ) -> Version:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.sql_text import array_of, literal
+from tabclass.functions.sql_text import literal
 from tabclass.operators import outcomes as pairing
 from tabclass.operators.joins import lookup, size_in_bytes
 from tabclass.schema import Roles, require_columns
@@ -77,12 +77,12 @@ def pending_loads(source: DataFrame, table: LoadedTable, n_loads: int) -> Iterat
         raise ValueError("at least one load is needed")
     done = table.last_load()
     after = f"arrived_at > {literal(done)}" if done else "true"
-    shares = array_of((literal(no / n_loads) for no in range(1, n_loads + 1)), "DOUBLE")
-    quantiles = f"CAST(percentile_approx(arrived_at, {shares}) AS ARRAY<STRING>)"
-    ends = source.where(after).selectExpr(quantiles).first()[0] or []
+    cuts = [f"percentile_approx(arrived_at, {no / n_loads})" for no in range(1, n_loads)]
+    times = source.where(after).selectExpr(*(f"string({time})" for time in [*cuts, "max(arrived_at)"]))
+    ends = sorted(set(times.first()) - {None})
     if done is None and not ends:
         # An empty first load gives the table its columns.
         yield "", "false"
-    for end in dict.fromkeys(ends):
+    for end in ends:
         yield end, f"{after} AND arrived_at <= {literal(end)}"
         after = f"arrived_at > {literal(end)}"

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclass.functions.number_text import TYPES_BY_RANK
+from tabclass.functions.sql_text import text_array
 from tabclass.functions.validity import all_present, missing_names
 from tabclass.schema import Field
 from tabclass.session import cached
@@ -40,6 +42,21 @@ def load_csv(spark: SparkSession, folder: str, fields: Sequence[Field], output:
     return version
 
 
+def infer_fields(spark: SparkSession, folder: str) -> list[Field]:
+    """The columns that every header in a folder names, each with the type that holds all its values."""
+    ranks = text_array(TYPES_BY_RANK)
+    with scratch_folder(spark) as scratch:
+        lines = csv_files.number_lines(csv_files.read_text(spark, folder), scratch)
+        types = (scratch / "types").write(csv_files.infer_types(lines))
+        columns = types.groupBy("column_name").agg(
+            F.expr("count(DISTINCT file) AS n_files"),
+            F.expr("min(position) AS position"),
+            F.expr(f"max_by(data_type, IF(n_values > 0, array_position({ranks}, data_type), 0)) AS widest"),
+        )
+        shared = columns.where(F.col("n_files") == types.where("position = 0").count())
+        return [Field(c.column_name, c.widest) for c in shared.orderBy("position", "column_name").collect()]
+
+
 def write_csv_records(
     version: Version, folder: str, fields: Sequence[Field], required: Sequence[str] = ()
 ) -> None:

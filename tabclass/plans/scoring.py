@@ -26,14 +26,15 @@ def score_records(
     Copies of a record count once. See ``Classifier.score`` for ``unseen``.
     """
     require_columns(records.columns, [key, *model.roles.features])
-    columns = quoted([key, *model.roles.features])
-    versions = Versions(records.sparkSession, output)
-    scored = model.score(records.selectExpr(columns).distinct(), unseen)
-    with cached(scored), versions.publish(unseen=unseen) as version:
+    # Only the quarantine needs the features, so most rows are narrow when copies are dropped.
+    features = f"IF(status = 'scored', NULL, struct({', '.join(quoted(model.roles.features))})) AS _features"
+    verdict = [quote(key), "status", "predicted", "yes_share", "n_unseen"]
+    scored = model.score(records, unseen).selectExpr(*verdict, "offending", features).distinct()
+    with cached(scored), Versions(records.sparkSession, output).publish(unseen=unseen) as version:
         refused = scored.where("status != 'scored'")
         version.write_all(
-            predictions=scored.selectExpr(quote(key), "status", "predicted", "yes_share", "n_unseen"),
-            quarantine=refused.selectExpr(*columns, "status AS reason", "offending"),
+            predictions=scored.selectExpr(*verdict),
+            quarantine=refused.selectExpr(quote(key), "_features.*", "status AS reason", "offending"),
         )
     return version
 

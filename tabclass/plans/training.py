@@ -7,15 +7,17 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from tabclass.functions.sql_text import as_text, quote
+from tabclass.functions.sql_text import as_text, quote, quoted
 from tabclass.operators.encoding import Encoder
 from tabclass.operators.sampling import FRACTION, SEED, Holdout, hold_out
 from tabclass.operators.selection import complete_rows, incomplete_rows
 from tabclass.plans.reporting import write_metrics
 from tabclass.schema import Roles
 from tabclass.session import concurrently
+from tabclass.storage.scratch import settle
 from tabclass.storage.versions import Version, Versions
 from tabclass.trees.classifier import Classifier
+from tabclass.trees.growth import Limits
 from tabclass.trees.model import Trees
 
 log = logging.getLogger(__name__)
@@ -23,11 +25,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Settings:
-    """How to split and fit. ``max_depth=None`` grows the tree until no leaf can be split."""
+    """How to split and how far to grow. The default limits bound the work on any table."""
 
     fraction: float = FRACTION
     seed: int = SEED
-    max_depth: int | None = 30
+    limits: Limits = Limits(max_depth=30, max_bins=10_000)
 
 
 DEFAULTS = Settings()
@@ -50,8 +52,9 @@ class Fit:
 
     def predict_first(self) -> DataFrame:
         """The prediction for the complete row with the lowest key. Only that row is routed."""
-        first = self.split.rows.orderBy(quote(self.model.roles.key)).limit(1)
-        return predict_labelled(self.model.tree, first)
+        roles = self.model.roles
+        rows = self.split.rows.selectExpr(quoted([roles.key, *roles.labelled]))
+        return predict_labelled(self.model.tree, settle(rows.orderBy(quote(roles.key)).limit(1), 1))
 
 
 def predict_labelled(trees: Trees, rows: DataFrame, *keep: str) -> DataFrame:
@@ -76,7 +79,7 @@ def prepare(table: DataFrame, roles: Roles, settings: Settings = DEFAULTS) -> tu
 def fit_on_split(table: DataFrame, roles: Roles, settings: Settings = DEFAULTS) -> Fit:
     """Fit a tree on the training side of the complete rows. Nothing is published."""
     encoder, split = prepare(table, roles, settings)
-    return Fit(Classifier(encoder, Trees.fit(split.train, encoder, settings.max_depth)), split)
+    return Fit(Classifier(encoder, Trees.fit(split.train, encoder, settings.limits)), split)
 
 
 def train_and_evaluate(

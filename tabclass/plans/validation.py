@@ -62,7 +62,7 @@ def cross_validate(
         lambda: assign_folds(rows, roles.key, n_folds, settings.seed),
     )
     training = _for_models(spread(folded), f"array_remove(sequence(0L, {n_folds - 1}L), fold)")
-    trees = Trees.fit_each(training, encoder, settings.max_depth)
+    trees = Trees.fit_each(training, encoder, settings.limits)
     predictions = predict_labelled(trees, folded.withColumn("model_id", F.col("fold")), "fold")
 
     with Versions(spark, output).publish() as version:
@@ -77,7 +77,8 @@ def depth_sweep(
     table: DataFrame, roles: Roles, depths: Sequence[int], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Training and hold-out accuracy under each depth limit, from a single fit."""
-    fit = fit_on_split(table, roles, replace(settings, max_depth=max(depths)))
+    limits = replace(settings.limits, max_depth=max(depths))
+    fit = fit_on_split(table, roles, replace(settings, limits=limits))
     n_train, n_test = literal(fit.split.n_train), literal(fit.split.n_test)
     return accuracy_by_depth(fit.model.tree, fit.split.test, sorted(set(depths))).selectExpr(
         "max_depth",
@@ -104,7 +105,7 @@ def learning_curve(
     last_model = literal(len(sizes) - 1)
 
     training = _for_models(spread(split.train), f"sequence(CASE {first_model} END, {last_model})")
-    trees = Trees.fit_each(training, encoder, settings.max_depth)
+    trees = Trees.fit_each(training, encoder, settings.limits)
     scores = _scores(trees, _for_models(split.test, f"sequence(0L, {last_model})"))
     return _describe_models(scores, zip(percents, sizes), ["train_percent", "n_train"])
 
@@ -127,7 +128,7 @@ def feature_ablation(
         blank = "0" if name in roles.numeric else "NULL"
         blanked[name] = F.expr(f"IF(model_id IN ({models}), {blank}, {quote(name)})")
     training = _for_models(spread(split.train), all_models).withColumns(blanked)
-    trees = Trees.fit_each(training, encoder, settings.max_depth)
+    trees = Trees.fit_each(training, encoder, settings.limits)
 
     slots = {
         variant: encoder.n_slots - sum(encoder.widths.get(name, 1) for name in set(dropped))
@@ -143,7 +144,7 @@ def backtest_by_quarter(
     """For each calendar quarter but the first: fit on all earlier rows, and test on the quarter.
 
     The trees share one numbering of the categories. That leaks nothing, because a tree only tests
-    categories that its own rows have.
+    categories that its own rows have. Shared bins would leak, so the thresholds are always exact.
     """
     require_columns(table.columns, [time])
     dated = complete_rows(table, roles).where(f"{quote(time)} IS NOT NULL")
@@ -155,7 +156,7 @@ def backtest_by_quarter(
     )
     quarters = array_of((literal(quarter) for quarter, _ in sizes[1:]), "BIGINT")
     training = _for_models(spread(rows), quarters).where("_quarter < model_id")
-    trees = Trees.fit_each(training, encoder, settings.max_depth)
+    trees = Trees.fit_each(training, encoder, replace(settings.limits, max_bins=None))
 
     roots = trees.nodes.where("node_path = 'T'").selectExpr("model_id", "n AS n_train")
     scores = _scores(trees, rows.withColumn("model_id", F.col("_quarter")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tabclass.sources.tables import read_table
 from tabclass.storage.scratch import output_path
 from tabclass.trees.classifier import Classifier
 from tabclass.trees.explain import gain_importance
+from tabclass.trees.growth import NO_LIMITS, Limits
 from tabclass.trees.model import Trees
 
 _NODE_LISTING = ("node_path", "feature", "category", "threshold", "n", "node_class AS predicted")
@@ -52,7 +54,7 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the full tree, grown until every leaf is pure or cannot be split."""
-    return _fit(spark, data_dir, Settings(max_depth=None)).model.tree.nodes.selectExpr(*_NODE_LISTING)
+    return _fit(spark, data_dir, Settings(limits=NO_LIMITS)).model.tree.nodes.selectExpr(*_NODE_LISTING)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,15 +89,15 @@ def train_other_label(
 ) -> DataFrame:
     """Predict one of the features from the others, on the held-out calls."""
     roles = Roles.assign(FEATURES, label, [name for name in categorical if name != label])
-    rows = complete_contacts(spark, data_dir)
-    return training.fit_on_split(rows, roles, Settings(max_depth=max_depth)).predict_holdout()
+    settings = Settings(limits=replace(DEFAULTS.limits, max_depth=max_depth))
+    return training.fit_on_split(complete_contacts(spark, data_dir), roles, settings).predict_holdout()
 
 
 def tree_per_branch(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """One small exact tree for every branch, fitted on all of its complete calls."""
     rows = complete_contacts(spark, data_dir).where("branch_id IS NOT NULL")
     by_branch = rows.withColumnRenamed("branch_id", "model_id")
-    trees = Trees.fit_each(by_branch, Encoder.fit(rows, ROLES), max_depth)
+    trees = Trees.fit_each(by_branch, Encoder.fit(rows, ROLES), Limits(max_depth))
     return trees.nodes.selectExpr("model_id AS branch_id", *_NODE_LISTING)
 
 

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The JVM never compiles a method longer than this, and very wide tables would produce some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Every level of a fit runs the same generated classes, more of them than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

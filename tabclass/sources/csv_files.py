@@ -17,7 +17,7 @@ from tabclass.functions.sql_text import all_of, literal, text_array
 from tabclass.operators.joins import lookup
 from tabclass.schema import Field
 from tabclass.sources.cells import IS_OK, type_cells
-from tabclass.sources.tables import BYTES_PER_BATCH
+from tabclass.sources.tables import STREAM_OPTIONS
 from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import checkpoint
 
@@ -39,10 +39,8 @@ def read_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_text``, for files that keep arriving. A batch always holds whole files."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    # By default a file is passed over if its time stamp is a week behind the newest one.
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.options(**_TEXT_OPTIONS).text(folder).selectExpr(*_TEXT_COLUMNS)
+    reader = spark.readStream.options(**STREAM_OPTIONS, **_TEXT_OPTIONS)
+    return reader.text(folder).selectExpr(*_TEXT_COLUMNS)
 
 
 def number_lines(text: DataFrame, scratch: Folder) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.functions.sql_text import literal, quoted
 
-# A stream works through a backlog in batches of about this size.
-BYTES_PER_BATCH = 64 << 30
+# A stream works through a backlog in batches of bounded size, and takes in files however old they are.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table's present files, and any that are added later, as a stream."""
     schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).options(**STREAM_OPTIONS)
     # As a pattern, the path may name a single file as well as a folder of files.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

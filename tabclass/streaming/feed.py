@@ -2,10 +2,13 @@
 
 Spark's checkpoint, in ``<output>/checkpoint``, records which input each batch covers. After a stop
 the last batch may run again, under the same id, and a table that has it already ignores it.
+
+``every`` is the time between batches, such as "1 minute". Without it a stream catches up and stops.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +25,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_START_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -37,21 +41,11 @@ class Feed:
         return self.read()
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
-) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as "1 minute"; without one, catch up and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
-    # A query copies the session's settings when it starts. Those that the user chose are kept.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        return writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def append_to_folder(stream: DataFrame, output: str, name: str, every: str | None) -> Feed:
+    """Append a stream's rows, exactly once, to the Parquet table ``<output>/<name>``."""
+    spark, path = stream.sparkSession, f"{output}/{name}"
+    query = _start(spark, stream.writeStream.format("parquet").option("path", path), output, every)
+    return Feed(query, lambda: spark.read.schema(stream.schema).parquet(path))
 
 
 def start_batches(
@@ -59,7 +53,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows, and the batch's id, to ``handle``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start(stream.sparkSession, writer, output, every)
+    return _start(stream.sparkSession, writer, output, every)
 
 
 def store(table: LoadedTable, batch: int, rows: DataFrame) -> None:
@@ -71,3 +65,18 @@ def store(table: LoadedTable, batch: int, rows: DataFrame) -> None:
         rows.write.format("noop").mode("append").save()
     else:
         table.apply(batch, rows)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    # A query copies the session's settings when it starts. Those that the user chose are kept.
+    with _START_LOCK:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

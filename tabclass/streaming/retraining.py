@@ -15,9 +15,12 @@ from tabclass.storage.scratch import scratch_folder
 from tabclass.storage.versions import Versions
 from tabclass.streaming.feed import Feed, start_batches, store
 from tabclass.trees.classifier import Classifier
+from tabclass.trees.growth import Limits
 
 log = logging.getLogger(__name__)
 
+# A shallow tree is quick to refit, and usually predicts new rows better than an unpruned one.
+_SHALLOW = Limits(max_depth=8, max_bins=10_000)
 _PREDICTION = ("request_id", "prospect_id", "model_version", "status", "predicted", "yes_share")
 
 
@@ -37,14 +40,14 @@ class LiveModel:
         roles: Roles,
         output: str,
         refit_share: float = 0.01,
-        max_depth: int | None = 8,
+        limits: Limits = _SHALLOW,
     ):
         self._spark = history.sparkSession
         self._history = complete_rows(history, roles).selectExpr(quoted(roles.labelled))
         self._roles = roles
         self._output = output
         self._refit_share = refit_share
-        self._max_depth = max_depth
+        self._limits = limits
         self._scored = LoadedTable(self._spark, f"{output}/predictions")
         self._outcomes = LoadedTable(
             self._spark, f"{output}/outcomes", pairing.PROSPECT, pairing.OUTCOME_VERSION
@@ -90,7 +93,7 @@ class LiveModel:
         return n_new > 0 and n_new >= self._refit_share * last_fit["n_train"]
 
     def _fit_and_publish(self, rows: DataFrame, batch: int) -> None:
-        model = Classifier.fit(rows, self._roles, self._max_depth)
+        model = Classifier.fit(rows, self._roles, self._limits)
         n_train = model.tree.nodes.selectExpr("max(n)").first()[0]
         version = model.save(self.models.folder.path, batch=batch, n_train=n_train)
         log.info("published model %d, fitted on %d rows", version.number, n_train)

@@ -4,26 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabclass.functions.sql_text import as_text, quoted
+from tabclass.functions.sql_text import as_text
 from tabclass.operators.outcomes import is_usable_outcome
 from tabclass.operators.selection import scorable_rows
 from tabclass.schema import require_columns
-from tabclass.storage.loaded_table import LoadedTable
-from tabclass.streaming.feed import Feed, start, start_batches, store
+from tabclass.streaming.feed import Feed, append_to_folder
 from tabclass.trees.model import Trees
 
 
 def score_requests(requests: DataFrame, tree: Trees, output: str, every: str | None = None) -> Feed:
     """Append one prediction per ``request_id`` to ``<output>/predictions``, however often it comes."""
-    columns = ["request_id", "prospect_id", *tree.roles.features]
-    require_columns(requests.columns, columns)
-    table = LoadedTable(requests.sparkSession, f"{output}/predictions")
-
-    def score(new: DataFrame, batch: int) -> None:
-        store(table, batch, tree.score(new).select("request_id", "prospect_id", "status", "predicted"))
-
-    first_copies = requests.selectExpr(quoted(columns)).dropDuplicates(["request_id"])
-    return Feed(start_batches(first_copies, score, output, every), table.read)
+    require_columns(requests.columns, ["request_id", "prospect_id"])
+    scored = tree.score(requests).select("request_id", "prospect_id", "status", "predicted")
+    return append_to_folder(scored.dropDuplicates(["request_id"]), output, "predictions", every)
 
 
 def match_outcomes(
@@ -41,7 +34,7 @@ def match_outcomes(
     are spread over that state by period of ``days`` and over ``salts`` further keys. Neither number
     may change once the stream has run.
     """
-    spark, label = requests.sparkSession, tree.roles.label
+    label = tree.roles.label
 
     def period(time: str) -> str:
         return f"floor(unix_date(date({time})) / {days:d})"
@@ -69,6 +62,4 @@ def match_outcomes(
         .where(f"decided_at BETWEEN sent_at AND sent_at + INTERVAL {days:d} DAYS")
         .selectExpr("request_id", "outcome_id", "actual", "predicted", "actual = predicted AS is_right")
     )
-    path = f"{output}/matches"
-    query = start(spark, matches.writeStream.format("parquet").option("path", path), output, every)
-    return Feed(query, lambda: spark.read.schema(matches.schema).parquet(path))
+    return append_to_folder(matches, output, "matches", every)

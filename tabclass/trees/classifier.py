@@ -12,6 +12,7 @@ from tabclass.functions.validity import missing_names
 from tabclass.operators.encoding import Encoder
 from tabclass.schema import Roles, reserve_columns
 from tabclass.storage.versions import Version, Versions
+from tabclass.trees.growth import NO_LIMITS, Limits
 from tabclass.trees.model import Trees
 
 UnseenPolicy = Literal["refuse", "ignore", "error"]
@@ -25,12 +26,12 @@ class Classifier:
     tree: Trees
 
     @classmethod
-    def fit(cls, rows: DataFrame, roles: Roles, max_depth: int | None = None) -> Classifier:
+    def fit(cls, rows: DataFrame, roles: Roles, limits: Limits = NO_LIMITS) -> Classifier:
         """Learn the categories and grow the tree on the same complete rows."""
         encoder = Encoder.fit(rows, roles)
         if not encoder.n_classes:
             raise ValueError("there is no labelled row to fit on")
-        return cls(encoder, Trees.fit(rows, encoder, max_depth))
+        return cls(encoder, Trees.fit(rows, encoder, limits))
 
     @property
     def roles(self) -> Roles:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabclass.functions.sql_text import array_of, as_double, text_array
+from tabclass.functions.sql_text import text_array
 from tabclass.functions.validity import all_present
 from tabclass.operators.encoding import UNSEEN, Encoder
 
@@ -13,19 +13,15 @@ INDICATOR_THRESHOLD = 0.5
 
 
 def encode_examples(rows: DataFrame, encoder: Encoder, *keep: str) -> DataFrame:
-    """The ``keep`` expressions, the class number as ``label``, and the array ``features``.
+    """The ``keep`` expressions, the class number as ``label``, and the encoder's compact ``features``.
 
-    The array holds the numeric features, then each categorical feature's category index; a place
-    in it is a ``feature_no``. A row with a missing number or an unknown class fails the job.
+    A place in that array is a ``feature_no``. A row with a missing number or an unknown class fails
+    the job rather than being dropped.
     """
-    roles = encoder.roles
-    indexes = {name: f"_index{place}" for place, name in enumerate(roles.categorical)}
-    usable = f"{all_present(rows, roles.numeric)} AND _label != {UNSEEN}"
+    usable = f"{all_present(rows, encoder.roles.numeric)} AND _label != {UNSEEN}"
     problem = "raise_error('a training row lacks a numeric feature or a known class')"
-    features = array_of(map(as_double, [*roles.numeric, *indexes.values()]), "DOUBLE")
-    return encoder.index(rows, {**indexes, roles.label: "_label"}).selectExpr(
-        *keep, f"IF({usable}, _label, {problem}) AS label", f"{features} AS features"
-    )
+    numbered = encoder.index(rows, {encoder.roles.label: "_label"})
+    return encoder.compact(numbered, *keep, f"IF({usable}, _label, {problem}) AS label")
 
 
 def name_tests(splits: DataFrame, encoder: Encoder) -> DataFrame:

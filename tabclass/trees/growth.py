@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from contextlib import closing
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import cloudpickle
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabclass.operators import joins
+from tabclass.operators import joins, ordering
 from tabclass.operators.encoding import Encoder
 from tabclass.session import parallelism
 from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import RollingTable, checkpoint, scratch_folder, settle
 from tabclass.trees import splits, subtree
+from tabclass.trees.binning import Bins
 from tabclass.trees.examples import encode_examples, name_tests
 from tabclass.trees.paths import ROOT
 
@@ -40,52 +42,65 @@ _MIN_TASK_ROWS = 200_000
 _LEVELS_PER_REWRITE = 6
 
 
-def grow(
-    rows: DataFrame, encoder: Encoder, max_depth: int | None = None, task_rows: int | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class Limits:
+    """Optional limits on a fit. Without any, a tree is exact and fully grown.
+
+    ``max_depth`` is the most tests on a path. ``max_bins`` makes a table of millions of rows cheaper
+    to fit: a numeric feature with more distinct values is tried at only that many quantiles while a
+    node is open. ``task_rows`` overrides the size at which a node rests; it never changes an exact tree.
+    """
+
+    max_depth: int | None = None
+    max_bins: int | None = None
+    task_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        for name, least in (("max_depth", 0), ("max_bins", 2), ("task_rows", 1)):
+            if getattr(self, name) is not None and getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}, not {getattr(self, name)}")
+
+
+NO_LIMITS = Limits()
+
+
+def grow(rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> DataFrame:
     """Grow one tree for each ``model_id`` of the labelled ``rows``, and return all their nodes.
 
     A node is split, even at zero gain, unless it lies ``max_depth`` tests deep or its rows share
     their class or all features. Ties go to the earliest feature, then the lowest value.
-    ``task_rows`` overrides the size at which a node moves into one task; it never changes a tree.
     """
-    if max_depth is not None and max_depth < 0:
-        raise ValueError(f"max_depth must not be negative, not {max_depth}")
     with scratch_folder(rows.sparkSession) as scratch:
         encoded = encode_examples(rows, encoder, "CAST(model_id AS BIGINT) AS model_id")
         examples = (scratch / "examples").write(encoded)
-        nodes = _Growth(examples, encoder, max_depth, task_rows, scratch).run()
+        nodes = _Growth(examples, encoder, limits, scratch).run()
         return checkpoint(_name_nodes(nodes, encoder))
 
 
 class _Growth:
     """One run of ``grow``. Rows carry their ``node_path``, and a ``node`` number while it is open."""
 
-    def __init__(
-        self,
-        examples: DataFrame,
-        encoder: Encoder,
-        max_depth: int | None,
-        task_rows: int | None,
-        scratch: Folder,
-    ):
+    def __init__(self, examples: DataFrame, encoder: Encoder, limits: Limits, scratch: Folder):
         roles = encoder.roles
         self.examples = examples
         self.scratch = scratch
         self.rules = subtree.Rules(
             n_numeric=len(roles.numeric),
             positive=encoder.class_index(roles.positive),
-            max_depth=max_depth,
+            max_depth=limits.max_depth,
             tolerance=splits.TIE_TOLERANCE,
         )
         self.n_rows = examples.count()
         rows_per_core = self.n_rows // parallelism(examples.sparkSession) + 1
         fits_memory = _TASK_NUMBERS // (len(roles.features) + 3 * encoder.n_classes) + 1
-        self.task_rows = task_rows or min(fits_memory, max(_MIN_TASK_ROWS, 2 * rows_per_core))
+        self.task_rows = limits.task_rows or min(fits_memory, max(_MIN_TASK_ROWS, 2 * rows_per_core))
         # A tree with more than a core's share of the table never goes to one task whole.
         self.root_rows = min(self.task_rows, rows_per_core)
         # The open nodes of a level share no rows, which bounds their number.
         self.max_open = self.n_rows // self.root_rows
+        self.bins = Bins(len(roles.features))
+        if limits.max_bins and self.n_rows > ordering.WINDOW_ROWS:
+            self.bins = Bins.fit(examples, roles, limits.max_bins)
 
     def run(self) -> DataFrame:
         large = self.examples.groupBy("model_id").count().where(f"count > {self.root_rows}")
@@ -102,14 +117,14 @@ class _Growth:
         self, rows: DataFrame, open_nodes: DataFrame, stored_counts: RollingTable
     ) -> tuple[DataFrame, DataFrame]:
         """Split level by level until no node is open. Returns those nodes and the resting rows."""
-        counts = splits.value_counts(rows.where("node IS NOT NULL"))
+        counts = splits.value_counts(self.bins.snap(rows.where("node IS NOT NULL")))
         levels, resting = [], []
         while True:
             depth = len(levels)
             log.info("splitting the open nodes at depth %d", depth)
             counts = stored_counts.replace(counts)
             level = settle(self.decide(open_nodes, counts, depth), self.max_open)
-            levels.append(level.selectExpr(*subtree.NODE_SCHEMA.names))
+            levels.append(self.bins.pin_thresholds(level).selectExpr(*subtree.NODE_SCHEMA.names))
             moved = self.descend(rows, level, depth)
             rows = moved.drop("smaller_side_of")
             if level.where("has_open_child").isEmpty():
@@ -195,7 +210,7 @@ class _Growth:
         smaller = moved.where("smaller_side_of IS NOT NULL").withColumn("node", F.col("smaller_side_of"))
         cell = ["node", "feature_no", "value", "label"]
         sides = (
-            splits.feature_cells(smaller)
+            splits.feature_cells(self.bins.snap(smaller))
             .selectExpr(*cell, "1L AS smaller", "-1L AS larger")
             .union(counts.selectExpr(*cell, "0L", "n"))
             .groupBy(*cell)

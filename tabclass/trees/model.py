@@ -12,7 +12,7 @@ from tabclass.functions.validity import all_present
 from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
 from tabclass.schema import Roles, require_columns, reserve_columns
-from tabclass.trees.growth import grow
+from tabclass.trees.growth import NO_LIMITS, Limits, grow
 from tabclass.trees.paths import ROOT
 from tabclass.trees.routing import END_COLUMNS, BroadcastRouter, ExpressionRouter, JoinRouter, Router
 
@@ -45,14 +45,14 @@ class Trees:
         self.model_id = model_id
 
     @classmethod
-    def fit(cls, rows: DataFrame, encoder: Encoder, max_depth: int | None = None) -> Trees:
+    def fit(cls, rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> Trees:
         """Grow one tree on complete labelled rows."""
-        return cls(grow(rows.withColumn("model_id", F.lit(0)), encoder, max_depth), encoder.roles, 0)
+        return cls(grow(rows.withColumn("model_id", F.lit(0)), encoder, limits), encoder.roles, 0)
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, encoder: Encoder, max_depth: int | None = None) -> Trees:
+    def fit_each(cls, rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> Trees:
         """Grow a tree for every ``model_id`` of the rows. All trees share each pass over the data."""
-        return cls(grow(rows, encoder, max_depth), encoder.roles)
+        return cls(grow(rows, encoder, limits), encoder.roles)
 
     def model_ids(self) -> list[int]:
         """The trees that have a root, in ascending order. Having none is an error."""

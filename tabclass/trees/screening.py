@@ -30,9 +30,7 @@ def best_split_per_slot(rows: DataFrame, encoder: Encoder, n_rows: int) -> DataF
     candidates = splits.candidate_splits(counts, n_numeric, splits.max_value_counts(counts, n_rows))
     numbers = splits.best_splits(candidates.where(f"feature_no < {n_numeric}"), ["node", "feature_no"])
     indicators = candidates.where(f"feature_no >= {n_numeric}").select(numbers.columns)
-
-    first_slots = array_of(map(literal, [*range(n_numeric), *encoder.first_slots.values()]), "BIGINT")
-    slot = f"{first_slots}[feature_no] + IF(feature_no < {n_numeric}, 0, bigint(value)) AS slot"
+    slot = f"{encoder.slot_of('feature_no', 'value')} AS slot"
     named = name_tests(numbers.union(indicators), encoder)
     return named.selectExpr(slot, "feature", "category", "threshold", "gain", "n_left")
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabclass.functions.sql_text import numbered_items
 from tabclass.operators import ordering
 from tabclass.operators.encoding import UNSEEN
 
@@ -23,7 +24,7 @@ _SEARCH = ("node", "feature_no")
 
 def feature_cells(examples: DataFrame) -> DataFrame:
     """One row of ``node, label, feature_no, value`` per example and feature."""
-    return examples.selectExpr("node", "label", "posexplode(features) AS (feature_no, value)")
+    return examples.selectExpr("node", "label", numbered_items("features", "feature_no", "value"))
 
 
 def value_counts(examples: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ NAN, INF = float("nan"), float("inf")
 START = datetime(2023, 1, 1)
 
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_JOBS = ["", "NA", " cook", "Cook", 'say "hi", then', "it's", "a\\b", "${x}", "～", "\U0001f600"]
-BAD_NUMBERS = ["forty", "7d", "1 2", "--3", "0x1F", "٤٢", "NaN", "Infinity", "1e999", " ", "4\t"]
+ODD_JOBS = ["", "NA", " cook", "Cook", 'say "hi", then', "it's", "a\\b", "${x}", "\uff5e", "\U0001f600"]
+BAD_NUMBERS = ["forty", "7d", "1 2", "--3", "0x1F", "\u0664\u0662", "NaN", "Infinity", "1e999", " ", "4\t"]
 
 _TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
@@ -135,10 +135,10 @@ def _csv_lines() -> list[dict]:
     names = [field.raw_name for field in FIELDS]
     header, good = csv_line(names), [csv_line(_cells()) for _ in range(40)]
     odd = [csv_line(cell or "" for cell in cells) for cells in _odd_cells()]
-    broken = ["", header, good[0][:30], good[0] + ",", '"' + good[0], 'a"b' + good[0], "﻿" + good[0]]
+    broken = ["", header, good[0][:30], good[0] + ",", '"' + good[0], 'a"b' + good[0], "\ufeff" + good[0]]
     files = [
         [header, *good, good[0], *odd, *broken],
-        ["﻿" + csv_line(names, True), csv_line(_cells(job="NA"), True), csv_line(_cells(), True)],
+        ["\ufeff" + csv_line(names, True), csv_line(_cells(job="NA"), True), csv_line(_cells(), True)],
         [csv_line([*names[::-1], "note", "note"]), csv_line([*_cells()[::-1], "a,b", ""])],
         [csv_line(names[:-1]), csv_line(_cells()[:-1])],
         [csv_line(names[1:]), csv_line(_cells()[1:])],

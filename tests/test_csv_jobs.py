@@ -9,7 +9,7 @@ import pytest
 
 from tabclass import Classifier, Field, Versions, cli
 from tabclass.plans.csv_jobs import score_from_csv, train_from_csv
-from tabclass.plans.ingest import load_csv, load_records
+from tabclass.plans.ingest import infer_fields, load_csv, load_records
 from tests.helpers import assert_rows, stopped_before_commit
 
 FIELDS = [Field("n", "bigint"), Field("rate", "double", "var.rate"), Field("shop", "string"), Field("y", "string")]
@@ -37,7 +37,7 @@ def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
     folder = write_files(
         tmp_path / "in",
         good=[HEADER, '1,.5,"a,""b""",no', "", "NA,,NA, no", "x,y,web,no", "1,2", '1,2,"web,no', HEADER],
-        windows=["﻿y,extra,shop,var.rate,n\r", "yes,?,web,1e1, 7.0 \r", ""],
+        windows=["\ufeffy,extra,shop,var.rate,n\r", "yes,?,web,1e1, 7.0 \r", ""],
         lacking=["n,shop,y", "1,web,no"],
         headless=["", "1,2,web,no"],
     )
@@ -70,6 +70,12 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path, as_i
     assert_rows(records.select("line_no", "n"), [(no, no) for no in range(1, 501)])
 
 
+def test_fields_are_inferred_across_files(spark, tmp_path):
+    folder = write_files(tmp_path / "in", a=["n,rate,y,gap,note", "1,2,3,,x"], b=["n,rate,y,gap", "NA,2.5,no,"])
+    expected = [Field("n", "bigint"), Field("rate", "double"), Field("y", "string"), Field("gap", "string")]
+    assert infer_fields(spark, folder) == expected
+
+
 def test_positional_records_are_published_with_types_and_quarantine(spark, tmp_path):
     rows = [(1, ["5", "", "NA", "no"]), (2, ["5", "x", "web", "no"]), (3, None)]
     records = spark.createDataFrame(rows * 2, "record_id LONG, cells ARRAY<STRING>")
@@ -118,8 +124,8 @@ def test_the_command_line_trains_and_a_stopped_scoring_run_resumes(spark, export
     cli.main(["train", "--input", exports, "--output", f"{tmp_path}/out", "--max-depth", "none", *fields])
     assert "Hold-out accuracy: 1.00" in capsys.readouterr().out
     with stopped_before_commit("scores"):
-        cli.main([*score, *fields])
-    cli.main([*score, *fields])
+        cli.main(score)
+    cli.main(score)
     cli.main(["locate", f"{tmp_path}/scores"])
     assert capsys.readouterr().out.count("no longer used") == 1
 

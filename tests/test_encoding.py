@@ -1,9 +1,15 @@
 """The layout of the feature matrix, and what happens to values outside it."""
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
+from tabclass import campaign
 from tabclass.operators.encoding import Encoder, UnseenCategoryError
+from tabclass.operators.vectors import with_vector
+from tabclass.queries.inputs import complete_contacts
 from tabclass.schema import Roles
+from tabclass.trees.growth import Limits
+from tabclass.trees.model import Trees
 from tests.helpers import assert_rows
 
 ROLES = Roles("y", ("x",), ("shop", "line"))
@@ -29,6 +35,8 @@ def test_classes_are_numbered_by_name_not_by_frequency(encoder):
 def test_unseen_values_leave_their_block_zero(spark, encoder):
     records = spark.createDataFrame([(7, 2, "Web", "phone", None), (8, 0, "", None, None)], SCHEMA)
     assert_rows(encoder.matrix(records, "row_id"), [(7, 0, 2.0), (7, 3, 1.0), (8, 1, 1.0)])
+    vectors = [list(row.features.toArray()) for row in with_vector(records, encoder).collect()]
+    assert vectors == [[2, 0, 0, 1], [0, 1, 0, 0]]
     assert_rows(encoder.mark_unseen(records).select("row_id", "unseen"), [(7, ["shop"]), (8, ["line"])])
 
 
@@ -49,3 +57,12 @@ def test_a_wide_column_round_trips(spark, request, huge):
     shops = [row.shop for row in rows.collect()]
     order = sorted(set(shops))
     assert_rows(decoded.select("shop", "place", "again"), [(name, order.index(name), name) for name in shops])
+
+
+def test_spark_ml_grows_the_same_shallow_tree_from_the_vectors(spark, sample_dir):
+    rows = complete_contacts(spark, sample_dir)
+    encoder = Encoder.fit(rows, campaign.ROLES)
+    examples = with_vector(encoder.index(rows, {"y": "label"}), encoder)
+    theirs = DecisionTreeClassifier(maxDepth=3, maxBins=2_000).fit(examples).transform(examples)
+    both = Trees.fit(rows, encoder, Limits(max_depth=3)).route(theirs)
+    assert encoder.decode(both, {"y": "prediction"}, "their_class").where("their_class != node_class").isEmpty()

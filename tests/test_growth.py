@@ -15,7 +15,8 @@ from tabclass.queries.inputs import complete_contacts
 from tabclass.schema import Roles
 from tabclass.storage.scratch import shared_folder
 from tabclass.trees import subtree
-from tabclass.trees.growth import grow
+from tabclass.trees.growth import Limits, grow
+from tabclass.trees.model import Trees
 from tests import brute_force as slow
 from tests.helpers import assert_rows
 
@@ -39,7 +40,8 @@ def noisy_rows(n, model_id=0, classes=("no", "no", "yes", "later")):
 
 def assert_grows_like_brute_force(spark, rows, task_rows, max_depth=None, roles=ROLES):
     frame = spark.createDataFrame(rows, SCHEMA)
-    nodes = grow(frame, Encoder.fit(frame, roles), max_depth, task_rows).select("model_id", *NODE).collect()
+    grown = grow(frame, Encoder.fit(frame, roles), Limits(max_depth, task_rows=task_rows))
+    nodes = grown.select("model_id", *NODE).collect()
     expected = [
         (model_id, *(node[name] for name in NODE))
         for model_id in {row["model_id"] for row in rows}
@@ -109,7 +111,21 @@ def test_there_is_no_hidden_depth_limit(spark):
 def test_the_task_size_never_changes_a_real_tree(spark, sample_dir):
     rows = complete_contacts(spark, sample_dir).withColumn("model_id", F.lit(0))
     encoder = Encoder.fit(rows, campaign.ROLES)
-    assert_rows(grow(rows, encoder, task_rows=700), grow(rows, encoder))
+    assert_rows(grow(rows, encoder, Limits(task_rows=700)), grow(rows, encoder))
+
+
+def test_binned_open_nodes_still_give_a_consistent_and_fully_grown_tree(spark, monkeypatch):
+    monkeypatch.setattr("tabclass.operators.ordering.WINDOW_ROWS", 1_000)
+    rule = "IF(a > 0.3 OR b = 2, 'yes', IF(id % 17 = 0, 'later', 'no')) AS y"
+    rows = spark.range(3_000).selectExpr("sin(id) AS a", "id % 4 AS b", "'p' AS c", rule)
+    tree = Trees.fit(rows, Encoder.fit(rows, ROLES), Limits(max_bins=16, task_rows=1_500))
+
+    root, below = tree.nodes.orderBy("node_path").take(2)
+    assert (root.feature, below.feature, below.threshold) == ("a", "b", 1.5)
+    assert below.n == pytest.approx(round(below.n / 3_000 * 16) / 16 * 3_000, abs=2)
+    assert root.threshold == pytest.approx(0.3, abs=0.15)
+    leaves = tree.nodes.where("feature IS NULL").select("node_path", "node_class", "n")
+    assert_rows(tree.route(rows).groupBy("node_path", "y").count(), leaves)
 
 
 @pytest.mark.parametrize("gap", [{"a": None}, {"b": float("nan")}, {"y": None}])

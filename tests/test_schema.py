@@ -48,6 +48,6 @@ def test_every_row_is_either_complete_or_quarantined(spark):
 
 
 def test_literals_read_back_exactly(spark):
-    values = ["", "it's", "a\\nb", "${spark.master}", "-- x", "\n\0é\U0001f600", None]
+    values = ["", "it's", "a\\nb", "${spark.master}", "-- x", "\n\0\u00e9\U0001f600", None]
     values += [0.1, -1e-320, 1.7976931348623157e308, float("-inf"), -(2**63), 2**63 - 1]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from tabclass import Classifier, Field
+from tabclass import Classifier, Field, Limits
 from tabclass.campaign import ROLES
 from tabclass.queries import streams
 from tabclass.sources.tables import read_table, stream_table
@@ -38,7 +38,6 @@ class Inbox:
 @pytest.mark.parametrize(
     ("name", "source", "stored"),
     [
-        ("stream_score", "prospects", "predictions"),
         ("stream_vocabulary", "contacts", "vocabulary"),
         ("stream_unseen_categories", "prospects", "unseen"),
         ("stream_confusion_matrix", "label_pairs", "cells"),
@@ -63,12 +62,16 @@ def test_restarts_lose_and_double_nothing(spark, small_dir, tmp_path, name, sour
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), small_dir)
 
 
-def test_waiting_rows_survive_restarts_of_the_join(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("name", ["stream_score", "stream_match_outcomes"])
+def test_seen_ids_and_waiting_rows_survive_restarts(spark, small_dir, tmp_path, name):
     inbox = Inbox(tmp_path / "in", small_dir, ["prospects", "outcomes"])
     for no in range(3):
         inbox.add_third(no)
-        matches = streams.stream_match_outcomes(spark, inbox.path, f"{tmp_path}/out")
-    assert_matches_sql(matches, streams.STREAM_MATCH_OUTCOMES_SQL, small_dir)
+        result = getattr(streams, name)(spark, inbox.path, f"{tmp_path}/out")
+        # As if the stream had died just before it recorded the batch as done.
+        for record in (tmp_path / "out" / "checkpoint" / "commits").glob(f"*{no}*"):
+            record.unlink()
+    assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), small_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -104,7 +107,7 @@ def test_a_live_model_learns_from_outcomes_across_restarts(spark, small_dir, tmp
     inbox = Inbox(tmp_path / "in", small_dir, ["prospects", "outcomes"])
 
     def restart():
-        return LiveModel(read_table(spark, small_dir, "contacts"), ROLES, f"{tmp_path}/out", 0.05, None)
+        return LiveModel(read_table(spark, small_dir, "contacts"), ROLES, f"{tmp_path}/out", 0.05, Limits())
 
     inbox.add("prospects", requests_from_pilots(range(10)))
     restart().score(stream_table(spark, inbox.path, "prospects")).finish()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass import Classifier, MissingColumnError, Roles, Settings, UnseenCategoryError, Versions
+from tabclass import Classifier, Limits, MissingColumnError, Roles, Settings, UnseenCategoryError, Versions
 from tabclass.plans.training import fit_on_split, retrain_and_promote, train_and_evaluate
 from tabclass.storage.versions import NothingPublishedError
 from tabclass.trees.explain import gain_importance
@@ -87,7 +87,7 @@ def test_a_half_written_model_is_never_loaded(spark, model, tmp_path):
 
 
 def test_promotion_needs_a_win_and_a_stop_keeps_the_current_model(spark, model, table, tmp_path):
-    folder, stump = f"{tmp_path}/model", Classifier.fit(table, ROLES, max_depth=0).tree
+    folder, stump = f"{tmp_path}/model", Classifier.fit(table, ROLES, Limits(max_depth=0)).tree
     tie = retrain_and_promote(table, model.tree, folder).read("decision").first()
     assert tie == (60, 60, 60, False)
 
@@ -108,7 +108,7 @@ def test_sketched_thresholds_are_nearly_best_on_continuous_features(spark):
         "1 AS constant",
         "CASE WHEN smooth > 0.9991 THEN 'later' WHEN (spike < 0.25) = (id % 11 > 0) THEN 'yes' ELSE 'no' END AS y",
     )
-    encoder = Classifier.fit(rows, roles, max_depth=0).encoder
+    encoder = Classifier.fit(rows, roles, Limits(max_depth=0)).encoder
     exact = dict(best_split_per_slot(rows, encoder, 60_000).select("feature", "gain").collect())
     sketched = dict(approximate_best_splits(rows, roles).select("feature", "gain").collect())
     assert set(sketched) == set(exact) == {"smooth", "spike", "rare"}
