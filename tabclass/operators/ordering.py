@@ -12,7 +12,7 @@ from tabclass.session import parallelism
 from tabclass.storage.scratch import checkpoint
 
 # A group with more rows than this is cut into stripes before a window runs over it.
-WINDOW_ROWS = 2_000_000
+WINDOW_ROWS = 1_000_000
 
 
 def arrange(rows: DataFrame, by: Sequence[str], order: str, max_group_rows: int) -> DataFrame:
@@ -21,10 +21,11 @@ def arrange(rows: DataFrame, by: Sequence[str], order: str, max_group_rows: int)
     Small groups stay whole. Otherwise the rows are cut into ranges of about equal size, numbered
     in a ``stripe`` column, and stored so that every later step sees the same ranges.
     """
+    cores = parallelism(rows.sparkSession)
     if max_group_rows <= WINDOW_ROWS:
-        return rows.repartition(*by) if by else rows
-    stripes = max(parallelism(rows.sparkSession), max_group_rows // WINDOW_ROWS + 1)
-    ranges = rows.repartitionByRange(stripes, *by, order)
+        # Windows cost far more than their few bytes suggest, so Spark must not merge these partitions.
+        return rows.repartition(cores, *by) if by else rows
+    ranges = rows.repartitionByRange(max(cores, rows.count() // WINDOW_ROWS + 1), *by, order)
     return checkpoint(ranges.withColumn("stripe", F.spark_partition_id()))
 
 

@@ -131,7 +131,7 @@ def assign_folds(rows: DataFrame, key: str, n_folds: int, seed: int = SEED) -> D
 
 
 def _exact_share(fraction: float) -> Fraction:
-    """The fraction as it was written: 0.1 of 30 rows is 3, although the doubles give more."""
+    """The fraction as it was written: 0.07 of 100 rows is 7, although the doubles give more."""
     if not 0 < fraction < 1:
         raise ValueError(f"the held-out fraction must lie between 0 and 1, not {fraction}")
     return Fraction(str(fraction))

@@ -61,5 +61,6 @@ def call_lists(tree: Trees, requests: DataFrame, length: int = 20) -> DataFrame:
     """
     scored = tree.route(requests).select("branch_id", "prospect_id", "request_id", "sent_at", "yes_share")
     callable_now = latest_requests(scored).where("branch_id IS NOT NULL AND yes_share IS NOT NULL")
-    ranked = top_per_group(callable_now, ["branch_id"], ["yes_share DESC", "prospect_id"], length, "call_rank")
+    likeliest_first = ["yes_share DESC", "prospect_id"]
+    ranked = top_per_group(callable_now, ["branch_id"], likeliest_first, length, "call_rank")
     return ranked.select("branch_id", "call_rank", "prospect_id", "request_id", "yes_share")

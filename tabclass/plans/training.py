@@ -29,7 +29,7 @@ class Settings:
 
     fraction: float = FRACTION
     seed: int = SEED
-    limits: Limits = Limits(max_depth=30, max_bins=10_000)
+    limits: Limits = Limits(max_depth=30, max_bins=4_096)
 
 
 DEFAULTS = Settings()

@@ -20,7 +20,7 @@ from tabclass.trees.growth import Limits
 log = logging.getLogger(__name__)
 
 # A shallow tree is quick to refit, and usually predicts new rows better than an unpruned one.
-_SHALLOW = Limits(max_depth=8, max_bins=10_000)
+_SHALLOW = Limits(max_depth=8, max_bins=4_096)
 _PREDICTION = ("request_id", "prospect_id", "model_version", "status", "predicted", "yes_share")
 
 

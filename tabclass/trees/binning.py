@@ -6,8 +6,10 @@ row. Moving each value up to the next of a fixed number of quantiles bounds thos
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,24 @@ class Bins:
             return cls(len(roles.features))
         shares = array_of((literal(edge / max_bins) for edge in range(1, max_bins)), "DOUBLE")
         quantiles = examples.selectExpr(*(f"percentile_approx(features[{no}], {shares})" for no in wide))
-        edges = {no: sorted({*found, float("inf")}) for no, found in zip(wide, quantiles.first())}
+        edges = {no: sorted({*found, math.inf}) for no, found in zip(wide, quantiles.first())}
         return cls(len(roles.features), edges)
 
     def snap(self, examples: DataFrame) -> DataFrame:
         """Replace each value of a binned feature by the upper edge of its bin."""
         if not self.edges:
             return examples
+        # Bucketizer's bins include their lower end, so each one starts just above the previous edge.
+        starts = [[-math.inf, *(math.nextafter(e, math.inf) for e in edges)] for edges in self.edges.values()]
+        raw = {f"_raw{no}": F.expr(f"features[{no}]") for no in self.edges}
+        bins = [f"_bin{no}" for no in self.edges]
+        bucketizer = Bucketizer(splitsArray=starts, inputCols=list(raw), outputCols=bins)
         values = (
-            _upper_edge(f"features[{no}]", self.edges[no]) if no in self.edges else f"features[{no}]"
+            f"{_constant_array(self.edges[no])}[int(_bin{no})]" if no in self.edges else f"features[{no}]"
             for no in range(self.n_features)
         )
-        return examples.withColumn("features", F.expr(array_of(values, "DOUBLE")))
+        numbered = bucketizer.transform(examples.withColumns(raw))
+        return numbered.withColumn("features", F.expr(array_of(values, "DOUBLE"))).drop(*raw, *bins)
 
     def pin_thresholds(self, splits: DataFrame) -> DataFrame:
         """Make the edge itself the threshold, since a midpoint would cut through the next bin."""
@@ -51,11 +59,6 @@ class Bins:
         return splits.withColumn("next_value", F.expr(f"IF({is_binned}, value, next_value)"))
 
 
-def _upper_edge(value: str, edges: list[float]) -> str:
-    """A binary search for the first edge that is not below ``value``."""
-    listed = f"CAST(split({literal(' '.join(map(repr, edges)))}, ' ') AS ARRAY<DOUBLE>)"
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
-    return f"""aggregate(
-        array({strides}), 0,
-        (below, stride) -> IF(get({listed}, below + stride - 1) < {value}, below + stride, below),
-        below -> get({listed}, below))"""
+def _constant_array(values: list[float]) -> str:
+    """Thousands of doubles as one piece of text, which Spark parses far sooner than as many literals."""
+    return f"CAST(split({literal(' '.join(map(repr, values)))}, ' ') AS ARRAY<DOUBLE>)"

@@ -11,6 +11,7 @@ The nodes stay a table throughout, since an unpruned tree grows with its trainin
 from __future__ import annotations
 
 import logging
+import math
 from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
@@ -92,8 +93,7 @@ class _Growth:
         )
         self.n_rows = examples.count()
         rows_per_core = self.n_rows // parallelism(examples.sparkSession) + 1
-        fits_memory = _TASK_NUMBERS // (len(roles.features) + 3 * encoder.n_classes) + 1
-        self.task_rows = limits.task_rows or min(fits_memory, max(_MIN_TASK_ROWS, 2 * rows_per_core))
+        self.task_rows = limits.task_rows or _default_task_rows(encoder, rows_per_core)
         # A tree with more than a core's share of the table never goes to one task whole.
         self.root_rows = min(self.task_rows, rows_per_core)
         # The open nodes of a level share no rows, which bounds their number.
@@ -241,6 +241,14 @@ class _Growth:
         )
 
 
+def _default_task_rows(encoder: Encoder, rows_per_core: int) -> int:
+    """Few enough rows for a task's memory, and for the subtrees to keep the cores busy."""
+    # However many classes the table has, a task never sees more of them than it has rows.
+    classes = min(encoder.n_classes, math.isqrt(_TASK_NUMBERS // 3))
+    fits_memory = _TASK_NUMBERS // (len(encoder.roles.features) + 3 * classes)
+    return min(fits_memory, max(_MIN_TASK_ROWS, 2 * rows_per_core))
+
+
 def _name_nodes(nodes: DataFrame, encoder: Encoder) -> DataFrame:
     named = encoder.decode(name_tests(nodes, encoder), {encoder.roles.label: "majority"}, "node_class")
     return named.selectExpr(

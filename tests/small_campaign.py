@@ -69,9 +69,8 @@ def write(folder: Path, tables: dict[str, list[dict]]) -> str:
 def call(**fixed) -> dict:
     """A labelled call whose class follows its duration and job, with some noise."""
     row = {name: _random.choice(["no", "yes", "unknown"]) for name in CATEGORICAL}
-    for field in FEATURE_FIELDS:
-        if field.is_number:
-            row[field.name] = _random.choice([0, 1, 999] if field.data_type == "bigint" else [-1.5, 0.0, 4.25])
+    numbers = {"bigint": [0, 1, 999], "double": [-1.5, 0.0, 4.25]}
+    row |= {f.name: _random.choice(numbers[f.data_type]) for f in FEATURE_FIELDS if f.is_number}
     row.update(age=_random.randrange(20, 70, 5), duration=_random.randrange(0, 600, 25))
     row["job"] = _random.choice(["cook", "clerk"] * 12 + ODD_JOBS)
     rule = "yes" if row["duration"] > 400 or (row["job"] == "cook" and row["age"] > 50) else "no"

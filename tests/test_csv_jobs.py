@@ -12,7 +12,12 @@ from tabclass.plans.csv_jobs import score_from_csv, train_from_csv
 from tabclass.plans.ingest import infer_fields, load_csv, load_records
 from tests.helpers import assert_rows, stopped_before_commit
 
-FIELDS = [Field("n", "bigint"), Field("rate", "double", "var.rate"), Field("shop", "string"), Field("y", "string")]
+FIELDS = [
+    Field("n", "bigint"),
+    Field("rate", "double", "var.rate"),
+    Field("shop", "string"),
+    Field("y", "string"),
+]
 HEADER = "n,var.rate,shop,y"
 FILE_NAME = "substring_index(file, '/', -1)"
 
@@ -25,12 +30,14 @@ def write_files(folder, **files):
 
 
 def rule_lines(numbers):
-    return [HEADER, *(f"{n % 10},0.5,{'web' if n % 2 else 'shop'},{'yes' if n % 10 > 6 else 'no'}" for n in numbers)]
+    lines = (f"{n % 10},0.5,{'web' if n % 2 else 'shop'},{'yes' if n % 10 > 6 else 'no'}" for n in numbers)
+    return [HEADER, *lines]
 
 
 @pytest.fixture
 def exports(tmp_path):
-    return write_files(tmp_path / "in put", a=rule_lines(range(70)), b=[*rule_lines(range(31)), "1,NA,,no", "x"])
+    faulty = [*rule_lines(range(31)), "1,NA,,no", "x"]
+    return write_files(tmp_path / "in put", a=rule_lines(range(70)), b=faulty)
 
 
 def test_every_line_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
@@ -71,7 +78,7 @@ def test_a_file_read_in_many_splits_keeps_its_line_numbers(spark, tmp_path, as_i
 
 
 def test_fields_are_inferred_across_files(spark, tmp_path):
-    folder = write_files(tmp_path / "in", a=["n,rate,y,gap,note", "1,2,3,,x"], b=["n,rate,y,gap", "NA,2.5,no,"])
+    folder = write_files(tmp_path, a=["n,rate,y,gap,note", "1,2,3,,x"], b=["n,rate,y,gap", "NA,2.5,no,"])
     expected = [Field("n", "bigint"), Field("rate", "double"), Field("y", "string"), Field("gap", "string")]
     assert infer_fields(spark, folder) == expected
 
@@ -81,7 +88,8 @@ def test_positional_records_are_published_with_types_and_quarantine(spark, tmp_p
     records = spark.createDataFrame(rows * 2, "record_id LONG, cells ARRAY<STRING>")
     version = load_records(records, FIELDS, str(tmp_path))
     assert_rows(version.read("records"), [(1, 5, None, "NA", "no")])
-    assert_rows(version.read("quarantine"), [(*rows[1], "bad_number", ["rate"]), (*rows[2], "bad_length", [])])
+    set_aside = [(*rows[1], "bad_number", ["rate"]), (*rows[2], "bad_length", [])]
+    assert_rows(version.read("quarantine"), set_aside)
     assert_rows(version.read("column_types").drop("position"), version.read("records").dtypes)
 
 

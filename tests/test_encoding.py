@@ -65,4 +65,5 @@ def test_spark_ml_grows_the_same_shallow_tree_from_the_vectors(spark, sample_dir
     examples = with_vector(encoder.index(rows, {"y": "label"}), encoder)
     theirs = DecisionTreeClassifier(maxDepth=3, maxBins=2_000).fit(examples).transform(examples)
     both = Trees.fit(rows, encoder, Limits(max_depth=3)).route(theirs)
-    assert encoder.decode(both, {"y": "prediction"}, "their_class").where("their_class != node_class").isEmpty()
+    named = encoder.decode(both, {"y": "prediction"}, "their_class")
+    assert named.where("their_class != node_class").isEmpty()

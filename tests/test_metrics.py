@@ -42,7 +42,8 @@ def test_zero_denominators_give_zero(counts):
 
 def test_the_confusion_matrix_is_square(counts):
     known = {(actual, predicted): n for actual, predicted, n in COUNTS}
-    assert_rows(metrics.confusion_matrix(counts), [(a, p, known.get((a, p), 0)) for a in "abcd" for p in "abcd"])
+    square = [(a, p, known.get((a, p), 0)) for a in "abcd" for p in "abcd"]
+    assert_rows(metrics.confusion_matrix(counts), square)
 
 
 def test_nothing_to_judge_gives_no_report(counts):

@@ -115,9 +115,8 @@ def test_predict_new_refuses_unseen_categories(spark, small_dir, tmp_path):
 
 
 def test_reload_and_score_tolerates_unseen_categories(spark, small_dir):
-    expected = [
-        (r["request_id"], len(unseen(r)), slow.predict(TREE, r, ROLES)) for r in REQUESTS if not bad_numbers(r)
-    ]
+    scorable = [request for request in REQUESTS if not bad_numbers(request)]
+    expected = [(r["request_id"], len(unseen(r)), slow.predict(TREE, r, ROLES)) for r in scorable]
     assert_rows(training.reload_and_score(spark, small_dir), expected)
 
 
@@ -184,7 +183,8 @@ def test_learning_curve(spark, small_dir):
 def test_feature_ablation(spark, small_dir):
     expected = []
     for variant, dropped in validation.DROPPED_FEATURES.items():
-        numeric, categorical = ([n for n in names if n not in dropped] for names in (ROLES.numeric, CATEGORICAL))
+        numeric = [name for name in ROLES.numeric if name not in dropped]
+        categorical = [name for name in CATEGORICAL if name not in dropped]
         roles = replace(ROLES, numeric=numeric, categorical=categorical)
         n_slots = len(numeric) + sum(len({row[name] for row in COMPLETE}) for name in categorical)
         right = slow.n_right(slow.fit(TRAIN, roles, 30), TEST, roles)

@@ -44,8 +44,8 @@ def test_routing_equals_a_plain_walk(spark, request, router, folder):
 
 
 def test_rows_of_an_unknown_or_rootless_tree_get_nulls(spark, small_dir, router):
-    rows = complete_contacts(spark, small_dir).limit(1).selectExpr("*", "explode(array(1, 4, 99)) AS model_id")
-    routed = saved_trees(spark, small_dir).route(rows)
+    rows = complete_contacts(spark, small_dir).limit(1)
+    routed = saved_trees(spark, small_dir).route(rows.selectExpr("*", "explode(array(1, 4, 99)) AS model_id"))
     assert_rows(routed.select("model_id", "node_path"), [(1, "T"), (4, None), (99, None)])
 
 

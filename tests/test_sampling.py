@@ -19,7 +19,9 @@ def test_a_fifth_of_49_rows_is_the_same_10_in_any_layout(spark, partitions):
     assert ids(split.train) == set(range(49)) - ids(split.test)
 
 
-@pytest.mark.parametrize(("n", "fraction", "n_test"), [(2, 0.2, 1), (100, 0.07, 7), (25, 0.28, 7), (11, 0.9, 10)])
+@pytest.mark.parametrize(
+    ("n", "fraction", "n_test"), [(2, 0.2, 1), (100, 0.07, 7), (25, 0.28, 7), (11, 0.9, 10)]
+)
 def test_the_size_is_rounded_up_without_floating_point_error(spark, n, fraction, n_test):
     assert hold_out(spark.range(n), "id", fraction).test.count() == n_test
 

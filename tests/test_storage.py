@@ -15,7 +15,8 @@ from tests.helpers import assert_rows, stopped_before_commit
 
 def test_any_text_survives_both_formats(spark, tmp_path):
     # Made-up classes that CSV readers and writers tend to damage.
-    texts = [None, "", " ", " a ", "NA", "null", "\\N", '"', '""', 'a,"b"', "a\\", "a\nb", "a\r\nb", "\r", "#", "\u00e9"]
+    texts = [None, "", " ", " a ", "NA", "null", "\\N", '"', '""', 'a,"b"']
+    texts += ["a\\", "a\nb", "a\r\nb", "\r", "#", "\u00e9"]
     rows = [(text, texts[-no], no) for no, text in enumerate(texts)]
     predictions = spark.createDataFrame(rows, "actual STRING, predicted STRING, row_id LONG")
     version = publish_results(predictions, str(tmp_path))

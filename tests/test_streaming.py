@@ -44,7 +44,8 @@ class Inbox:
     ],
 )
 def test_restarts_lose_and_double_nothing(spark, small_dir, tmp_path, name, source, stored):
-    inbox, query, apply = Inbox(tmp_path / "in", small_dir, [source]), getattr(streams, name), LoadedTable.apply
+    inbox = Inbox(tmp_path / "in", small_dir, [source])
+    query, apply = getattr(streams, name), LoadedTable.apply
 
     def apply_and_die(*arguments):
         apply(*arguments)
@@ -55,8 +56,9 @@ def test_restarts_lose_and_double_nothing(spark, small_dir, tmp_path, name, sour
     inbox.add_third(1)
     with stopped_before_commit(stored):
         query(spark, inbox.path, f"{tmp_path}/out")
-    with mock.patch.object(LoadedTable, "apply", apply_and_die), pytest.raises(Exception, match="after the commit"):
-        query(spark, inbox.path, f"{tmp_path}/out")
+    with mock.patch.object(LoadedTable, "apply", apply_and_die):
+        with pytest.raises(Exception, match="stopped after the commit"):
+            query(spark, inbox.path, f"{tmp_path}/out")
     inbox.add_third(2)
     result = query(spark, inbox.path, f"{tmp_path}/out")
     assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), small_dir)
@@ -87,7 +89,8 @@ def test_arriving_files_are_accounted_for_once(spark, tmp_path):
     (folder / "b.csv").write_text("y\nno\n")
     accounts = ingest_csv(spark, str(folder), fields, output).finish()
 
-    assert_rows(accounts.selectExpr("right(file, 5)", "* EXCEPT (file)"), [("a.csv", 2, 1, 1), ("b.csv", 0, 1, 0)])
+    by_name = accounts.selectExpr("right(file, 5)", "* EXCEPT (file)")
+    assert_rows(by_name, [("a.csv", 2, 1, 1), ("b.csv", 0, 1, 0)])
     assert_rows(LoadedTable(spark, f"{output}/records").read().select("n", "y"), [(1, "no"), (2, None)])
     quarantine = LoadedTable(spark, f"{output}/quarantine").read().select("text", "reason")
     assert_rows(quarantine, [("x,no", "bad_number"), ("y", "bad_header"), ("no", "bad_header")])
@@ -100,7 +103,8 @@ def requests_from_pilots(ids):
 
 
 def acceptances(ids):
-    return [dict(outcome_id=no, prospect_id=no, y="at once", decided_at=START, arrived_at=START) for no in ids]
+    same = {"y": "at once", "decided_at": START, "arrived_at": START}
+    return [same | {"outcome_id": no, "prospect_id": no} for no in ids]
 
 
 def test_a_live_model_learns_from_outcomes_across_restarts(spark, small_dir, tmp_path):
@@ -155,4 +159,4 @@ def test_scoring_goes_on_during_a_refit(spark, small_dir, tmp_path):
     finally:
         may_finish.set()
         scoring.query.stop()
-    assert_rows(scoring.read().select("request_id", "model_version"), [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)])
+    assert_rows(scoring.read().select("request_id", "model_version"), enumerate([1, 1, 1, 1, 2]))

@@ -106,7 +106,7 @@ def test_sketched_thresholds_are_nearly_best_on_continuous_features(spark):
         "IF(id % 3 = 0, 0.25, cos(id * 7)) AS spike",
         "int(id = 77) AS rare",
         "1 AS constant",
-        "CASE WHEN smooth > 0.9991 THEN 'later' WHEN (spike < 0.25) = (id % 11 > 0) THEN 'yes' ELSE 'no' END AS y",
+        "IF(smooth > 0.9991, 'later', IF((spike < 0.25) = (id % 11 > 0), 'yes', 'no')) AS y",
     )
     encoder = Classifier.fit(rows, roles, Limits(max_depth=0)).encoder
     exact = dict(best_split_per_slot(rows, encoder, 60_000).select("feature", "gain").collect())
