@@ -36,3 +36,21 @@ ROLES = Roles.assign(COLUMNS, label="y", categorical=CATEGORICAL)
 # Features that describe earlier campaigns, and those that describe the economy on the day.
 HISTORY_FEATURES = ("pdays", "previous", "poutcome")
 ECONOMY_FEATURES = ("emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
+
+_CALL = ", ".join(f"{field.name} {field.data_type}" for field in FIELDS)
+
+# The tables that are also read as streams, which need their schemas before any file is there.
+STREAM_SCHEMAS = {
+    "contacts": f"row_id bigint, branch_id bigint, called_at timestamp_ntz, {_CALL}",
+    "prospects": (
+        "request_id bigint, prospect_id bigint, branch_id bigint, "
+        f"sent_at timestamp_ntz, arrived_at timestamp_ntz, {_CALL}"
+    ),
+    "outcomes": (
+        "outcome_id bigint, prospect_id bigint, y string, decided_at timestamp_ntz, arrived_at timestamp_ntz"
+    ),
+    "label_pairs": (
+        "pair_id bigint, scorer string, branch_id bigint, "
+        "scored_at timestamp_ntz, actual string, guess string"
+    ),
+}

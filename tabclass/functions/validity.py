@@ -5,13 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, NumericType
 
 from tabclass.functions.sql_text import all_of, literal, names_where, quote
-from tabclass.schema import require_columns
+from tabclass.schema import Roles, require_columns
 
 INFINITY = literal(float("inf"))
 
 
+def require_features(rows: DataFrame, roles: Roles) -> None:
+    """Fail, naming the column, if a feature is absent or a numeric one has another type."""
+    require_columns(rows.columns, roles.features)
+    for name in roles.numeric:
+        data_type = rows.schema[name].dataType
+        if not isinstance(data_type, (NumericType, BooleanType)):
+            raise TypeError(f"the numeric feature {name} has the type {data_type.simpleString()}")
+
+
 def presence(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """For each column, the condition that its value is not null, NaN or infinite."""
     types = dict(rows.dtypes)

@@ -25,6 +25,7 @@ from tabclass.functions.sql_text import (
     stacked,
     text_array,
 )
+from tabclass.functions.validity import require_features
 from tabclass.operators.joins import lookup, row_bytes
 from tabclass.operators.ordering import arrange, running_totals
 from tabclass.schema import Roles, require_columns
@@ -70,7 +71,7 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles) -> Encoder:
         """Learn every non-null value of the categorical features and the label, in one pass."""
-        require_columns(rows.columns, roles.labelled)
+        require_features(rows, roles)
         counts = per_category(rows, [*roles.categorical, roles.label], ["count(*) AS n"])
         return cls(roles, checkpoint(counts.where("category IS NOT NULL")))
 
@@ -129,7 +130,7 @@ class Encoder:
 
         This is a row of the feature matrix with one entry per feature instead of one per slot.
         """
-        require_columns(rows.columns, self.roles.features)
+        require_features(rows, self.roles)
         targets = self._feature_targets
         features = array_of(map(as_double, [*self.roles.numeric, *targets.values()]), "DOUBLE")
         return self.index(rows, targets).selectExpr(*keep, f"{features} AS features")

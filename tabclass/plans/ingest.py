@@ -14,6 +14,7 @@ from tabclass.functions.validity import all_present, missing_names
 from tabclass.schema import Field
 from tabclass.session import cached
 from tabclass.sources import csv_files
+from tabclass.sources.batches import conform_batches
 from tabclass.sources.cells import IS_OK
 from tabclass.sources.positional import type_records
 from tabclass.sources.tables import column_types
@@ -35,6 +36,21 @@ def load_records(records: DataFrame, fields: Sequence[Field], output: str) -> Ve
     return version
 
 
+def load_batches(batches: DataFrame, fields: Sequence[Field], output: str) -> Version:
+    """Publish records given by column as ``records``, with refused batches and records in ``quarantine``.
+
+    The quarantine lists the fields that a batch is ``missing``, and a record's ``offending`` numbers.
+    """
+    typed = conform_batches(batches, fields)
+    with cached(typed), Versions(batches.sparkSession, output).publish() as version:
+        bad = typed.where(f"NOT {IS_OK}")
+        version.write_all(
+            records=typed.where(IS_OK).drop("missing", "status", "offending"),
+            quarantine=bad.selectExpr("batch_id", "record_no", "status AS reason", "missing", "offending"),
+        )
+    return version
+
+
 def load_csv(spark: SparkSession, folder: str, fields: Sequence[Field], output: str) -> Version:
     """Publish a folder of CSV files as typed ``records`` and a ``quarantine``."""
     with Versions(spark, output).publish() as version:

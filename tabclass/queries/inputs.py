@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabclass.campaign import FEATURES, ROLES
+from tabclass.campaign import FEATURES, ROLES, STREAM_SCHEMAS
 from tabclass.operators.encoding import Encoder
 from tabclass.operators.selection import complete_rows, scorable_rows
-from tabclass.sources.tables import read_table
+from tabclass.sources.tables import read_table, stream_table
 from tabclass.trees.model import Trees
 
 
@@ -33,3 +33,8 @@ def saved_trees(spark: SparkSession, data_dir: str) -> Trees:
 
 def newest_tree(spark: SparkSession, data_dir: str) -> Trees:
     return saved_trees(spark, data_dir).newest()
+
+
+def arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables as a stream, under its declared schema."""
+    return stream_table(spark, data_dir, name, STREAM_SCHEMAS[name])

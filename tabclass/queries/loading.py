@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.campaign import COLUMNS, FEATURE_FIELDS, FEATURES, FIELDS, ROLES
 from tabclass.operators import profiling
-from tabclass.plans.ingest import load_records
+from tabclass.plans.ingest import load_batches, load_records
 from tabclass.queries import sql_parts as sql
 from tabclass.sources import csv_files
-from tabclass.sources.batches import conform_batches
+from tabclass.sources.batches import missing_fields
 from tabclass.sources.tables import read_table
 from tabclass.storage.scratch import output_path
+from tabclass.storage.versions import Version
+
+
+def _with_status(load: Version, *key: str) -> DataFrame:
+    """A load's records with the status ok, and what it set aside with the reason as its status."""
+    set_aside = load.read("quarantine").selectExpr(*key, "reason AS status")
+    loaded = load.read("records").selectExpr("*", "'ok' AS status")
+    return set_aside.unionByName(loaded, allowMissingColumns=True)
 
 
 def load_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Name and type the positional records. Returns every record's status and, if ok, its values."""
     records = read_table(spark, data_dir, "positional_records")
-    version = load_records(records, FIELDS, output_path(spark, output))
-    loaded = version.read("records").selectExpr("record_id", "'ok' AS status", *COLUMNS)
-    set_aside = version.read("quarantine").selectExpr("record_id", "reason AS status")
-    return loaded.unionByName(set_aside, allowMissingColumns=True)
+    return _with_status(load_records(records, FIELDS, output_path(spark, output)), "record_id")
 
 
 LOAD_TABLE_SQL = f"""
@@ -36,10 +41,11 @@ SELECT record_id, status, {sql.typed_columns(FIELDS, "status = 'ok'")} FROM chec
 """
 
 
-def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shape records that are given by column name like the training table."""
-    records = conform_batches(read_table(spark, data_dir, "column_batches"), FEATURE_FIELDS)
-    return records.selectExpr("batch_id", "record_no", "status", *FEATURES)
+    batches = read_table(spark, data_dir, "column_batches")
+    version = load_batches(batches, FEATURE_FIELDS, output_path(spark, output))
+    return _with_status(version, "batch_id", "record_no")
 
 
 _FEATURE_LISTS = ", ".join(
@@ -67,8 +73,7 @@ SELECT batch_id, record_no, status, {sql.typed_columns(FEATURE_FIELDS, "status =
 
 def missing_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the features that each refused batch lacks, so that its sender can supply them."""
-    records = conform_batches(read_table(spark, data_dir, "column_batches"), FEATURE_FIELDS)
-    return records.selectExpr("batch_id", "explode(missing) AS raw_name")
+    return missing_fields(read_table(spark, data_dir, "column_batches"), FEATURE_FIELDS)
 
 
 MISSING_BATCH_FEATURES_SQL = f"""

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.campaign import ROLES
 from tabclass.queries import sql_parts as sql
-from tabclass.queries.inputs import contacts_encoder, newest_tree
-from tabclass.sources.tables import stream_table
+from tabclass.queries.inputs import arriving, contacts_encoder, newest_tree
 from tabclass.storage.scratch import output_path
 from tabclass.streaming import monitors, scoring
 
 
 def stream_score(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict each request once, as it arrives, with the newest saved tree."""
-    requests, tree = stream_table(spark, data_dir, "prospects"), newest_tree(spark, data_dir)
+    requests, tree = arriving(spark, data_dir, "prospects"), newest_tree(spark, data_dir)
     return scoring.score_requests(requests, tree, output_path(spark, output)).finish()
 
 
@@ -32,7 +31,7 @@ FROM routed
 
 def stream_match_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair each prediction with the outcomes that its prospect decided within 30 days."""
-    requests, outcomes = (stream_table(spark, data_dir, name) for name in ("prospects", "outcomes"))
+    requests, outcomes = (arriving(spark, data_dir, name) for name in ("prospects", "outcomes"))
     tree = newest_tree(spark, data_dir)
     return scoring.match_outcomes(requests, outcomes, tree, output_path(spark, output)).finish()
 
@@ -48,7 +47,7 @@ WHERE {sql.HAS_NUMBERS} AND o.y IS NOT NULL AND decided_at BETWEEN sent_at AND s
 
 def stream_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the categories, and the class counts under each, current as labelled calls come in."""
-    labelled = stream_table(spark, data_dir, "contacts")
+    labelled = arriving(spark, data_dir, "contacts")
     return monitors.track_vocabulary(labelled, ROLES, output_path(spark, output)).finish()
 
 
@@ -63,7 +62,7 @@ FROM {sql.category_cells("complete")} GROUP BY column_name, category, y
 
 def stream_unseen_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch, day by day, how many requests carry unknown categories: a sign that a refit is due."""
-    requests, encoder = stream_table(spark, data_dir, "prospects"), contacts_encoder(spark, data_dir)
+    requests, encoder = arriving(spark, data_dir, "prospects"), contacts_encoder(spark, data_dir)
     return monitors.watch_unseen(requests, encoder, output_path(spark, output)).finish()
 
 
@@ -78,7 +77,7 @@ GROUP BY ALL
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each scorer's daily confusion counts and accuracy current as judged guesses come in."""
-    pairs = stream_table(spark, data_dir, "label_pairs")
+    pairs = arriving(spark, data_dir, "label_pairs")
     return monitors.track_confusion(pairs, output_path(spark, output)).finish()
 
 

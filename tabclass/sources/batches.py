@@ -60,3 +60,11 @@ def conform_batches(batches: DataFrame, fields: Sequence[Field]) -> DataFrame:
     piece_order = sorted(field.raw_name for field in fields)
     cells = [f"get(cells, {piece_order.index(field.raw_name)})" for field in fields]
     return type_cells(records, fields, cells, keep=["batch_id", "record_no", "missing"])
+
+
+def missing_fields(batches: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """``batch_id`` and ``raw_name`` of every field that a batch lacks. No cells are read."""
+    raw_names = text_array(field.raw_name for field in fields)
+    present = f"collect_set(raw_name) FILTER (WHERE array_contains({raw_names}, raw_name)) AS present"
+    per_batch = batches.groupBy("batch_id").agg(F.expr(present))
+    return per_batch.selectExpr("batch_id", f"explode(array_except({raw_names}, present)) AS raw_name")

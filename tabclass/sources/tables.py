@@ -16,9 +16,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """The table's present files, and any that are added later, as a stream."""
-    schema = read_table(spark, folder, name).schema
     reader = spark.readStream.schema(schema).options(**STREAM_OPTIONS)
     # As a pattern, the path may name a single file as well as a folder of files.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

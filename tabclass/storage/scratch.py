@@ -9,6 +9,7 @@ from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabclass.session import is_local
 from tabclass.storage.folders import Folder
 
 # Results with at most this many rows are kept in the plan instead of in files.
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     with _SETUP_LOCK:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            if not configured and context.master.partition("[")[0] != "local":
+            if not configured and not is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tabclass-"))
     return Folder(spark, configured or context.getCheckpointDir())

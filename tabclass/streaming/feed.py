@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabclass.session import is_local, parallelism
 from tabclass.storage.loaded_table import LoadedTable
 
 # Rows may be repeated or matched however late they come, so state has to live on disk, not the heap.
@@ -70,12 +71,16 @@ def store(table: LoadedTable, batch: int, rows: DataFrame) -> None:
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition has a state store of its own, and Spark's 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(parallelism(spark))
     # A query copies the session's settings when it starts. Those that the user chose are kept.
     with _START_LOCK:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
+                spark.conf.set(name, settings[name])
             return writer.start()
         finally:
             for name in unset:

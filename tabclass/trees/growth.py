@@ -71,11 +71,10 @@ def grow(rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> DataF
     A node is split, even at zero gain, unless it lies ``max_depth`` tests deep or its rows share
     their class or all features. Ties go to the earliest feature, then the lowest value.
     """
+    examples = encode_examples(rows, encoder, "CAST(model_id AS BIGINT) AS model_id")
     with scratch_folder(rows.sparkSession) as scratch:
-        encoded = encode_examples(rows, encoder, "CAST(model_id AS BIGINT) AS model_id")
-        examples = (scratch / "examples").write(encoded)
-        nodes = _Growth(examples, encoder, limits, scratch).run()
-        return checkpoint(_name_nodes(nodes, encoder))
+        with closing(_Growth(examples, encoder, limits, scratch)) as growth:
+            return checkpoint(_name_nodes(growth.run(), encoder))
 
 
 class _Growth:
@@ -83,15 +82,16 @@ class _Growth:
 
     def __init__(self, examples: DataFrame, encoder: Encoder, limits: Limits, scratch: Folder):
         roles = encoder.roles
-        self.examples = examples
         self.scratch = scratch
+        self.stored_rows, self.stored_counts = RollingTable(scratch), RollingTable(scratch)
+        self.examples = self.stored_rows.replace(examples)
         self.rules = subtree.Rules(
             n_numeric=len(roles.numeric),
             positive=encoder.class_index(roles.positive),
             max_depth=limits.max_depth,
             tolerance=splits.TIE_TOLERANCE,
         )
-        self.n_rows = examples.count()
+        self.n_rows = self.examples.count()
         rows_per_core = self.n_rows // parallelism(examples.sparkSession) + 1
         self.task_rows = limits.task_rows or _default_task_rows(encoder, rows_per_core)
         # A tree with more than a core's share of the table never goes to one task whole.
@@ -100,7 +100,7 @@ class _Growth:
         self.max_open = self.n_rows // self.root_rows
         self.bins = Bins(len(roles.features))
         if limits.max_bins and self.n_rows > ordering.WINDOW_ROWS:
-            self.bins = Bins.fit(examples, roles, limits.max_bins)
+            self.bins = Bins.fit(self.examples, roles, limits.max_bins)
 
     def run(self) -> DataFrame:
         large = self.examples.groupBy("model_id").count().where(f"count > {self.root_rows}")
@@ -109,20 +109,21 @@ class _Growth:
         rows, roots = (table.withColumn("node_path", F.lit(ROOT)) for table in (rows, roots))
         if roots.isEmpty():
             return self.finish(rows)
-        with closing(RollingTable(self.scratch)) as stored_counts:
-            crown, resting = self.split_open_nodes(rows, roots, stored_counts)
+        crown, resting = self.split_open_nodes(rows, roots)
         return self.finish(resting).unionByName(crown.coalesce(self.max_open // 10_000 + 1))
 
-    def split_open_nodes(
-        self, rows: DataFrame, open_nodes: DataFrame, stored_counts: RollingTable
-    ) -> tuple[DataFrame, DataFrame]:
+    def close(self) -> None:
+        self.stored_rows.close()
+        self.stored_counts.close()
+
+    def split_open_nodes(self, rows: DataFrame, open_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split level by level until no node is open. Returns those nodes and the resting rows."""
         counts = splits.value_counts(self.bins.snap(rows.where("node IS NOT NULL")))
         levels, resting = [], []
         while True:
             depth = len(levels)
             log.info("splitting the open nodes at depth %d", depth)
-            counts = stored_counts.replace(counts)
+            counts = self.stored_counts.replace(counts)
             level = settle(self.decide(open_nodes, counts, depth), self.max_open)
             levels.append(self.bins.pin_thresholds(level).selectExpr(*subtree.NODE_SCHEMA.names))
             moved = self.descend(rows, level, depth)
@@ -132,9 +133,10 @@ class _Growth:
 
             shuffled = self.level_bytes(depth) > joins.BROADCAST_BYTES
             if shuffled or len(levels) % _LEVELS_PER_REWRITE == 0:
-                moved = (self.scratch / f"depth-{depth}").write(moved)
-                resting.append(moved.where("node IS NULL").drop("smaller_side_of"))
-                rows = moved.where("node IS NOT NULL").drop("smaller_side_of")
+                at_rest = (self.scratch / f"resting-{depth}").write(moved.where("node IS NULL"))
+                still_open = self.stored_rows.replace(moved.where("node IS NOT NULL"))
+                resting.append(at_rest.drop("smaller_side_of"))
+                moved, rows = at_rest.union(still_open), still_open.drop("smaller_side_of")
             counts = self.child_counts(counts, moved, level, depth)
             open_nodes = level.selectExpr(
                 "model_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import array_of, literal, quoted
-from tabclass.functions.validity import all_present
+from tabclass.functions.validity import all_present, require_features
 from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
 from tabclass.schema import Roles, require_columns, reserve_columns
@@ -103,7 +103,8 @@ class Trees:
         """
         if self.model_id is not None:
             rows = rows.withColumn("model_id", F.expr(literal(self.model_id)))
-        require_columns(rows.columns, ["model_id", *self.roles.features])
+        require_columns(rows.columns, ["model_id"])
+        require_features(rows, self.roles)
         kept = quoted(name for name in rows.columns if name not in END_COLUMNS)
         return self._router.route(rows).selectExpr(*kept, "_end.*")
 

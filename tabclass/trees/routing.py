@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import array_of, as_double, as_text, literal, text_array, unfused
 from tabclass.functions.validity import all_present
-from tabclass.operators.joins import lookup, row_bytes
+from tabclass.operators import joins
 from tabclass.schema import Roles, require_columns
 from tabclass.storage.scratch import checkpoint
 from tabclass.trees import walker
@@ -113,8 +113,8 @@ class JoinRouter:
     def __init__(self, nodes: DataFrame, roles: Roles):
         self._roles = roles
         self._pieces = checkpoint(_cut_into_pieces(nodes, roles))
-        sizes = self._pieces.groupBy("_tier").agg(F.expr(f"sum({row_bytes(self._pieces.schema)})"))
-        self._tier_bytes = dict(sizes.collect())
+        sizes = self._pieces.groupBy("_tier").agg(F.expr(f"sum({joins.row_bytes(self._pieces.schema)})"))
+        self._tier_bytes = dict(sorted(sizes.collect()))
 
     def route(self, rows: DataFrame) -> DataFrame:
         start = f"IF({all_present(rows, self._roles.numeric)}, '{ROOT}', NULL)"
@@ -131,10 +131,14 @@ class JoinRouter:
                                'node_class', _node_class[~at],
                                'yes_share', _yes_share[~at]))"""
         piece_columns = [name for name in self._pieces.columns if name != "model_id"]
-        for tier, n_bytes in sorted(self._tier_bytes.items()):
+        shuffled = [tier for tier, n_bytes in self._tier_bytes.items() if n_bytes > joins.BROADCAST_BYTES]
+        for tier, n_bytes in self._tier_bytes.items():
+            if tier in shuffled[1:] and not rows.isStreaming:
+                # A shuffled lookup reads its rows twice, which would repeat all earlier shuffles.
+                rows = checkpoint(rows)
             at_top = rows.selectExpr("*", "_end.node_path AS _top")
             pieces = self._pieces.where(f"_tier = {tier}")
-            rows = lookup(at_top, pieces, ["model_id", "_top"], n_bytes=n_bytes).selectExpr(
+            rows = joins.lookup(at_top, pieces, ["model_id", "_top"], n_bytes=n_bytes).selectExpr(
                 f"* EXCEPT (_end, {', '.join(piece_columns)})",
                 f"IF(_tier IS NULL, _end, {walk}) AS _end",
             )

@@ -64,9 +64,12 @@ def test_a_tree_that_tests_an_unknown_feature_names_it(spark, small_dir, router)
         Trees(nodes, ROLES).newest().route(complete_contacts(spark, small_dir)).collect()
 
 
-def test_rows_that_lack_a_feature_column_are_refused(spark, small_dir):
+def test_rows_that_do_not_match_the_training_schema_are_refused(spark, small_dir):
+    tree, rows = saved_trees(spark, small_dir).newest(), complete_contacts(spark, small_dir)
     with pytest.raises(MissingColumnError, match="pdays"):
-        saved_trees(spark, small_dir).newest().route(complete_contacts(spark, small_dir).drop("pdays"))
+        tree.route(rows.drop("pdays"))
+    with pytest.raises(TypeError, match="pdays has the type string"):
+        tree.route(rows.withColumn("pdays", rows.job))
 
 
 def test_pruned_trees_score_as_promised(spark, sample_dir):

@@ -10,7 +10,8 @@ import pytest
 from tabclass import Classifier, Field, Limits
 from tabclass.campaign import ROLES
 from tabclass.queries import streams
-from tabclass.sources.tables import read_table, stream_table
+from tabclass.queries.inputs import arriving
+from tabclass.sources.tables import read_table
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.streaming.ingest import ingest_csv
 from tabclass.streaming.retraining import LiveModel
@@ -114,18 +115,18 @@ def test_a_live_model_learns_from_outcomes_across_restarts(spark, small_dir, tmp
         return LiveModel(read_table(spark, small_dir, "contacts"), ROLES, f"{tmp_path}/out", 0.05, Limits())
 
     inbox.add("prospects", requests_from_pilots(range(10)))
-    restart().score(stream_table(spark, inbox.path, "prospects")).finish()
+    restart().score(arriving(spark, inbox.path, "prospects")).finish()
     inbox.add("outcomes", acceptances(range(2)))
-    restart().learn(stream_table(spark, inbox.path, "outcomes")).finish()
+    restart().learn(arriving(spark, inbox.path, "outcomes")).finish()
     assert restart().models.current().number == 1
 
     inbox.add("outcomes", acceptances(range(10)))
     with stopped_before_commit("model"):
-        restart().learn(stream_table(spark, inbox.path, "outcomes")).finish()
-    restart().learn(stream_table(spark, inbox.path, "outcomes")).finish()
+        restart().learn(arriving(spark, inbox.path, "outcomes")).finish()
+    restart().learn(arriving(spark, inbox.path, "outcomes")).finish()
 
     inbox.add("prospects", requests_from_pilots(range(8, 12)))
-    predictions = restart().score(stream_table(spark, inbox.path, "prospects")).finish()
+    predictions = restart().score(arriving(spark, inbox.path, "prospects")).finish()
     expected = [(no, 1, False) for no in range(10)] + [(10, 2, True), (11, 2, True)]
     assert_rows(predictions.selectExpr("request_id", "model_version", "predicted = 'at once'"), expected)
 
@@ -146,11 +147,11 @@ def test_scoring_goes_on_during_a_refit(spark, small_dir, tmp_path):
 
     inbox.add("prospects", [])
     inbox.add("outcomes", acceptances(range(3)))
-    scoring = model.score(stream_table(spark, inbox.path, "prospects"), every="200 milliseconds")
+    scoring = model.score(arriving(spark, inbox.path, "prospects"), every="200 milliseconds")
     try:
         deliver(range(3))
         with mock.patch.object(Classifier, "fit", slow_fit):
-            learning = model.learn(stream_table(spark, inbox.path, "outcomes"))
+            learning = model.learn(arriving(spark, inbox.path, "outcomes"))
             assert refit_began.wait(120)
             deliver([3])
             may_finish.set()
