@@ -14,9 +14,9 @@ from tabclass import campaign
 from tabclass.plans.csv_jobs import score_from_csv, train_from_csv, training_fields
 from tabclass.plans.ingest import infer_fields
 from tabclass.plans.training import DEFAULTS
-from tabclass.schema import Field
+from tabclass.schema import Field, MissingColumnError
 from tabclass.session import build_session
-from tabclass.storage.versions import Version, Versions
+from tabclass.storage.versions import NothingPublishedError, Version, Versions
 from tabclass.trees.classifier import read_tree
 from tabclass.trees.growth import Limits
 
@@ -27,7 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabclass").setLevel(logging.INFO)
-    options.run(build_session(f"tabclass {options.command}"), options)
+    try:
+        options.run(build_session(f"tabclass {options.command}"), options)
+    except (MissingColumnError, NothingPublishedError) as problem:
+        raise SystemExit(f"tabclass: {problem}") from problem
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:

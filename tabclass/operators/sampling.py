@@ -100,7 +100,7 @@ class Holdout:
 
 def hold_out(rows: DataFrame, key: str, fraction: float = FRACTION, seed: int = SEED) -> Holdout:
     """Hold out exactly ``fraction`` of the rows, rounded up, whatever their classes."""
-    share = _exact_share(fraction)
+    share = exact_share(fraction)
     order = ShuffledOrder(rows, key, seed)
     n_test = math.ceil(share * order.n_rows)
     if n_test == order.n_rows:
@@ -114,7 +114,7 @@ def stable_holdout(
 ) -> DataFrame:
     """Add ``is_test`` for about ``fraction`` of the rows. A row's side depends on its key alone."""
     require_columns(rows.columns, [key])
-    bound = int(_exact_share(fraction) * 16**_HASH_DIGITS)
+    bound = int(exact_share(fraction) * 16**_HASH_DIGITS)
     return rows.selectExpr("*", f"{row_hash(key, seed)} < '{bound:032x}' AS is_test")
 
 
@@ -130,7 +130,7 @@ def assign_folds(rows: DataFrame, key: str, n_folds: int, seed: int = SEED) -> D
     return rows.selectExpr("*", f"CASE {cases} ELSE {n_folds - 1}L END AS fold")
 
 
-def _exact_share(fraction: float) -> Fraction:
+def exact_share(fraction: float) -> Fraction:
     """The fraction as it was written: 0.07 of 100 rows is 7, although the doubles give more."""
     if not 0 < fraction < 1:
         raise ValueError(f"the held-out fraction must lie between 0 and 1, not {fraction}")

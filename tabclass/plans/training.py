@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tabclass.functions.sql_text import as_text, quote, quoted
 from tabclass.operators.encoding import Encoder
-from tabclass.operators.sampling import FRACTION, SEED, Holdout, hold_out
+from tabclass.operators.sampling import FRACTION, SEED, Holdout, exact_share, hold_out
 from tabclass.operators.selection import complete_rows, incomplete_rows
 from tabclass.plans.reporting import write_metrics
 from tabclass.schema import Roles
@@ -31,6 +31,9 @@ class Settings:
     seed: int = SEED
     limits: Limits = Limits(max_depth=30, max_bins=4_096)
 
+    def __post_init__(self) -> None:
+        exact_share(self.fraction)
+
 
 DEFAULTS = Settings()
 

@@ -9,9 +9,11 @@ the last batch may run again, under the same id, and a table that has it already
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -42,6 +44,20 @@ class Feed:
         return self.read()
 
 
+def first_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key``'s row once, however often and however late it is repeated.
+
+    A stream's ``dropDuplicates`` shuffles every copy to its key's task. Thinning the rows where they
+    are read keeps a flood of copies, such as from a sender stuck in a retry loop, off that one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates([key])
+
+
 def append_to_folder(stream: DataFrame, output: str, name: str, every: str | None) -> Feed:
     """Append a stream's rows, exactly once, to the Parquet table ``<output>/<name>``."""
     spark, path = stream.sparkSession, f"{output}/{name}"

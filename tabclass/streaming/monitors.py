@@ -16,7 +16,7 @@ from tabclass.operators.metrics import pair_counts
 from tabclass.operators.selection import complete_rows
 from tabclass.schema import Roles
 from tabclass.storage.loaded_table import LoadedTable
-from tabclass.streaming.feed import Feed, start_batches, store
+from tabclass.streaming.feed import Feed, first_copies, start_batches, store
 
 
 def track_vocabulary(labelled: DataFrame, roles: Roles, output: str, every: str | None = None) -> Feed:
@@ -41,15 +41,11 @@ def track_vocabulary(labelled: DataFrame, roles: Roles, output: str, every: str
 def watch_unseen(requests: DataFrame, encoder: Encoder, output: str, every: str | None = None) -> Feed:
     """Keep, in ``<output>/unseen``, each day's requests and how many have an unseen category."""
     features = list(enumerate(encoder.roles.categorical))
-    per_day = (
-        encoder.mark_unseen(requests)
-        .selectExpr("request_id", "date(coalesce(sent_at, arrived_at)) AS sent_on", "unseen")
-        .dropDuplicates(["request_id"])
-        .groupBy("sent_on")
-        .agg(
-            F.expr("count(*) AS n"),
-            *(F.expr(f"count_if(array_contains(unseen, {literal(c)})) AS n{no}") for no, c in features),
-        )
+    day = "date(coalesce(sent_at, arrived_at)) AS sent_on"
+    marked = first_copies(encoder.mark_unseen(requests).selectExpr("request_id", day, "unseen"), "request_id")
+    per_day = marked.groupBy("sent_on").agg(
+        F.expr("count(*) AS n"),
+        *(F.expr(f"count_if(array_contains(unseen, {literal(name)})) AS n{no}") for no, name in features),
     )
     per_feature = stacked({name: f"n, n{no}" for no, name in features}, "column_name", "n_requests, n_unseen")
     counts = per_day.selectExpr("sent_on", per_feature)
@@ -61,11 +57,8 @@ def track_confusion(pairs: DataFrame, output: str, every: str | None = None) ->
 
     Copies of a ``pair_id`` count once. Reading the table adds the scorer's ``day_accuracy``.
     """
-    judged = (
-        pairs.dropna(subset=["actual", "guess"])
-        .selectExpr("pair_id", "date(scored_at) AS scored_on", "scorer", "actual", "guess")
-        .dropDuplicates(["pair_id"])
-    )
+    dated = pairs.selectExpr("pair_id", "date(scored_at) AS scored_on", "scorer", "actual", "guess")
+    judged = first_copies(dated.dropna(subset=["actual", "guess"]), "pair_id")
     counts = pair_counts(judged, predicted="guess", by=["scored_on", "scorer"])
     feed = _keep_counts(counts, ["scored_on", "scorer", "actual", "predicted"], "n", output, "cells", every)
     day = "OVER (PARTITION BY scored_on, scorer)"

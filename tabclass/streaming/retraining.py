@@ -13,7 +13,7 @@ from tabclass.schema import Roles
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.storage.scratch import scratch_folder
 from tabclass.storage.versions import Versions
-from tabclass.streaming.feed import Feed, start_batches, store
+from tabclass.streaming.feed import Feed, first_copies, start_batches, store
 from tabclass.trees.classifier import Classifier
 from tabclass.trees.growth import Limits
 
@@ -59,14 +59,14 @@ class LiveModel:
 
     def score(self, requests: DataFrame, every: str | None = None) -> Feed:
         """Predict each request once, with the model that is current; ``model_version`` names it."""
-        first_copies = requests.drop(self._roles.label).dropDuplicates(["request_id"])
-        query = start_batches(first_copies, self._score_batch, f"{self._output}/scoring", every)
+        new = first_copies(requests.drop(self._roles.label), "request_id")
+        query = start_batches(new, self._score_batch, f"{self._output}/scoring", every)
         return Feed(query, lambda: self._scored.read().select(*_PREDICTION))
 
     def learn(self, outcomes: DataFrame, every: str | None = None) -> Feed:
         """Keep each prospect's current outcome, and publish a new model whenever one is due."""
-        first_copies = outcomes.dropDuplicates(["outcome_id"])
-        query = start_batches(first_copies, self._learn_batch, f"{self._output}/learning", every)
+        new = first_copies(outcomes, "outcome_id")
+        query = start_batches(new, self._learn_batch, f"{self._output}/learning", every)
         return Feed(query, self._outcomes.read)
 
     def _score_batch(self, requests: DataFrame, batch: int) -> None:

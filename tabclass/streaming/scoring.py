@@ -8,7 +8,7 @@ from tabclass.functions.sql_text import as_text
 from tabclass.operators.outcomes import is_usable_outcome
 from tabclass.operators.selection import scorable_rows
 from tabclass.schema import require_columns
-from tabclass.streaming.feed import Feed, append_to_folder
+from tabclass.streaming.feed import Feed, append_to_folder, first_copies
 from tabclass.trees.model import Trees
 
 
@@ -16,7 +16,7 @@ def score_requests(requests: DataFrame, tree: Trees, output: str, every: str | N
     """Append one prediction per ``request_id`` to ``<output>/predictions``, however often it comes."""
     require_columns(requests.columns, ["request_id", "prospect_id"])
     scored = tree.score(requests).select("request_id", "prospect_id", "status", "predicted")
-    return append_to_folder(scored.dropDuplicates(["request_id"]), output, "predictions", every)
+    return append_to_folder(first_copies(scored, "request_id"), output, "predictions", every)
 
 
 def match_outcomes(
@@ -40,22 +40,17 @@ def match_outcomes(
         return f"floor(unix_date(date({time})) / {days:d})"
 
     addressed = scorable_rows(requests, tree.roles).dropna(subset=["prospect_id", "sent_at"])
+    scored = tree.score(addressed).select("request_id", "prospect_id", "sent_at", "predicted")
     # An outcome in time falls into the request's own period or the next one.
-    predictions = (
-        tree.score(addressed)
-        .select("request_id", "prospect_id", "sent_at", "predicted")
-        .dropDuplicates(["request_id"])
-        .selectExpr(
-            "*",
-            f"pmod(hash(request_id), {salts:d}) AS salt",
-            f"explode(sequence({period('sent_at')}, {period('sent_at')} + 1)) AS period",
-        )
+    predictions = first_copies(scored, "request_id").selectExpr(
+        "*",
+        f"pmod(hash(request_id), {salts:d}) AS salt",
+        f"explode(sequence({period('sent_at')}, {period('sent_at')} + 1)) AS period",
     )
-    answers = (
-        outcomes.where(is_usable_outcome(outcomes, label))
-        .selectExpr("outcome_id", "prospect_id", "decided_at", f"{as_text(label)} AS actual")
-        .dropDuplicates(["outcome_id"])
-        .selectExpr("*", f"{period('decided_at')} AS period", f"explode(sequence(0, {salts - 1})) AS salt")
+    usable = outcomes.where(is_usable_outcome(outcomes, label))
+    reported = usable.selectExpr("outcome_id", "prospect_id", "decided_at", f"{as_text(label)} AS actual")
+    answers = first_copies(reported, "outcome_id").selectExpr(
+        "*", f"{period('decided_at')} AS period", f"explode(sequence(0, {salts - 1})) AS salt"
     )
     matches = (
         predictions.join(answers, ["prospect_id", "period", "salt"])

@@ -13,6 +13,7 @@ from tabclass.queries import streams
 from tabclass.queries.inputs import arriving
 from tabclass.sources.tables import read_table
 from tabclass.storage.loaded_table import LoadedTable
+from tabclass.streaming.feed import append_to_folder, first_copies
 from tabclass.streaming.ingest import ingest_csv
 from tabclass.streaming.retraining import LiveModel
 from tests.helpers import assert_matches_sql, assert_rows, stopped_before_commit
@@ -78,6 +79,16 @@ def test_seen_ids_and_waiting_rows_survive_restarts(spark, small_dir, tmp_path,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    flood = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 1, id) AS id")
+    flood.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(flood.schema).parquet(f"{tmp_path}/in")
+    feed = append_to_folder(first_copies(stream, "id"), f"{tmp_path}/out", "ids", every=None)
+    assert_rows(feed.finish(), flood.distinct())
+    [state] = feed.query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_arriving_files_are_accounted_for_once(spark, tmp_path):
     folder, output, fields = tmp_path / "in", f"{tmp_path}/out", [Field("n", "bigint"), Field("y", "string")]
     folder.mkdir()
