@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from tabclass.functions.sql_text import as_text, literal
 from tabclass.schema import require_columns
 
+# The default share of rows to hold out, and the default seed of every random choice.
 FRACTION = 0.2
 SEED = 42
 

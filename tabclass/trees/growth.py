@@ -41,6 +41,10 @@ _TASK_NUMBERS = 30_000_000
 _MIN_TASK_ROWS = 200_000
 # Each level adds a join to the rows' plan. After this many, the rows are rewritten where they stand.
 _LEVELS_PER_REWRITE = 6
+# What rows look up about an open node is a few numbers, which take no more than this.
+_NODE_BYTES = 80
+# Beyond this many tasks per core, a task grows several subtrees in turn.
+_TASKS_PER_CORE = 32
 
 
 @dataclass(frozen=True)
@@ -92,60 +96,60 @@ class _Growth:
             tolerance=splits.TIE_TOLERANCE,
         )
         self.n_rows = self.examples.count()
-        rows_per_core = self.n_rows // parallelism(examples.sparkSession) + 1
+        self.cores = parallelism(examples.sparkSession)
+        rows_per_core = self.n_rows // self.cores + 1
         self.task_rows = limits.task_rows or _default_task_rows(encoder, rows_per_core)
         # A tree with more than a core's share of the table never goes to one task whole.
         self.root_rows = min(self.task_rows, rows_per_core)
-        # The open nodes of a level share no rows, which bounds their number.
-        self.max_open = self.n_rows // self.root_rows
         self.bins = Bins(len(roles.features))
         if limits.max_bins and self.n_rows > ordering.WINDOW_ROWS:
             self.bins = Bins.fit(self.examples, roles, limits.max_bins)
 
     def run(self) -> DataFrame:
         large = self.examples.groupBy("model_id").count().where(f"count > {self.root_rows}")
-        roots = settle(large.selectExpr("model_id", "model_id AS node"), self.max_open)
-        rows = joins.lookup(self.examples, roots, ["model_id"], n_bytes=self.level_bytes(0))
+        roots = settle(large.selectExpr("model_id", "model_id AS node"), self.n_rows // self.root_rows)
+        n_open = roots.count()
+        rows = joins.lookup(self.examples, roots, ["model_id"], n_bytes=n_open * _NODE_BYTES)
         rows, roots = (table.withColumn("node_path", F.lit(ROOT)) for table in (rows, roots))
-        if roots.isEmpty():
+        if not n_open:
             return self.finish(rows)
-        crown, resting = self.split_open_nodes(rows, roots)
-        return self.finish(resting).unionByName(crown.coalesce(self.max_open // 10_000 + 1))
+        crown, resting = self.split_open_nodes(rows, roots, n_open)
+        return self.finish(resting).unionByName(crown)
 
     def close(self) -> None:
         self.stored_rows.close()
         self.stored_counts.close()
 
-    def split_open_nodes(self, rows: DataFrame, open_nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def split_open_nodes(
+        self, rows: DataFrame, open_nodes: DataFrame, n_open: int
+    ) -> tuple[DataFrame, DataFrame]:
         """Split level by level until no node is open. Returns those nodes and the resting rows."""
         counts = splits.value_counts(self.bins.snap(rows.where("node IS NOT NULL")))
         levels, resting = [], []
         while True:
-            depth = len(levels)
-            log.info("splitting the open nodes at depth %d", depth)
+            depth, level_bytes = len(levels), n_open * _NODE_BYTES
+            log.info("splitting %d open node(s) at depth %d", n_open, depth)
             counts = self.stored_counts.replace(counts)
-            level = settle(self.decide(open_nodes, counts, depth), self.max_open)
+            level = settle(self.decide(open_nodes, counts, depth), n_open)
             levels.append(self.bins.pin_thresholds(level).selectExpr(*subtree.NODE_SCHEMA.names))
-            moved = self.descend(rows, level, depth)
+            moved = self.descend(rows, level, level_bytes)
             rows = moved.drop("smaller_side_of")
-            if level.where("has_open_child").isEmpty():
-                return reduce(DataFrame.union, levels), reduce(DataFrame.unionByName, resting, rows)
+            n_open = level.selectExpr("count(left_node) + count(right_node)").first()[0]
+            if not n_open:
+                crown = reduce(DataFrame.union, levels).coalesce(self.cores)
+                return crown, reduce(DataFrame.unionByName, resting, rows)
 
-            shuffled = self.level_bytes(depth) > joins.BROADCAST_BYTES
-            if shuffled or len(levels) % _LEVELS_PER_REWRITE == 0:
+            if level_bytes > joins.BROADCAST_BYTES or len(levels) % _LEVELS_PER_REWRITE == 0:
                 at_rest = (self.scratch / f"resting-{depth}").write(moved.where("node IS NULL"))
                 still_open = self.stored_rows.replace(moved.where("node IS NOT NULL"))
                 resting.append(at_rest.drop("smaller_side_of"))
                 moved, rows = at_rest.union(still_open), still_open.drop("smaller_side_of")
-            counts = self.child_counts(counts, moved, level, depth)
+            counts = self.child_counts(counts, moved, level, level_bytes)
             open_nodes = level.selectExpr(
                 "model_id",
                 "stack(2, left_node, node_path || 'L', right_node, node_path || 'R') AS (node, node_path)",
             )
 
-    def level_bytes(self, depth: int) -> int:
-        return self.max_open * (128 + depth)
-
     def decide(self, open_nodes: DataFrame, counts: DataFrame, depth: int) -> DataFrame:
         """One row per open node: its classes, its best split and the numbers of open children."""
         classes = (
@@ -177,7 +181,7 @@ class _Growth:
             )
         )
 
-    def descend(self, rows: DataFrame, level: DataFrame, depth: int) -> DataFrame:
+    def descend(self, rows: DataFrame, level: DataFrame, level_bytes: int) -> DataFrame:
         """Move the rows of open nodes to their children. Rows of open leaves are done with.
 
         ``smaller_side_of`` names the parent for the rows that ``child_counts`` has to count.
@@ -189,7 +193,7 @@ class _Growth:
                            get(features, feature_no) <= value,
                            get(features, feature_no) != value)"""
         return (
-            joins.lookup(rows, tests, ["node"], n_bytes=self.level_bytes(depth))
+            joins.lookup(rows, tests, ["node"], n_bytes=level_bytes)
             .where("node IS NULL OR feature_no IS NOT NULL")
             .selectExpr("*", f"{goes_left} AS goes_left")
             .selectExpr(
@@ -203,7 +207,7 @@ class _Growth:
         )
 
     def child_counts(
-        self, counts: DataFrame, moved: DataFrame, level: DataFrame, depth: int
+        self, counts: DataFrame, moved: DataFrame, level: DataFrame, level_bytes: int
     ) -> DataFrame:
         """The counts of the open children. A larger child's are its parent's minus its sibling's.
 
@@ -224,7 +228,7 @@ class _Growth:
             "IF(left_is_smaller, right_node, left_node) AS larger_node",
         )
         return (
-            joins.lookup(sides, children, ["node"], "inner", self.level_bytes(depth))
+            joins.lookup(sides, children, ["node"], "inner", level_bytes)
             .selectExpr("stack(2, smaller_node, smaller, larger_node, larger) AS (node, n)", *cell[1:])
             .where("node IS NOT NULL AND n > 0")
         )
@@ -232,9 +236,10 @@ class _Growth:
     def finish(self, rows: DataFrame) -> DataFrame:
         """Grow the subtree of every resting node. No group has more than ``task_rows`` rows."""
         rules = self.rules
+        n_tasks = min(2 * self.n_rows // self.root_rows + 1, _TASKS_PER_CORE * self.cores)
         return (
             rows.drop("node")
-            .repartitionByRange(2 * self.max_open + 1, "model_id", "node_path")
+            .repartitionByRange(n_tasks, "model_id", "node_path")
             .groupBy("model_id", "node_path")
             .applyInArrow(
                 lambda group: subtree.grow_subtree(group, rules),

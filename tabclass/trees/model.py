@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import array_of, literal, quoted
 from tabclass.functions.validity import all_present, require_features
-from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
+from tabclass.operators.joins import size_in_bytes
 from tabclass.schema import Roles, require_columns, reserve_columns
 from tabclass.trees.growth import NO_LIMITS, Limits, grow
 from tabclass.trees.paths import ROOT
@@ -22,6 +22,8 @@ NODE_COLUMNS = ("model_id", "node_path", "feature", "category", "threshold", "no
 INLINE_NODES = 4_096
 INLINE_DEPTH = 48
 INLINE_TREES = 32
+# Larger trees are broadcast up to this size, about two million nodes, and joined beyond it.
+BROADCAST_TREE_BYTES = 256 << 20
 
 # Jobs that send every row through every tree refuse more trees than this.
 MAX_COMPARED_TREES = 1_000
@@ -92,7 +94,7 @@ class Trees:
     def n_bytes(self) -> int:
         """The memory that the ``NODE_COLUMNS`` take."""
         if self._listed is None:
-            return joins.size_in_bytes(self.nodes.selectExpr(*NODE_COLUMNS))
+            return size_in_bytes(self.nodes.selectExpr(*NODE_COLUMNS))
         return sum(16 + len(str(value).encode()) for node in self._listed for value in node)
 
     def route(self, rows: DataFrame) -> DataFrame:
@@ -139,6 +141,6 @@ class Trees:
     def _router(self) -> Router:
         if self._listed is not None:
             return ExpressionRouter(self._listed, self.roles)
-        if self.n_bytes <= joins.BROADCAST_BYTES:
+        if self.n_bytes <= BROADCAST_TREE_BYTES:
             return BroadcastRouter(self.nodes, self.roles)
         return JoinRouter(self.nodes, self.roles)

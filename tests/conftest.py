@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
     }
     session = build_session("tabclass tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -52,5 +53,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr("tabclass.sources.batches.CHUNK_CELLS", 2)
     monkeypatch.setattr("tabclass.storage.scratch.LOCAL_ROWS", 0)
     monkeypatch.setattr("tabclass.trees.model.INLINE_NODES", 0)
+    monkeypatch.setattr("tabclass.trees.model.BROADCAST_TREE_BYTES", 0)
     monkeypatch.setattr("tabclass.trees.pruning.TASK_NODES", 0)
     monkeypatch.setattr("tabclass.trees.pruning.PIECE_LEVELS", 3)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from fractions import Fraction
 
 import pyarrow as pa
 import pytest
@@ -17,6 +18,7 @@ from tabclass.storage.scratch import shared_folder
 from tabclass.trees import subtree
 from tabclass.trees.growth import Limits, grow
 from tabclass.trees.model import Trees
+from tabclass.trees.splits import candidate_splits
 from tests import brute_force as slow
 from tests.helpers import assert_rows
 
@@ -128,6 +130,21 @@ def test_binned_open_nodes_still_give_a_consistent_and_fully_grown_tree(spark, m
     assert_rows(tree.route(rows).groupBy("node_path", "y").count(), leaves)
 
 
+def test_gains_stay_exact_for_trillions_of_rows(spark):
+    # One stray row beside four trillion: squares overflow a bigint, and doubles would lose the row.
+    cells = [(1.0, 0, 3 * 10**12), (1.0, 1, 7), (2.0, 0, 11), (2.0, 1, 10**12), (3.0, 0, 1)]
+    counts = spark.createDataFrame(cells, "value DOUBLE, label LONG, n LONG")
+    found = candidate_splits(counts.selectExpr("*", "0L AS node", "0 AS feature_no"), 1, len(cells))
+
+    def purity(part):
+        sizes = [sum(n for _, label, n in part if label == wanted) for wanted in (0, 1)]
+        return Fraction(sum(n * n for n in sizes), sum(sizes))
+
+    total = sum(n for *_, n in cells)
+    exact = [(purity(cells[:cut]) + purity(cells[cut:]) - purity(cells)) / total for cut in (2, 4)]
+    assert [row.gain for row in found.orderBy("value").collect()] == pytest.approx(exact, abs=1e-15, rel=0)
+
+
 @pytest.mark.parametrize("gap", [{"a": None}, {"b": float("nan")}, {"y": None}])
 def test_an_incomplete_row_fails_the_fit_and_leaves_no_scratch_files(spark, gap):
     frame = spark.createDataFrame([*noisy_rows(5), noisy_rows(1)[0] | gap], SCHEMA)

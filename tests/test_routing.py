@@ -18,6 +18,7 @@ def router(request, monkeypatch):
     if request.param != "expression":
         monkeypatch.setattr("tabclass.trees.model.INLINE_NODES", 0)
     if request.param == "join":
+        monkeypatch.setattr("tabclass.trees.model.BROADCAST_TREE_BYTES", 0)
         monkeypatch.setattr("tabclass.operators.joins.BROADCAST_BYTES", 1_000)
     return request.param
 

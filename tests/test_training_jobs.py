@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass import Classifier, Limits, MissingColumnError, Roles, Settings, UnseenCategoryError, Versions
+from tabclass import (
+    Classifier,
+    Limits,
+    MissingColumnError,
+    Roles,
+    Settings,
+    UnseenCategoryError,
+    Versions,
+    campaign,
+)
 from tabclass.plans.training import fit_on_split, retrain_and_promote, train_and_evaluate
 from tabclass.storage.versions import NothingPublishedError
 from tabclass.trees.explain import gain_importance
@@ -41,12 +50,24 @@ def test_a_planted_rule_is_recovered(table, tmp_path):
     assert_rows(version.read("accuracy"), [(75, 0, 75, 1.0, "1.00")])
 
 
-def test_a_single_class_gives_one_leaf_and_a_perfect_report(spark, tmp_path):
-    version = train_and_evaluate(rule_table(spark, 49).withColumn("label", F.lit("no")), ROLES, str(tmp_path))
-    assert_rows(version.read("nodes").select("node_path", "n"), [("T", 39)])
+def test_calls_that_all_ended_in_no_give_one_leaf_and_a_perfect_report(spark, tmp_path):
+    roles, widths = campaign.ROLES, (11, 4, 7, 2, 3, 3, 1, 1, 1, 1)
+    calls = spark.range(49).selectExpr(
+        "id AS row_id",
+        *(f"id AS {name}" for name in roles.numeric),
+        *(f"'kind ' || id % {width} AS {name}" for name, width in zip(roles.categorical, widths)),
+        "'no' AS y",
+    )
+    version = train_and_evaluate(calls, roles, str(tmp_path))
+    model = Classifier.read_from(version)
+    assert model.encoder.n_slots == 44
+    assert_rows(model.tree.nodes.select("node_path", "n"), [("T", 39)])
+    assert_rows(version.read("accuracy"), [(10, 0, 10, 1.0, "1.00")])
     assert_rows(version.read("confusion_matrix"), [("no", "no", 10)])
-    importance = gain_importance(Classifier.read_from(version).tree)
-    assert_rows(importance, [(name, 0, 0.0) for name in ROLES.features])
+    assert_rows(gain_importance(model.tree), [(name, 0, 0.0) for name in roles.features])
+
+    stranger = calls.limit(1).withColumns(dict.fromkeys(["job", "education", "contact", "y"], F.lit("new")))
+    assert_rows(model.score(stranger, "ignore").select("n_unseen", "predicted"), [(3, "no")])
 
 
 def test_held_out_labels_never_reach_the_tree(table):
