@@ -1,13 +1,17 @@
 """Properties of the plans that decide whether a job still works on a very large table."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tabclass.operators.joins import lookup, size_in_bytes
 from tabclass.operators.ordering import arrange, running_totals
 from tabclass.queries import diagnosis, evaluation, features, scoring, splitting
+from tabclass.trees import subtree, walker
 from tests.helpers import assert_rows, physical_plan
 
 
@@ -76,3 +80,9 @@ def test_running_totals_split_a_hot_group(spark, as_if_huge):
     striped = running_totals(arrange(rows, ["shop"], "day", 160), ["shop"], "day", ["sold"])
     assert striped.groupBy("shop", "stripe").count().agg(F.max("count")).first()[0] < 30
     assert_rows(striped.drop("stripe"), running_totals(rows, ["shop"], "day", ["sold"]))
+
+
+def test_executors_need_not_have_the_package(tmp_path):
+    task_code = cloudpickle.dumps((subtree.grow_subtree, subtree.Rules, walker.Walker))
+    load = "import pickle, sys; sys.modules['tabclass'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", load], input=task_code, cwd=tmp_path, check=True)
