@@ -3,9 +3,11 @@
 import pytest
 
 from tabclass.campaign import ROLES
+from tabclass.operators.outcomes import label_requests
 from tabclass.plans import incremental
 from tabclass.queries import scoring
 from tabclass.queries.inputs import newest_tree
+from tabclass.schema import Roles
 from tabclass.sources.tables import read_table
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.storage.versions import Versions
@@ -49,6 +51,18 @@ def test_merged_outcomes_continue_after_a_stop(spark, small_dir, tmp_path):
     assert_rows(LoadedTable(spark, f"{tmp_path}/quarantine").read().select("outcome_id", "reason"), refused)
 
 
+def test_an_outcome_labels_the_last_request_sent_by_its_very_moment(spark):
+    requests = spark.createDataFrame(
+        [(1, 7, 4, 10), (2, 7, 5, 20), (3, 7, 5, 30), (4, 7, 6, 40), (5, 7, None, 50)],
+        "request_id LONG, prospect_id LONG, sent_at LONG, x LONG",
+    )
+    outcomes = spark.createDataFrame(
+        [(1, 7, 5, "no"), (2, 7, 5, "yes"), (3, 7, 4, "later"), (4, 7, 9, None)],
+        "outcome_id LONG, prospect_id LONG, decided_at LONG, y STRING",
+    )
+    assert_rows(label_requests(requests, outcomes, Roles("y", ("x",), ())), [(7, 3, 2, 5, 30, "yes")])
+
+
 def test_refused_batches_are_quarantined_with_their_reason(spark, small_dir, tmp_path):
     scoring.score_batches(spark, small_dir, str(tmp_path))
     quarantine = Versions(spark, str(tmp_path)).current().read("quarantine")

@@ -5,7 +5,7 @@ import pytest
 
 from tabclass.campaign import ROLES
 from tabclass.queries.inputs import complete_contacts, saved_trees
-from tabclass.schema import MissingColumnError
+from tabclass.schema import MissingColumnError, Roles
 from tabclass.sources.tables import read_table
 from tabclass.trees.model import Trees
 from tabclass.trees.pruning import apply_pruning, prune
@@ -73,6 +73,17 @@ def test_rows_that_do_not_match_the_training_schema_are_refused(spark, small_dir
         tree.route(rows.withColumn("pdays", rows.job))
 
 
+def test_rows_that_stop_at_a_node_with_one_child_count_for_its_split(spark):
+    nodes = spark.createDataFrame(
+        [(1, "T", "x", None, 0.5, "no", 0.0), (1, "TR", None, None, None, "yes", 1.0)],
+        "model_id LONG, node_path STRING, feature STRING, category STRING, threshold DOUBLE,"
+        " node_class STRING, yes_share DOUBLE",
+    )
+    rows = spark.createDataFrame([(0, "no")] * 3 + [(1, "yes")], "x LONG, y STRING")
+    remaining = prune(Trees(nodes, Roles("y", ("x",), ())), rows)
+    assert_rows(remaining, [(1, "T", False, 4, 4), (1, "TR", True, 1, 1)])
+
+
 def test_pruned_trees_score_as_promised(spark, sample_dir):
     trees, rows = saved_trees(spark, sample_dir), complete_contacts(spark, sample_dir)
     remaining = prune(trees, rows)
