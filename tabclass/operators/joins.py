@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tabclass.functions.sql_text import any_of, quote
+from tabclass.session import shuffle_partitions
 from tabclass.storage.scratch import settle
 
 # A table is broadcast only if it is known to hold no more than this.
 BROADCAST_BYTES = 64 << 20
+# Any key may turn common in a stream, so each is spread over at least this many tasks.
+STREAM_SALTS = 4
 
 
 def lookup(
@@ -21,18 +24,22 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     n_bytes: int | None = None,
+    demand: DataFrame | None = None,
 ) -> DataFrame:
-    """Left or inner join of ``rows`` to a ``table`` that has one row per key.
+    """Left or inner join of ``rows`` to a ``table`` that has one row, or a few, per key.
 
     ``n_bytes`` bounds the table's size; without it the table is measured first. A small table is
     broadcast. A large one is joined by shuffle, with the commonest keys spread over many tasks.
+
+    ``demand`` has the keys and a ``count`` in proportion to how often each is looked up. Without it
+    the rows are counted first. A stream cannot be counted, so then all of its keys are spread.
     """
+    on = list(on)
     if (size_in_bytes(table) if n_bytes is None else n_bytes) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on), how)
-    if rows.isStreaming:
-        # The keys of rows that are still to come cannot be counted.
-        return rows.join(table, list(on), how)
-    return _salted_join(rows, table, list(on), how)
+        return rows.join(F.broadcast(table), on, how)
+    if demand is None and not rows.isStreaming:
+        demand = rows.groupBy(*on).count()
+    return _salted_join(rows, table, on, how, demand)
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -56,23 +63,29 @@ def _value_bytes(value: str, data_type: DataType) -> str:
     return "8"
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, demand: DataFrame | None
+) -> DataFrame:
     """A shuffle join in which each common key gets tasks in proportion to its rows.
 
     With ``p`` shuffle partitions, a key outside the ``p`` commonest has at most one partition's
     worth of rows, so only those ``p`` keys are salted.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    commonest = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(partitions)
-    salts = f"CAST(ceil(count / sum(count) OVER () * {partitions}) AS INT) AS _salts"
-    hot = F.broadcast(settle(commonest.selectExpr(*on, salts), partitions))
+    partitions = shuffle_partitions(rows.sparkSession)
+    least = min(STREAM_SALTS, partitions) if rows.isStreaming else 1
+    if demand is None:
+        rows, table = (side.withColumn("_salts", F.lit(least)) for side in (rows, table))
+    else:
+        commonest = demand.orderBy(F.desc("count")).limit(partitions)
+        share = f"CAST(ceil(count / sum(count) OVER () * {partitions}) AS INT) AS _salts"
+        hot = F.broadcast(settle(commonest.selectExpr(*on, share), partitions))
+        rows, table = (side.join(hot, on, "left") for side in (rows, table))
 
     # The partition number is the same when a task is retried, and also tells exact copies apart.
     # A null key matches nothing, so such rows may go anywhere.
+    salts = f"greatest(_salts, {least})"
     has_null = any_of(f"{quote(name)} IS NULL" for name in on)
-    salt = f"pmod(spark_partition_id(), IF({has_null}, {partitions}, coalesce(_salts, 1))) AS _salt"
-    salted = rows.join(hot, on, "left").selectExpr("* EXCEPT (_salts)", salt)
-    copies = table.join(hot, on, "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    )
+    salt = f"pmod(spark_partition_id(), IF({has_null}, {partitions}, {salts})) AS _salt"
+    salted = rows.selectExpr("* EXCEPT (_salts)", salt)
+    copies = table.selectExpr("* EXCEPT (_salts)", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
