@@ -8,7 +8,7 @@ import numpy as np
 
 _BATCH_ROWS = 128
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 0.003
+_WEIGHT_DECAY = 0.001
 # One example in this many is kept out of training, to set the temperature.
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(0.2, 20, 200)
@@ -24,10 +24,18 @@ class Network:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, n_hidden: int = 32, n_steps: int = 2000) -> Network:
+    def fit(
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        emphasis: np.ndarray | float = 1.0,
+        n_hidden: int = 32,
+        n_steps: int = 2000,
+    ) -> Network:
         """Train with Adam on examples in random order, then calibrate on those that were set aside.
 
-        Unless both classes occur, every probability is the share of label 1 with one of each class added.
+        ``emphasis`` is the standard deviation that each feature is scaled to. Unless both classes occur,
+        every probability is the share of label 1 with one of each class added.
         """
         random, n_features = np.random.default_rng(0), features.shape[1]
         prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
@@ -36,7 +44,7 @@ class Network:
         if len(np.unique(labels)) < 2:
             return cls(np.zeros(n_features), np.ones(n_features), layers)
 
-        network = cls(features.mean(axis=0), features.std(axis=0) + 1e-6, layers)
+        network = cls(features.mean(axis=0), (features.std(axis=0) + 1e-6) / emphasis, layers)
         set_aside = np.arange(1, len(labels) + 1) % _CALIBRATION_STRIDE == 0
         network._train(features[~set_aside], labels[~set_aside], n_steps, random)
         return replace(network, temperature=_temperature(network.logits(features[set_aside]), labels[set_aside]))

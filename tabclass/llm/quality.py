@@ -59,7 +59,7 @@ class QualityClassifier:
             .toArrow()
         )
         features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, vectors.n_features)
-        return cls(vectors, Network.fit(features, np.asarray(examples["label"])))
+        return cls(vectors, Network.fit(features, np.asarray(examples["label"]), vectors.emphasis))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score, predicted`` for every row. A null text is scored like an empty one."""

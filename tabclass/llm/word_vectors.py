@@ -36,7 +36,13 @@ class WordVectors:
 
     @property
     def n_features(self) -> int:
-        return self.matrix.shape[1] + 5
+        return len(self.emphasis)
+
+    @property
+    def emphasis(self) -> np.ndarray:
+        """Scales under which the whole mean vector weighs as much as each other pooled feature."""
+        n_dimensions = self.matrix.shape[1]
+        return np.append(np.full(n_dimensions, n_dimensions**-0.5), np.ones(5))
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row for each text: its mean word vector, and how its vectors vary. All zero without words."""
