@@ -46,6 +46,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.fraction,
         options.seed,
         Limits(options.max_depth, options.max_bins),
+        options.sparse_matrix,
     )
     print(f"Hold-out accuracy: {run.results.read('accuracy').first().shown}")
     run.results.read("class_report").orderBy("label", "kind").show(_SHOWN_ROWS, truncate=False)
@@ -71,7 +72,7 @@ def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _print_tables(*versions: Version) -> None:
     for version in versions:
         for name in sorted(version.tables):
-            print(f"{name}: {(version.folder / name).path}")
+            print(f"{name}: {version.folder_of(name).path}")
 
 
 def _fields(spark: SparkSession, options: argparse.Namespace) -> Sequence[Field]:
@@ -105,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--fraction", type=float, default=DEFAULTS.fraction, help="share to hold out")
     train.add_argument("--seed", type=int, default=DEFAULTS.seed, help="seed of the split")
     train.add_argument("--max-depth", type=_limit, default=DEFAULTS.limits.max_depth, help="or 'none'")
-    train.add_argument("--max-bins", type=_limit, default=DEFAULTS.limits.max_bins, help="or 'none'")
+    train.add_argument("--max-bins", type=_limit, help="quantiles tried per feature (default: all values)")
+    train.add_argument("--sparse-matrix", action="store_true", help="leave zeros out of the confusion matrix")
     train.set_defaults(run=_train)
 
     score = commands.add_parser("score", parents=[files], help="predict a class for every line")

@@ -36,10 +36,11 @@ def row_hash(key: str, seed: int) -> str:
 
 
 class ShuffledOrder:
-    """The shuffled order of a table. Keys should be unique; rows that share one stay together."""
+    """The shuffled order of a table. Rows that share a key stay together, so no cut may divide them."""
 
     def __init__(self, rows: DataFrame, key: str, seed: int = SEED):
         require_columns(rows.columns, [key])
+        self._key = key
         self._hash = row_hash(key, seed)
         self._hashes = rows.selectExpr(f"{self._hash} AS hash")
         self._first_pass = _prefix_counts(self._hashes, _DIGITS_PER_PASS)
@@ -55,6 +56,8 @@ class ShuffledOrder:
             cuts = [_narrow(counts, prefix, rank) for prefix, rank in cuts]
             prefixes = [prefix for prefix, _ in cuts]
             if digits == _HASH_DIGITS:
+                if any(rank < counts[prefix] for prefix, rank in cuts):
+                    raise ValueError(f"the key {self._key} must be unique: the split falls on a repeated one")
                 return [f"({self._hash} <= '{prefix}')" for prefix in prefixes]
             near = self._hashes.where(f"left(hash, {digits}) IN ({', '.join(map(literal, prefixes))})")
             few = all(counts[prefix] <= FETCH_ROWS for prefix in prefixes)

@@ -14,12 +14,6 @@ def complete_rows(rows: DataFrame, roles: Roles) -> DataFrame:
     return rows.where(all_present(rows, roles.labelled))
 
 
-def incomplete_rows(rows: DataFrame, roles: Roles) -> DataFrame:
-    """The rows that ``complete_rows`` leaves out, with the columns at fault in ``offending``."""
-    rejected = rows.where(f"NOT {all_present(rows, roles.labelled)}")
-    return rejected.selectExpr("*", f"{missing_names(rows, roles.labelled)} AS offending")
-
-
 def scorable_rows(rows: DataFrame, roles: Roles) -> DataFrame:
     """The rows that a tree can route: every numeric feature is a finite number."""
     return rows.where(all_present(rows, roles.numeric))

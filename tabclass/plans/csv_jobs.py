@@ -12,7 +12,7 @@ from dataclasses import asdict, astuple, dataclass
 from pyspark.sql import SparkSession
 
 from tabclass.functions.sql_text import literal
-from tabclass.plans.ingest import parsed_csv, write_csv_records
+from tabclass.plans.ingest import parse_csv, write_csv_records
 from tabclass.plans.reporting import write_metrics
 from tabclass.plans.training import DEFAULTS, Settings, fit_on_split, predict_labelled
 from tabclass.schema import Field, Roles, require_columns
@@ -45,6 +45,7 @@ def train_from_csv(
     fraction: float = DEFAULTS.fraction,
     seed: int = DEFAULTS.seed,
     limits: Limits = DEFAULTS.limits,
+    sparse_matrix: bool = False,
 ) -> CsvTraining:
     """Load the complete lines, fit and save a model, and evaluate it on the held-out lines."""
     roles = Roles.assign([field.name for field in fields], label, categorical, key=_LINE_KEY)
@@ -70,9 +71,9 @@ def train_from_csv(
     def evaluate(version: Version) -> None:
         held_out = table.where(model.notes["is_test"])
         predictions = predict_labelled(read_tree(model), held_out, "file", "line_no").drop(_LINE_KEY)
-        write_metrics(version, version.write("predictions", predictions))
+        write_metrics(version, version.write("predictions", predictions), sparse_matrix)
 
-    results = Versions(spark, f"{output_folder}/results").ensure([model.folder.name], evaluate)
+    results = Versions(spark, f"{output_folder}/results").ensure([model.folder.name, sparse_matrix], evaluate)
     return CsvTraining(records, model, results)
 
 
@@ -95,12 +96,13 @@ def score_from_csv(
     features = [field for field in fields if field.name in tree.roles.features]
 
     def score(version: Version) -> None:
-        text = csv_files.read_text(spark, input_folder)
-        with parsed_csv(text, features, required=tree.roles.numeric) as parsed:
-            version.write_all(
-                predictions=tree.score(csv_files.accepted_records(parsed)).drop("status"),
-                quarantine=csv_files.rejected_lines(parsed),
-            )
+        parsed = parse_csv(csv_files.read_text(spark, input_folder), features, required=tree.roles.numeric)
+        columns = [*(field.name for field in features), "model_id", "node_path", "predicted", "yes_share"]
+        version.write_divided(
+            tree.route(parsed).withColumnRenamed("node_class", "predicted"),
+            predictions=csv_files.accepted(columns),
+            quarantine=csv_files.REJECTED,
+        )
 
     files = csv_files.folder_fingerprint(spark, input_folder)
     inputs = [files, list(map(astuple, features)), tree.fingerprint()]

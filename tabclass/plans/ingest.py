@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +11,25 @@ from tabclass.functions.number_text import TYPES_BY_RANK
 from tabclass.functions.sql_text import text_array
 from tabclass.functions.validity import all_present, missing_names
 from tabclass.schema import Field
-from tabclass.session import cached
 from tabclass.sources import csv_files
 from tabclass.sources.batches import conform_batches
-from tabclass.sources.cells import IS_OK
+from tabclass.sources.cells import AS_REASON, IS_OK
 from tabclass.sources.positional import type_records
 from tabclass.sources.tables import column_types
 from tabclass.storage.scratch import scratch_folder
-from tabclass.storage.versions import Version, Versions
+from tabclass.storage.versions import Part, Version, Versions
 
 
 def load_records(records: DataFrame, fields: Sequence[Field], output: str) -> Version:
     """Publish positional records as ``records``, their ``column_types`` and a ``quarantine``."""
-    typed = _raw_only_if_bad(type_records(records, fields), "cells")
-    with cached(typed), Versions(records.sparkSession, output).publish() as version:
-        good = typed.where(IS_OK).drop("cells", "status", "offending")
-        bad = typed.where(f"NOT {IS_OK}")
-        version.write_all(
-            records=good,
-            column_types=column_types(good),
-            quarantine=bad.selectExpr("record_id", "cells", "status AS reason", "offending"),
+    names = [field.name for field in fields]
+    with Versions(records.sparkSession, output).publish() as version:
+        version.write_divided(
+            type_records(records, fields),
+            records=Part(IS_OK, ["record_id", *names]),
+            quarantine=Part(f"NOT {IS_OK}", ["record_id", "cells", "status", "offending"], AS_REASON),
         )
+        version.write("column_types", column_types(version.read("records")))
     return version
 
 
@@ -41,12 +38,12 @@ def load_batches(batches: DataFrame, fields: Sequence[Field], output: str) -> Ve
 
     The quarantine lists the fields that a batch is ``missing``, and a record's ``offending`` numbers.
     """
-    typed = conform_batches(batches, fields)
-    with cached(typed), Versions(batches.sparkSession, output).publish() as version:
-        bad = typed.where(f"NOT {IS_OK}")
-        version.write_all(
-            records=typed.where(IS_OK).drop("missing", "status", "offending"),
-            quarantine=bad.selectExpr("batch_id", "record_no", "status AS reason", "missing", "offending"),
+    key = ["batch_id", "record_no"]
+    with Versions(batches.sparkSession, output).publish() as version:
+        version.write_divided(
+            conform_batches(batches, fields),
+            records=Part(IS_OK, [*key, *(field.name for field in fields)]),
+            quarantine=Part(f"NOT {IS_OK}", [*key, "status", "missing", "offending"], AS_REASON),
         )
     return version
 
@@ -62,7 +59,7 @@ def infer_fields(spark: SparkSession, folder: str) -> list[Field]:
     """The columns that every header in a folder names, each with the type that holds all its values."""
     ranks = text_array(TYPES_BY_RANK)
     with scratch_folder(spark) as scratch:
-        lines = csv_files.number_lines(csv_files.read_text(spark, folder), scratch)
+        lines = csv_files.number_lines(csv_files.read_text(spark, folder))
         types = (scratch / "types").write(csv_files.infer_types(lines))
         columns = types.groupBy("column_name").agg(
             F.expr("count(DISTINCT file) AS n_files"),
@@ -77,31 +74,19 @@ def write_csv_records(
     version: Version, folder: str, fields: Sequence[Field], required: Sequence[str] = ()
 ) -> None:
     """Add the ``records`` and the ``quarantine`` of a folder of CSV files to a version."""
-    with parsed_csv(csv_files.read_text(version.folder.spark, folder), fields, required) as parsed:
-        version.write_all(
-            records=csv_files.accepted_records(parsed), quarantine=csv_files.rejected_lines(parsed)
-        )
-
-
-@contextmanager
-def parsed_csv(
-    text: DataFrame, fields: Sequence[Field], required: Sequence[str] = ()
-) -> Iterator[DataFrame]:
-    """The lines of CSV files, parsed once for all that the ``with`` block does with them.
-
-    A line without a value for each ``required`` field gets the status ``incomplete``.
-    """
-    with scratch_folder(text.sparkSession) as scratch:
-        parsed = csv_files.parse_lines(csv_files.number_lines(text, scratch), fields)
-        has_gaps = f"{IS_OK} AND NOT {all_present(parsed, required)}"
-        verdict = {
-            "status": F.expr(f"IF({has_gaps}, 'incomplete', status)"),
-            "offending": F.expr(f"IF({has_gaps}, {missing_names(parsed, required)}, offending)"),
-        }
-        with cached(_raw_only_if_bad(parsed.withColumns(verdict), "text")) as checked:
-            yield checked
-
-
-def _raw_only_if_bad(rows: DataFrame, raw: str) -> DataFrame:
-    """Only the quarantine needs the raw input, so good rows are cached without it."""
-    return rows.withColumn(raw, F.expr(f"IF({IS_OK}, NULL, {raw})"))
+    version.write_divided(
+        parse_csv(csv_files.read_text(version.folder.spark, folder), fields, required),
+        records=csv_files.accepted(field.name for field in fields),
+        quarantine=csv_files.REJECTED,
+    )
+
+
+def parse_csv(text: DataFrame, fields: Sequence[Field], required: Sequence[str] = ()) -> DataFrame:
+    """The parsed lines of CSV files. One that lacks a ``required`` value gets the status ``incomplete``."""
+    parsed = csv_files.parse_lines(csv_files.number_lines(text), fields)
+    has_gaps = f"{IS_OK} AND NOT {all_present(parsed, required)}"
+    verdict = {
+        "status": F.expr(f"IF({has_gaps}, 'incomplete', status)"),
+        "offending": F.expr(f"IF({has_gaps}, {missing_names(parsed, required)}, offending)"),
+    }
+    return parsed.withColumns(verdict)

@@ -9,17 +9,21 @@ from tabclass.session import concurrently
 from tabclass.storage.versions import Version, Versions
 
 
-def write_metrics(version: Version, predictions: DataFrame) -> None:
-    """Add ``accuracy``, ``class_report`` and ``confusion_matrix``, reading the predictions once."""
+def write_metrics(version: Version, predictions: DataFrame, sparse_matrix: bool = False) -> None:
+    """Add ``accuracy``, ``class_report`` and ``confusion_matrix``, reading the predictions once.
+
+    The full matrix has a cell for every two classes. For a label with thousands of classes, ask for a
+    ``sparse_matrix``, which leaves out the zeros.
+    """
     counts = version.write("pair_counts", metrics.pair_counts(predictions))
     version.write_all(
         accuracy=metrics.accuracy(counts),
         class_report=metrics.full_report(counts),
-        confusion_matrix=metrics.confusion_matrix(counts),
+        confusion_matrix=counts.dropna() if sparse_matrix else metrics.confusion_matrix(counts),
     )
 
 
-def publish_results(predictions: DataFrame, output: str) -> Version:
+def publish_results(predictions: DataFrame, output: str, sparse_matrix: bool = False) -> Version:
     """Publish rows with ``actual`` and ``predicted`` as Parquet and as CSV, beside their metrics."""
     spark = predictions.sparkSession
     with Versions(spark, output).publish() as version:
@@ -27,6 +31,6 @@ def publish_results(predictions: DataFrame, output: str) -> Version:
         concurrently(
             spark,
             lambda: version.write("predictions_csv", stored, "csv"),
-            lambda: write_metrics(version, stored),
+            lambda: write_metrics(version, stored, sparse_matrix),
         )
     return version

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tabclass.functions.sql_text import quote, quoted
+from tabclass.functions.sql_text import quoted
 from tabclass.functions.validity import missing_names
 from tabclass.operators.ordering import top_per_group
 from tabclass.operators.outcomes import latest_requests
 from tabclass.schema import Field, require_columns
-from tabclass.session import cached
 from tabclass.sources.batches import conform_batches
-from tabclass.storage.versions import Version, Versions
+from tabclass.sources.cells import AS_REASON
+from tabclass.storage.versions import Part, Version, Versions
 from tabclass.trees.classifier import Classifier, UnseenPolicy
 from tabclass.trees.model import Trees
 
@@ -28,13 +28,14 @@ def score_records(
     require_columns(records.columns, [key, *model.roles.features])
     # Only the quarantine needs the features, so most rows are narrow when copies are dropped.
     features = f"IF(status = 'scored', NULL, struct({', '.join(quoted(model.roles.features))})) AS _features"
-    verdict = [quote(key), "status", "predicted", "yes_share", "n_unseen"]
-    scored = model.score(records, unseen).selectExpr(*verdict, "offending", features).distinct()
-    with cached(scored), Versions(records.sparkSession, output).publish(unseen=unseen) as version:
-        refused = scored.where("status != 'scored'")
-        version.write_all(
-            predictions=scored.selectExpr(*verdict),
-            quarantine=refused.selectExpr(quote(key), "_features.*", "status AS reason", "offending"),
+    verdict = [key, "status", "predicted", "yes_share", "n_unseen"]
+    scored = model.score(records, unseen).selectExpr(*quoted(verdict), "offending", features).distinct()
+    refused = [key, *model.roles.features, "status", "offending"]
+    with Versions(records.sparkSession, output).publish(unseen=unseen) as version:
+        version.write_divided(
+            scored.selectExpr("* EXCEPT (_features)", "_features.*"),
+            predictions=Part("true", verdict),
+            quarantine=Part("status != 'scored'", refused, AS_REASON),
         )
     return version
 
@@ -43,13 +44,12 @@ def score_batches(tree: Trees, batches: DataFrame, fields: Sequence[Field], outp
     """Publish ``predictions`` for records given by column, and a ``quarantine`` of refused batches."""
     records = conform_batches(batches, fields).withColumnRenamed("status", "reason").drop("offending")
     offending = f"{missing_names(records, tree.roles.numeric)} AS offending"
-    scored = tree.score(records).selectExpr(
-        "batch_id", "record_no", "status", "predicted", "yes_share", offending, "reason", "missing"
-    )
-    with cached(scored), Versions(batches.sparkSession, output).publish() as version:
-        version.write_all(
-            predictions=scored.where("record_no >= 0").drop("reason", "missing"),
-            quarantine=scored.where("record_no < 0").select("batch_id", "reason", "missing"),
+    verdict = ["batch_id", "record_no", "status", "predicted", "yes_share"]
+    with Versions(batches.sparkSession, output).publish() as version:
+        version.write_divided(
+            tree.score(records).selectExpr(*verdict, offending, "reason", "missing"),
+            predictions=Part("record_no >= 0", [*verdict, "offending"]),
+            quarantine=Part("record_no < 0", ["batch_id", "reason", "missing"]),
         )
     return version
 

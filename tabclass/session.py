@@ -30,6 +30,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in a few SQL settings, and leaves ``spark`` as it is."""
+    side = spark.newSession()
+    defaults = side.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            side.conf.set(name, value)
+    return side
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -51,6 +61,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """The same rows, cut into the same partitions by every action, even if the cluster's size changes."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -11,6 +11,8 @@ from tabclass.functions.sql_text import literal, names_where, quote, unfused
 from tabclass.schema import Field, reserve_columns
 
 IS_OK = "status = 'ok'"
+# In a quarantine, the status is the reason for being there.
+AS_REASON = {"status": "reason"}
 
 
 def type_cells(

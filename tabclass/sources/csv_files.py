@@ -1,12 +1,12 @@
 """CSV exports whose headers may differ from file to file.
 
-Everything here works on *lines*: a table of ``file``, ``line_no`` (0 is the header) and ``text``.
 Large files are read in splits like any text, and no step brings a whole file together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,15 @@ from tabclass.functions.number_text import TYPES_BY_RANK, type_rank
 from tabclass.functions.sql_text import all_of, literal, text_array
 from tabclass.operators.joins import lookup
 from tabclass.schema import Field
-from tabclass.sources.cells import IS_OK, type_cells
+from tabclass.session import with_fixed_partitions
+from tabclass.sources.cells import AS_REASON, IS_OK, type_cells
 from tabclass.sources.tables import STREAM_OPTIONS
-from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import checkpoint
+from tabclass.storage.versions import Part
 
 # Usable headers and empty lines are neither records nor faults.
 IS_REJECTED = "status NOT IN ('ok', 'header', 'empty')"
+REJECTED = Part(IS_REJECTED, ["file", "line_no", "text", "status", "offending"], AS_REASON)
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _TEXT_COLUMNS = (
@@ -32,6 +34,13 @@ _TEXT_COLUMNS = (
 )
 
 
+class Lines(NamedTuple):
+    """``rows`` of ``file, line_no, text``, and the ``names`` in each ``file``'s line 0 as ``headers``."""
+
+    rows: DataFrame
+    headers: DataFrame
+
+
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text of all files in and below a folder, for ``number_lines``. Lines end in LF or CR LF."""
     return spark.read.options(**_TEXT_OPTIONS).text(folder).selectExpr(*_TEXT_COLUMNS)
@@ -43,26 +52,34 @@ def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     return reader.text(folder).selectExpr(*_TEXT_COLUMNS)
 
 
-def number_lines(text: DataFrame, scratch: Folder) -> DataFrame:
-    """Turn a scan from ``read_text`` into lines, which are backed by files in ``scratch``.
+def number_lines(text: DataFrame) -> Lines:
+    """Turn a scan from ``read_text`` into lines, without storing them.
 
-    A split's lines get consecutive ids while they are read. Storing them fixes those ids, and a
-    line's number then follows from the sizes of its file's earlier splits.
+    A split's lines get consecutive ids while they are read. A first pass notes each split's size,
+    first id and first line. A line's number then follows from the sizes of its file's earlier splits.
     """
-    stored = (scratch / "text").write(text.withColumn("id", F.monotonically_increasing_id()))
-    splits = stored.groupBy("file", "split_start").agg(
-        F.expr("count(*) AS n"), F.expr("min(id) AS first_id")
+    read = with_fixed_partitions(text).withColumn("id", F.monotonically_increasing_id())
+    # Collecting a set makes Spark aggregate by hash. For a text value alone it would sort the lines.
+    splits = checkpoint(
+        read.groupBy("file", "split_start").agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(id) AS first_id"),
+            F.expr("min_by(text, id) AS text"),
+            F.expr("collect_set(split_start = 0)[0] AS opens_file"),
+        )
     )
     lines_before = "sum(n) OVER (PARTITION BY file ORDER BY split_start) - n"
     shifts = splits.selectExpr("file", "split_start", f"{lines_before} - first_id AS shift")
-    numbered = lookup(stored, checkpoint(shifts), ["file", "split_start"], "inner")
-    return numbered.selectExpr("file", "id + shift AS line_no", "text")
+    numbered = lookup(read, shifts, ["file", "split_start"], "inner")
+    rows = numbered.selectExpr("file", "id + shift AS line_no", "text")
+    return Lines(rows, _headers(splits.where("opens_file")))
 
 
-def lines_from_table(table: DataFrame, file: str, line_no: str, text: str) -> DataFrame:
+def lines_from_table(table: DataFrame, file: str, line_no: str, text: str) -> Lines:
     """Lines that were archived in a table, given its column names. Copies of a line count once."""
     cleaned = f"IF({line_no} = 0, {without_byte_order_mark(text)}, {text})"
-    return table.selectExpr(f"{file} AS file", f"{line_no} AS line_no", f"{cleaned} AS text").distinct()
+    rows = table.selectExpr(f"{file} AS file", f"{line_no} AS line_no", f"{cleaned} AS text").distinct()
+    return Lines(rows, _headers(rows.where("line_no = 0")))
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -72,7 +89,7 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     return ":".join(map(str, summary.first()))
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def parse_lines(lines: Lines, fields: Sequence[Field]) -> DataFrame:
     """Every line with its ``status`` and, where that is ``ok``, its typed fields.
 
     Columns match by raw name in any order, and others are ignored. A whole file is rejected for
@@ -81,7 +98,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     ``bad_number``.
     """
     raw_names = text_array(field.raw_name for field in fields)
-    layouts = _headers(lines).selectExpr(
+    layouts = lines.headers.selectExpr(
         "file",
         "size(names) AS width",
         f"forall({raw_names}, wanted -> size(filter(names, name -> name = wanted)) = 1) AS is_usable",
@@ -97,34 +114,28 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
                        WHEN size(cells) != width THEN 'bad_length'
                        WHEN {repeats_header} THEN 'repeated_header' END"""
     checked = (
-        lookup(lines, checkpoint(layouts), ["file"])
+        lookup(lines.rows, checkpoint(layouts), ["file"])
         .selectExpr("*", f"{split_fields('text')} AS cells")
         .selectExpr("*", f"{problem} AS problem")
     )
     return type_cells(checked, fields, cells, ["file", "line_no", "text"], NULL_MARKS)
 
 
-def accepted_records(parsed: DataFrame) -> DataFrame:
-    """``file``, ``line_no`` and the typed fields of the good lines."""
-    return parsed.where(IS_OK).drop("text", "status", "offending")
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that were set aside, with their text and the ``reason``."""
-    rejected = parsed.where(IS_REJECTED)
-    return rejected.selectExpr("file", "line_no", "text", "status AS reason", "offending")
+def accepted(columns: Iterable[str]) -> Part:
+    """``file``, ``line_no`` and some further columns of the good lines."""
+    return Part(IS_OK, ["file", "line_no", *columns])
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
+def infer_types(lines: Lines) -> DataFrame:
     """Per ``file`` and header field: the narrowest type that holds all of its values.
 
     Only lines that follow the dialect and have the header's number of fields are looked at.
     """
-    headers = checkpoint(_headers(lines).where("names IS NOT NULL"))
+    headers = checkpoint(lines.headers.where("names IS NOT NULL"))
     marks = ", ".join(map(literal, NULL_MARKS))
     is_data = "line_no > 0 AND text != '' AND size(cells) = size(names) AND cells != names"
     found = (
-        lookup(lines, headers, ["file"], "inner")
+        lookup(lines.rows, headers, ["file"], "inner")
         .selectExpr("*", f"{split_fields('text')} AS cells")
         .selectExpr("file", f"posexplode(IF({is_data}, cells, NULL)) AS (position, cell)")
         .where(f"cell NOT IN ({marks})")
@@ -141,6 +152,5 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    headers = lines.where("line_no = 0 AND text != ''")
-    return headers.selectExpr("file", f"{split_fields('text')} AS names")
+def _headers(first_lines: DataFrame) -> DataFrame:
+    return first_lines.where("text != ''").selectExpr("file", f"{split_fields('text')} AS names")

@@ -32,6 +32,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def create(self) -> None:
+        """Make the folder, unless it is there already."""
+        files, path = self._locate()
+        files.mkdirs(path)
+
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` here as Parquet, and return the stored table."""
         rows.write.parquet(self.path, partitionBy=list(partition_by) or None)

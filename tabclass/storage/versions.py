@@ -8,7 +8,8 @@ replaces the earlier result without touching its files. One job at a time may wr
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -17,16 +18,30 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabclass.functions.sql_text import literal, names_where, quoted
 from tabclass.session import concurrently
 from tabclass.storage.folders import Folder
 
 _COMMITS = "_commits"
+_PART = "stored_table"
 
 
 class NothingPublishedError(FileNotFoundError):
     """A folder holds no finished version."""
 
 
+@dataclass(frozen=True)
+class Part:
+    """The rows that meet a SQL ``condition``, with some of their ``columns``, a few perhaps ``renamed``."""
+
+    condition: str
+    columns: Sequence[str]
+    renamed: dict[str, str] = field(default_factory=dict)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition).selectExpr(quoted(self.columns)).withColumnsRenamed(self.renamed)
+
+
 @dataclass
 class Version:
     """One run's tables, and its ``notes``: any JSON values that describe the run."""
@@ -47,13 +62,38 @@ class Version:
         """Store several Parquet tables at once."""
         concurrently(self.folder.spark, *(partial(self.write, *table) for table in tables.items()))
 
+    def write_divided(self, rows: DataFrame, **parts: Part) -> None:
+        """Store several Parquet tables in one pass over ``rows``, so that those need no cache.
+
+        A table's files also list the columns that only other tables have, with nothing in them.
+        """
+        choices = names_where({name: part.condition for name, part in parts.items()})
+        # Unlike a filter, a generator is not pushed below the work that its input takes.
+        chosen = rows.selectExpr("*", f"explode({choices}) AS {_PART}")
+        users = defaultdict(list)
+        for name, part in parts.items():
+            for column in quoted(part.columns):
+                users[column].append(literal(name))
+        kept = (f"IF({_PART} IN ({', '.join(names)}), {c}, NULL) AS {c}" for c, names in users.items())
+        shared = "_and_".join(parts)
+        chosen.selectExpr(*kept, _PART).write.parquet((self.folder / shared).path, partitionBy=_PART)
+
+        for name, part in parts.items():
+            path = f"{shared}/{_PART}={name}"
+            (self.folder / path).create()
+            schema = rows.selectExpr(quoted(part.columns)).schema.toNullable().jsonValue()
+            self.tables[name] = {"format": "parquet", "schema": schema, "path": path, "renamed": part.renamed}
+
+    def folder_of(self, name: str) -> Folder:
+        return self.folder / self.tables[name].get("path", name)
+
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self.tables[name]["schema"])
 
     def read(self, name: str) -> DataFrame:
-        folder = self.folder / name
-        read = {"parquet": folder.read, "csv": folder.read_csv}[self.tables[name]["format"]]
-        return read(self.schema(name))
+        table, folder = self.tables[name], self.folder_of(name)
+        read = {"parquet": folder.read, "csv": folder.read_csv}[table["format"]]
+        return read(self.schema(name)).withColumnsRenamed(table.get("renamed", {}))
 
 
 class Versions:

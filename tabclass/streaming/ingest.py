@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.validity import all_present
-from tabclass.plans.ingest import parsed_csv
+from tabclass.plans.ingest import parse_csv
 from tabclass.schema import Field
-from tabclass.session import concurrently
+from tabclass.session import cached, concurrently
 from tabclass.sources import csv_files
 from tabclass.sources.cells import IS_OK
 from tabclass.storage.loaded_table import LoadedTable
@@ -32,11 +32,12 @@ def ingest_csv(
     )
 
     def load(text: DataFrame, batch: int) -> None:
-        with parsed_csv(text, fields) as parsed:
+        # A batch is bounded in size, and feeds three tables that are committed one by one.
+        with cached(parse_csv(text, fields)) as parsed:
             concurrently(
                 text.sparkSession,
-                lambda: records.apply(batch, csv_files.accepted_records(parsed)),
-                lambda: quarantine.apply(batch, csv_files.rejected_lines(parsed)),
+                lambda: records.apply(batch, csv_files.accepted(field.name for field in fields).of(parsed)),
+                lambda: quarantine.apply(batch, csv_files.REJECTED.of(parsed)),
             )
             files.apply(batch, _account(parsed, fields))
 

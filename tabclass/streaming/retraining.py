@@ -15,12 +15,10 @@ from tabclass.storage.scratch import scratch_folder
 from tabclass.storage.versions import Versions
 from tabclass.streaming.feed import Feed, first_copies, start_batches, store
 from tabclass.trees.classifier import Classifier
-from tabclass.trees.growth import Limits
+from tabclass.trees.growth import DEFAULT_LIMITS, Limits
 
 log = logging.getLogger(__name__)
 
-# A shallow tree is quick to refit, and usually predicts new rows better than an unpruned one.
-_SHALLOW = Limits(max_depth=8, max_bins=4_096)
 _PREDICTION = ("request_id", "prospect_id", "model_version", "status", "predicted", "yes_share")
 
 
@@ -40,7 +38,7 @@ class LiveModel:
         roles: Roles,
         output: str,
         refit_share: float = 0.01,
-        limits: Limits = _SHALLOW,
+        limits: Limits = DEFAULT_LIMITS,
     ):
         self._spark = history.sparkSession
         self._history = complete_rows(history, roles).selectExpr(quoted(roles.labelled))

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import array_of, literal
+from tabclass.operators import ordering
 from tabclass.schema import Roles
+from tabclass.storage.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -26,15 +28,25 @@ class Bins:
 
     @classmethod
     def fit(cls, examples: DataFrame, roles: Roles, max_bins: int) -> Bins:
-        """Bins of about equal size for each numeric feature that has more than ``max_bins`` values."""
-        estimates = (f"approx_count_distinct(features[{no}])" for no in range(len(roles.numeric)))
-        n_values = examples.selectExpr(array_of(estimates, "BIGINT")).first()[0]
-        wide = [no for no, n in enumerate(n_values) if n > max_bins]
+        """Bins of about equal size for each numeric feature that has more than ``max_bins`` values.
+
+        The edges are exact quantiles, so they depend on the rows alone and not on how those are laid out.
+        """
+        numbers = f"posexplode(slice(features, 1, {len(roles.numeric)})) AS (feature_no, value)"
+        counts = checkpoint(examples.selectExpr(numbers).groupBy("feature_no", "value").count())
+        wide = {no: n for no, n in counts.groupBy("feature_no").count().collect() if n > max_bins}
         if not wide:
             return cls(len(roles.features))
-        shares = array_of((literal(edge / max_bins) for edge in range(1, max_bins)), "DOUBLE")
-        quantiles = examples.selectExpr(*(f"percentile_approx(features[{no}], {shares})" for no in wide))
-        edges = {no: sorted({*found, math.inf}) for no, found in zip(wide, quantiles.first())}
+        binned = counts.where(F.col("feature_no").isin(*wide))
+        arranged = ordering.arrange(binned, ["feature_no"], "value", max(wide.values()))
+        bin_of = f"CAST({{}} AS DECIMAL(19, 0)) * {max_bins} DIV count_total".format
+        quantiles = (
+            ordering.running_totals(arranged, ["feature_no"], "value", ["count"])
+            .where(f"{bin_of('count_through')} > {bin_of('count_through - count')}")
+            .groupBy("feature_no")
+            .agg(F.expr("sort_array(collect_list(value))"))
+        )
+        edges = {no: [*found[:-1], math.inf] for no, found in sorted(quantiles.collect())}
         return cls(len(roles.features), edges)
 
     def snap(self, examples: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Growing exact Gini trees, any number of them at once, on tables of any size.
 
-A node is *open* while it has more rows than one task should hold. All open nodes of a level are
-split together by Spark aggregations. As soon as a child is small enough its rows rest, and at the
-end one shuffle brings each such node's rows to a task that grows the whole subtree. The scheme
-follows PLANET (Panda et al., VLDB 2009), with exact thresholds instead of histograms.
+A node is *open* while it has more rows than one task should hold: more than one core's share, or than
+fit in memory. All open nodes of a level are split together from Spark's counts, by ``crown`` while
+those are few and by ``splits`` beyond. As soon as a child is small enough its rows rest, and at the
+end one shuffle brings each such node's rows to a task that grows the whole subtree. All three apply
+the same rules, so the tree never depends on sizes, cores or partitioning. The scheme follows PLANET
+(Panda et al., VLDB 2009), with exact thresholds instead of histograms.
 
 The nodes stay a table throughout, since an unpruned tree grows with its training data.
 """
@@ -16,19 +18,20 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabclass.operators import joins, ordering
+from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
-from tabclass.session import parallelism
+from tabclass.session import parallelism, side_session
 from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import RollingTable, checkpoint, scratch_folder, settle
-from tabclass.trees import splits, subtree
+from tabclass.trees import crown, splits, subtree
 from tabclass.trees.binning import Bins
-from tabclass.trees.examples import encode_examples, name_tests
+from tabclass.trees.examples import encode_examples, goes_left, name_tests
 from tabclass.trees.paths import ROOT
 
 cloudpickle.register_pickle_by_value(subtree)
@@ -37,9 +40,10 @@ log = logging.getLogger(__name__)
 
 # A task's arrays hold about rows * (features + 3 * classes) numbers; this many take under 1 GB.
 _TASK_NUMBERS = 30_000_000
-# A task finishes this many rows in a few seconds, sooner than further passes would divide them.
-_MIN_TASK_ROWS = 200_000
-# Each level adds a join to the rows' plan. After this many, the rows are rewritten where they stand.
+# A task finishes this many rows sooner than one more pass would divide them.
+MIN_TASK_ROWS = 8_192
+# Each level adds a join to the rows' plan. After this many, or once half have come to rest, the rows
+# are rewritten where they stand.
 _LEVELS_PER_REWRITE = 6
 # What rows look up about an open node is a few numbers, which take no more than this.
 _NODE_BYTES = 80
@@ -51,9 +55,9 @@ _TASKS_PER_CORE = 32
 class Limits:
     """Optional limits on a fit. Without any, a tree is exact and fully grown.
 
-    ``max_depth`` is the most tests on a path. ``max_bins`` makes a table of millions of rows cheaper
-    to fit: a numeric feature with more distinct values is tried at only that many quantiles while a
-    node is open. ``task_rows`` overrides the size at which a node rests; it never changes an exact tree.
+    ``max_depth`` is the most tests on a path. ``max_bins`` makes continuous features cheaper to fit: one
+    with more distinct values is tried at only that many quantiles of the table, in every node.
+    ``task_rows`` overrides the size at which a node rests; it never changes the tree.
     """
 
     max_depth: int | None = None
@@ -67,6 +71,7 @@ class Limits:
 
 
 NO_LIMITS = Limits()
+DEFAULT_LIMITS = Limits(max_depth=30)
 
 
 def grow(rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> DataFrame:
@@ -88,67 +93,96 @@ class _Growth:
         roles = encoder.roles
         self.scratch = scratch
         self.stored_rows, self.stored_counts = RollingTable(scratch), RollingTable(scratch)
-        self.examples = self.stored_rows.replace(examples)
+        self.bins = Bins(len(roles.features))
+        if limits.max_bins:
+            self.bins = Bins.fit(examples, roles, limits.max_bins)
+        size = Observation()
+        self.examples = (scratch / "examples").write(self.bins.snap(examples).observe(size, F.count("*")))
+        [self.n_rows] = size.get.values()
+        self.n_classes = encoder.n_classes
         self.rules = subtree.Rules(
             n_numeric=len(roles.numeric),
             positive=encoder.class_index(roles.positive),
             max_depth=limits.max_depth,
             tolerance=splits.TIE_TOLERANCE,
         )
-        self.n_rows = self.examples.count()
         self.cores = parallelism(examples.sparkSession)
-        rows_per_core = self.n_rows // self.cores + 1
+        rows_per_core = max(1, self.n_rows // self.cores)
         self.task_rows = limits.task_rows or _default_task_rows(encoder, rows_per_core)
         # A tree with more than a core's share of the table never goes to one task whole.
         self.root_rows = min(self.task_rows, rows_per_core)
-        self.bins = Bins(len(roles.features))
-        if limits.max_bins and self.n_rows > ordering.WINDOW_ROWS:
-            self.bins = Bins.fit(self.examples, roles, limits.max_bins)
+        self.n_tasks = max(1, min(self.n_rows // self.root_rows, _TASKS_PER_CORE * self.cores))
 
     def run(self) -> DataFrame:
-        large = self.examples.groupBy("model_id").count().where(f"count > {self.root_rows}")
-        roots = settle(large.selectExpr("model_id", "model_id AS node"), self.n_rows // self.root_rows)
-        n_open = roots.count()
-        rows = joins.lookup(self.examples, roots, ["model_id"], n_bytes=n_open * _NODE_BYTES)
-        rows, roots = (table.withColumn("node_path", F.lit(ROOT)) for table in (rows, roots))
-        if not n_open:
-            return self.finish(rows)
-        crown, resting = self.split_open_nodes(rows, roots, n_open)
-        return self.finish(resting).unionByName(crown)
+        spark, examples = self.examples.sparkSession, self.examples_for_counting()
+        large = f"count > {self.root_rows}"
+        root_sizes = dict(examples.groupBy("model_id").count().where(large).take(crown.MAX_NODES + 1))
+        if len(root_sizes) > crown.MAX_NODES:
+            roots = self.examples.groupBy("model_id").count().where(large)
+            roots = checkpoint(roots.selectExpr("model_id", "model_id AS node"))
+            rows = joins.lookup(self.examples, roots, ["model_id"]).selectExpr("*", "int(NULL) AS task")
+            rows, roots = (table.withColumn("node_path", F.lit(ROOT)) for table in (rows, roots))
+            return self.bins.pin_thresholds(self.split_open_nodes(rows, roots, roots.count(), 0))
+
+        top = crown.Crown(root_sizes, self.rules, self.task_rows)
+        top.grow(examples, self.n_classes)
+        rows = top.place(self.examples, self.n_tasks)
+        if top.open:
+            open_nodes = spark.createDataFrame(top.open_nodes())
+            nodes = self.split_open_nodes(rows, open_nodes, len(top.open), len(top.levels))
+        else:
+            nodes = self.finish(rows)
+        if top.levels:
+            nodes = nodes.unionByName(spark.createDataFrame(pa.concat_tables(top.levels)).coalesce(1))
+        return self.bins.pin_thresholds(nodes)
+
+    def examples_for_counting(self) -> DataFrame:
+        """The examples, in a session that runs each aggregation with a bounded result as a single job."""
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(self.cores // 4 + 1),
+            "spark.sql.limit.initialNumPartitions": str(self.cores),
+        }
+        session = side_session(self.examples.sparkSession, settings)
+        return Folder(session, (self.scratch / "examples").path).read(self.examples.schema)
 
     def close(self) -> None:
         self.stored_rows.close()
         self.stored_counts.close()
 
-    def split_open_nodes(
-        self, rows: DataFrame, open_nodes: DataFrame, n_open: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """Split level by level until no node is open. Returns those nodes and the resting rows."""
-        counts = splits.value_counts(self.bins.snap(rows.where("node IS NOT NULL")))
-        levels, resting = [], []
+    def split_open_nodes(self, rows: DataFrame, open_nodes: DataFrame, n_open: int, depth: int) -> DataFrame:
+        """Split level by level from ``depth`` until no node is open. Returns all nodes from there down."""
+        counts = splits.value_counts(rows.where("node IS NOT NULL"))
+        levels, resting, n_stored = [], [], self.n_rows
         while True:
-            depth, level_bytes = len(levels), n_open * _NODE_BYTES
+            level_bytes = n_open * _NODE_BYTES
             log.info("splitting %d open node(s) at depth %d", n_open, depth)
             counts = self.stored_counts.replace(counts)
             level = settle(self.decide(open_nodes, counts, depth), n_open)
-            levels.append(self.bins.pin_thresholds(level).selectExpr(*subtree.NODE_SCHEMA.names))
+            levels.append(level.selectExpr(*subtree.NODE_SCHEMA.names))
             moved = self.descend(rows, level, level_bytes)
             rows = moved.drop("smaller_side_of")
-            n_open = level.selectExpr("count(left_node) + count(right_node)").first()[0]
+            n_open, n_open_rows = level.selectExpr(
+                "count(left_node) + count(right_node)",
+                "sum(nvl2(left_node, n_left, 0) + nvl2(right_node, n_right, 0))",
+            ).first()
             if not n_open:
-                crown = reduce(DataFrame.union, levels).coalesce(self.cores)
-                return crown, reduce(DataFrame.unionByName, resting, rows)
+                subtrees = self.finish(reduce(DataFrame.unionByName, resting, rows))
+                return subtrees.unionByName(reduce(DataFrame.union, levels).coalesce(self.cores))
 
-            if level_bytes > joins.BROADCAST_BYTES or len(levels) % _LEVELS_PER_REWRITE == 0:
+            is_due = 2 * n_open_rows < n_stored or len(levels) % _LEVELS_PER_REWRITE == 0
+            if is_due or level_bytes > joins.BROADCAST_BYTES:
                 at_rest = (self.scratch / f"resting-{depth}").write(moved.where("node IS NULL"))
                 still_open = self.stored_rows.replace(moved.where("node IS NOT NULL"))
                 resting.append(at_rest.drop("smaller_side_of"))
                 moved, rows = at_rest.union(still_open), still_open.drop("smaller_side_of")
+                n_stored = n_open_rows
             counts = self.child_counts(counts, moved, level, level_bytes)
             open_nodes = level.selectExpr(
                 "model_id",
                 "stack(2, left_node, node_path || 'L', right_node, node_path || 'R') AS (node, node_path)",
             )
+            depth += 1
 
     def decide(self, open_nodes: DataFrame, counts: DataFrame, depth: int) -> DataFrame:
         """One row per open node: its classes, its best split and the numbers of open children."""
@@ -189,17 +223,15 @@ class _Growth:
         tests = level.selectExpr(
             "node", "feature_no", "value", "left_node", "right_node", "has_open_child", "left_is_smaller"
         )
-        goes_left = f"""IF(feature_no < {self.rules.n_numeric},
-                           get(features, feature_no) <= value,
-                           get(features, feature_no) != value)"""
         return (
             joins.lookup(rows, tests, ["node"], n_bytes=level_bytes)
             .where("node IS NULL OR feature_no IS NOT NULL")
-            .selectExpr("*", f"{goes_left} AS goes_left")
+            .selectExpr("*", f"{goes_left('feature_no', 'value', self.rules.n_numeric)} AS goes_left")
             .selectExpr(
                 "model_id",
                 "label",
                 "features",
+                "task",
                 "IF(goes_left, left_node, right_node) AS node",
                 "IF(node IS NULL, node_path, node_path || IF(goes_left, 'L', 'R')) AS node_path",
                 "IF(has_open_child AND goes_left = left_is_smaller, node, NULL) AS smaller_side_of",
@@ -216,7 +248,7 @@ class _Growth:
         smaller = moved.where("smaller_side_of IS NOT NULL").withColumn("node", F.col("smaller_side_of"))
         cell = ["node", "feature_no", "value", "label"]
         sides = (
-            splits.feature_cells(self.bins.snap(smaller))
+            splits.feature_cells(smaller)
             .selectExpr(*cell, "1L AS smaller", "-1L AS larger")
             .union(counts.selectExpr(*cell, "0L", "n"))
             .groupBy(*cell)
@@ -236,11 +268,11 @@ class _Growth:
     def finish(self, rows: DataFrame) -> DataFrame:
         """Grow the subtree of every resting node. No group has more than ``task_rows`` rows."""
         rules = self.rules
-        n_tasks = min(2 * self.n_rows // self.root_rows + 1, _TASKS_PER_CORE * self.cores)
+        task = f"coalesce(task, pmod(hash(model_id, node_path), {self.n_tasks})) AS task"
         return (
-            rows.drop("node")
-            .repartitionByRange(n_tasks, "model_id", "node_path")
-            .groupBy("model_id", "node_path")
+            rows.selectExpr(task, "model_id", "node_path", "label", "features")
+            .repartitionById(self.n_tasks, "task")
+            .groupBy("task", "model_id", "node_path")
             .applyInArrow(
                 lambda group: subtree.grow_subtree(group, rules),
                 from_arrow_schema(subtree.NODE_SCHEMA),
@@ -253,7 +285,7 @@ def _default_task_rows(encoder: Encoder, rows_per_core: int) -> int:
     # However many classes the table has, a task never sees more of them than it has rows.
     classes = min(encoder.n_classes, math.isqrt(_TASK_NUMBERS // 3))
     fits_memory = _TASK_NUMBERS // (len(encoder.roles.features) + 3 * classes)
-    return min(fits_memory, max(_MIN_TASK_ROWS, 2 * rows_per_core))
+    return min(fits_memory, max(MIN_TASK_ROWS, rows_per_core))
 
 
 def _name_nodes(nodes: DataFrame, encoder: Encoder) -> DataFrame:

@@ -6,6 +6,7 @@ sent to the executors by value, so it imports nothing from the package.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,15 @@ class Rules(NamedTuple):
     tolerance: float
 
 
+class FeatureCounts(NamedTuple):
+    """One feature's (node, value) cells that hold rows, in order, and their counts as classes by cells."""
+
+    node: np.ndarray
+    rank: np.ndarray
+    counts: np.ndarray
+    values: np.ndarray
+
+
 class _Splits(NamedTuple):
     """Parallel arrays with one entry per split. ``rank`` is the place of ``value`` in its column."""
 
@@ -46,6 +56,7 @@ class _Splits(NamedTuple):
     value: np.ndarray
     next_value: np.ndarray
     gain: np.ndarray
+    n_left: np.ndarray
 
 
 def grow_subtree(rows: pa.Table, rules: Rules) -> pa.Table:
@@ -61,8 +72,9 @@ def grow_subtree(rows: pa.Table, rules: Rules) -> pa.Table:
         totals = totals.reshape(len(classes), len(paths))
         may_split = (np.count_nonzero(totals, axis=0) > 1) & (len(paths[0]) - 1 != rules.max_depth)
         node, label, ranks = _keep(may_split[node], node, label, ranks)
-        splits = _best_splits(node, label, ranks, values, totals, rules)
-        levels.append(_describe(model_id, paths, classes, totals, splits, rules.positive))
+        columns = zip(ranks, values) if len(node) else ()
+        splits = best_splits((_count_cells(node, label, *c, totals.shape) for c in columns), totals, rules)
+        levels.append(describe([model_id] * len(paths), paths, classes, totals, splits, rules.positive))
 
         split_of_node = np.full(len(paths), -1)
         split_of_node[splits.node] = np.arange(len(splits.node))
@@ -89,25 +101,23 @@ def _keep(mask: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     return list(arrays) if mask.all() else [array.compress(mask, axis=-1) for array in arrays]
 
 
-def _best_splits(node, label, ranks, values, totals, rules: Rules) -> _Splits:
+def best_splits(features: Iterable[FeatureCounts], totals: np.ndarray, rules: Rules) -> _Splits:
     """Each node's first split, by feature and value, whose gain ties with the largest."""
-    if not len(node):
-        return _Splits(*[node] * len(_Splits._fields))
     largest = np.full(totals.shape[1], -1.0)
     shortlist = []
-    for feature_no, (column_ranks, column_values) in enumerate(zip(ranks, values)):
-        at, rank, counts = _count_cells(node, column_ranks, label, len(column_values), totals.shape)
+    for feature_no, (at, rank, counts, values) in enumerate(features):
         is_numeric = feature_no < rules.n_numeric
-        gain = _gains(at, counts, totals, is_numeric)
+        gain, n_left = _gains(at, counts, totals, is_numeric)
         if not is_numeric:
             # A negative index stands for an unseen category, which has no indicator to test.
-            gain[column_values[rank] < 0] = -np.inf
+            gain[values[rank] < 0] = -np.inf
         np.maximum.at(largest, at, gain)
         cell = np.flatnonzero(gain >= largest[at] - rules.tolerance)
-        value, next_value = (column_values[rank.take(c, mode="clip")] for c in (cell, cell + 1))
-        shortlist.append(
-            (at[cell], np.full(len(cell), feature_no), rank[cell], value, next_value, gain[cell])
-        )
+        value, next_value = (values[rank.take(c, mode="clip")] for c in (cell, cell + 1))
+        numbers = np.full(len(cell), feature_no)
+        shortlist.append((at[cell], numbers, rank[cell], value, next_value, gain[cell], n_left[cell]))
+    if not shortlist:
+        return _Splits(*[np.empty(0, np.int64)] * len(_Splits._fields))
 
     found = _Splits(*map(np.concatenate, zip(*shortlist)))
     tied = np.flatnonzero(found.gain >= largest[found.node] - rules.tolerance)
@@ -115,9 +125,8 @@ def _best_splits(node, label, ranks, values, totals, rules: Rules) -> _Splits:
     return _Splits(*(array[first] for array in found))
 
 
-def _count_cells(node, rank, label, width: int, shape: tuple[int, int]):
-    """The (node, value) cells that hold rows, in order, and their counts as classes by cells."""
-    n_classes, n_nodes = shape
+def _count_cells(node, label, rank, values, shape: tuple[int, int]) -> FeatureCounts:
+    (n_classes, n_nodes), width = shape, len(values)
     cell_of_row = node * width + rank
     if n_nodes * width <= len(node):
         n_cells = n_nodes * width
@@ -134,11 +143,11 @@ def _count_cells(node, rank, label, width: int, shape: tuple[int, int]):
         places = sorted_labels * len(cells) + np.cumsum(starts_cell) - 1
         counts = np.bincount(places, minlength=n_classes * len(cells)).reshape(n_classes, -1)
     at = cells // width
-    return at, cells - at * width, counts
+    return FeatureCounts(at, cells - at * width, counts, values)
 
 
-def _gains(at, counts, totals, is_numeric: bool) -> np.ndarray:
-    """The Gini gain of setting apart each cell or, for a number, all cells up to and including it."""
+def _gains(at, counts, totals, is_numeric: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Gini gain and rows sent left if each cell is set apart or, for a number, all cells up to it."""
     whole = totals.take(at, axis=1)
     side = counts
     if is_numeric:
@@ -150,17 +159,18 @@ def _gains(at, counts, totals, is_numeric: bool) -> np.ndarray:
     n_side, n_rest = side.sum(axis=0), rest.sum(axis=0)
     purity = (side * side).sum(axis=0) / n_side + (rest * rest).sum(axis=0) / np.maximum(n_rest, 1)
     purity_before = (totals * totals).sum(axis=0) / totals.sum(axis=0)
-    return np.where(n_rest > 0, (purity - purity_before[at]) / (n_side + n_rest), -np.inf)
+    gains = np.where(n_rest > 0, (purity - purity_before[at]) / (n_side + n_rest), -np.inf)
+    return gains, n_side if is_numeric else n_rest
 
 
-def _describe(model_id, paths, classes, totals, splits: _Splits, positive: int) -> pa.Table:
+def describe(model_ids, paths, classes, totals, splits: _Splits, positive: int) -> pa.Table:
     """One level's nodes as rows of ``NODE_SCHEMA``."""
     is_leaf = np.ones(len(paths), dtype=bool)
     is_leaf[splits.node] = False
     split_no = pa.array(np.cumsum(~is_leaf) - 1, mask=is_leaf)
     tests = (splits.feature_no, splits.value, splits.next_value, np.maximum(splits.gain, 0.0))
     columns = [
-        np.full(len(paths), model_id),
+        model_ids,
         paths,
         totals.sum(axis=0),
         classes[totals.argmax(axis=0)],

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabclass.session import build_session
+from tabclass.session import build_session, side_session
 from tests import small_campaign
 
 
@@ -43,6 +43,12 @@ def empty_dir(tmp_path_factory) -> str:
     return small_campaign.write(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    """A session that keeps 16 shuffle partitions, however small they are."""
+    return side_session(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Lower every size bound, so that small tables take the routes meant for huge ones."""
@@ -52,6 +58,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr("tabclass.operators.sampling.FETCH_ROWS", 0)
     monkeypatch.setattr("tabclass.sources.batches.CHUNK_CELLS", 2)
     monkeypatch.setattr("tabclass.storage.scratch.LOCAL_ROWS", 0)
+    monkeypatch.setattr("tabclass.trees.crown.FETCHED_NUMBERS", 0)
     monkeypatch.setattr("tabclass.trees.model.INLINE_NODES", 0)
     monkeypatch.setattr("tabclass.trees.model.BROADCAST_TREE_BYTES", 0)
     monkeypatch.setattr("tabclass.trees.pruning.TASK_NODES", 0)

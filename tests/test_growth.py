@@ -15,7 +15,7 @@ from tabclass.operators.encoding import Encoder
 from tabclass.queries.inputs import complete_contacts
 from tabclass.schema import Roles
 from tabclass.storage.scratch import shared_folder
-from tabclass.trees import subtree
+from tabclass.trees import growth, subtree
 from tabclass.trees.growth import Limits, grow
 from tabclass.trees.model import Trees
 from tabclass.trees.splits import candidate_splits
@@ -26,8 +26,13 @@ ROLES = Roles("y", ("a", "b"), ("c",))
 SCHEMA = "model_id LONG, a DOUBLE, b DOUBLE, c STRING, y STRING"
 NODE = ("node_path", "feature", "category", "threshold", "node_class", "yes_share", "n", "n_majority", "gain")
 
-# With a limit of one row per task, Spark's aggregations make every split.
-both_ways = pytest.mark.parametrize("task_rows", [None, 1], ids=["in tasks", "by aggregation"])
+
+@pytest.fixture(params=["in tasks", "from fetched counts", "by windows"])
+def task_rows(request, monkeypatch):
+    """With a limit of one row per task, every split is made from Spark's counts."""
+    if request.param == "by windows":
+        monkeypatch.setattr("tabclass.trees.crown.FETCHED_NUMBERS", 0)
+    return None if request.param == "in tasks" else 1
 
 
 def table(*columns, model_id=0):
@@ -53,7 +58,6 @@ def assert_grows_like_brute_force(spark, rows, task_rows, max_depth=None, roles=
     return {node.node_path: node for node in nodes}
 
 
-@both_ways
 def test_thresholds_are_midpoints_and_ties_go_to_the_lowest_category(spark, task_rows):
     shops = ["web"] * 4 + ["shop", "web", "web", "shop"]
     rows = table([10, 20, 30, 40, 20, 60, 70, 80], [0] * 8, shops, ["no"] * 4 + ["yes"] * 4)
@@ -61,13 +65,11 @@ def test_thresholds_are_midpoints_and_ties_go_to_the_lowest_category(spark, task
     assert (nodes["T"].feature, nodes["T"].threshold, nodes["TL"].category) == ("a", 50, "shop")
 
 
-@both_ways
 def test_a_node_is_split_even_at_zero_gain(spark, task_rows):
     rows = table([0, 0, 1, 1], [0, 1, 0, 1], "pppp", ["no", "yes", "yes", "no"])
     assert len(assert_grows_like_brute_force(spark, rows, task_rows)) == 7
 
 
-@both_ways
 def test_thresholds_separate_neighbouring_and_extreme_doubles(spark, task_rows):
     odd = math.nextafter(1, 2)
     rows = table([odd, math.nextafter(odd, 2), 1.6e308, 1.7e308], [0] * 4, "pppp", "wxyz")
@@ -90,7 +92,6 @@ def test_growth_on_the_routes_for_huge_tables(spark, as_if_huge):
     assert_grows_like_brute_force(spark, rows, task_rows=20, max_depth=2)
 
 
-@both_ways
 def test_an_unknown_category_is_never_tested(spark, task_rows):
     rows = table([0] * 6, [0] * 6, [None, None, "p", "p", "q", "q"], ["yes", "yes"] + ["no"] * 4)
     assert_grows_like_brute_force(spark, rows, task_rows)
@@ -116,18 +117,55 @@ def test_the_task_size_never_changes_a_real_tree(spark, sample_dir):
     assert_rows(grow(rows, encoder, Limits(task_rows=700)), grow(rows, encoder))
 
 
-def test_binned_open_nodes_still_give_a_consistent_and_fully_grown_tree(spark, monkeypatch):
+@pytest.mark.parametrize("max_nodes", [1, 6], ids=["too many roots", "halfway down"])
+def test_windows_take_over_where_the_crown_stops(spark, monkeypatch, max_nodes):
+    monkeypatch.setattr("tabclass.trees.crown.MAX_NODES", max_nodes)
+    assert_grows_like_brute_force(spark, noisy_rows(90, 1) + noisy_rows(60, 2) + noisy_rows(5, 3), 20, 4)
+
+
+def continuous_rows(spark, partitions):
+    rule = "IF(a > 0.3 OR b = 2, 'yes', IF(id % 997 = 0, 'later', 'no')) AS y"
+    rows = spark.range(6_000, numPartitions=partitions)
+    return rows.selectExpr("sin(id) AS a", "id % 4 AS b", "'p' AS c", rule)
+
+
+@pytest.mark.parametrize("max_bins", [None, 4_096])
+def test_neither_layout_nor_size_bounds_change_a_tree(spark, monkeypatch, max_bins):
+    encoder = Encoder.fit(continuous_rows(spark, 1), ROLES)
+
+    def nodes(partitions, task_rows):
+        return Trees.fit(continuous_rows(spark, partitions), encoder, Limits(6, max_bins, task_rows)).nodes
+
+    expected = nodes(1, None).collect()
+    assert_rows(nodes(7, 500), expected)
     monkeypatch.setattr("tabclass.operators.ordering.WINDOW_ROWS", 1_000)
-    rule = "IF(a > 0.3 OR b = 2, 'yes', IF(id % 17 = 0, 'later', 'no')) AS y"
-    rows = spark.range(3_000).selectExpr("sin(id) AS a", "id % 4 AS b", "'p' AS c", rule)
-    tree = Trees.fit(rows, Encoder.fit(rows, ROLES), Limits(max_bins=16, task_rows=1_500))
-
-    root, below = tree.nodes.orderBy("node_path").take(2)
-    assert (root.feature, below.feature, below.threshold) == ("a", "b", 1.5)
-    assert below.n == pytest.approx(round(below.n / 3_000 * 16) / 16 * 3_000, abs=2)
-    assert root.threshold == pytest.approx(0.3, abs=0.15)
-    leaves = tree.nodes.where("feature IS NULL").select("node_path", "node_class", "n")
-    assert_rows(tree.route(rows).groupBy("node_path", "y").count(), leaves)
+    monkeypatch.setattr("tabclass.trees.crown.FETCHED_NUMBERS", 0)
+    assert_rows(nodes(3, 3_000), expected)
+
+
+def test_every_threshold_of_a_binned_feature_is_an_exact_quantile(spark):
+    rows = continuous_rows(spark, 3)
+    tree = Trees.fit(rows, Encoder.fit(rows, ROLES), Limits(max_bins=16))
+    quantiles = sorted(row.a for row in rows.collect())[374::375]
+    assert {node.threshold for node in tree.nodes.where("feature = 'a'").collect()} <= set(quantiles)
+    leaves = tree.nodes.where("feature IS NULL").select("node_path", "n")
+    assert_rows(tree.route(rows).groupBy("node_path").count(), leaves)
+
+
+def test_no_task_gets_more_than_a_cores_share_of_a_lopsided_table(spark, monkeypatch):
+    finish, sizes = growth._Growth.finish, []
+
+    def measured_finish(self, rows):
+        sizes.extend(group["count"] for group in rows.groupBy("model_id", "node_path").count().collect())
+        return finish(self, rows)
+
+    monkeypatch.setattr(growth._Growth, "finish", measured_finish)
+    # The first splits each set only a few hundredths of the rows apart.
+    rule = "IF(a >= 97 OR b = 0 OR pmod(hash(id), 20) = 0, 'yes', 'no') AS y"
+    rows = spark.range(40_000).selectExpr("id % 100 AS a", "id % 37 AS b", "'p' AS c", rule)
+    nodes = Trees.fit(rows, Encoder.fit(rows, ROLES)).nodes
+    assert nodes.where("node_path = 'TLR'").first().n > 37_000
+    assert max(sizes) <= 40_000 / spark.sparkContext.defaultParallelism
 
 
 def test_gains_stay_exact_for_trillions_of_rows(spark):

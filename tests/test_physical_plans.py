@@ -15,15 +15,6 @@ from tabclass.trees import subtree, walker
 from tests.helpers import assert_rows, physical_plan
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    """A session that keeps 16 shuffle partitions, however small they are."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 @pytest.mark.parametrize(
     "query",
     [

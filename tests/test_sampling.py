@@ -46,6 +46,13 @@ def test_a_null_key_is_refused(spark):
         hold_out(spark.range(9).selectExpr("nullif(id, 3) AS id"), "id")
 
 
+def test_a_cut_through_a_repeated_key_is_refused(spark):
+    in_threes = spark.range(30).selectExpr("id DIV 3 AS id")
+    assert hold_out(in_threes, "id", 0.2).test.count() == 6
+    with pytest.raises(ValueError, match="must be unique"):
+        hold_out(in_threes, "id", 0.25)
+
+
 def test_stable_sides_survive_growth(spark):
     before, after = (ids(stable_holdout(spark.range(n), "id").where("is_test")) for n in (1_000, 10_000))
     assert before == {no for no in after if no < 1_000}

@@ -50,6 +50,12 @@ def test_a_planted_rule_is_recovered(table, tmp_path):
     assert_rows(version.read("accuracy"), [(75, 0, 75, 1.0, "1.00")])
 
 
+@pytest.mark.parametrize(("sparse_matrix", "n_cells"), [(False, 4), (True, 2)])
+def test_the_confusion_matrix_leaves_out_zeros_on_request(table, tmp_path, sparse_matrix, n_cells):
+    version = train_and_evaluate(table, ROLES, str(tmp_path), sparse_matrix=sparse_matrix)
+    assert version.read("confusion_matrix").selectExpr("count(*)", "sum(n)").first() == (n_cells, 60)
+
+
 def test_calls_that_all_ended_in_no_give_one_leaf_and_a_perfect_report(spark, tmp_path):
     roles, widths = campaign.ROLES, (11, 4, 7, 2, 3, 3, 1, 1, 1, 1)
     calls = spark.range(49).selectExpr(
