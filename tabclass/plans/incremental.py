@@ -1,7 +1,8 @@
 """Batch jobs that keep a table up to date, load by load, in order of ``arrived_at``.
 
-A table remembers the last arrival time that it has taken in. Running a job again, after a stop or
-when more has arrived, continues from there. Each load is committed on its own.
+The input must be read from files. In ``<output>/inputs`` a job records how far it has taken in each
+file. Run again, it finishes the files that it stopped in and takes in every file that is new or has
+changed, whatever the times in it. Each load is committed on its own, and repeating one is harmless.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import literal
 from tabclass.operators import outcomes as pairing
-from tabclass.operators.joins import lookup, size_in_bytes
+from tabclass.operators.joins import lookup, row_bytes, size_in_bytes
 from tabclass.schema import Roles, require_columns
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.storage.scratch import checkpoint
@@ -21,6 +22,9 @@ from tabclass.trees.model import Trees
 
 N_LOADS = 3
 
+_MODIFIED = "_metadata.file_modification_time"
+_FILE = f"struct(_metadata.file_path AS path, _metadata.file_size AS size, {_MODIFIED} AS modified) AS _file"
+
 
 def upsert_predictions(
     requests: DataFrame, tree: Trees, output: str, n_loads: int = N_LOADS
@@ -32,13 +36,11 @@ def upsert_predictions(
     spark = requests.sparkSession
     table = LoadedTable(spark, f"{output}/predictions", pairing.PROSPECT, pairing.REQUEST_VERSION)
     quarantine = LoadedTable(spark, f"{output}/quarantine", ["request_id"], ["arrived_at"])
-    nameless = requests.where("prospect_id IS NULL").selectExpr("*", "'no_prospect' AS reason")
-    scored = tree.score(requests.where("prospect_id IS NOT NULL"))
     columns = ["prospect_id", "request_id", "sent_at", "predicted", "yes_share"]
 
-    for load, in_load in pending_loads(requests, table, n_loads):
-        quarantine.apply(load, nameless.where(in_load))
-        table.apply(load, scored.where(in_load).select(columns))
+    for load in pending_loads(requests, output, n_loads):
+        quarantine.add(load.where("prospect_id IS NULL").selectExpr("*", "'no_prospect' AS reason"))
+        table.add(tree.score(load.where("prospect_id IS NOT NULL")).select(columns))
     return table
 
 
@@ -58,31 +60,49 @@ def merge_outcomes(
     reason = f"""CASE WHEN NOT {pairing.is_usable_outcome(outcomes, roles.label)} THEN 'incomplete'
                       WHEN (first_sent_at <= decided_at) IS NOT TRUE THEN 'no_request' END AS reason"""
 
-    for load, in_load in pending_loads(outcomes, table, n_loads):
-        arrived = outcomes.where(in_load)
-        checked = lookup(arrived, first_sent, pairing.PROSPECT, n_bytes=first_sent_bytes)
+    for load in pending_loads(outcomes, output, n_loads):
+        checked = lookup(load, first_sent, pairing.PROSPECT, n_bytes=first_sent_bytes)
         refused = checked.selectExpr("* EXCEPT (first_sent_at)", reason).where("reason IS NOT NULL")
-        quarantine.apply(load, refused)
-        table.apply(load, pairing.label_requests(requests, arrived, roles))
+        quarantine.add(refused)
+        table.add(pairing.label_requests(requests, load, roles))
     return table
 
 
-def pending_loads(source: DataFrame, table: LoadedTable, n_loads: int) -> Iterator[tuple[str, str]]:
-    """Cut what ``table`` has not taken in yet into up to ``n_loads`` loads of about equal size.
+def pending_loads(source: DataFrame, output: str, n_loads: int) -> Iterator[DataFrame]:
+    """Cut the rows that ``output`` has not taken in yet into up to ``n_loads`` loads of about equal size.
 
-    Yields each load's last arrival time, which is its id, and the SQL condition for its rows.
+    A load counts as taken in when the next one is asked for. Rows without a time go with the last.
     """
     require_columns(source.columns, ["arrived_at"])
     if n_loads < 1:
         raise ValueError("at least one load is needed")
-    done = table.last_load()
-    after = f"arrived_at > {literal(done)}" if done else "true"
-    cuts = [f"percentile_approx(arrived_at, {no / n_loads})" for no in range(1, n_loads)]
-    times = source.where(after).selectExpr(*(f"string({time})" for time in [*cuts, "max(arrived_at)"]))
-    ends = sorted(set(times.first()) - {None})
-    if done is None and not ends:
-        # An empty first load gives the table its columns.
-        yield "", "false"
-    for end in ends:
-        yield end, f"{after} AND arrived_at <= {literal(end)}"
-        after = f"arrived_at > {literal(end)}"
+    progress = LoadedTable(source.sparkSession, f"{output}/inputs", ["_file"], ["_is_done", "_through"])
+    time_type = dict(source.dtypes)["arrived_at"]
+    files = source.selectExpr(_FILE).distinct()
+    if progress.last_load() is None:
+        files = files.selectExpr("*", "false AS _is_done", f"CAST(NULL AS {time_type}) AS _through")
+    else:
+        files = files.join(progress.read(), "_file", "left").where("_is_done IS NOT TRUE")
+    files = checkpoint(files)
+    summary = files.selectExpr("unix_micros(min(_file.modified))", f"sum({row_bytes(files.schema)})")
+    oldest, n_bytes = summary.first()
+    if oldest is None:
+        if progress.last_load() is None:
+            # An empty first load gives the tables their columns.
+            yield source.limit(0)
+            progress.add(files)
+        return
+
+    # Spark applies a condition on the modification time to its listing, so older files are not opened.
+    recent = source.where(f"{_MODIFIED} >= timestamp_micros({oldest})").selectExpr("*", _FILE)
+    pending = lookup(recent, files, ["_file"], "inner", n_bytes).where("(arrived_at <= _through) IS NOT TRUE")
+    pending = pending.drop(*files.columns)
+    times = [f"percentile_approx(arrived_at, {no / n_loads})" for no in range(1, n_loads)]
+    *cuts, latest = pending.selectExpr(*(f"string({time})" for time in [*times, "max(arrived_at)"])).first()
+    for cut in dict.fromkeys(cut for cut in cuts if cut != latest):
+        end = f"CAST({literal(cut)} AS {time_type})"
+        yield pending.where(f"arrived_at <= {end}")
+        progress.add(files.selectExpr("_file", "false AS _is_done", f"greatest(_through, {end}) AS _through"))
+        pending = pending.where(f"arrived_at > {end} OR arrived_at IS NULL")
+    yield pending
+    progress.add(files.withColumn("_is_done", F.lit(True)))

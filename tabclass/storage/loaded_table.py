@@ -28,18 +28,21 @@ class LoadedTable:
         self._key = key
         self._version = version
 
-    def last_load(self) -> int | str | None:
+    def last_load(self) -> int | None:
         latest = self.versions.latest()
         return latest.notes["load"] if latest else None
 
-    def has(self, load: int | str) -> bool:
+    def has(self, load: int) -> bool:
         last = self.last_load()
         return last is not None and load <= last
 
-    def apply(self, load: int | str, rows: DataFrame) -> None:
+    def apply(self, load: int, rows: DataFrame) -> None:
         """Add ``rows`` unless the table has this load already. Load ids must rise."""
-        if self.has(load):
-            return
+        if not self.has(load):
+            self.add(rows, load)
+
+    def add(self, rows: DataFrame, load: int = 0) -> None:
+        """Add ``rows`` in any case. With a key, adding the same rows again changes nothing."""
         latest = self.versions.latest()
         parts = [*latest.notes["builds_on"], latest.folder.name] if latest else []
         with self.versions.publish(load=load, key=self._key, version=self._version) as version:

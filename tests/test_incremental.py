@@ -12,7 +12,7 @@ from tabclass.sources.tables import read_table
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.storage.versions import Versions
 from tests.helpers import assert_matches_sql, assert_rows, stopped_before_commit
-from tests.small_campaign import TABLES
+from tests.small_campaign import TABLES, write_table
 
 
 @pytest.mark.parametrize("n_loads", [1, 9])
@@ -51,6 +51,30 @@ def test_merged_outcomes_continue_after_a_stop(spark, small_dir, tmp_path):
     assert_rows(LoadedTable(spark, f"{tmp_path}/quarantine").read().select("outcome_id", "reason"), refused)
 
 
+@pytest.mark.parametrize(("source", "kept"), [("prospects", "predictions"), ("outcomes", "labelled")])
+def test_a_later_file_is_taken_in_whatever_its_arrival_times(spark, small_dir, tmp_path, source, kept):
+    def run(output):
+        arrived = read_table(spark, str(tmp_path), source)
+        if source == "prospects":
+            incremental.upsert_predictions(arrived, newest_tree(spark, small_dir), output, n_loads=2)
+        else:
+            incremental.merge_outcomes(read_table(spark, small_dir, "prospects"), arrived, ROLES, output, 2)
+        return [LoadedTable(spark, f"{output}/{name}") for name in (kept, "quarantine")]
+
+    # The second file ends at the same time as the first, and most of its rows are earlier.
+    last = {"arrived_at": max(row["arrived_at"] for row in TABLES[source])}
+    distinct = list({row.get("outcome_id", row.get("request_id")): row for row in TABLES[source]}.values())
+    for no in range(2):
+        *earlier, final = distinct[no::2]
+        write_table(tmp_path / f"{source}.parquet" / f"{no}.parquet", source, [*earlier, final | last])
+        continued = run(f"{tmp_path}/continued")
+    for table, fresh in zip(continued, run(f"{tmp_path}/fresh")):
+        assert_rows(table.read(), fresh.read())
+
+    numbers = [table.versions.current().number for table in continued]
+    assert [table.versions.current().number for table in run(f"{tmp_path}/continued")] == numbers
+
+
 def test_an_outcome_labels_the_last_request_sent_by_its_very_moment(spark):
     requests = spark.createDataFrame(
         [(1, 7, 4, 10), (2, 7, 5, 20), (3, 7, 5, 30), (4, 7, 6, 40), (5, 7, None, 50)],
