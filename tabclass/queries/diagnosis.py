@@ -116,8 +116,9 @@ def evaluate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every saved tree on the requests whose true classes were reported afterwards."""
     requests, outcomes = (read_table(spark, data_dir, name) for name in ("prospects", "outcomes"))
     labelled = scorable_rows(label_requests(requests, outcomes, ROLES), ROLES)
-    routed = saved_trees(spark, data_dir).route_through_all(labelled)
-    return metrics.pair_counts(routed, actual="y", predicted="node_class", by=["model_id"])
+    return saved_trees(spark, data_dir).route_through_all(
+        labelled, lambda routed: metrics.pair_counts(routed, "y", "node_class", by=["model_id"])
+    )
 
 
 EVALUATE_OUTCOMES_SQL = f"""

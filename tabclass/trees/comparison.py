@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.sql_text import array_of, as_text, literal
+from tabclass.functions.sql_text import array_of, as_text, literal, quoted
 from tabclass.operators.encoding import per_category
 from tabclass.operators.joins import lookup
+from tabclass.storage.scratch import checkpoint
 from tabclass.trees.model import Trees
 from tabclass.trees.paths import DEPTH
 
@@ -34,13 +35,6 @@ def compare_trees(trees: Trees, labelled: DataFrame) -> DataFrame:
 
     Rows are first counted by their combination of predictions; only those counts are paired up.
     """
-    model_ids = trees.model_ids()
-    for place, model_id in enumerate(model_ids):
-        labelled = trees.only(model_id).route(labelled).withColumnRenamed("node_class", f"_class{place}")
-    classes = [f"_class{place}" for place in range(len(model_ids))]
-    combinations = labelled.groupBy(F.expr(f"{as_text(trees.roles.label)} AS actual"), *classes).count()
-
-    votes = ", ".join(f"{literal(model_id)}, {name}" for model_id, name in zip(model_ids, classes))
     tallies = {
         "n": "true",
         "n_agree": "a = b",
@@ -49,14 +43,36 @@ def compare_trees(trees: Trees, labelled: DataFrame) -> DataFrame:
         "only_b_right": "a != actual AND b = actual",
     }
     return (
-        combinations.selectExpr("*", f"explode(map({votes})) AS (model_a, a)")
-        .selectExpr("*", f"explode(map({votes})) AS (model_b, b)")
+        _votes(trees, labelled)
+        .groupBy("actual", "votes")
+        .count()
+        .selectExpr("*", "inline(votes) AS (model_a, a)")
+        .selectExpr("*", "inline(votes) AS (model_b, b)")
         .where("model_a < model_b")
         .groupBy("model_a", "model_b")
         .agg(*(F.expr(f"sum(IF({holds}, count, 0)) AS {name}") for name, holds in tallies.items()))
     )
 
 
+def _votes(trees: Trees, labelled: DataFrame) -> DataFrame:
+    """Each row's ``actual`` class, and as ``votes`` every tree's id with the class that it predicts."""
+    actual = f"{as_text(trees.roles.label)} AS actual"
+    if trees.is_inlined:
+        votes = []
+        for place, model_id in enumerate(trees.model_ids()):
+            labelled = trees.only(model_id).route(labelled).withColumnRenamed("node_class", f"_class{place}")
+            votes.append(f"struct({literal(model_id)} AS model_id, _class{place} AS node_class)")
+        return labelled.selectExpr(actual, f"array({', '.join(votes)}) AS votes")
+
+    def gather(routed: DataFrame) -> DataFrame:
+        votes = F.expr("collect_list(struct(model_id, node_class)) AS votes")
+        return routed.groupBy("_row", F.expr(actual)).agg(votes)
+
+    numbered = labelled.selectExpr(*quoted(trees.roles.labelled), "monotonically_increasing_id() AS _row")
+    by_pass = trees.route_through_all(checkpoint(numbered), gather)
+    return by_pass.groupBy("_row", "actual").agg(F.expr("sort_array(flatten(collect_list(votes))) AS votes"))
+
+
 def accuracy_by_depth(tree: Trees, held_out: DataFrame, depths: Sequence[int]) -> DataFrame:
     """``n_leaves``, ``train_right`` and ``test_right`` of a tree fitted here, cut at each depth.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tabclass.functions.validity import all_present, require_features
 from tabclass.operators.encoding import Encoder
 from tabclass.operators.joins import size_in_bytes
 from tabclass.schema import Roles, require_columns, reserve_columns
+from tabclass.storage.scratch import checkpoint
 from tabclass.trees.growth import NO_LIMITS, Limits, grow
 from tabclass.trees.paths import ROOT
 from tabclass.trees.routing import END_COLUMNS, BroadcastRouter, ExpressionRouter, JoinRouter, Router
@@ -25,8 +27,8 @@ INLINE_TREES = 32
 # Larger trees are broadcast up to this size, about two million nodes, and joined beyond it.
 BROADCAST_TREE_BYTES = 256 << 20
 
-# Jobs that send every row through every tree refuse more trees than this.
-MAX_COMPARED_TREES = 1_000
+# Jobs that send every row through every tree take this many trees in each pass over the rows.
+TREES_PER_PASS = 1_000
 
 
 class Trees:
@@ -58,13 +60,12 @@ class Trees:
 
     def model_ids(self) -> list[int]:
         """The trees that have a root, in ascending order. Having none is an error."""
-        if self._listed is not None:
-            roots = [node for node in self._listed if node.node_path == ROOT]
-        else:
-            roots = self._roots.take(MAX_COMPARED_TREES + 1)
-        if not 0 < len(roots) <= MAX_COMPARED_TREES:
-            raise ValueError(f"between 1 and {MAX_COMPARED_TREES} trees with a root are needed")
-        return sorted(root.model_id for root in roots)
+        return [model_id for page in self._pages() for model_id in page]
+
+    @property
+    def is_inlined(self) -> bool:
+        """Whether the trees are few and small enough to be routed by an expression."""
+        return self._listed is not None
 
     def only(self, model_id: int) -> Trees:
         """One of the trees."""
@@ -117,10 +118,36 @@ class Trees:
         routed = self.route(rows).withColumnRenamed("node_class", "predicted")
         return routed.withColumn("status", F.expr(status))
 
-    def route_through_all(self, rows: DataFrame) -> DataFrame:
-        """Route a copy of every row through every tree."""
-        model_ids = array_of(map(literal, self.model_ids()), "BIGINT")
-        return self.route(rows.withColumn("model_id", F.expr(f"explode({model_ids})")))
+    def route_through_all(
+        self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame] = lambda routed: routed
+    ) -> DataFrame:
+        """Route a copy of every row through every tree, however many there are.
+
+        Each pass takes some whole trees and reduces their routed rows with ``summarise``. The passes'
+        results are put together.
+        """
+        results = []
+        for page in self._pages():
+            if results:
+                results[-1] = checkpoint(results[-1])
+            own = self.nodes.where(f"model_id BETWEEN {literal(page[0])} AND {literal(page[-1])}")
+            copies = rows.withColumn("model_id", F.expr(f"explode({array_of(map(literal, page), 'BIGINT')})"))
+            results.append(summarise((self if self.is_inlined else Trees(own, self.roles)).route(copies)))
+        return reduce(DataFrame.union, results)
+
+    def _pages(self) -> Iterator[list[int]]:
+        if self._listed is not None:
+            page = sorted(node.model_id for node in self._listed if node.node_path == ROOT)
+        else:
+            page = self._first_ids("true")
+        if not page:
+            raise ValueError("there is no tree with a root")
+        yield page
+        while len(page) == TREES_PER_PASS and (page := self._first_ids(f"model_id > {literal(page[-1])}")):
+            yield page
+
+    def _first_ids(self, condition: str) -> list[int]:
+        return [root.model_id for root in self._roots.where(condition).sort("model_id").take(TREES_PER_PASS)]
 
     @property
     def _roots(self) -> DataFrame:

@@ -51,7 +51,7 @@ def apply_pruning(trees: Trees, remaining: DataFrame) -> Trees:
 def _node_counts(trees: Trees, labelled: DataFrame) -> DataFrame:
     """Per node: the rows that reach it, those of its own class, and those of them that end there."""
     passing = (
-        along_paths(end_counts(trees.route_through_all(labelled), trees.roles.label))
+        along_paths(trees.route_through_all(labelled, lambda routed: end_counts(routed, trees.roles.label)))
         .groupBy(*_NODE, "actual")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(IF(went IS NULL, n, 0)) AS n_ending"))
     )

@@ -4,13 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabclass.campaign import ROLES
+from tabclass.queries import diagnosis
 from tabclass.queries.inputs import complete_contacts, saved_trees
 from tabclass.schema import MissingColumnError, Roles
 from tabclass.sources.tables import read_table
 from tabclass.trees.model import Trees
 from tabclass.trees.pruning import apply_pruning, prune
 from tests import brute_force as slow
-from tests.helpers import assert_rows, physical_plan
+from tests import small_campaign
+from tests.helpers import assert_matches_sql, assert_rows, physical_plan
 
 
 @pytest.fixture(params=["expression", "broadcast", "join"])
@@ -90,3 +92,29 @@ def test_pruned_trees_score_as_promised(spark, sample_dir):
     right = apply_pruning(trees, remaining).route_through_all(rows).where("node_class = y")
     promised = remaining.where("node_path = 'T'").select("model_id", "n_right")
     assert_rows(right.groupBy("model_id").count(), promised)
+
+
+@pytest.fixture(scope="module")
+def many_trees_dir(tmp_path_factory):
+    """Three calls that ended in no, and 1,001 leaves of which only the last says yes."""
+    leaf = {"node_path": "T", "yes_share": 0.0}
+    trees = [leaf | {"model_id": no, "node_class": "yes" if no == 1_000 else "no"} for no in range(1_001)]
+    calls = [small_campaign.call(row_id=no, y="no") for no in range(3)]
+    tables = small_campaign.TABLES | {"saved_trees": trees, "contacts": calls}
+    return small_campaign.write(tmp_path_factory.mktemp("many"), tables)
+
+
+def test_any_number_of_trees_is_pruned(spark, many_trees_dir):
+    expected = [(no, "T", True, 3, 0 if no == 1_000 else 3) for no in range(1_001)]
+    assert_rows(diagnosis.prune_trees(spark, many_trees_dir), expected)
+
+
+def test_any_number_of_trees_is_judged_on_outcomes(spark, many_trees_dir):
+    result = diagnosis.evaluate_outcomes(spark, many_trees_dir)
+    assert_matches_sql(result, diagnosis.EVALUATE_OUTCOMES_SQL, many_trees_dir)
+
+
+def test_any_number_of_trees_is_compared(spark, many_trees_dir):
+    pairs = diagnosis.compare_trees(spark, many_trees_dir)
+    kinds = pairs.groupBy(pairs.model_b == 1_000, "n", "n_agree", "both_right", "only_a_right").count()
+    assert_rows(kinds, [(False, 3, 3, 3, 0, 499_500), (True, 3, 0, 0, 3, 1_000)])
