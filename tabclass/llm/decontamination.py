@@ -70,12 +70,15 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _judge(docs: DataFrame | PositionalIndex, benchmark: DataFrame, rule: Rule) -> DataFrame:
     windows = benchmark_windows(benchmark, rule.window_words)
     # A window that many items share, such as an instruction, is searched for once.
-    phrases = checkpoint(windows.groupBy("words").count().withColumn("phrase_id", F.monotonically_increasing_id()))
+    distinct = windows.groupBy("words").count()
+    phrases = checkpoint(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
     owners = joins.lookup(windows, phrases, ["words"], demand=phrases).select("phrase_id", "item")
 
     with scratch_folder(benchmark.sparkSession) as scratch:
-        terms = phrases.selectExpr("explode(words) AS term").distinct()
-        index = docs if isinstance(docs, PositionalIndex) else PositionalIndex.build(docs, scratch.path, terms)
+        index = docs
+        if not isinstance(index, PositionalIndex):
+            terms = phrases.selectExpr("explode(words) AS term").distinct()
+            index = PositionalIndex.build(docs, scratch.path, terms)
         found = checkpoint(index.search(phrases, rule.slop))
         quoting = checkpoint(_items(found, owners).join(_hit_words(found), "doc", "left"))
         return checkpoint(

@@ -12,7 +12,10 @@ _NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-NC-4.0": (
+        "CC BY-NC 4.0",
+        "a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC0-1.0": ("CC0 1.0 Universal",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GNU GPL v2"),
@@ -35,7 +38,10 @@ _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or wit
 
 # The standard header or the granting paragraphs of each licence, as its publisher words them.
 _GRANTS = {
-    "AGPL-3.0": (_GNU_HEADER.format("Affero General", 3), "GNU Affero General Public License Version 3, 19 November 2007"),
+    "AGPL-3.0": (
+        _GNU_HEADER.format("Affero General", 3),
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ),
     "Apache-2.0": (
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
@@ -54,7 +60,10 @@ _GRANTS = {
         fee is hereby granted, provided that the above copyright notice and this permission notice appear in
         all copies.""",
     ),
-    "LGPL-3.0": (_GNU_HEADER.format("Lesser General", 3), "GNU Lesser General Public License Version 3, 29 June 2007"),
+    "LGPL-3.0": (
+        _GNU_HEADER.format("Lesser General", 3),
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+    ),
     "MIT": (
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction,

@@ -50,7 +50,7 @@ class Templates:
         self.licenses = [name for name, _ in wordings]
         self.unknown_idf = 1 + math.log(1 + len(counts))
         self.idf = {term: self.unknown_idf - math.log(1 + n) for term, n in frequencies.items()}
-        weights = [{term: (1 + math.log(n)) * self.idf[term] for term, n in terms.items()} for terms in counts]
+        weights = [{term: (1 + math.log(n)) * self.idf[term] for term, n in own.items()} for own in counts]
         self.vectors = [{term: w / math.hypot(*own.values()) for term, w in own.items()} for own in weights]
 
     def key_terms(self, min_cosine: float) -> list[str]:
@@ -129,7 +129,8 @@ def _likely_passages(templates: Templates, min_cosine: float) -> str:
     mostly_known = bind(
         "unknown",
         f"filter(terms, term -> NOT {is_known})",
-        f"{known_weight}D * (size(terms) - size(unknown)) >= {unknown_weight}D * size(array_distinct(unknown))",
+        f"""{known_weight}D * (size(terms) - size(unknown))
+            >= {unknown_weight}D * size(array_distinct(unknown))""",
     )
     paragraphs = f"""transform(split(text, {literal(_PARAGRAPH_END)}), paragraph ->
                          transform(split(paragraph, {literal(_SENTENCE_END)}), sentence ->
@@ -182,8 +183,9 @@ def _inherited(judged: DataFrame) -> DataFrame:
         .groupBy(F.col("directory").alias("ancestor"))
         .agg(F.expr("min(struct(own, path)) AS declared"))
     )
-    lineage = "explode(transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))) AS ancestor"
-    ancestors = judged.select("directory").where("directory IS NOT NULL").distinct().selectExpr("*", lineage)
+    lineage = "transform(sequence(0, size(directory)), depth -> slice(directory, 1, depth))"
+    directories = judged.select("directory").where("directory IS NOT NULL").distinct()
+    ancestors = directories.selectExpr("*", f"explode({lineage}) AS ancestor")
     return (
         joins.lookup(ancestors, checkpoint(declared), ["ancestor"], "inner")
         .groupBy("directory")

@@ -16,6 +16,7 @@ from tabclass.llm.spans import bind
 # The characters of keys and identifiers. State 0 is the start, or any other character.
 ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase + "+/_-"
 _STATES = range(len(ALPHABET) + 1)
+_STATE = f"instr({literal(ALPHABET)}, letter)"
 # This share of each transition's probability follows the character's overall frequency.
 _SMOOTHING = 0.05
 
@@ -62,13 +63,17 @@ class RandomnessModel:
         Only the counts of transitions are fetched, which the alphabet bounds. A class without samples
         finds all characters equally likely.
         """
-        states = f"transform(split(sample, ''), letter -> instr({literal(ALPHABET)}, letter))"
-        pairs = "transform(states, (state, no) -> struct(coalesce(get(states, no - 1), 0) AS before, state AS after))"
-        transitions = samples.where("sample != '' AND is_secret IS NOT NULL").selectExpr(
-            "boolean(is_secret) AS is_secret", f"inline_outer({bind('states', states, pairs)})"
+        states = f"transform(split(sample, ''), letter -> {_STATE})"
+        pair = "struct(coalesce(get(states, no - 1), 0) AS before, state AS after)"
+        pairs = bind("states", states, f"transform(states, (state, no) -> {pair})")
+        transitions = (
+            samples.where("sample != '' AND is_secret IS NOT NULL")
+            .selectExpr("boolean(is_secret) AS is_secret", f"inline_outer({pairs})")
+            .groupBy("is_secret", "before", "after")
+            .count()
         )
         counts = {True: Counter(), False: Counter()}
-        for is_secret, before, after, n in transitions.groupBy("is_secret", "before", "after").count().collect():
+        for is_secret, before, after, n in transitions.collect():
             counts[is_secret][before, after] = n
         ratios = zip(_probabilities(counts[True]), _probabilities(counts[False]))
         return cls(tuple(round(100 * math.log(random / ordinary)) for random, ordinary in ratios))
@@ -77,10 +82,11 @@ class RandomnessModel:
         """An expression for the natural logarithm of how much likelier a string is if it is random."""
         # One piece of text is parsed far sooner than thousands of literals.
         table = f"CAST(split('{' '.join(map(str, self.log_ratios))}', ' ') AS ARRAY<INT>)"
-        step = f"struct(state AS before, sofar.total + {table}[sofar.before * {len(_STATES)} + state] AS total)"
-        return f"""aggregate(split({token}, ''), struct(0 AS before, 0L AS total),
-                             (sofar, letter) -> {bind("state", f"instr({literal(ALPHABET)}, letter)", step)},
-                             sofar -> sofar.total / 100)"""
+        total = f"sofar.total + log_ratios[sofar.before * {len(_STATES)} + state]"
+        step = bind("state", _STATE, f"struct(state AS before, {total} AS total)")
+        walk = f"""aggregate(split({token}, ''), struct(0 AS before, 0L AS total),
+                             (sofar, letter) -> {step}, sofar -> sofar.total / 100)"""
+        return bind("log_ratios", table, walk)
 
 
 def _probabilities(counts: Counter) -> list[float]:
@@ -111,10 +117,11 @@ def labelled_samples(docs: DataFrame, n_documents: int = 200, n_generated: int =
     from_corpus = (
         corpus.keyed_texts(docs)
         .where(f"pmod(xxhash64(doc), {one_in}) = 0")
-        .selectExpr(f"explode({bind('words', f'regexp_extract_all(text, {plain_word}, 0)', triples)}) AS words")
+        .selectExpr(f"regexp_extract_all(text, {plain_word}, 0) AS words")
+        .selectExpr(f"explode({triples}) AS words")
     )
     code_word = f"{text_array(_CODE_WORDS)}[int(pmod(xxhash64(id, place), {len(_CODE_WORDS)}))]"
-    from_code = spark.range(n_generated).selectExpr(f"transform(sequence(1, 3), place -> {code_word}) AS words")
+    from_code = spark.range(n_generated).selectExpr(f"transform(sequence(1, 3), place -> {code_word})")
     ordinary = from_corpus.union(from_code).selectExpr(f"{_identifier()} AS sample", "false AS is_secret")
     return ordinary.union(random_keys(spark, n_generated).selectExpr("sample", "true"))
 

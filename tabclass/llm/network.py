@@ -47,7 +47,8 @@ class Network:
         network = cls(features.mean(axis=0), (features.std(axis=0) + 1e-6) / emphasis, layers)
         set_aside = np.arange(1, len(labels) + 1) % _CALIBRATION_STRIDE == 0
         network._train(features[~set_aside], labels[~set_aside], n_steps, random)
-        return replace(network, temperature=_temperature(network.logits(features[set_aside]), labels[set_aside]))
+        temperature = _temperature(network.logits(features[set_aside]), labels[set_aside])
+        return replace(network, temperature=temperature)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid(self.logits(features) / self.temperature)
@@ -61,7 +62,9 @@ class Network:
         hidden = np.maximum(np.einsum("ij,jk->ik", inputs, inner) + inner_bias, 0)
         return hidden, (hidden * outer).sum(axis=1) + outer_bias
 
-    def _train(self, features: np.ndarray, labels: np.ndarray, n_steps: int, random: np.random.Generator) -> None:
+    def _train(
+        self, features: np.ndarray, labels: np.ndarray, n_steps: int, random: np.random.Generator
+    ) -> None:
         inputs = (features - self.center) / self.scale
         inner, _, outer, _ = self.layers
         means, squares = ([np.zeros_like(layer) for layer in self.layers] for _ in range(2))

@@ -41,8 +41,8 @@ class Format:
 
 def _in_place(new_digits: str) -> str:
     """The value with its digits replaced, and all else where it was."""
-    pairs = f"zip_with(split(value, '[0-9]'), split({new_digits}, ''), (gap, digit) -> concat_ws('', gap, digit))"
-    return f"array_join({pairs}, '')"
+    gaps, digits = "split(value, '[0-9]')", f"split({new_digits}, '')"
+    return f"array_join(zip_with({gaps}, {digits}, (gap, digit) -> concat_ws('', gap, digit)), '')"
 
 
 def _numbers(text: str, separator: str = "") -> str:
@@ -76,9 +76,11 @@ _OCTET_COUNTS = "transform(split(value, '[.]'), octet -> array(10, 90, 156)[leng
 
 # A character of a mail address stays within its alphabet. Any other is an alphabet of its own.
 _ALPHABETS = text_array([string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"])
-_ALPHABET = f"coalesce(get(filter({_ALPHABETS}, letters -> contains(letters, lower(letter))), 0), lower(letter))"
+_ALPHABET = f"nvl(get(filter({_ALPHABETS}, letters -> contains(letters, lower(letter))), 0), lower(letter))"
 _MAIL_LETTERS = "split(regexp_replace(value, '[.][^.]+$', ''), '')"
-_MOVED_LETTER = bind("new", f"substr({_ALPHABET}, place + 1, 1)", "IF(letter = lower(letter), new, upper(new))")
+_MOVED_LETTER = bind(
+    "new", f"substr({_ALPHABET}, place + 1, 1)", "IF(letter = lower(letter), new, upper(new))"
+)
 
 _AREA, _GROUP, _SERIAL = "int(left(digits, 3))", "int(substr(digits, 4, 2))", "int(right(digits, 4))"
 
@@ -182,7 +184,7 @@ def _rewrite(docs: DataFrame, key: str, kinds: Collection[str], direction: int)
             "doc_id",
             f"{spans.replaced('text', 'valid', 'span.pseudonym')} AS text",
             "bigint(size(valid)) AS n_replaced",
-            "transform(valid, span -> struct(span.kind AS kind, span.start AS start, span.end AS end)) AS spans",
+            "transform(valid, span -> (span.kind AS kind, span.start AS start, span.end AS end)) AS spans",
         )
     )
 
@@ -197,7 +199,7 @@ def _permuted(form: Format, secret: str, direction: int) -> str:
     resting = "array_join(filter(state, (symbol, place) -> place % 2 != step % 2), ',')"
     seed = f"sha2(concat_ws('|', {secret}, '{form.kind}', array_join(radixes, ','), step, {resting}), 256)"
     draw = "bigint(conv(left(sha2(seed || string(place), 256), 15), 16, 10))"
-    advance = f"""transform(state, (symbol, place) ->
-                      IF(place % 2 = step % 2, int(pmod(symbol + {direction} * {draw}, radixes[place])), symbol))"""
+    shifted = f"int(pmod(symbol + {direction} * {draw}, radixes[place]))"
+    advance = f"transform(state, (symbol, place) -> IF(place % 2 = step % 2, {shifted}, symbol))"
     network = f"aggregate(array({steps}), {form.symbols}, (state, step) -> {bind('seed', seed, advance)})"
     return bind("radixes", form.radixes, network)

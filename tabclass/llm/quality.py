@@ -27,7 +27,7 @@ class QualityClassifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityClassifier:
-        """Learn word vectors from all ``docs``, and the network from those with a label in ``doc_id, quality``.
+        """Learn word vectors from all ``docs``, and the network from ``labels`` of ``doc_id, quality``.
 
         The network sees at most ``max_examples`` of them, chosen by a hash of the id. Labels other than
         0 and 1, labels without a document, and ids with both labels are ignored; repeats count once.

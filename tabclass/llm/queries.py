@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabclass.llm import decontamination, packing, pseudonyms, repeats, simhash, token_matrices
 from tabclass.llm.quality import QualityClassifier
 from tabclass.llm.secret_scan import PATTERN_KINDS, SecretScanner
+from tabclass.llm.spotsig_matching import near_duplicate_classes
 from tabclass.llm.tokens import Vocabulary, tokenizer_file
 from tabclass.session import spread
 from tabclass.sources.tables import read_table
@@ -53,7 +54,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
     groups = simhash.near_duplicate_groups(documents(spark, data_dir), shingle_words=3, max_distance=3)
-    return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+    in_hexadecimal = "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint"
+    return groups.selectExpr("doc_id", in_hexadecimal, "component_id")
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document quotes the benchmark, with a digest of the items that it quotes."""
-    found = decontamination.contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination(documents(spark, data_dir), benchmark).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -78,7 +80,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as packed rows of 4,096 byte-level token ids, and return the stored rows."""
     vocabulary = Vocabulary(spark, tokenizer_file("byte_bpe_50k.json"), end_id=50256, special_as_text=True)
-    return token_matrices.write_token_matrices(documents(spark, data_dir), vocabulary, output_path(spark, output))
+    docs = documents(spark, data_dir)
+    return token_matrices.write_token_matrices(docs, vocabulary, output_path(spark, output))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +89,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(documents(spark, data_dir))
 
 
+def spotsig_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class among those whose SpotSigs fingerprints are at least 0.8 alike."""
+    return near_duplicate_classes(documents(spark, data_dir), threshold=0.8)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: counts and a digest of those found by pattern, and all spans."""
 
@@ -93,10 +101,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     docs = documents(spark, data_dir)
-    counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS)
+    counts = (f"bigint(size(filter(spans, span -> span.kind = '{k}'))) AS n_{k}" for k in PATTERN_KINDS)
     by_pattern = listed("filter(spans, span -> span.kind != 'random')")
-    found = SecretScanner.fit(docs).scan(docs)
-    return found.selectExpr("doc_id", *counts, f"sha2({by_pattern}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+    columns = ("doc_id", *counts, f"sha2({by_pattern}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+    return SecretScanner.fit(docs).scan(docs).selectExpr(*columns)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ DEFAULT_UNITS = Units()
 def remove_repeats(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | None = None) -> DataFrame:
     """``doc_id, text, n_removed_words, removed`` for every row, with repeats cut out of the text.
 
-    ``removed`` lists each cut's ``start, end`` in the original text, and in ``kept_in`` a document that
-    has the earliest occurrence of some of it. Occurrences are ordered by ``rank``, an optional SQL
+    ``removed`` lists each cut's ``start, end`` in the original text, and as ``kept_in`` the document
+    where its longest unit occurs earliest. Occurrences are ordered by ``rank``, an optional SQL
     expression over ``docs`` such as a crawl date, then by id and then by offset. Nulls rank last.
     Rows that repeat both id and text are one document and all get its result. A null text stays null.
     """
@@ -70,10 +70,10 @@ def remove_repeats(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | No
 def repeated_spans(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | None = None) -> DataFrame:
     """``doc, n_removed_words, removed`` for the documents that lose something."""
     order = ["doc.doc_id IS NULL AS unnamed", "doc", "start"]
-    place = f"struct({', '.join(['rank IS NULL AS unranked', 'rank', *order] if rank else order)})"
+    first = f"min(struct({', '.join(['rank IS NULL AS unranked', 'rank', *order] if rank else order)}))"
     with scratch_folder(docs.sparkSession) as scratch:
         hashed = (scratch / "units").write(_hash_units(docs, units, rank))
-        groups = hashed.groupBy("digest").agg(F.expr(f"min({place}) AS earliest"), F.expr("count(*) AS count"))
+        groups = hashed.groupBy("digest").agg(F.expr(f"{first} AS earliest"), F.expr("count(*) AS count"))
         repeated = (scratch / "repeated").write(groups.where("count > 1"))
         later = (
             joins.lookup(hashed, repeated.drop("count"), ["digest"], "inner", demand=repeated)
@@ -86,13 +86,13 @@ def repeated_spans(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | No
 
 def _long_runs(later: DataFrame, min_words: int) -> DataFrame:
     """Join adjacent units, and list for each document those runs that have enough words."""
-    in_order = "PARTITION BY doc ORDER BY start"
+    in_order, source = "PARTITION BY doc ORDER BY start", "max_by(kept_in, struct(n_words, -start))"
     return (
         later.selectExpr("*", f"IF(start = lag(end) OVER ({in_order}), 0, 1) AS opens_run")
         .selectExpr("*", f"sum(opens_run) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
         .groupBy("doc", "run")
         .agg(
-            F.expr("struct(min(start) AS start, max(end) AS end, min(kept_in) AS kept_in) AS span"),
+            F.expr(f"struct(min(start) AS start, max(end) AS end, {source} AS kept_in) AS span"),
             F.expr("sum(n_words) AS n_words"),
         )
         .where(f"n_words >= {min_words}")
@@ -113,8 +113,8 @@ def _hash_units(docs: DataFrame, units: Units, rank: str | None) -> DataFrame:
                 yield pa.record_batch(dict(zip(owners.schema.names, owners.take(numbers).columns)) | found)
                 owners = owners[len(texts) :]
 
-    schema = rows.selectExpr("* EXCEPT (text)", "0L AS digest", "0 AS start", "0 AS end", "0 AS n_words").schema
-    return rows.mapInArrow(hash_batches, schema.toNullable())
+    columns = ("* EXCEPT (text)", "0L AS digest", "0 AS start", "0 AS end", "0 AS n_words")
+    return rows.mapInArrow(hash_batches, rows.selectExpr(*columns).schema.toNullable())
 
 
 def cut_into_units(words: Words, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:

@@ -62,18 +62,19 @@ class SecretScanner:
                          || {_numbered(spans.matches(text, _HEX), "hex")}"""
 
         token = f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{self.min_length},}}+={{0,2}}"
-        is_random = f"""found.value RLIKE '[A-Za-z]'
-                        AND {self.model.log_likelihood_ratio("rtrim('=', found.value)")} >= {self.min_log_ratio}D"""
+        ratio = self.model.log_likelihood_ratio("replace(found.value, '=')")
+        is_random = f"found.value RLIKE '[A-Za-z]' AND {ratio} >= {self.min_log_ratio}D"
         by_model = _numbered(f"filter({spans.matches(text, token)}, found -> {is_random})", "random")
 
-        earlier = f"slice(listed, greatest(1, no - {len(PATTERN_KINDS) - 1}), least(no, {len(PATTERN_KINDS)}))"
-        is_new = f"""span.kind < {len(PATTERN_KINDS)}
+        n_patterns = len(PATTERN_KINDS)
+        earlier = f"slice(listed, greatest(0, no - {n_patterns}) + 1, least(no, {n_patterns}))"
+        is_new = f"""span.kind < {n_patterns}
                      OR NOT exists({earlier}, other -> other.start = span.start AND other.end = span.end)"""
         named = f"""transform(filter(listed, (span, no) -> {is_new}), span ->
-                        struct({text_array(KINDS)}[span.kind] AS kind, span.start AS start, span.end AS end))"""
+                        ({text_array(KINDS)}[span.kind] AS kind, span.start AS start, span.end AS end))"""
         return spans.bind("listed", f"sort_array({by_pattern} || {by_model})", named)
 
 
 def _numbered(found: str, kind: str, start: str = "found.start") -> str:
     """Matches as ``start, kind, end``, which sort in the order in which spans are listed."""
-    return f"transform({found}, found -> struct({start} AS start, {KINDS.index(kind)} AS kind, found.end AS end))"
+    return f"transform({found}, found -> ({start} AS start, {KINDS.index(kind)} AS kind, found.end AS end))"

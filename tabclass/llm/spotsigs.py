@@ -84,8 +84,8 @@ class SpotSigs:
             chained = content.take(following + link * self.spacing - 1, mode="clip")
             signatures = mix(signatures) + hashes.take(chained, mode="clip") * (chained < bounds[owners + 1])
 
-        sets = [np.unique(own) for own in np.split(signatures.view(np.int64), np.searchsorted(spots, bounds[1:-1]))]
-        return pa.array(sets, pa.list_(pa.int64()))
+        by_text = np.split(signatures.view(np.int64), np.searchsorted(spots, bounds[1:-1]))
+        return pa.array([np.unique(own) for own in by_text], pa.list_(pa.int64()))
 
 
 DEFAULT_SPOTSIGS = SpotSigs()
@@ -96,13 +96,19 @@ def fingerprints(docs: DataFrame, scheme: SpotSigs = DEFAULT_SPOTSIGS) -> DataFr
     return corpus.texts(docs).select("doc_id", scheme.signatures("text").alias("signatures"))
 
 
+def length_partition(length: str, threshold: float) -> Column:
+    """Numbers ranges of lengths so that sets as similar as ``threshold`` lie in the same or adjacent ones."""
+    return F.expr(f"int(floor(log({1.001 / threshold}D, greatest({length}, 1))))")
+
+
 def jaccard(a: str, b: str, threshold: float = 0.0) -> Column:
     """The Jaccard similarity of two columns of signatures, or 0 if it is below ``threshold``.
 
     Sets whose lengths alone rule the threshold out are not intersected. Two empty sets are equal.
     """
     shorter, longer = f"least(size({a}), size({b}))", f"greatest(size({a}), size({b}))"
-    exact = bind("n_common", f"size(array_intersect({a}, {b}))", f"n_common / (size({a}) + size({b}) - n_common)")
+    n_common = f"size(array_intersect({a}, {b}))"
+    exact = bind("n_common", n_common, f"n_common / (size({a}) + size({b}) - n_common)")
     return F.expr(
         f"""CASE WHEN {longer} = 0 THEN 1D
                  WHEN {shorter} / {longer} < {threshold}D THEN 0D
@@ -112,4 +118,5 @@ def jaccard(a: str, b: str, threshold: float = 0.0) -> Column:
 
 def as_text(signatures: str) -> Column:
     """A column of signatures as one string, with 16 hexadecimal digits for each."""
-    return F.expr(f"lower(array_join(transform({signatures}, signature -> lpad(hex(signature), 16, '0')), ''))")
+    digits = f"transform({signatures}, signature -> lpad(hex(signature), 16, '0'))"
+    return F.expr(f"lower(array_join({digits}, ''))")

@@ -58,7 +58,7 @@ class WordVectors:
         for first in range(0, len(buckets), _POOL_WORDS):
             vectors = self.matrix[buckets[first : first + _POOL_WORDS + 2]]
             total += vectors[:_POOL_WORDS].sum(axis=0)
-            beside, beyond = (np.einsum("ij,ij->i", vectors[:-gap], vectors[gap:])[:_POOL_WORDS] for gap in (1, 2))
+            beside, beyond = (np.vecdot(vectors[:-gap], vectors[gap:])[:_POOL_WORDS] for gap in (1, 2))
             # A high power of the cosine is near zero unless a word recurs.
             moments += beside.sum(), (np.square(beside) ** 4).sum(), (np.square(beyond) ** 4).sum()
         n_words = max(1, len(buckets))

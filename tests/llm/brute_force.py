@@ -55,11 +55,8 @@ def contamination(docs: Sequence[tuple], benchmark: Sequence[tuple], width: int
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    rules = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-        ("access", "AKIA[A-Z0-9]+", 0, 20),
-        ("hex", "[0-9a-f]+", 0, 24),
-    ]
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules
