@@ -204,10 +204,13 @@ class Encoder:
 
     def _values_of(self, name: str) -> DataFrame:
         values = self._numbered.where(f"column_name = {literal(name)}")
-        return values.selectExpr("category AS _category", "category_index AS _index")
+        return values.selectExpr("category AS _category", "category_index AS _index", "n AS count")
 
     def _join(self, rows: DataFrame, name: str, on: str, result: str) -> DataFrame:
-        joined = lookup(rows, self._values_of(name), [on], n_bytes=self._bytes[name])
+        values = self._values_of(name)
+        # A stream's common values cannot be counted ahead, but are likely those of the training rows.
+        demand = values if rows.isStreaming else None
+        joined = lookup(rows, values.drop("count"), [on], n_bytes=self._bytes[name], demand=demand)
         return joined.selectExpr("* EXCEPT (_category, _index)", result)
 
     def _list_narrow_columns(self) -> dict[str, list[str]]:

@@ -115,6 +115,9 @@ class JoinRouter:
         self._pieces = checkpoint(_cut_into_pieces(nodes, roles))
         sizes = self._pieces.groupBy("_tier").agg(F.expr(f"sum({joins.row_bytes(self._pieces.schema)})"))
         self._tier_bytes = dict(sorted(sizes.collect()))
+        # A stream is expected to spread like the training rows or, failing that, to halve at each test.
+        traffic = "n" if "n" in nodes.columns else f"pow(0.5, least({DEPTH}, 1000))"
+        self._traffic = nodes.selectExpr("model_id", "node_path AS _top", f"{traffic} AS count")
 
     def route(self, rows: DataFrame) -> DataFrame:
         start = f"IF({all_present(rows, self._roles.numeric)}, '{ROOT}', NULL)"
@@ -138,7 +141,9 @@ class JoinRouter:
                 rows = checkpoint(rows)
             at_top = rows.selectExpr("*", "_end.node_path AS _top")
             pieces = self._pieces.where(f"_tier = {tier}")
-            rows = joins.lookup(at_top, pieces, ["model_id", "_top"], n_bytes=n_bytes).selectExpr(
+            expected = self._traffic.where(f"length(_top) = {1 + tier * _PIECE_LEVELS}")
+            demand = expected if rows.isStreaming else None
+            rows = joins.lookup(at_top, pieces, ["model_id", "_top"], "left", n_bytes, demand).selectExpr(
                 f"* EXCEPT (_end, {', '.join(piece_columns)})",
                 f"IF(_tier IS NULL, _end, {walk}) AS _end",
             )

@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from tabclass import Classifier, Field, Limits
+from tabclass import Classifier, Encoder, Field, Limits, Roles
 from tabclass.campaign import ROLES
 from tabclass.queries import streams
 from tabclass.queries.inputs import arriving
@@ -89,6 +89,24 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+@pytest.mark.parametrize(("hot", "least_tasks"), [("cook", 7), ("pilot", 3)], ids=["known", "unseen"])
+def test_a_common_category_of_a_stream_is_spread_over_tasks(
+    fixed_partitions, as_if_huge, tmp_path, hot, least_tasks
+):
+    def half_of(job):
+        rows = fixed_partitions.range(1_600, numPartitions=16)
+        return rows.selectExpr(f"IF(id % 2 = 0, '{job}', 'job ' || id) AS job", "'no' AS y")
+
+    encoder = Encoder.fit(half_of("cook"), Roles("y", (), ("job",)))
+    half_of(hot).write.parquet(f"{tmp_path}/in")
+    fixed_partitions.conf.set("spark.sql.files.minPartitionNum", "16")
+    stream = fixed_partitions.readStream.schema("job STRING").parquet(f"{tmp_path}/in")
+    marked = encoder.mark_unseen(stream).selectExpr("*", "spark_partition_id() AS task")
+    result = append_to_folder(marked, f"{tmp_path}/out", "marked", every=None).finish()
+    assert result.selectExpr("count(*)", "sum(size(unseen))").first() == (1_600, 0 if hot == "cook" else 800)
+    assert result.where(result.job == hot).select("task").distinct().count() >= least_tasks
+
+
 def test_arriving_files_are_accounted_for_once(spark, tmp_path):
     folder, output, fields = tmp_path / "in", f"{tmp_path}/out", [Field("n", "bigint"), Field("y", "string")]
     folder.mkdir()
@@ -142,6 +160,12 @@ def test_a_live_model_learns_from_outcomes_across_restarts(spark, small_dir, tmp
     assert_rows(predictions.selectExpr("request_id", "model_version", "predicted = 'at once'"), expected)
 
 
+def test_a_live_model_grows_as_deep_as_the_other_jobs(spark, tmp_path):
+    alternating = spark.range(20).selectExpr("id AS x", "IF(id % 2 = 0, 'no', 'yes') AS y")
+    nodes = LiveModel(alternating, Roles("y", ("x",), ()), str(tmp_path)).models.current().read("nodes")
+    assert nodes.selectExpr("max(length(node_path)) - 1").first()[0] == 19
+
+
 def test_scoring_goes_on_during_a_refit(spark, small_dir, tmp_path):
     inbox = Inbox(tmp_path / "in", small_dir, ["prospects", "outcomes"])
     model = LiveModel(read_table(spark, small_dir, "contacts"), ROLES, f"{tmp_path}/out")
