@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.campaign import CATEGORICAL, FEATURES, ROLES
-from tabclass.operators import selection
+from tabclass.operators import drift, selection
 from tabclass.operators.encoding import Encoder
 from tabclass.queries import sql_parts as sql
 from tabclass.queries.inputs import complete_contacts, contacts_encoder, scorable_requests
@@ -130,3 +130,34 @@ SELECT column_name, category, count(*) AS n, min(request_id) AS first_request_id
 FROM {sql.category_cells("requests")} ANTI JOIN vocabulary USING (column_name, category)
 GROUP BY ALL
 """
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the requests has moved from that in the complete calls."""
+    requests = read_table(spark, data_dir, "prospects").select("request_id", *FEATURES).distinct()
+    return drift.feature_drift(complete_contacts(spark, data_dir), requests, ROLES)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH {sql.COMPLETE}, {sql.REQUESTS}, sides AS (
+    SELECT {", ".join(FEATURES)}, false AS is_new FROM complete
+    UNION ALL SELECT {", ".join(FEATURES)}, true FROM requests
+), cells AS (
+    SELECT feature, IF(isfinite(value), value, NULL) AS number, NULL AS category, is_new
+    FROM {sql.number_cells("sides")}
+    UNION ALL SELECT column_name, NULL, category, is_new FROM {sql.category_cells("sides")}
+), counts AS (
+    SELECT feature, number, category, count(*) FILTER (NOT is_new) AS a, count(*) FILTER (is_new) AS b
+    FROM cells WHERE number IS NOT NULL OR category IS NOT NULL GROUP BY ALL
+), gaps AS (
+    SELECT *, a / nullif(sum(a) OVER whole, 0) - b / nullif(sum(b) OVER whole, 0) AS gap
+    FROM counts WINDOW whole AS (PARTITION BY feature)
+)
+SELECT feature, coalesce(sum(a), 0)::BIGINT AS n_labelled, coalesce(sum(b), 0)::BIGINT AS n_new,
+       (SELECT count(*) FROM requests) - n_new AS n_missing,
+       IF(count(number) > 0, max(abs(gap_so_far)), sum(abs(gap)) / 2) AS distance
+FROM (SELECT unnest({list(FEATURES)}) AS feature)
+LEFT JOIN (SELECT *, sum(gap) OVER (PARTITION BY feature ORDER BY number) AS gap_so_far FROM gaps)
+USING (feature)
+GROUP BY feature
+"""

@@ -16,10 +16,12 @@ CASES = {
 SIZE_DEPENDENT = [
     "assemble_features",
     "category_vocabulary",
+    "compare_trees",
     "conform_records",
     "cutoff_curve",
     "decision_paths",
     "evaluate_outcomes",
+    "feature_drift",
     "gini_splits",
     "infer_schema",
     "leaf_rules",
