@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tabclass.functions.sql_text import any_of, quote
 from tabclass.session import shuffle_partitions
-from tabclass.storage.scratch import settle
+from tabclass.storage.scratch import checkpoint
 
 # A table is broadcast only if it is known to hold no more than this.
 BROADCAST_BYTES = 64 << 20
@@ -78,7 +78,7 @@ def _salted_join(
     else:
         commonest = demand.orderBy(F.desc("count")).limit(partitions)
         share = f"CAST(ceil(count / sum(count) OVER () * {partitions}) AS INT) AS _salts"
-        hot = F.broadcast(settle(commonest.selectExpr(*on, share), partitions))
+        hot = F.broadcast(checkpoint(commonest.selectExpr(*on, share)))
         rows, table = (side.join(hot, on, "left") for side in (rows, table))
 
     # The partition number is the same when a task is retried, and also tells exact copies apart.

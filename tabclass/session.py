@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Spark cuts files into one split per core, but by default into none smaller than this.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def build_session(
@@ -58,7 +60,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; leave a large scan as it is."""
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    estimated_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(cores) if estimated_bytes < cores * _LEAST_SPLIT_BYTES else scan
 
 
 def with_fixed_partitions(scan: DataFrame) -> DataFrame:
