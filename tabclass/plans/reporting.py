@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tabclass.operators import metrics
 from tabclass.session import concurrently
+from tabclass.storage.scratch import LOCAL_ROWS
 from tabclass.storage.versions import Version, Versions
 
 
@@ -15,7 +17,12 @@ def write_metrics(version: Version, predictions: DataFrame, sparse_matrix: bool
     The full matrix has a cell for every two classes. For a label with thousands of classes, ask for a
     ``sparse_matrix``, which leaves out the zeros.
     """
-    counts = version.write("pair_counts", metrics.pair_counts(predictions))
+    size = Observation()
+    counts = version.write("pair_counts", metrics.pair_counts(predictions).observe(size, F.count("*")))
+    [n_counts] = size.get.values()
+    if n_counts <= LOCAL_ROWS:
+        # In one partition, the few counts need no further shuffle.
+        counts = counts.coalesce(1)
     version.write_all(
         accuracy=metrics.accuracy(counts),
         class_report=metrics.full_report(counts),

@@ -8,15 +8,14 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 
 from tabclass.functions.sql_text import as_text, quote, quoted
-from tabclass.functions.validity import missing_names
 from tabclass.operators.encoding import Encoder
 from tabclass.operators.sampling import FRACTION, SEED, Holdout, exact_share, hold_out
-from tabclass.operators.selection import complete_rows
+from tabclass.operators.selection import complete_rows, incomplete_rows
 from tabclass.plans.reporting import write_metrics
 from tabclass.schema import Roles, require_columns
 from tabclass.session import concurrently
 from tabclass.storage.scratch import checkpoint, settle
-from tabclass.storage.versions import Part, Version, Versions
+from tabclass.storage.versions import Version, Versions
 from tabclass.trees.classifier import Classifier
 from tabclass.trees.growth import DEFAULT_LIMITS, Limits
 from tabclass.trees.model import Trees
@@ -69,32 +68,23 @@ def predict_labelled(trees: Trees, rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def prepare(
-    table: DataFrame, roles: Roles, settings: Settings = DEFAULTS, version: Version | None = None
-) -> tuple[Encoder, Holdout]:
-    """Learn the categories of all complete rows, held out or not, and split those rows.
-
-    Telling whether a row is complete reads all its columns, so the split is found on a stored copy of
-    the keys. Given a ``version``, the same pass adds the incomplete rows to it as ``quarantine``.
-    """
+def prepare(table: DataFrame, roles: Roles, settings: Settings = DEFAULTS) -> tuple[Encoder, Holdout]:
+    """Learn the categories of all complete rows, held out or not, and split those rows."""
     require_columns(table.columns, [roles.key])
     rows = complete_rows(table, roles)
 
     def split_keys() -> Holdout:
-        keys = _set_aside(table, roles, version) if version else checkpoint(rows.selectExpr(quote(roles.key)))
+        # Telling whether a row is complete reads all its columns, so the split's passes run on stored keys.
+        keys = checkpoint(rows.selectExpr(quote(roles.key)))
         return replace(hold_out(keys, roles.key, settings.fraction, settings.seed), rows=rows)
 
     encoder, split = concurrently(table.sparkSession, lambda: Encoder.fit(rows, roles), split_keys)
     return encoder, split
 
 
-def fit_on_split(
-    table: DataFrame, roles: Roles, settings: Settings = DEFAULTS, version: Version | None = None
-) -> Fit:
-    """Fit a tree on the training side of the complete rows. A ``version`` gets the quarantine and notes."""
-    encoder, split = prepare(table, roles, settings, version)
-    if version:
-        version.notes.update(settings=asdict(settings), n_train=split.n_train, n_test=split.n_test)
+def fit_on_split(table: DataFrame, roles: Roles, settings: Settings = DEFAULTS) -> Fit:
+    """Fit a tree on the training side of the complete rows. Nothing is published."""
+    encoder, split = prepare(table, roles, settings)
     return Fit(Classifier(encoder, Trees.fit(split.train, encoder, settings.limits)), split)
 
 
@@ -104,7 +94,7 @@ def train_and_evaluate(
     """Publish a model with its hold-out ``predictions``, their metrics and a ``quarantine``."""
     spark = table.sparkSession
     with Versions(spark, output).publish() as version:
-        fit = fit_on_split(table, roles, settings, version)
+        fit = _fit_and_quarantine(table, roles, settings, version)
 
         def evaluate() -> None:
             write_metrics(version, version.write("predictions", fit.predict_holdout()), sparse_matrix)
@@ -122,7 +112,7 @@ def train_and_score(
     """
     spark = table.sparkSession
     with Versions(spark, output).publish() as version:
-        fit = fit_on_split(table, roles, settings, version)
+        fit = _fit_and_quarantine(table, roles, settings, version)
         predictions, _ = concurrently(
             spark,
             lambda: version.write("predictions", fit.predict_all()),
@@ -156,12 +146,11 @@ def retrain_and_promote(
     return version
 
 
-def _set_aside(table: DataFrame, roles: Roles, version: Version) -> DataFrame:
-    """Store the incomplete rows, with the columns at fault in ``offending``. Returns the others' keys."""
-    checked = table.selectExpr("*", f"{missing_names(table, roles.labelled)} AS offending")
-    version.write_divided(
-        checked,
-        keys=Part("size(offending) = 0", [roles.key]),
-        quarantine=Part("size(offending) > 0", checked.columns),
+def _fit_and_quarantine(table: DataFrame, roles: Roles, settings: Settings, version: Version) -> Fit:
+    fit, _ = concurrently(
+        table.sparkSession,
+        lambda: fit_on_split(table, roles, settings),
+        lambda: version.write("quarantine", incomplete_rows(table, roles)),
     )
-    return version.read("keys")
+    version.notes.update(settings=asdict(settings), n_train=fit.split.n_train, n_test=fit.split.n_test)
+    return fit

@@ -17,17 +17,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabclass.functions.sql_text import literal
+from tabclass.functions.sql_text import literal, unfused
 from tabclass.trees import splits, subtree
-from tabclass.trees.examples import goes_left
 from tabclass.trees.paths import ROOT
 
 # Counts are fetched while their number, times that of the classes, is at most this.
 FETCHED_NUMBERS = 3_000_000
-# The crown is written into the plan, so it stops growing at this many nodes.
+# The crown is written into the plan, so it stops growing at this many nodes or levels.
 MAX_NODES = 4_096
+MAX_LEVELS = 48
 
 _CELL = ["node", "feature_no", "value", "label"]
+_ENDS_TYPE = "ARRAY<ARRAY<STRUCT<node: LONG, node_path: STRING, task: INT>>>"
 
 
 @dataclass
@@ -48,7 +49,7 @@ class Crown:
 
     def __init__(self, root_sizes: Mapping[int, int], rules: subtree.Rules, task_rows: int):
         self._nodes = [_Node(model_id, ROOT, n) for model_id, n in root_sizes.items()]
-        self._model_ids, self._rules, self._task_rows = list(root_sizes), rules, task_rows
+        self._trees, self._rules, self._task_rows = list(root_sizes), rules, task_rows
         self.open = list(range(len(self._nodes)))
         self.levels: list[pa.Table] = []
 
@@ -58,7 +59,9 @@ class Crown:
         if not self.open or max_counts < n_classes:
             return
         counts = self._count(examples, self.open, max_counts + 1)
-        while self.open and len(counts) <= max_counts and len(self._nodes) <= MAX_NODES:
+        while self.open and len(counts) <= max_counts:
+            if len(self._nodes) > MAX_NODES or len(self.levels) == MAX_LEVELS:
+                return
             families = self._split(counts)
             if families:
                 counts = self._child_counts(examples, counts, families)
@@ -76,9 +79,10 @@ class Crown:
                 task = int(loads.argmin())
                 loads[task] += node.n
                 ends[number] = [{"node_path": node.path, "task": task}]
-        outside = [{"node_path": ROOT}]
-        listed = _constant([*ends, outside], "ARRAY<STRUCT<node: LONG, node_path: STRING, task: INT>>")
-        return examples.selectExpr("*", f"inline({listed}[coalesce({self._reached()}, {len(ends)})])")
+        ends.append([{"node_path": ROOT}])
+        listed = f"from_json({literal(json.dumps(ends))}, '{_ENDS_TYPE}')"
+        reached = self._reached([number for number, node in enumerate(self._nodes) if node.left is None])
+        return examples.selectExpr("*", f"inline({listed}[coalesce({reached}, {len(self._nodes)})])")
 
     def open_nodes(self) -> pa.Table:
         """``model_id, node, node_path``."""
@@ -87,19 +91,26 @@ class Crown:
             {"model_id": [n.model_id for n in nodes], "node": self.open, "node_path": [n.path for n in nodes]}
         )
 
-    def _reached(self) -> str:
-        """An expression for the number of the deepest node on a row's way; null outside the crown's trees."""
-        root = f"int(nullif(array_position({_constant(self._model_ids, 'BIGINT')}, model_id), 0)) - 1"
-        left, feature_no, value = (
-            f"{_constant([getattr(node, name) for node in self._nodes], data_type)}[at]"
-            for name, data_type in (("left", "INT"), ("feature_no", "INT"), ("value", "DOUBLE"))
-        )
-        step = f"coalesce({left} + IF({goes_left(feature_no, value, self._rules.n_numeric)}, 0, 1), at)"
-        return f"aggregate(array_repeat(0, {len(self.levels)}), {root}, (at, _unused) -> {step})"
+    def _reached(self, targets: Sequence[int]) -> str:
+        """An expression for which of some nodes without children a row reaches, if any."""
+
+        def below(number: int) -> str:
+            node = self._nodes[number]
+            if node.left is None:
+                return str(number) if number in targets else "NULL"
+            sides = below(node.left), below(node.left + 1)
+            if sides == ("NULL", "NULL"):
+                return "NULL"
+            compared = "<=" if node.feature_no < self._rules.n_numeric else "!="
+            return f"IF(features[{node.feature_no}] {compared} {literal(node.value)}, {', '.join(sides)})"
+
+        trees = (f"WHEN model_id = {literal(tree)} THEN {below(no)}" for no, tree in enumerate(self._trees))
+        # Left out of the generated code, the tests let every level run the same compiled classes.
+        return unfused(f"CASE WHEN false THEN int(NULL) {' '.join(trees)} END")
 
     def _count(self, examples: DataFrame, nodes: Sequence[int], max_counts: int) -> pd.DataFrame:
-        wanted = _constant([[no] if no in nodes else [] for no in range(len(self._nodes))], "ARRAY<INT>")
-        rows = examples.selectExpr("label", "features", f"explode({wanted}[{self._reached()}]) AS node")
+        wanted = f"filter(array({self._reached(nodes)}), number -> number IS NOT NULL)"
+        rows = examples.selectExpr("label", "features", f"explode({wanted}) AS node")
         return splits.value_counts(rows).limit(max_counts).toArrow().to_pandas()
 
     def _split(self, counts: pd.DataFrame) -> list[tuple[int, int, int]]:
@@ -151,8 +162,3 @@ def _by_feature(cells: pd.DataFrame, n_classes: int) -> Iterator[subtree.Feature
         counts = np.zeros((n_classes, len(distinct)), np.int64)
         counts[own["label"], places] = own["n"]
         yield subtree.FeatureCounts(*np.divmod(distinct, len(values)), counts, values)
-
-
-def _constant(values: list, element_type: str) -> str:
-    """An array as one piece of text, which keeps the generated code the same from level to level."""
-    return f"from_json({literal(json.dumps(values))}, 'ARRAY<{element_type}>')"

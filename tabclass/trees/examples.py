@@ -24,12 +24,6 @@ def encode_examples(rows: DataFrame, encoder: Encoder, *keep: str) -> DataFrame:
     return encoder.compact(numbered, *keep, f"IF({usable}, _label, {problem}) AS label")
 
 
-def goes_left(feature_no: str, value: str, n_numeric: int) -> str:
-    """The condition that an example is at most a split's number, or is not of its category."""
-    own = f"get(features, {feature_no})"
-    return f"IF({feature_no} < {n_numeric}, {own} <= {value}, {own} != {value})"
-
-
 def name_tests(splits: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``feature``, ``category`` and ``threshold`` to ``feature_no, value, next_value``."""
     roles = encoder.roles

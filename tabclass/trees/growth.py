@@ -26,12 +26,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
-from tabclass.session import parallelism, side_session
+from tabclass.session import parallelism, side_session, spread
 from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import RollingTable, checkpoint, scratch_folder, settle
 from tabclass.trees import crown, splits, subtree
 from tabclass.trees.binning import Bins
-from tabclass.trees.examples import encode_examples, goes_left, name_tests
+from tabclass.trees.examples import encode_examples, name_tests
 from tabclass.trees.paths import ROOT
 
 cloudpickle.register_pickle_by_value(subtree)
@@ -97,7 +97,8 @@ class _Growth:
         if limits.max_bins:
             self.bins = Bins.fit(examples, roles, limits.max_bins)
         size = Observation()
-        self.examples = (scratch / "examples").write(self.bins.snap(examples).observe(size, F.count("*")))
+        observed = spread(self.bins.snap(examples)).observe(size, F.count("*"))
+        self.examples = (scratch / "examples").write(observed)
         [self.n_rows] = size.get.values()
         self.n_classes = encoder.n_classes
         self.rules = subtree.Rules(
@@ -223,10 +224,13 @@ class _Growth:
         tests = level.selectExpr(
             "node", "feature_no", "value", "left_node", "right_node", "has_open_child", "left_is_smaller"
         )
+        goes_left = f"""IF(feature_no < {self.rules.n_numeric},
+                           get(features, feature_no) <= value,
+                           get(features, feature_no) != value)"""
         return (
             joins.lookup(rows, tests, ["node"], n_bytes=level_bytes)
             .where("node IS NULL OR feature_no IS NOT NULL")
-            .selectExpr("*", f"{goes_left('feature_no', 'value', self.rules.n_numeric)} AS goes_left")
+            .selectExpr("*", f"{goes_left} AS goes_left")
             .selectExpr(
                 "model_id",
                 "label",

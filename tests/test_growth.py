@@ -106,6 +106,10 @@ def test_depth_zero_gives_one_leaf(spark):
     assert list(assert_grows_like_brute_force(spark, noisy_rows(25), None, max_depth=0)) == ["T"]
 
 
+def test_no_rows_give_no_trees(spark):
+    assert assert_grows_like_brute_force(spark, [], None) == {}
+
+
 def test_there_is_no_hidden_depth_limit(spark):
     rows = table(range(80), [0] * 80, "p" * 80, ["no", "yes"] * 40)
     assert max(map(len, assert_grows_like_brute_force(spark, rows, None))) == 80
