@@ -15,7 +15,6 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabclass.llm import corpus

@@ -21,6 +21,9 @@ from tabclass.storage.scratch import checkpoint, scratch_folder
 
 # Signatures that at most this many sets share count as equally rare. Any fixed order gives the same classes.
 _RARE = 16
+# A long list is searched in parts of about this many entries, by as many tasks.
+LIST_PART_ROWS = 256
+_LIST_PART = ["list", "part"]
 
 
 def near_duplicate_classes(
@@ -94,7 +97,7 @@ def _roots(index: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``node, root`` for the sets that are linked to one with a smaller number."""
     lists = index.groupBy("list").agg(F.expr("min(node) AS head"), F.expr("count(*) AS count"))
     lists = checkpoint(lists.where("count > 1"))
-    entries = checkpoint(joins.lookup(index, lists.drop("count"), ["list"], "inner", demand=lists))
+    entries = checkpoint(joins.lookup(index, lists, ["list"], "inner", demand=lists))
     first_roots = checkpoint(connected_components(_similar(entries.select("head", "node"), sets, threshold)))
 
     # Only the members outside a list's largest class can still add a link.
@@ -103,8 +106,14 @@ def _roots(index: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     largest = checkpoint(sizes.groupBy("list").agg(F.expr("max_by(root, struct(count, root)) AS largest")))
     strays = joins.lookup(classed, largest, ["list"], demand=lists).where("root != largest")
     needed = f"{threshold}D / (1 + {threshold}D) * (a.length + b.length) - 1e-6"
-    may_link = f"a.list = b.list AND a.root != b.root AND least(a.n_left, b.n_left) >= {needed}"
-    pairs = strays.alias("a").join(classed.alias("b"), F.expr(may_link)).select("a.node", "b.node")
+    last_part = f"count DIV {LIST_PART_ROWS}"
+    pairs = (
+        strays.selectExpr("*", f"explode(sequence(0, {last_part})) AS part")
+        .alias("a")
+        .join(classed.selectExpr("*", f"pmod(hash(node), {last_part} + 1) AS part").alias("b"), _LIST_PART)
+        .where(f"a.root != b.root AND least(a.n_left, b.n_left) >= {needed}")
+        .select("a.node", "b.node")
+    )
     return checkpoint(connected_components(first_roots.union(_similar(pairs, sets, threshold))))
 
 

@@ -96,6 +96,12 @@ def test_odd_rows_and_an_empty_table(spark):
     assert span.start == len(LONG_TEXT) + 1
 
 
+@pytest.mark.parametrize(("key", "kinds"), [("", ["date"]), (KEY, []), (KEY, ["name"])])
+def test_an_empty_key_or_an_unknown_kind_is_refused(spark, key, kinds):
+    with pytest.raises(ValueError):
+        pseudonymize(table(spark, []), key, kinds)
+
+
 def test_neither_python_nor_a_shuffle_nor_the_key_is_in_the_plan(spark, sample_dir):
     result = pseudonymize(spark.read.parquet(f"{sample_dir}/documents.parquet"), KEY)
     assert not runs_python(result) and not re.search(f"Exchange|{KEY}", physical_plan(result))

@@ -57,7 +57,8 @@ def test_similarity_is_exact_from_the_threshold_on(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_classes_of_gradually_edited_copies(spark, threshold):
+def test_classes_of_gradually_edited_copies(spark, monkeypatch, threshold):
+    monkeypatch.setattr("tabclass.llm.spotsig_matching.LIST_PART_ROWS", 4)
     draw, texts = random.Random(6), []
     for family in range(6):
         words = prose(family, 20 + 25 * family).split()
