@@ -1,9 +1,13 @@
-"""Splitting the top of the trees, where open nodes are few, with one aggregation per level.
+"""Splitting the top of the trees, where open nodes are few, with at most one aggregation per level.
 
 Spark counts the rows by node, feature, value and class. While those counts stay within a fixed
 bound they are fetched, and the best splits are read off them. Rows find their node by walking the
 tests made so far, so a level needs neither a join nor a stored table. The splits are exactly those
 that ``splits`` finds, which takes over when the counts outgrow the bound.
+
+Trees are often lopsided, with split after split setting a few rows apart. Each pass therefore also
+counts the rows that the runners-up would set apart. If one of those wins the next level, that level
+needs no pass. A wrong guess costs a little counting, and never changes the tree.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,11 +31,40 @@ FETCHED_NUMBERS = 3_000_000
 # The crown is written into the plan, so it stops growing at this many nodes or levels.
 MAX_NODES = 4_096
 MAX_LEVELS = 48
+# Each pass guesses this many later tests, among those that set apart at most this share of a node.
+N_GUESSES = 4
+_GUESS_SHARE = 0.1
 
 _CELL = ["node", "feature_no", "value", "label"]
 _ENDS_TYPE = "ARRAY<ARRAY<STRUCT<node: LONG, node_path: STRING, task: INT>>>"
 
 
+class _Family(NamedTuple):
+    parent: int
+    smaller: int
+    larger: int
+
+
+class _Side(NamedTuple):
+    """The rows that a test sends one way."""
+
+    feature_no: int
+    value: float
+    is_left: bool
+
+    def condition(self, n_numeric: int) -> str:
+        left, right = ("<=", ">") if self.feature_no < n_numeric else ("!=", "=")
+        return f"features[{self.feature_no}] {left if self.is_left else right} {literal(self.value)}"
+
+
+class _Foresight(NamedTuple):
+    """Counts of a ``node``'s rows on any guessed side. Their ``node`` column is minus a bit for each side."""
+
+    node: int
+    sides: list[_Side]
+    counts: pd.DataFrame
+
+
 @dataclass
 class _Node:
     """A node's right child comes directly after its left one."""
@@ -52,19 +86,23 @@ class Crown:
         self._trees, self._rules, self._task_rows = list(root_sizes), rules, task_rows
         self.open = list(range(len(self._nodes)))
         self.levels: list[pa.Table] = []
+        self._foresight: _Foresight | None = None
 
     def grow(self, examples: DataFrame, n_classes: int) -> None:
         """Split level by level, until no node is open or a bound is reached."""
         max_counts = FETCHED_NUMBERS // max(1, n_classes)
         if not self.open or max_counts < n_classes:
             return
-        counts = self._count(examples, self.open, max_counts + 1)
+        counts = self._count(examples, {number: str(number) for number in self.open}, max_counts + 1)
         while self.open and len(counts) <= max_counts:
             if len(self._nodes) > MAX_NODES or len(self.levels) == MAX_LEVELS:
                 return
             families = self._split(counts)
             if families:
-                counts = self._child_counts(examples, counts, families)
+                counted = self._foreseen(families)
+                if counted is None:
+                    counted = self._count_smaller(examples, counts, families, max_counts)
+                counts = self._child_counts(counts, counted, families)
 
     def place(self, examples: DataFrame, n_tasks: int) -> DataFrame:
         """The rows with their ``node_path``, ``node`` if it is open, and ``task`` if it rests in the crown.
@@ -81,7 +119,7 @@ class Crown:
                 ends[number] = [{"node_path": node.path, "task": task}]
         ends.append([{"node_path": ROOT}])
         listed = f"from_json({literal(json.dumps(ends))}, '{_ENDS_TYPE}')"
-        reached = self._reached([number for number, node in enumerate(self._nodes) if node.left is None])
+        reached = self._reached({no: str(no) for no, node in enumerate(self._nodes) if node.left is None})
         return examples.selectExpr("*", f"inline({listed}[coalesce({reached}, {len(self._nodes)})])")
 
     def open_nodes(self) -> pa.Table:
@@ -91,39 +129,34 @@ class Crown:
             {"model_id": [n.model_id for n in nodes], "node": self.open, "node_path": [n.path for n in nodes]}
         )
 
-    def _reached(self, targets: Sequence[int]) -> str:
-        """An expression for which of some nodes without children a row reaches, if any."""
+    def _reached(self, results: Mapping[int, str]) -> str:
+        """An expression for the result that is given for the childless node a row reaches, if any."""
 
         def below(number: int) -> str:
             node = self._nodes[number]
             if node.left is None:
-                return str(number) if number in targets else "NULL"
+                return results.get(number, "NULL")
             sides = below(node.left), below(node.left + 1)
             if sides == ("NULL", "NULL"):
                 return "NULL"
-            compared = "<=" if node.feature_no < self._rules.n_numeric else "!="
-            return f"IF(features[{node.feature_no}] {compared} {literal(node.value)}, {', '.join(sides)})"
+            goes_left = _Side(node.feature_no, node.value, True).condition(self._rules.n_numeric)
+            return f"IF({goes_left}, {', '.join(sides)})"
 
         trees = (f"WHEN model_id = {literal(tree)} THEN {below(no)}" for no, tree in enumerate(self._trees))
         # Left out of the generated code, the tests let every level run the same compiled classes.
         return unfused(f"CASE WHEN false THEN int(NULL) {' '.join(trees)} END")
 
-    def _count(self, examples: DataFrame, nodes: Sequence[int], max_counts: int) -> pd.DataFrame:
+    def _count(self, examples: DataFrame, nodes: Mapping[int, str], max_counts: int) -> pd.DataFrame:
         wanted = f"filter(array({self._reached(nodes)}), number -> number IS NOT NULL)"
         rows = examples.selectExpr("label", "features", f"explode({wanted}) AS node")
         return splits.value_counts(rows).limit(max_counts).toArrow().to_pandas()
 
-    def _split(self, counts: pd.DataFrame) -> list[tuple[int, int, int]]:
-        """Decide the open nodes. Returns parent, smaller and larger child wherever the larger one is open."""
-        places = np.searchsorted(self.open, counts["node"])
-        classes, labels = np.unique(counts["label"], return_inverse=True)
-        cells = counts.assign(node=places, label=labels)
-        totals = np.zeros((len(classes), len(self.open)), np.int64)
-        once = cells[cells["feature_no"] == 0]
-        np.add.at(totals, (once["label"], once["node"]), once["n"])
-
+    def _split(self, counts: pd.DataFrame) -> list[_Family]:
+        """Decide the open nodes. Returns those that have an open child."""
+        cells, classes, totals = _tabulate(counts, self.open)
         may_split = (np.count_nonzero(totals, axis=0) > 1) & (len(self.levels) != self._rules.max_depth)
-        best = subtree.best_splits(_by_feature(cells[may_split[places]], len(classes)), totals, self._rules)
+        searched = cells[may_split[cells["node"]]]
+        best = subtree.best_splits(_by_feature(searched, len(classes)), totals, self._rules)
         decided = [self._nodes[number] for number in self.open]
         model_ids, paths = [node.model_id for node in decided], [node.path for node in decided]
         self.levels.append(subtree.describe(model_ids, paths, classes, totals, best, self._rules.positive))
@@ -138,16 +171,51 @@ class Crown:
             self._nodes.append(_Node(node.model_id, node.path + "R", node.n - int(n_left)))
             smaller, larger = sorted((left, left + 1), key=lambda child: self._nodes[child].n)
             if self._nodes[larger].n > self._task_rows:
-                families.append((self.open[place], smaller, larger))
+                families.append(_Family(self.open[place], smaller, larger))
         self.open = [no for no in range(first_child, len(self._nodes)) if self._nodes[no].n > self._task_rows]
         return families
 
+    def _count_smaller(
+        self, examples: DataFrame, counts: pd.DataFrame, families: Sequence[_Family], max_counts: int
+    ) -> pd.DataFrame:
+        """Count the smaller children, and look ahead in the largest one."""
+        parent, _, largest = max(families, key=lambda family: self._nodes[family.larger].n)
+        sides = self._guess(counts, parent) if len(counts) << N_GUESSES <= max_counts else []
+        bits = (f"IF({side.condition(self._rules.n_numeric)}, {1 << no}, 0)" for no, side in enumerate(sides))
+        wanted = {family.smaller: str(family.smaller) for family in families}
+        wanted[largest] = f"nullif({' - '.join(['0', *bits])}, 0)"
+        fetched = self._count(examples, wanted, len(counts) << len(sides))
+        self._foresight = _Foresight(largest, sides, fetched[fetched["node"] < 0])
+        return fetched[fetched["node"] >= 0]
+
+    def _guess(self, counts: pd.DataFrame, parent: int) -> list[_Side]:
+        """The small sides with the best gain in a node, one per feature that it was not split on."""
+        node, gains = self._nodes[parent], {}
+        cells, classes, totals = _tabulate(counts[counts["node"] == parent], [parent])
+        for feature_no, (at, _, by_class, values) in enumerate(_by_feature(cells, len(classes))):
+            gain, n_left = subtree.gini_gains(at, by_class, totals, feature_no < self._rules.n_numeric)
+            gain[np.minimum(n_left, node.n - n_left) > _GUESS_SHARE * node.n] = 0
+            best = gain.argmax()
+            if gain[best] > 0 and feature_no != node.feature_no:
+                gains[_Side(feature_no, float(values[best]), bool(2 * n_left[best] < node.n))] = gain[best]
+        return sorted(gains, key=gains.get, reverse=True)[:N_GUESSES]
+
+    def _foreseen(self, families: Sequence[_Family]) -> pd.DataFrame | None:
+        """The smaller child's counts, if a level's only split with an open child was guessed."""
+        (parent, smaller, larger), *others = families
+        node, known = self._nodes[parent], self._foresight
+        side = _Side(node.feature_no, node.value, smaller == node.left)
+        if others or known is None or known.node != parent or side not in known.sides:
+            return None
+        on_side = -known.counts["node"] & (1 << known.sides.index(side)) != 0
+        self._foresight = _Foresight(larger, known.sides, known.counts[~on_side])
+        return known.counts[on_side].assign(node=smaller)
+
     def _child_counts(
-        self, examples: DataFrame, counts: pd.DataFrame, families: Sequence[tuple[int, int, int]]
+        self, counts: pd.DataFrame, counted: pd.DataFrame, families: Sequence[_Family]
     ) -> pd.DataFrame:
-        """Count only the smaller children. A larger child's counts are its parent's minus its sibling's."""
+        """The counts of the open children. A larger child's are its parent's minus its sibling's."""
         parents, smaller, larger = zip(*families)
-        counted = self._count(examples, smaller, len(counts))
         inherited = counts.assign(node=counts["node"].map(dict(zip(parents, larger))))
         taken = counted.assign(node=counted["node"].map(dict(zip(smaller, larger))), n=-counted["n"])
         cells = pd.concat([counted, inherited, taken])
@@ -155,6 +223,15 @@ class Crown:
         return sums[sums["n"] > 0]
 
 
+def _tabulate(counts: pd.DataFrame, nodes: Sequence[int]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The counts with nodes and classes numbered from 0, those classes, and the rows as classes by nodes."""
+    classes, labels = np.unique(counts["label"], return_inverse=True)
+    cells = counts.assign(node=np.searchsorted(nodes, counts["node"]), label=labels)
+    totals, once = np.zeros((len(classes), len(nodes)), np.int64), cells[cells["feature_no"] == 0]
+    np.add.at(totals, (once["label"], once["node"]), once["n"])
+    return cells, classes, totals
+
+
 def _by_feature(cells: pd.DataFrame, n_classes: int) -> Iterator[subtree.FeatureCounts]:
     for _, own in cells.groupby("feature_no"):
         values, ranks = np.unique(own["value"], return_inverse=True)

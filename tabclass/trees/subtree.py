@@ -107,7 +107,7 @@ def best_splits(features: Iterable[FeatureCounts], totals: np.ndarray, rules: Ru
     shortlist = []
     for feature_no, (at, rank, counts, values) in enumerate(features):
         is_numeric = feature_no < rules.n_numeric
-        gain, n_left = _gains(at, counts, totals, is_numeric)
+        gain, n_left = gini_gains(at, counts, totals, is_numeric)
         if not is_numeric:
             # A negative index stands for an unseen category, which has no indicator to test.
             gain[values[rank] < 0] = -np.inf
@@ -146,7 +146,7 @@ def _count_cells(node, label, rank, values, shape: tuple[int, int]) -> FeatureCo
     return FeatureCounts(at, cells - at * width, counts, values)
 
 
-def _gains(at, counts, totals, is_numeric: bool) -> tuple[np.ndarray, np.ndarray]:
+def gini_gains(at, counts, totals, is_numeric: bool) -> tuple[np.ndarray, np.ndarray]:
     """Gini gain and rows sent left if each cell is set apart or, for a number, all cells up to it."""
     whole = totals.take(at, axis=1)
     side = counts

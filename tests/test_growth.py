@@ -3,6 +3,7 @@
 import math
 import random
 from fractions import Fraction
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -15,7 +16,7 @@ from tabclass.operators.encoding import Encoder
 from tabclass.queries.inputs import complete_contacts
 from tabclass.schema import Roles
 from tabclass.storage.scratch import shared_folder
-from tabclass.trees import growth, subtree
+from tabclass.trees import crown, growth, subtree
 from tabclass.trees.growth import Limits, grow
 from tabclass.trees.model import Trees
 from tabclass.trees.splits import candidate_splits
@@ -127,6 +128,23 @@ def test_windows_take_over_where_the_crown_stops(spark, monkeypatch, max_nodes):
     assert_grows_like_brute_force(spark, noisy_rows(90, 1) + noisy_rows(60, 2) + noisy_rows(5, 3), 20, 4)
 
 
+def test_guessing_later_splits_saves_passes_and_keeps_the_tree(spark):
+    draw = random.Random(1).choices
+    rows = table(draw(range(20), k=600), draw(range(20), k=600), draw("p" + "qrs" * 6, k=600), "n" * 600)
+    for row, is_noise in zip(rows, draw([True] + [False] * 40, k=600)):
+        row["y"] = "yes" if row["a"] == 19 or row["b"] == 0 or row["c"] == "p" or is_noise else "no"
+
+    def n_passes(n_guesses):
+        with (
+            mock.patch.object(crown, "N_GUESSES", n_guesses),
+            mock.patch.object(crown.splits, "value_counts", wraps=crown.splits.value_counts) as count,
+        ):
+            assert_grows_like_brute_force(spark, rows, task_rows=200, max_depth=3)
+        return count.call_count
+
+    assert (n_passes(0), n_passes(4)) == (4, 2)
+
+
 def continuous_rows(spark, partitions):
     rule = "IF(a > 0.3 OR b = 2, 'yes', IF(id % 997 = 0, 'later', 'no')) AS y"
     rows = spark.range(6_000, numPartitions=partitions)
