@@ -2,7 +2,8 @@
 
 Units are normalised to their lower-cased words and hashed. The digests are grouped over the whole
 corpus, the earliest occurrence of each is kept, and the others are cut out of their documents. Only
-digests and offsets are grouped; a common line is counted in each task first, and then salted.
+digests and offsets are shuffled, and each task sends just its own earliest occurrence of a digest,
+so a very common line weighs no more than any other.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ from pyspark.sql import functions as F
 from tabclass.llm import corpus, spans
 from tabclass.llm.words import Words, hash_runs, mix, portions, scan
 from tabclass.operators import joins
-from tabclass.storage.scratch import checkpoint, scratch_folder
+from tabclass.operators.ordering import top_per_group
+from tabclass.storage.scratch import checkpoint
+
+# Where a unit lies in its text, in code points and in words.
+_PLACE = ("start", "end", "first_word", "end_word")
 
 
 @dataclass(frozen=True)
@@ -53,9 +58,8 @@ DEFAULT_UNITS = Units()
 def remove_repeats(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | None = None) -> DataFrame:
     """``doc_id, text, n_removed_words, removed`` for every row, with repeats cut out of the text.
 
-    ``removed`` lists each cut's ``start, end`` in the original text, and as ``kept_in`` the document
-    where its longest unit occurs earliest. Occurrences are ordered by ``rank``, an optional SQL
-    expression over ``docs`` such as a crawl date, then by id and then by offset. Nulls rank last.
+    ``removed`` lists each cut's ``start, end`` in the original text. Occurrences are ordered by ``rank``,
+    an optional SQL expression over ``docs`` such as a crawl date, then by id and offset. Nulls rank last.
     Rows that repeat both id and text are one document and all get its result. A null text stays null.
     """
     rows = docs.selectExpr(corpus.DOC_KEY, "CAST(text AS STRING) AS text")
@@ -69,56 +73,46 @@ def remove_repeats(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | No
 
 def repeated_spans(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | None = None) -> DataFrame:
     """``doc, n_removed_words, removed`` for the documents that lose something."""
-    order = ["doc.doc_id IS NULL AS unnamed", "doc", "start"]
-    first = f"min(struct({', '.join(['rank IS NULL AS unranked', 'rank', *order] if rank else order)}))"
-    with scratch_folder(docs.sparkSession) as scratch:
-        hashed = (scratch / "units").write(_hash_units(docs, units, rank))
-        groups = hashed.groupBy("digest").agg(F.expr(f"{first} AS earliest"), F.expr("count(*) AS count"))
-        repeated = (scratch / "repeated").write(groups.where("count > 1"))
-        later = (
-            joins.lookup(hashed, repeated.drop("count"), ["digest"], "inner", demand=repeated)
-            .where("doc != earliest.doc OR start != earliest.start")
-            .selectExpr("doc", "start", "end", "n_words", "earliest.doc.doc_id AS kept_in")
-            .distinct()
-        )
-        return checkpoint(_long_runs(later, units.min_words))
-
-
-def _long_runs(later: DataFrame, min_words: int) -> DataFrame:
-    """Join adjacent units, and list for each document those runs that have enough words."""
-    in_order, source = "PARTITION BY doc ORDER BY start", "max_by(kept_in, struct(n_words, -start))"
-    return (
-        later.selectExpr("*", f"IF(start = lag(end) OVER ({in_order}), 0, 1) AS opens_run")
-        .selectExpr("*", f"sum(opens_run) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
-        .groupBy("doc", "run")
-        .agg(
-            F.expr(f"struct(min(start) AS start, max(end) AS end, {source} AS kept_in) AS span"),
-            F.expr("sum(n_words) AS n_words"),
+    earliest_first = [*(["rank NULLS LAST"] if rank else []), "doc_id NULLS LAST", "version", "start"]
+    kept = top_per_group(_hash_units(docs, units, rank), ["digest"], earliest_first, 1, "place")
+    # Units cover a text without gaps, so whatever lies between two kept ones is repeated.
+    in_order = "OVER (PARTITION BY version, doc_id ORDER BY start)"
+    return checkpoint(
+        kept.selectExpr(
+            "doc_id",
+            "version",
+            f"struct(lag(end, 1, 0) {in_order} AS start, start AS end) AS gap",
+            f"first_word - lag(end_word, 1, 0) {in_order} AS n_words",
         )
-        .where(f"n_words >= {min_words}")
-        .groupBy("doc")
-        .agg(F.expr("sum(n_words) AS n_removed_words"), F.expr("sort_array(collect_list(span)) AS removed"))
+        .where(f"n_words >= {max(1, units.min_words)}")
+        .groupBy("version", "doc_id")
+        .agg(F.expr("sum(n_words) AS n_removed_words"), F.expr("sort_array(collect_list(gap)) AS removed"))
+        .selectExpr("struct(doc_id, version) AS doc", "n_removed_words", "removed")
     )
 
 
 def _hash_units(docs: DataFrame, units: Units, rank: str | None) -> DataFrame:
-    """``doc``, its ``rank`` if there is one, and ``digest, start, end, n_words`` for every unit."""
-    rows = docs.selectExpr(corpus.DOC_KEY, *([f"{rank} AS rank"] if rank else []), f"{corpus.TEXT} AS text")
+    """For every unit: the fields of its document's key, any ``rank``, its ``digest`` and its ``_PLACE``."""
+    ranks = [f"{rank} AS rank"] if rank else []
+    keyed = docs.selectExpr(corpus.DOC_KEY, *ranks, f"{corpus.TEXT} AS text")
+    rows = keyed.selectExpr("doc.*", "* EXCEPT (doc)")
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners = batch.drop_columns("text")
             for texts in portions(batch["text"]):
-                numbers, found = cut_into_units(scan(texts.to_pylist()), units)
+                numbers, found = _cut_into_units(scan(texts.to_pylist()), units)
                 yield pa.record_batch(dict(zip(owners.schema.names, owners.take(numbers).columns)) | found)
                 owners = owners[len(texts) :]
 
-    columns = ("* EXCEPT (text)", "0L AS digest", "0 AS start", "0 AS end", "0 AS n_words")
-    return rows.mapInArrow(hash_batches, rows.selectExpr(*columns).schema.toNullable())
+    shape = rows.selectExpr("* EXCEPT (text)", "0L AS digest", *(f"0 AS {name}" for name in _PLACE))
+    # The empty unit that closes a text gets a digest of its own, so that it is always kept.
+    digest = F.expr("IF(start = end, xxhash64(doc_id, version), digest)")
+    return rows.mapInArrow(hash_batches, shape.schema.toNullable()).withColumn("digest", digest)
 
 
-def cut_into_units(words: Words, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The number of each unit's text, and the units' columns. The units of a text cover it without gaps."""
+def _cut_into_units(words: Words, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The number of each unit's text, and the units' columns. Each text is closed by an empty unit."""
     line_starts = np.append(0, np.flatnonzero(words.points == ord("\n")) + 1)
     lines, texts = np.searchsorted(line_starts, words.starts, side="right") - 1, words.text_numbers
     opens_text = np.diff(texts, prepend=-1) > 0
@@ -128,16 +122,20 @@ def cut_into_units(words: Words, units: Units) -> tuple[np.ndarray, dict[str, np
         opens[_inner_cuts(words.hashes, np.cumsum(opens_whole), units.max_words)] = True
 
     firsts = np.flatnonzero(opens)
-    origins, text_ends = words.text_starts[texts[firsts]], words.text_starts[texts[firsts] + 1] - 1
+    owners, text_ends, bounds = texts[firsts], words.text_starts[1:] - 1, words.bounds
     starts = np.where(opens_whole[firsts], line_starts[lines[firsts]], words.starts[firsts])
-    starts = np.where(opens_text[firsts], origins, starts)
-    ends = np.minimum(np.append(starts, len(words.points))[1:], text_ends)
-    return texts[firsts], {
-        "digest": hash_runs(words.hashes, firsts).view(np.int64),
-        "start": (starts - origins).astype(np.int32),
-        "end": (ends - origins).astype(np.int32),
-        "n_words": np.diff(firsts, append=len(opens)).astype(np.int32),
-    }
+    starts = np.where(opens_text[firsts], words.text_starts[owners], starts)
+    ends = np.minimum(np.append(starts, len(words.points))[1:], text_ends[owners])
+
+    owners = np.append(owners, np.arange(len(text_ends)))
+    place = (
+        np.append(starts, text_ends) - words.text_starts[owners],
+        np.append(ends, text_ends) - words.text_starts[owners],
+        np.append(firsts, bounds[1:]) - bounds[owners],
+        np.append(np.append(firsts, len(opens))[1:], bounds[1:]) - bounds[owners],
+    )
+    digests = np.pad(hash_runs(words.hashes, firsts).view(np.int64), (0, len(text_ends)))
+    return owners, {"digest": digests} | dict(zip(_PLACE, np.array(place, np.int32)))
 
 
 def _inner_cuts(hashes: np.ndarray, wholes: np.ndarray, max_words: int) -> np.ndarray:

@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from tabclass.llm import queries
+from tabclass.llm import queries, repeats
 from tabclass.llm.repeats import Units, remove_repeats
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 from tests.llm.samples import ODD_ROWS, odd_table, prose, table
 
 EVERY_LINE = Units(max_words=None, min_words=1)
@@ -34,7 +34,7 @@ def test_whole_lines_go_as_in_one_pass_through_the_corpus(spark, sample_dir, req
 
 def test_case_and_punctuation_are_ignored_and_offsets_are_the_originals(spark):
     docs = table(spark, [(1, "Écrit ici.\nOnce"), (2, "\U0001f600 new\n  écrit, ICI!\nmore\nMore")])
-    expected = [(1, "Écrit ici.\nOnce", 0, []), (2, "\U0001f600 new\nmore\n", 3, [(6, 20, 1), (25, 29, 2)])]
+    expected = [(1, "Écrit ici.\nOnce", 0, []), (2, "\U0001f600 new\nmore\n", 3, [(6, 20), (25, 29)])]
     assert_rows(remove_repeats(docs, EVERY_LINE), expected)
 
 
@@ -61,11 +61,17 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line(spark):
     rows = remove_repeats(table(spark, enumerate(long + short))).orderBy("doc_id").collect()
     assert [row.doc_id for row in rows if row.removed] == list(range(200, 400))
     for row in rows[200:400]:
-        [(start, end, kept_in)] = row.removed
-        assert kept_in == row.doc_id - 200 and long[row.doc_id][start:end] in rows[kept_in].text
+        [(start, end)] = row.removed
+        assert long[row.doc_id][start:end] in rows[row.doc_id - 200].text
         assert row.text == long[row.doc_id][:start] + long[row.doc_id][end:]
 
 
+def test_each_task_shuffles_a_common_line_only_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "checkpoint", lambda rows: rows)
+    plan = physical_plan(repeats.repeated_spans(table(spark, [(1, "line"), (2, "line")])))
+    assert re.search("Exchange hashpartitioning.digest.*\n.*WindowGroupLimit .* 1, Partial", plan)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     expected = [(doc_id, "" if doc_id == 5 else text) for doc_id, text in ODD_ROWS]
     assert_rows(remove_repeats(odd_table(spark)).select("doc_id", "text"), expected)
