@@ -27,15 +27,15 @@ def spans_of(spark, scanner, texts):
     return [row.spans for row in scanner.scan(table(spark, enumerate(texts))).orderBy("doc_id").collect()]
 
 
-def test_the_query_equals_brute_force(spark, sample_dir):
+def test_the_query_equals_brute_force(spark, leaky_dir):
     def summary(text):
         found = slow.pattern_secrets(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = (sum(span[0] == kind for span in found) for kind in PATTERN_KINDS)
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
-    expected = [(row.doc_id, *summary(row.text)) for row in queries.documents(spark, sample_dir).collect()]
-    assert_rows(queries.secret_spans(spark, sample_dir), expected)
+    expected = [(row.doc_id, *summary(row.text)) for row in queries.documents(spark, leaky_dir).collect()]
+    assert_rows(queries.secret_spans(spark, leaky_dir), expected)
 
 
 def test_patterns_on_jumbles_of_their_own_parts(spark, scanner):
