@@ -37,7 +37,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     side = spark.newSession()
     defaults = side.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if defaults.get(name) != value:
+        # Spark's other settings are fixed for the whole application; those of file systems are not.
+        if defaults.get(name) != value and (side.conf.isModifiable(name) or not name.startswith("spark.")):
             side.conf.set(name, value)
     return side
 

@@ -28,7 +28,8 @@ from tabclass.trees.paths import ROOT
 
 # Counts are fetched while their number, times that of the classes, is at most this.
 FETCHED_NUMBERS = 3_000_000
-# The crown is written into the plan, so it stops growing at this many nodes or levels.
+# The crown is written into the plan, so it has no more than about this many trees, nodes and levels.
+MAX_TREES = 64
 MAX_NODES = 4_096
 MAX_LEVELS = 48
 # Each pass guesses this many later tests, among those that set apart at most this share of a node.
@@ -36,6 +37,7 @@ N_GUESSES = 4
 _GUESS_SHARE = 0.1
 
 _CELL = ["node", "feature_no", "value", "label"]
+_NONE = "CAST(NULL AS INT)"
 _ENDS_TYPE = "ARRAY<ARRAY<STRUCT<node: LONG, node_path: STRING, task: INT>>>"
 
 
@@ -135,16 +137,16 @@ class Crown:
         def below(number: int) -> str:
             node = self._nodes[number]
             if node.left is None:
-                return results.get(number, "NULL")
+                return results.get(number, _NONE)
             sides = below(node.left), below(node.left + 1)
-            if sides == ("NULL", "NULL"):
-                return "NULL"
+            if sides == (_NONE, _NONE):
+                return _NONE
             goes_left = _Side(node.feature_no, node.value, True).condition(self._rules.n_numeric)
             return f"IF({goes_left}, {', '.join(sides)})"
 
-        trees = (f"WHEN model_id = {literal(tree)} THEN {below(no)}" for no, tree in enumerate(self._trees))
+        trees = (f"WHEN model_id <=> {literal(tree)} THEN {below(no)}" for no, tree in enumerate(self._trees))
         # Left out of the generated code, the tests let every level run the same compiled classes.
-        return unfused(f"CASE WHEN false THEN int(NULL) {' '.join(trees)} END")
+        return unfused(f"CASE WHEN false THEN {_NONE} {' '.join(trees)} END")
 
     def _count(self, examples: DataFrame, nodes: Mapping[int, str], max_counts: int) -> pd.DataFrame:
         wanted = f"filter(array({self._reached(nodes)}), number -> number IS NOT NULL)"

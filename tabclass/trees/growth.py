@@ -117,8 +117,8 @@ class _Growth:
     def run(self) -> DataFrame:
         spark, examples = self.examples.sparkSession, self.examples_for_counting()
         large = f"count > {self.root_rows}"
-        root_sizes = dict(examples.groupBy("model_id").count().where(large).take(crown.MAX_NODES + 1))
-        if len(root_sizes) > crown.MAX_NODES:
+        root_sizes = dict(examples.groupBy("model_id").count().where(large).take(crown.MAX_TREES + 1))
+        if len(root_sizes) > crown.MAX_TREES:
             roots = self.examples.groupBy("model_id").count().where(large)
             roots = checkpoint(roots.selectExpr("model_id", "model_id AS node"))
             rows = joins.lookup(self.examples, roots, ["model_id"]).selectExpr("*", "int(NULL) AS task")

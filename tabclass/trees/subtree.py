@@ -157,12 +157,17 @@ def gini_gains(at, counts, totals, is_numeric: bool) -> tuple[np.ndarray, np.nda
         side = side.cumsum(axis=1)
     rest = whole - side
     n_side, n_rest = side.sum(axis=0), rest.sum(axis=0)
-    purity = (side * side).sum(axis=0) / n_side + (rest * rest).sum(axis=0) / np.maximum(n_rest, 1)
-    purity_before = (totals * totals).sum(axis=0) / totals.sum(axis=0)
+    purity = _squares(side) / n_side + _squares(rest) / np.maximum(n_rest, 1)
+    purity_before = _squares(totals) / totals.sum(axis=0)
     gains = np.where(n_rest > 0, (purity - purity_before[at]) / (n_side + n_rest), -np.inf)
     return gains, n_side if is_numeric else n_rest
 
 
+def _squares(counts: np.ndarray) -> np.ndarray:
+    """Summed over the classes. As integers they would overflow at three billion rows."""
+    return np.square(counts, dtype=np.float64).sum(axis=0)
+
+
 def describe(model_ids, paths, classes, totals, splits: _Splits, positive: int) -> pa.Table:
     """One level's nodes as rows of ``NODE_SCHEMA``."""
     is_leaf = np.ones(len(paths), dtype=bool)

@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -122,9 +123,9 @@ def test_the_task_size_never_changes_a_real_tree(spark, sample_dir):
     assert_rows(grow(rows, encoder, Limits(task_rows=700)), grow(rows, encoder))
 
 
-@pytest.mark.parametrize("max_nodes", [1, 6], ids=["too many roots", "halfway down"])
-def test_windows_take_over_where_the_crown_stops(spark, monkeypatch, max_nodes):
-    monkeypatch.setattr("tabclass.trees.crown.MAX_NODES", max_nodes)
+@pytest.mark.parametrize(("bound", "value"), [("MAX_TREES", 1), ("MAX_NODES", 6), ("MAX_LEVELS", 3)])
+def test_windows_take_over_where_the_crown_stops(spark, monkeypatch, bound, value):
+    monkeypatch.setattr(crown, bound, value)
     assert_grows_like_brute_force(spark, noisy_rows(90, 1) + noisy_rows(60, 2) + noisy_rows(5, 3), 20, 4)
 
 
@@ -204,6 +205,10 @@ def test_gains_stay_exact_for_trillions_of_rows(spark):
     exact = [(purity(cells[:cut]) + purity(cells[cut:]) - purity(cells)) / total for cut in (2, 4)]
     assert [row.gain for row in found.orderBy("value").collect()] == pytest.approx(exact, abs=1e-15, rel=0)
 
+    fetched = np.array([[3 * 10**12, 11, 1], [7, 10**12, 0]])
+    gains, _ = subtree.gini_gains(np.zeros(3, int), fetched, fetched.sum(axis=1, keepdims=True), True)
+    assert gains[:2].tolist() == pytest.approx(exact, abs=1e-15, rel=0)
+
 
 @pytest.mark.parametrize("gap", [{"a": None}, {"b": float("nan")}, {"y": None}])
 def test_an_incomplete_row_fails_the_fit_and_leaves_no_scratch_files(spark, gap):

@@ -6,11 +6,13 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators.joins import lookup, size_in_bytes
 from tabclass.operators.ordering import arrange, running_totals
 from tabclass.queries import diagnosis, evaluation, features, scoring, splitting
+from tabclass.session import side_session
 from tabclass.trees import subtree, walker
 from tests.helpers import assert_rows, physical_plan
 
@@ -73,6 +75,14 @@ def test_running_totals_split_a_hot_group(spark, as_if_huge):
     assert_rows(striped.drop("stripe"), running_totals(rows, ["shop"], "day", ["sold"]))
 
 
+def test_a_side_session_inherits_settings_and_changes_none(spark):
+    # A second builder leaves its application settings in the session, where they cannot be set again.
+    SparkSession.builder.config("spark.driver.memory", "3g").config("fs.example.key", "kept").getOrCreate()
+    side = side_session(spark, {"spark.sql.shuffle.partitions": "9"})
+    assert (side.conf.get("spark.sql.shuffle.partitions"), side.conf.get("fs.example.key")) == ("9", "kept")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_executors_need_not_have_the_package(tmp_path):
     task_code = cloudpickle.dumps((subtree.grow_subtree, subtree.Rules, walker.Walker))
     load = "import pickle, sys; sys.modules['tabclass'] = None; pickle.loads(sys.stdin.buffer.read())"

@@ -9,10 +9,24 @@ from tabclass.plans.reporting import publish_results
 from tabclass.storage.folders import Folder
 from tabclass.storage.loaded_table import LoadedTable
 from tabclass.storage.scratch import RollingTable, scratch_folder, shared_folder
-from tabclass.storage.versions import Versions
+from tabclass.storage.versions import Part, Versions
 from tests.helpers import assert_rows, stopped_before_commit
 
 
+def test_one_pass_fills_overlapping_and_empty_tables(spark, tmp_path):
+    with Versions(spark, str(tmp_path)).publish() as version:
+        version.write_divided(
+            spark.range(4).selectExpr("id", "-id AS `a.b`"),
+            low=Part("id < 2", ["id"]),
+            odd=Part("id % 2 = 1", ["a.b", "id"], renamed={"id": "number"}),
+            none=Part("id > 9", ["a.b"]),
+        )
+    stored = Versions(spark, str(tmp_path)).current()
+    assert_rows(stored.read("low"), [(0,), (1,)])
+    assert_rows(stored.read("odd").select("number", "`a.b`"), [(1, -1), (3, -3)])
+    assert (stored.read("none").columns, stored.read("none").count()) == (["a.b"], 0)
+
+
 def test_any_text_survives_both_formats(spark, tmp_path):
     # Made-up classes that CSV readers and writers tend to damage.
     texts = [None, "", " ", " a ", "NA", "null", "\\N", '"', '""', 'a,"b"']
