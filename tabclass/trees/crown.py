@@ -33,7 +33,7 @@ MAX_TREES = 64
 MAX_NODES = 4_096
 MAX_LEVELS = 48
 # Each pass guesses this many later tests, among those that set apart at most this share of a node.
-N_GUESSES = 4
+N_GUESSES = 6
 _GUESS_SHARE = 0.1
 
 _CELL = ["node", "feature_no", "value", "label"]
@@ -180,26 +180,28 @@ class Crown:
     def _count_smaller(
         self, examples: DataFrame, counts: pd.DataFrame, families: Sequence[_Family], max_counts: int
     ) -> pd.DataFrame:
-        """Count the smaller children, and look ahead in the largest one."""
-        parent, _, largest = max(families, key=lambda family: self._nodes[family.larger].n)
-        sides = self._guess(counts, parent) if len(counts) << N_GUESSES <= max_counts else []
+        """Count the smaller children. If there is only one, look ahead in its sibling."""
+        (parent, _, larger), *others = families
+        sides = [] if others or len(counts) << N_GUESSES > max_counts else self._guess(counts, parent)
         bits = (f"IF({side.condition(self._rules.n_numeric)}, {1 << no}, 0)" for no, side in enumerate(sides))
         wanted = {family.smaller: str(family.smaller) for family in families}
-        wanted[largest] = f"nullif({' - '.join(['0', *bits])}, 0)"
+        wanted[larger] = f"nullif({' - '.join(['0', *bits])}, 0)"
         fetched = self._count(examples, wanted, len(counts) << len(sides))
-        self._foresight = _Foresight(largest, sides, fetched[fetched["node"] < 0])
+        self._foresight = _Foresight(larger, sides, fetched[fetched["node"] < 0])
         return fetched[fetched["node"] >= 0]
 
     def _guess(self, counts: pd.DataFrame, parent: int) -> list[_Side]:
-        """The small sides with the best gain in a node, one per feature that it was not split on."""
+        """The small sides with the best gain in a node, one per number or indicator it was not split on."""
         node, gains = self._nodes[parent], {}
         cells, classes, totals = _tabulate(counts[counts["node"] == parent], [parent])
         for feature_no, (at, _, by_class, values) in enumerate(_by_feature(cells, len(classes))):
-            gain, n_left = subtree.gini_gains(at, by_class, totals, feature_no < self._rules.n_numeric)
-            gain[np.minimum(n_left, node.n - n_left) > _GUESS_SHARE * node.n] = 0
-            best = gain.argmax()
-            if gain[best] > 0 and feature_no != node.feature_no:
-                gains[_Side(feature_no, float(values[best]), bool(2 * n_left[best] < node.n))] = gain[best]
+            is_numeric = feature_no < self._rules.n_numeric
+            gain, n_left = subtree.gini_gains(at, by_class, totals, is_numeric)
+            is_taken = (feature_no == node.feature_no) & (is_numeric | (values == node.value))
+            gain[is_taken | (np.minimum(n_left, node.n - n_left) > _GUESS_SHARE * node.n)] = 0
+            for best in np.argsort(-gain, kind="stable")[: 1 if is_numeric else N_GUESSES]:
+                if gain[best] > 0:
+                    gains[_Side(feature_no, float(values[best]), 2 * int(n_left[best]) < node.n)] = gain[best]
         return sorted(gains, key=gains.get, reverse=True)[:N_GUESSES]
 
     def _foreseen(self, families: Sequence[_Family]) -> pd.DataFrame | None:

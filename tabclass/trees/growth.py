@@ -80,7 +80,7 @@ def grow(rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> DataF
     A node is split, even at zero gain, unless it lies ``max_depth`` tests deep or its rows share
     their class or all features. Ties go to the earliest feature, then the lowest value.
     """
-    examples = encode_examples(rows, encoder, "CAST(model_id AS BIGINT) AS model_id")
+    examples = encode_examples(spread(rows), encoder, "CAST(model_id AS BIGINT) AS model_id")
     with scratch_folder(rows.sparkSession) as scratch:
         with closing(_Growth(examples, encoder, limits, scratch)) as growth:
             return checkpoint(_name_nodes(growth.run(), encoder))
@@ -97,8 +97,7 @@ class _Growth:
         if limits.max_bins:
             self.bins = Bins.fit(examples, roles, limits.max_bins)
         size = Observation()
-        observed = spread(self.bins.snap(examples)).observe(size, F.count("*"))
-        self.examples = (scratch / "examples").write(observed)
+        self.examples = (scratch / "examples").write(self.bins.snap(examples).observe(size, F.count("*")))
         [self.n_rows] = size.get.values()
         self.n_classes = encoder.n_classes
         self.rules = subtree.Rules(
