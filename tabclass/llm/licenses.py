@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.functions.sql_text import literal, numbered_items
+from tabclass.functions.sql_text import literal
 from tabclass.llm import corpus
 from tabclass.llm.license_texts import RESERVED, TEMPLATES
 from tabclass.llm.spans import bind
@@ -120,7 +120,7 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None, min_cosi
 
 
 def _likely_passages(templates: Templates, min_cosine: float) -> str:
-    """The sorted terms of those passages of ``text`` that two exact bounds on the cosine do not rule out."""
+    """The passages of ``text``, as sorted terms, that two exact bounds on the cosine do not rule out."""
     has_key = f"exists(terms, term -> term IN ({', '.join(map(literal, templates.key_terms(min_cosine)))}))"
     is_known = f"term IN ({', '.join(map(literal, sorted(templates.idf)))})"
     # The cosine is at most the share of the passage's length that lies in the templates' terms.
@@ -142,37 +142,38 @@ def _likely_passages(templates: Templates, min_cosine: float) -> str:
            || IF(size(paragraphs) > 1, array(flatten(flatten(paragraphs))), array())""",
     )
     likely = f"filter({passages}, terms -> {has_key} AND {mostly_known})"
-    return f"transform({likely}, terms -> sort_array(terms))"
+    return f"array_distinct(transform({likely}, terms -> array_join(sort_array(terms), ' ')))"
 
 
 def _best_matches(scanned: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """``file, best`` for the files that match a template. Matches sort from the best to the worst."""
-    passage = ["file", "passage"]
-    vocabulary = templates.by_term(scanned.sparkSession)
-    counts = (
-        scanned.where("size(passages) > 0")
-        .selectExpr("file", numbered_items("passages", "passage", "terms"))
-        .repartition("file")
-        .selectExpr(*passage, "explode_outer(terms) AS term")
-        .groupBy(*passage, "term")
-        .count()
+    passages = scanned.selectExpr("file", "explode(passages) AS terms").withColumn("passage", F.md5("terms"))
+    # The same header stands in countless files, and is compared only once.
+    closest = checkpoint(_closest_templates(passages.drop("file").distinct(), templates, min_cosine))
+    tier = f"IF(license = '{RESERVED}', 1, 0) AS tier"
+    return (
+        joins.lookup(passages.drop("terms"), closest, ["passage"], "inner")
+        .groupBy("file")
+        .agg(F.expr(f"min(struct({tier}, -n_terms AS brevity, distance, license)) AS best"))
     )
-    weighted = joins.lookup(counts, vocabulary, ["term"]).selectExpr(
-        *passage, "uses", f"(1 + ln(count)) * coalesce(idf, {templates.unknown_idf}D) AS own_weight"
+
+
+def _closest_templates(passages: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
+    """``passage, distance, license, n_terms`` for each distinct passage that is close enough to one."""
+    terms = passages.selectExpr("passage", "explode(split(terms, ' ')) AS term")
+    counts = terms.groupBy("passage", "term").count()
+    weighted = joins.lookup(counts, templates.by_term(passages.sparkSession), ["term"]).selectExpr(
+        "passage", "uses", f"(1 + ln(count)) * coalesce(idf, {templates.unknown_idf}D) AS own_weight"
     )
-    norm = f"sqrt(sum(own_weight * own_weight) OVER (PARTITION BY {', '.join(passage)})) AS norm"
-    match = f"""struct(IF(closest.license = '{RESERVED}', 1, 0) AS tier, -closest.n_terms AS brevity,
-                       closest.distance AS distance, closest.license AS license)"""
     return (
-        weighted.selectExpr("*", norm)
-        .selectExpr(*passage, "own_weight / norm AS share", "inline(uses)")
-        .groupBy(*passage, "template", "license", "n_terms")
+        weighted.selectExpr("*", "sqrt(sum(own_weight * own_weight) OVER (PARTITION BY passage)) AS norm")
+        .selectExpr("passage", "own_weight / norm AS share", "inline(uses)")
+        .groupBy("passage", "template", "license", "n_terms")
         .agg(F.expr("round(sum(share * weight), 9) AS cosine"))
         .where(f"cosine >= {min_cosine}D")
-        .groupBy(*passage)
+        .groupBy("passage")
         .agg(F.expr("min(struct(1 - cosine AS distance, license, n_terms)) AS closest"))
-        .groupBy("file")
-        .agg(F.expr(f"min({match}) AS best"))
+        .select("passage", "closest.*")
     )
 
 
