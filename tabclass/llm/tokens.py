@@ -18,7 +18,7 @@ from tabclass.llm.words import portions
 
 # Each worker remembers the ids of this many words, in about 40 bytes each.
 REMEMBERED_WORDS = 1_200_000
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 _ENCODE_BYTES = 64 << 10
 
 # A tokenizer is run word by word only if that leaves the ids of this text unchanged.
@@ -91,6 +91,8 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         ids = self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+        # Arrow would keep its work arrays' memory, which counts against the executor's.
+        pa.default_memory_pool().release_unused()
         return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
@@ -102,14 +104,21 @@ class _Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = _cut_into_words(texts)
-        # A dictionary lists values in order of appearance, so the known words keep their numbers.
-        n_known = len(self.words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
-        ids = pa.concat_arrays([self.ids, self._encode_whole(numbered.dictionary[n_known:])])
-        self.words, self.ids = _remembered(numbered.dictionary, ids)
-        per_word = ids.take(numbered.indices[n_known:])
+        numbered = pc.dictionary_encode(words)
+        per_word = self._look_up(numbered.dictionary).take(numbered.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        # Searching the few given words for the many known ones needs only a small hash table.
+        places = pc.index_in(self.words, distinct)
+        numbers = np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.filter(numbers < 0)
+        numbers[numbers < 0] = len(self.words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, self._encode_whole(new)])
+        self.words, self.ids = _remembered(pa.concat_arrays([self.words, new]), ids)
+        return ids.take(numbers)
+
 
 def _remembered(words: pa.Array, ids: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
     """The earliest words, which tend to be the common ones. Long ones count for several."""
