@@ -25,6 +25,7 @@ def lookup(
     how: str = "left",
     n_bytes: int | None = None,
     demand: DataFrame | None = None,
+    is_unique: bool = False,
 ) -> DataFrame:
     """Left or inner join of ``rows`` to a ``table`` that has one row, or a few, per key.
 
@@ -33,13 +34,19 @@ def lookup(
 
     ``demand`` has the keys and a ``count`` in proportion to how often each is looked up. Without it
     the rows are counted first. A stream cannot be counted, so then all of its keys are spread.
+
+    ``is_unique`` promises one row per key, so that the table divides evenly. While a task's share is no
+    larger than a broadcast, it is then hashed in memory, which saves sorting and spilling the rows.
     """
     on = list(on)
-    if (size_in_bytes(table) if n_bytes is None else n_bytes) <= BROADCAST_BYTES:
+    if n_bytes is None:
+        n_bytes = size_in_bytes(table)
+    if n_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
     if demand is None and not rows.isStreaming:
         demand = rows.groupBy(*on).count()
-    return _salted_join(rows, table, on, how, demand)
+    is_hashed = is_unique and n_bytes <= BROADCAST_BYTES * shuffle_partitions(rows.sparkSession)
+    return _salted_join(rows, table, on, how, demand, "shuffle_hash" if is_hashed else "merge")
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -64,7 +71,7 @@ def _value_bytes(value: str, data_type: DataType) -> str:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, demand: DataFrame | None
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, demand: DataFrame | None, strategy: str
 ) -> DataFrame:
     """A shuffle join in which each common key gets tasks in proportion to its rows.
 
@@ -88,4 +95,4 @@ def _salted_join(
     salt = f"pmod(spark_partition_id(), IF({has_null}, {partitions}, {salts})) AS _salt"
     salted = rows.selectExpr("* EXCEPT (_salts)", salt)
     copies = table.selectExpr("* EXCEPT (_salts)", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint(strategy), [*on, "_salt"], how).drop("_salt")

@@ -59,6 +59,16 @@ def test_only_a_table_of_measured_size_is_broadcast(spark, monkeypatch):
     assert "SortMergeJoin" in physical_plan(lookup(spark.range(5), table, ["id"]))
 
 
+def test_rows_are_not_sorted_while_a_task_can_hash_its_share_of_unique_keys(spark, monkeypatch):
+    rows, table = spark.range(0, 200, 3), spark.range(100).selectExpr("id", "repeat('x', 1000) AS note")
+    monkeypatch.setattr("tabclass.operators.joins.BROADCAST_BYTES", 50_000)
+    joined = lookup(rows, table, ["id"], is_unique=True)
+    assert "ShuffledHashJoin" in physical_plan(joined) and "Sort" not in physical_plan(joined)
+    assert_rows(joined, rows.join(table, "id", "left"))
+    monkeypatch.setattr("tabclass.operators.joins.BROADCAST_BYTES", 5_000)
+    assert "SortMergeJoin" in physical_plan(lookup(rows, table, ["id"], is_unique=True))
+
+
 def test_a_shuffle_lookup_spreads_hot_and_null_keys(fixed_partitions, as_if_huge):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
     rows = fixed_partitions.range(0, 6_000, numPartitions=32).selectExpr(key)
