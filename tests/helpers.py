@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.storage.folders import Folder
 
@@ -63,3 +64,27 @@ def stopped_before_commit(folder_name: str, after: int = 0) -> Iterator[None]:
     with mock.patch.object(Folder, "write_json", failing):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Once during each Spark job of the block, report the machine that holds all shuffle output as lost."""
+    context = spark.sparkContext._jsc.sc()
+    host = context.env().blockManager().blockManagerId().host()
+    finished, struck = threading.Event(), set()
+
+    def strike() -> None:
+        while not finished.wait(0.03):
+            running = set(spark.sparkContext.statusTracker().getActiveJobsIds())
+            if running and running.isdisjoint(struck):
+                struck.update(running)
+                context.dagScheduler().workerRemoved("worker", host, "lost by the test")
+
+    thread = threading.Thread(target=strike)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+    assert struck, "no job ran long enough to lose anything"
