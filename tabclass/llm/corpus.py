@@ -1,11 +1,9 @@
-"""Reading documents out of any table, and applying verdicts on them to that table."""
+"""Reading documents, and the keys that tell them apart, out of any table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabclass.operators import joins
-
 DOC_ID = "CAST(doc_id AS BIGINT) AS doc_id"
 TEXT = "coalesce(CAST(text AS STRING), '')"
 # Structs compare equal on null fields, so this key also joins documents that have no id.
@@ -27,9 +25,3 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The key ``doc``, and all given columns folded into ``given``."""
     return docs.selectExpr(DOC_KEY, "struct(*) AS given")
-
-
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not in the ``doc`` column of ``unwanted``."""
-    marks = unwanted.selectExpr("doc", "true AS is_unwanted").distinct()
-    return joins.lookup(keyed_rows(docs), marks, ["doc"]).where("is_unwanted IS NULL").select("given.*")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm import corpus
+from tabclass.llm import corpus, verdicts
 from tabclass.llm.positional_index import PositionalIndex, words
 from tabclass.operators import joins
 from tabclass.storage.scratch import checkpoint, scratch_folder
@@ -52,7 +52,7 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """The rows that ``contamination`` finds clean, repeats included."""
-    return corpus.without(docs, _judge(docs, benchmark, rule).where("contaminated"))
+    return verdicts.without(docs, _judge(docs, benchmark, rule).where("contaminated"))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -82,7 +82,7 @@ def _judge(docs: DataFrame | PositionalIndex, benchmark: DataFrame, rule: Rule)
         found = checkpoint(index.search(phrases, rule.slop))
         quoting = checkpoint(_items(found, owners).join(_hit_words(found), "doc", "left"))
         return checkpoint(
-            joins.lookup(index.lengths(), quoting, ["doc"]).selectExpr(
+            joins.lookup(index.lengths(), quoting, ["doc"], is_unique=True).selectExpr(
                 "doc",
                 "n_words",
                 "coalesce(n_hit, 0) AS n_hit",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import literal, numbered_items
-from tabclass.llm import corpus
+from tabclass.llm import corpus, verdicts
 from tabclass.operators import joins
 from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import checkpoint
@@ -83,7 +83,7 @@ class PositionalIndex:
 
         others = slots.where("rarity >= least(3, n_words)")
         others = others.selectExpr("*", "greatest(1, n_words - 2) AS n_wanted")
-        nearby = joins.lookup(self.postings, likely.select("doc").distinct(), ["doc"], "inner")
+        nearby = verdicts.attach(self.postings, checkpoint(likely.select("doc").distinct()), "inner")
         return _intersect(likely, others, nearby, slop, n_bytes)
 
     def _rank_by_rarity(self, phrases: DataFrame) -> DataFrame:

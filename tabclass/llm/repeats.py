@@ -18,9 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm import corpus, spans
+from tabclass.llm import corpus, spans, verdicts
 from tabclass.llm.words import Words, hash_runs, mix, portions, scan
-from tabclass.operators import joins
 from tabclass.operators.ordering import top_per_group
 from tabclass.storage.scratch import checkpoint
 
@@ -63,7 +62,7 @@ def remove_repeats(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | No
     Rows that repeat both id and text are one document and all get its result. A null text stays null.
     """
     rows = docs.selectExpr(corpus.DOC_KEY, "CAST(text AS STRING) AS text")
-    return joins.lookup(rows, repeated_spans(docs, units, rank), ["doc"]).selectExpr(
+    return verdicts.attach(rows, repeated_spans(docs, units, rank)).selectExpr(
         "doc.doc_id",
         f"{spans.replaced('text', 'removed', "''")} AS text",
         "coalesce(n_removed_words, 0) AS n_removed_words",

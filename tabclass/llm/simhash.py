@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm import corpus
+from tabclass.llm import corpus, verdicts
 from tabclass.llm.components import connected_components
 from tabclass.llm.spans import bind
 from tabclass.operators import joins
@@ -57,11 +57,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     groups = _groups(docs, shingle_words, max_distance)
     counted = groups.groupBy("doc", F.expr("doc = leader AS leads")).count()
     surplus = checkpoint(counted.where("NOT leads OR count > 1"))
-    kept = corpus.without(docs, surplus)
+    kept = verdicts.without(docs, surplus)
     repeated_leaders = surplus.where("leads")
     if repeated_leaders.isEmpty():
         return kept
-    copies = joins.lookup(corpus.keyed_rows(docs), repeated_leaders, ["doc"], "inner")
+    copies = verdicts.attach(corpus.keyed_rows(docs), repeated_leaders, "inner")
     return kept.union(copies.dropDuplicates(["doc"]).select("given.*"))
 
 
