@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Every level of a fit runs the same generated classes, more of them than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader for each session, every fit and stream would compile those classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 # Spark cuts files into one split per core, but by default into none smaller than this.
