@@ -38,16 +38,20 @@ def current_outcomes(outcomes: DataFrame, label: str) -> DataFrame:
     return latest_per_key(narrow, PROSPECT, OUTCOME_VERSION)
 
 
-def label_requests(requests: DataFrame, outcomes: DataFrame, roles: Roles) -> DataFrame:
+def label_requests(
+    requests: DataFrame, outcomes: DataFrame, roles: Roles, demand: DataFrame | None = None
+) -> DataFrame:
     """Each prospect's current outcome, with the features of the last request sent by then.
 
-    Outcomes are cut to one per prospect before the join, so it never multiplies rows.
+    Outcomes are cut to one per prospect before the join, so it never multiplies rows. ``demand`` has the
+    ``count`` of each prospect's requests, if it is known; a large join then need not count them again.
     """
     require_columns(requests.columns, [*PROSPECT, *REQUEST_VERSION, *roles.features])
     features = quoted(name for name in requests.columns if name in roles.features)
     candidates = requests.selectExpr(*PROSPECT, *REQUEST_VERSION, *features)
     current = checkpoint(current_outcomes(outcomes, roles.label))
-    in_time = lookup(candidates, current, PROSPECT, "inner").where("sent_at <= decided_at")
+    paired = lookup(candidates, current, PROSPECT, "inner", demand=demand, is_unique=True)
+    in_time = paired.where("sent_at <= decided_at")
     return latest_per_key(in_time, PROSPECT, REQUEST_VERSION).selectExpr(
         *PROSPECT, "request_id", "outcome_id", "decided_at", *features, quote(roles.label)
     )

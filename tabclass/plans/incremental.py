@@ -55,16 +55,18 @@ def merge_outcomes(
     spark = requests.sparkSession
     table = LoadedTable(spark, f"{output}/labelled", pairing.PROSPECT, pairing.OUTCOME_VERSION)
     quarantine = LoadedTable(spark, f"{output}/quarantine", ["outcome_id"], ["arrived_at"])
-    first_sent = checkpoint(requests.groupBy("prospect_id").agg(F.expr("min(sent_at) AS first_sent_at")))
+    summary = F.expr("min(sent_at) AS first_sent_at"), F.expr("count(*) AS count")
+    prospects = checkpoint(requests.groupBy("prospect_id").agg(*summary))
+    first_sent = prospects.drop("count")
     first_sent_bytes = size_in_bytes(first_sent)
     reason = f"""CASE WHEN NOT {pairing.is_usable_outcome(outcomes, roles.label)} THEN 'incomplete'
                       WHEN (first_sent_at <= decided_at) IS NOT TRUE THEN 'no_request' END AS reason"""
 
     for load in pending_loads(outcomes, output, n_loads):
-        checked = lookup(load, first_sent, pairing.PROSPECT, n_bytes=first_sent_bytes)
+        checked = lookup(load, first_sent, pairing.PROSPECT, n_bytes=first_sent_bytes, is_unique=True)
         refused = checked.selectExpr("* EXCEPT (first_sent_at)", reason).where("reason IS NOT NULL")
         quarantine.add(refused)
-        table.add(pairing.label_requests(requests, load, roles))
+        table.add(pairing.label_requests(requests, load, roles, demand=prospects))
     return table
 
 
