@@ -8,8 +8,8 @@ so a very common line weighs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 
 from tabclass.llm import corpus, spans, verdicts
 from tabclass.llm.words import Words, hash_runs, mix, portions, scan
+from tabclass.operators import joins
 from tabclass.operators.ordering import top_per_group
 from tabclass.storage.scratch import checkpoint
 
 # Where a unit lies in its text, in code points and in words.
 _PLACE = ("start", "end", "first_word", "end_word")
+# Only lines of up to this many words may be taken to coincide by chance.
+_FEW_WORDS = 3
+
+# Sets of units: the number of each unit's text, and the units' columns.
+_Found = Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -35,9 +41,12 @@ class Units:
     often has a whole article on one line, with a copied passage in its middle. A unit of more than
     ``max_words`` is therefore divided, at points that depend only on the words around them.
 
-    Adjacent repeated units are removed if together they have ``min_words``, so that everyday phrases
-    stay. Any shared passage of ``min_words + 2 * max_words`` is then certain to be caught, though a
-    few words may remain at its ends. ``Units(max_words=None, min_words=1)`` removes each repeated line.
+    Each later occurrence of a whole line or paragraph is removed, however short. Only an everyday
+    phrase is spared: one of up to three words that opens longer lines more often than it stands alone.
+
+    Adjacent repeated fragments and everyday phrases are removed if they lie in a run of ``min_words``.
+    Any shared passage of ``min_words + 2 * max_words`` is then certain to be caught, though a few
+    words may remain at its ends. ``Units(max_words=None, min_words=1)`` removes each repeated line.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -73,25 +82,49 @@ def remove_repeats(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | No
 def repeated_spans(docs: DataFrame, units: Units = DEFAULT_UNITS, rank: str | None = None) -> DataFrame:
     """``doc, n_removed_words, removed`` for the documents that lose something."""
     earliest_first = [*(["rank NULLS LAST"] if rank else []), "doc_id NULLS LAST", "version", "start"]
-    kept = top_per_group(_hash_units(docs, units, rank), ["digest"], earliest_first, 1, "place")
-    # Units cover a text without gaps, so whatever lies between two kept ones is repeated.
-    in_order = "OVER (PARTITION BY version, doc_id ORDER BY start)"
+    hashed = _hash_units(docs, units, _wholes_and_fragments, rank)
+    kept = top_per_group(hashed, ["digest", "is_whole"], earliest_first, 1, "place")
+    if units.min_words > 1:
+        kept = kept.unionByName(_everyday_phrases(docs, units), allowMissingColumns=True)
+    # Wholes cover a text without gaps, as do fragments, so whatever lies between two kept ones is repeated.
+    in_order = "OVER (PARTITION BY version, doc_id, is_whole ORDER BY start)"
+    n_words = f"aggregate({spans.merged('words')}, 0L, (total, run) -> total + run.end - run.start)"
     return checkpoint(
         kept.selectExpr(
             "doc_id",
             "version",
+            "is_whole",
             f"struct(lag(end, 1, 0) {in_order} AS start, start AS end) AS gap",
-            f"first_word - lag(end_word, 1, 0) {in_order} AS n_words",
+            f"struct(lag(end_word, 1, 0) {in_order} AS start, first_word AS end) AS words",
         )
-        .where(f"n_words >= {max(1, units.min_words)}")
+        .where(f"words.end - words.start >= IF(is_whole, 1, {max(1, units.min_words)})")
         .groupBy("version", "doc_id")
-        .agg(F.expr("sum(n_words) AS n_removed_words"), F.expr("sort_array(collect_list(gap)) AS removed"))
-        .selectExpr("struct(doc_id, version) AS doc", "n_removed_words", "removed")
+        .agg(F.expr("collect_list(gap) AS gaps"), F.expr("collect_list(words) AS words"))
+        .selectExpr(
+            "struct(doc_id, version) AS doc",
+            f"{n_words} AS n_removed_words",
+            f"{spans.merged('gaps')} AS removed",
+        )
+    )
+
+
+def _everyday_phrases(docs: DataFrame, units: Units) -> DataFrame:
+    """The repeated wholes whose few words more often open a longer one, and so coincide by chance."""
+    openings = _hash_units(docs, units, _openings)
+    everyday = (
+        openings.dropDuplicates(["version", "doc_id", "start", "digest"])
+        .groupBy("digest")
+        .agg(F.expr("count_if(is_whole) AS n_alone"), F.expr("count_if(NOT is_whole) AS n_continued"))
+        .where("n_alone > 1 AND n_continued > n_alone")
+        .select("digest")
     )
+    return joins.lookup(openings.where("is_whole"), checkpoint(everyday), ["digest"], "inner")
 
 
-def _hash_units(docs: DataFrame, units: Units, rank: str | None) -> DataFrame:
-    """For every unit: the fields of its document's key, any ``rank``, its ``digest`` and its ``_PLACE``."""
+def _hash_units(
+    docs: DataFrame, units: Units, cut: Callable[[Words, Units], _Found], rank: str | None = None
+) -> DataFrame:
+    """For every unit that ``cut`` finds: its document's key, any ``rank``, ``digest, _PLACE, is_whole``."""
     ranks = [f"{rank} AS rank"] if rank else []
     keyed = docs.selectExpr(corpus.DOC_KEY, *ranks, f"{corpus.TEXT} AS text")
     rows = keyed.selectExpr("doc.*", "* EXCEPT (doc)")
@@ -100,16 +133,39 @@ def _hash_units(docs: DataFrame, units: Units, rank: str | None) -> DataFrame:
         for batch in batches:
             owners = batch.drop_columns("text")
             for texts in portions(batch["text"]):
-                numbers, found = _cut_into_units(scan(texts.to_pylist()), units)
-                yield pa.record_batch(dict(zip(owners.schema.names, owners.take(numbers).columns)) | found)
+                for numbers, found in cut(scan(texts.to_pylist()), units):
+                    keys = dict(zip(owners.schema.names, owners.take(numbers).columns))
+                    yield pa.record_batch(keys | found)
                 owners = owners[len(texts) :]
 
-    shape = rows.selectExpr("* EXCEPT (text)", "0L AS digest", *(f"0 AS {name}" for name in _PLACE))
+    place = (f"0 AS {name}" for name in _PLACE)
+    shape = rows.selectExpr("* EXCEPT (text)", "0L AS digest", *place, "true AS is_whole")
     # The empty unit that closes a text gets a digest of its own, so that it is always kept.
     digest = F.expr("IF(start = end, xxhash64(doc_id, version), digest)")
     return rows.mapInArrow(hash_batches, shape.schema.toNullable()).withColumn("digest", digest)
 
 
+def _wholes_and_fragments(words: Words, units: Units) -> _Found:
+    """The texts cut into fragments, and again into wholes unless every repeated fragment goes anyway."""
+    owners, found = _cut_into_units(words, units)
+    yield owners, found | {"is_whole": np.zeros(len(owners), bool)}
+    if units.min_words > 1:
+        owners, found = _cut_into_units(words, replace(units, max_words=None))
+        yield owners, found | {"is_whole": np.ones(len(owners), bool)}
+
+
+def _openings(words: Words, units: Units) -> _Found:
+    """Each line or paragraph under the digest of its first word, of its first two, up to ``_FEW_WORDS``."""
+    owners, wholes = _cut_into_units(words, replace(units, max_words=None))
+    firsts, lengths = words.bounds[owners] + wholes["first_word"], wholes["end_word"] - wholes["first_word"]
+    for n_words in range(1, _FEW_WORDS + 1):
+        chosen = lengths >= n_words
+        hashes = words.hashes[firsts[chosen, None] + np.arange(n_words)].ravel()
+        digests = hash_runs(hashes, np.arange(0, len(hashes), n_words)).view(np.int64)
+        found = {name: column[chosen] for name, column in wholes.items()}
+        yield owners[chosen], found | {"digest": digests, "is_whole": lengths[chosen] == n_words}
+
+
 def _cut_into_units(words: Words, units: Units) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The number of each unit's text, and the units' columns. Each text is closed by an empty unit."""
     line_starts = np.append(0, np.flatnonzero(words.points == ord("\n")) + 1)

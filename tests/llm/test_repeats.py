@@ -2,11 +2,14 @@
 
 import random
 import re
+from collections import Counter
+from itertools import groupby, pairwise
 
 import pytest
 
 from tabclass.llm import queries, repeats
 from tabclass.llm.repeats import Units, remove_repeats
+from tabclass.llm.words import mix, scan
 from tests.helpers import assert_rows, physical_plan
 from tests.llm.samples import ODD_ROWS, odd_table, prose, table
 
@@ -24,6 +27,64 @@ def without_seen_lines(docs):
         yield doc_id, "".join(kept)
 
 
+def words_of(text):
+    return tuple(re.findall(r"[^\W_]+", text.lower()))
+
+
+def fragments_of(words):
+    hashes = scan([" ".join(words)]).hashes
+    gaps = mix(hashes[:-1] + 3 * hashes[1:]).tolist()
+    cuts = {1 + min(range(at, at + 15), key=gaps.__getitem__) for at in range(len(words) - 15)}
+    return [words[start:end] for start, end in pairwise([0, *sorted(cuts), len(words)])]
+
+
+def without_repeats(docs):
+    """Each document's id, remaining words and number of removed words under the default units."""
+    lines = {doc_id: list(filter(None, map(words_of, text.split("\n")))) for doc_id, text in sorted(docs)}
+    alone = Counter(line for own in lines.values() for line in own)
+    continued = Counter(line[:n] for line in alone.elements() for n in (1, 2, 3) if n < len(line))
+    seen_lines, seen_fragments = set(), set()
+    for doc_id, own in lines.items():
+        marks, kept = [], []
+        for line in own:
+            goes = line in seen_lines and alone[line] >= continued[line]
+            seen_lines.add(line)
+            for fragment in fragments_of(line):
+                marks += [(fragment in seen_fragments, goes, word) for word in fragment]
+                seen_fragments.add(fragment)
+        for is_repeated, [*run] in groupby(marks, lambda mark: mark[0]):
+            if not is_repeated or len(run) < 20:
+                kept += [word for _, goes, word in run if not goes]
+        yield doc_id, " ".join(kept), len(marks) - len(kept)
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_the_default_units_agree_with_brute_force(spark, sample_dir, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    docs = queries.documents(spark, sample_dir).select("doc_id", "text").collect()
+    rows = queries.documents_without_repeats(spark, sample_dir).collect()
+    found = [(row.doc_id, " ".join(words_of(row.text)), row.n_removed_words) for row in rows]
+    assert_rows(found, without_repeats(docs))
+
+
+@pytest.mark.parametrize(("kind", "end"), [("line", "\n"), ("paragraph", "\n\n")])
+def test_boilerplate_of_any_length_goes_from_between_original_lines(spark, kind, end):
+    footers = [" ".join(f"w{n}x{at}" for at in range(n)) for n in range(1, 26)]
+    parts = [(prose(no, 12), footer, prose(100 + no, 12)) for no, footer in enumerate(footers * 3)]
+    result = remove_repeats(table(spark, enumerate(map(end.join, parts))), Units(kind))
+    earliest = [(end.join(own), 0) for own in parts[:25]]
+    later = [(before + end + after, len(footer.split())) for before, footer, after in parts[25:]]
+    assert_rows(result.select("text", "n_removed_words"), earliest + later)
+
+
+def test_an_everyday_phrase_goes_only_as_part_of_a_copied_passage(spark):
+    lines = [f"Then {prose(no, 12)}" for no in range(4)]
+    first, second = f"{lines[0]}\nThen\n{lines[1]}\nShare", f"{lines[2]}\nThen\n{lines[3]}\nShare"
+    result = remove_repeats(table(spark, enumerate([first, second, first])))
+    assert_rows(result.select("doc_id", "text"), [(0, first), (1, second.removesuffix("Share")), (2, "")])
+
+
 @pytest.mark.parametrize("is_huge", [False, True])
 def test_whole_lines_go_as_in_one_pass_through_the_corpus(spark, sample_dir, request, is_huge):
     if is_huge:
