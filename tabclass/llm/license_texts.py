@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # Granting nothing is the default, so this also appears beside licences that do grant something.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -53,6 +55,9 @@ _GRANTS = {
         used to endorse or promote products derived from this software without specific prior written
         permission.""",
     ),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International Public License",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International Public License",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International Public License",),
     "GPL-2.0": (_GNU_HEADER.format("General", 2), "GNU General Public License Version 2, June 1991"),
     "GPL-3.0": (_GNU_HEADER.format("General", 3), "GNU General Public License Version 3, 29 June 2007"),
     "ISC": (
@@ -79,9 +84,20 @@ _GRANTS = {
     RESERVED: ("All rights reserved.",),
 }
 
+# Each licence from its first word to its last, in a file named by its SPDX identifier.
+WHOLE_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files("tabclass.llm") / "whole_licenses").iterdir()
+    if file.name.endswith(".txt")
+}
+
+# Licences without a whole text here, and the one they share most words with. Their titles tell them apart.
+LOOK_ALIKES = {"AGPL-3.0": "GPL-3.0", "CC-BY-4.0": "CC-BY-SA-4.0", "CC-BY-NC-4.0": "CC-BY-SA-4.0"}
+
 # Pairs of a licence and one of its wordings.
 TEMPLATES = (
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
+    *sorted(WHOLE_TEXTS.items()),
     *((spdx, text) for spdx, texts in _GRANTS.items() for text in texts),
 )

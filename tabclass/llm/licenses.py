@@ -14,15 +14,16 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import literal
 from tabclass.llm import corpus
-from tabclass.llm.license_texts import RESERVED, TEMPLATES
+from tabclass.llm.license_texts import LOOK_ALIKES, RESERVED, TEMPLATES
 from tabclass.llm.spans import bind
 from tabclass.operators import joins
-from tabclass.sources.tables import literal_table
+from tabclass.session import shuffle_partitions
 from tabclass.storage.scratch import checkpoint
 
 # A licence file whose wording matches no template. It still hides the licences further up.
@@ -37,19 +38,29 @@ _PARAGRAPH_END = r"\n[ \t\r#*/;%-]*\n"
 _SENTENCE_END = r"\n|[.!?] "
 # The most that the squared weight of a term's count n, (1 + ln n) ** 2, comes to for each occurrence.
 _MOST_PER_OCCURRENCE = 4 / math.e
+# A whole licence amid other text is found by this many of its first terms.
+_OPENING_TERMS = 8
 
 
 class Templates:
-    """Pairs of a licence and a wording, as TF-IDF vectors of length one."""
+    """Pairs of a licence and a wording, as TF-IDF vectors of length one.
+
+    A wording of several paragraphs is taken to be a whole licence.
+    """
 
     def __init__(self, wordings: Sequence[tuple[str, str]] = TEMPLATES):
-        counts = [Counter(re.findall(_TERM, text.lower())) for _, text in wordings]
+        self.terms = [re.findall(_TERM, text.lower()) for _, text in wordings]
+        self.is_whole = [bool(re.search(_PARAGRAPH_END, text)) for _, text in wordings]
+        counts = list(map(Counter, self.terms))
         if not counts or not all(counts):
             raise ValueError("there must be templates, and each must have words")
-        frequencies = Counter(term for terms in counts for term in terms)
+        # Counting whole licences would cheapen a notice's other words until its name alone matched it.
+        short = [terms for terms, is_whole in zip(counts, self.is_whole) if not is_whole] or counts
+        frequencies = Counter(term for terms in short for term in terms)
         self.licenses = [name for name, _ in wordings]
-        self.unknown_idf = 1 + math.log(1 + len(counts))
-        self.idf = {term: self.unknown_idf - math.log(1 + n) for term, n in frequencies.items()}
+        self.unknown_idf = 1 + math.log(1 + len(short))
+        known = sorted(set().union(*counts))
+        self.idf = {term: self.unknown_idf - math.log(1 + frequencies[term]) for term in known}
         weights = [{term: (1 + math.log(n)) * self.idf[term] for term, n in own.items()} for own in counts]
         self.vectors = [{term: w / math.hypot(*own.values()) for term, w in own.items()} for own in weights]
 
@@ -63,23 +74,24 @@ class Templates:
         return sorted(keys)
 
     def by_term(self, spark: SparkSession) -> DataFrame:
-        """``term, idf``, and as ``uses`` the templates that have the term, with its weight there."""
+        """``term, idf, template, license, n_terms, is_whole, weight`` for each term of each template."""
         rows = [
-            (term, self.idf[term], number, name, len(vector), weight)
+            (term, self.idf[term], number, name, len(vector), self.is_whole[number], weight)
             for number, (name, vector) in enumerate(zip(self.licenses, self.vectors))
             for term, weight in vector.items()
         ]
-        table = literal_table(spark, rows, ["term", "idf", "template", "license", "n_terms", "weight"])
-        uses = F.expr("collect_list(struct(template, license, n_terms, weight)) AS uses")
-        return table.coalesce(1).groupBy("term", "idf").agg(uses)
+        names = ["term", "idf", "template", "license", "n_terms", "is_whole", "weight"]
+        return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))))
 
 
 def scan_licenses(files: DataFrame, templates: Templates | None = None, min_cosine: float = 0.8) -> DataFrame:
     """``doc_id, path, license, cosine, origin, origin_path`` for every row of ``doc_id, path, text``.
 
     A header may stand anywhere: each sentence of a line is tried, each paragraph, and the whole text.
-    Of several matches the one with the longest template wins, then the closest, then the first by
-    name. A bare reservation of rights counts only if nothing else matches.
+    Where the opening words of a whole licence stand, so is a passage of that licence's length.
+    The first whole licence found that way wins, since those of bundled works follow a project's own.
+    Otherwise the match with the longest template wins, then the closest, then the first by name.
+    A bare reservation of rights counts only if nothing else matches.
 
     ``origin`` is ``own`` or ``inherited``, and ``origin_path`` the file that has the wording. All four
     result columns are null if neither applies. Paths are divided at slashes; empty parts are ignored.
@@ -120,59 +132,93 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None, min_cosi
 
 
 def _likely_passages(templates: Templates, min_cosine: float) -> str:
-    """The passages of ``text``, as sorted terms, that two exact bounds on the cosine do not rule out."""
-    has_key = f"exists(terms, term -> term IN ({', '.join(map(literal, templates.key_terms(min_cosine)))}))"
+    """The passages of ``text``, as sorted terms, that two exact bounds on the cosine do not rule out.
+
+    An excerpt is followed by a colon and the number of its first term.
+    """
+    is_key = f"term IN ({', '.join(map(literal, templates.key_terms(min_cosine)))})"
     is_known = f"term IN ({', '.join(map(literal, sorted(templates.idf)))})"
     # The cosine is at most the share of the passage's length that lies in the templates' terms.
     known_weight = _MOST_PER_OCCURRENCE * max(templates.idf.values()) ** 2 * (1 - min_cosine**2)
     unknown_weight = (templates.unknown_idf * min_cosine) ** 2
     mostly_known = bind(
         "unknown",
-        f"filter(terms, term -> NOT {is_known})",
-        f"""{known_weight}D * (size(terms) - size(unknown))
+        f"filter(passage.terms, term -> NOT {is_known})",
+        f"""{known_weight}D * (size(passage.terms) - size(unknown))
             >= {unknown_weight}D * size(array_distinct(unknown))""",
     )
     paragraphs = f"""transform(split(text, {literal(_PARAGRAPH_END)}), paragraph ->
                          transform(split(paragraph, {literal(_SENTENCE_END)}), sentence ->
                              regexp_extract_all(sentence, {literal(_TERM)}, 0)))"""
-    passages = bind(
-        "paragraphs",
-        paragraphs,
-        """flatten(paragraphs) || transform(paragraphs, sentences -> flatten(sentences))
-           || IF(size(paragraphs) > 1, array(flatten(flatten(paragraphs))), array())""",
-    )
-    likely = f"filter({passages}, terms -> {has_key} AND {mostly_known})"
-    return f"array_distinct(transform({likely}, terms -> array_join(sort_array(terms), ' ')))"
+    by_layout = """transform(flatten(paragraphs) || transform(paragraphs, sentences -> flatten(sentences))
+                             || IF(size(paragraphs) > 1, array(terms), array()),
+                             own -> struct(own AS terms, CAST(NULL AS INT) AS start))"""
+    tried = f"IF(exists(terms, term -> {is_key}), {by_layout} || {_excerpts(templates)}, array())"
+    passages = bind("paragraphs", paragraphs, bind("terms", "flatten(flatten(paragraphs))", tried))
+    likely = f"filter({passages}, passage -> exists(passage.terms, term -> {is_key}) AND {mostly_known})"
+    # Spark finds the distinct items of an array in linear time for strings, but not for structs.
+    as_text = "concat_ws(':', array_join(sort_array(passage.terms), ' '), passage.start)"
+    return f"array_distinct(transform({likely}, passage -> {as_text}))"
+
+
+def _excerpts(templates: Templates) -> str:
+    """The stretches of ``terms`` that open like a whole licence and are as long, whatever their layout."""
+    wholes = [terms for terms, is_whole in zip(templates.terms, templates.is_whole) if is_whole]
+    if not wholes:
+        return "array()"
+    first_terms = ", ".join(literal(terms[0]) for terms in wholes)
+    starts = f"array_compact(transform(terms, (term, no) -> IF(term IN ({first_terms}), no + 1, NULL)))"
+    excerpts = []
+    for terms in wholes:
+        opening = terms[:_OPENING_TERMS]
+        opens = f"slice(terms, start, {len(opening)}) = array({', '.join(map(literal, opening))})"
+        excerpt = f"struct(slice(terms, start, {len(terms)}) AS terms, start AS start)"
+        excerpts.append(f"transform(filter(starts, start -> {opens}), start -> {excerpt})")
+    return bind("starts", starts, " || ".join(excerpts))
 
 
 def _best_matches(scanned: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """``file, best`` for the files that match a template. Matches sort from the best to the worst."""
-    passages = scanned.selectExpr("file", "explode(passages) AS terms").withColumn("passage", F.md5("terms"))
+    passages = (
+        scanned.selectExpr("file", "explode(transform(passages, passage -> split(passage, ':'))) AS parts")
+        .selectExpr("file", "parts[0] AS terms", "int(get(parts, 1)) AS start")
+        .withColumn("passage", F.md5("terms"))
+    )
     # The same header stands in countless files, and is compared only once.
-    closest = checkpoint(_closest_templates(passages.drop("file").distinct(), templates, min_cosine))
+    distinct = passages.select("passage", "terms").distinct()
+    closest = checkpoint(_closest_templates(distinct, templates, min_cosine))
     tier = f"IF(license = '{RESERVED}', 1, 0) AS tier"
+    match = f"struct({tier}, -n_terms AS brevity, distance, license)"
+    place = "coalesce(IF(is_whole, start, NULL), double('inf'))"
+    best = F.expr(f"min_by({match}, struct({place}, {match})) AS best")
+    pairs = ", ".join(literal(" ".join(pair)) for pair in LOOK_ALIKES.items())
     return (
         joins.lookup(passages.drop("terms"), closest, ["passage"], "inner")
         .groupBy("file")
-        .agg(F.expr(f"min(struct({tier}, -n_terms AS brevity, distance, license)) AS best"))
+        .agg(best, F.expr(f"min({match}) FILTER (WHERE NOT is_whole) AS notice"))
+        .selectExpr("file", f"IF(notice.license || ' ' || best.license IN ({pairs}), notice, best) AS best")
     )
 
 
 def _closest_templates(passages: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
-    """``passage, distance, license, n_terms`` for each distinct passage that is close enough to one."""
-    terms = passages.selectExpr("passage", "explode(split(terms, ' ')) AS term")
+    """``passage, distance, license, n_terms, is_whole`` for each distinct passage close enough to one."""
+    uses = templates.by_term(passages.sparkSession)
+    # Dealt out by passage once, the many terms of a whole licence need no shuffle of their own.
+    dealt = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
+    terms = dealt.selectExpr("passage", "explode(split(terms, ' ')) AS term")
     counts = terms.groupBy("passage", "term").count()
-    weighted = joins.lookup(counts, templates.by_term(passages.sparkSession), ["term"]).selectExpr(
-        "passage", "uses", f"(1 + ln(count)) * coalesce(idf, {templates.unknown_idf}D) AS own_weight"
+    weighted = joins.lookup(counts, uses.select("term", "idf").coalesce(1).distinct(), ["term"]).selectExpr(
+        "passage", "term", f"(1 + ln(count)) * coalesce(idf, {templates.unknown_idf}D) AS own_weight"
     )
+    norm = "sqrt(sum(own_weight * own_weight) OVER (PARTITION BY passage))"
+    shares = weighted.selectExpr("passage", "term", f"own_weight / {norm} AS share")
     return (
-        weighted.selectExpr("*", "sqrt(sum(own_weight * own_weight) OVER (PARTITION BY passage)) AS norm")
-        .selectExpr("passage", "own_weight / norm AS share", "inline(uses)")
-        .groupBy("passage", "template", "license", "n_terms")
+        joins.lookup(shares, uses, ["term"], "inner")
+        .groupBy("passage", "template", "license", "n_terms", "is_whole")
         .agg(F.expr("round(sum(share * weight), 9) AS cosine"))
         .where(f"cosine >= {min_cosine}D")
         .groupBy("passage")
-        .agg(F.expr("min(struct(1 - cosine AS distance, license, n_terms)) AS closest"))
+        .agg(F.expr("min(struct(1 - cosine AS distance, license, n_terms, is_whole)) AS closest"))
         .select("passage", "closest.*")
     )
 

@@ -15,6 +15,35 @@ from tests.llm.samples import LONG_TEXT, ODD_ROWS, odd_table, prose
 
 GRANTS = {name: text for name, text in TEMPLATES if len(text) > 150}
 
+BSD_3_FILE = """Copyright (c) 2020, Jo Doe
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:
+
+ * Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+ * Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+ * Neither the name of Example Works nor the names of its contributors
+   may be used to endorse or promote products derived from this software without
+   specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON
+ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 
 def files(spark, rows):
     numbered = [(no, *row) for no, row in enumerate(rows)]
@@ -39,12 +68,41 @@ def test_headers_as_they_are_really_written(spark):
         f"{prose(1)}. LICENSED UNDER THE MIT LICENSE! {prose(2)}": "MIT",
         f"{LONG_TEXT}\nAll rights reserved": RESERVED,
         "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        "Wer kommt?\nMit.": None,
         "She lost her license under the bridge.": None,
         "MIT released version 3 of the work to the general public.": None,
     }
     assert [row.license for row in licenses_of(spark, expected)] == list(expected.values())
 
 
+def test_separate_clauses_and_a_disclaimer_are_compared_as_a_whole(spark):
+    two_clauses = "\n\n".join(part for part in BSD_3_FILE.split("\n\n") if "Neither" not in part)
+    tree = []
+    for name, text in {"BSD-3-Clause": BSD_3_FILE, "BSD-2-Clause": two_clauses}.items():
+        header = textwrap.indent(text, "# ", lambda line: True)
+        tree += [(f"{name}/LICENSE", text, name), (f"{name}/src/main.py", "pass", name)]
+        tree += [(f"{name}.py", f"{header}\n{prose(1, 2000)}", name)]
+    found = scan_licenses(files(spark, [row[:2] for row in tree])).select("path", "license")
+    assert_rows(found, [(path, name) for path, _, name in tree])
+
+
+def test_the_first_whole_licence_wins_over_longer_bundled_ones(spark):
+    apache = max((text for name, text in TEMPLATES if name == "Apache-2.0"), key=len)
+    texts = [f"{BSD_3_FILE}\nBundled works:\n\n{apache}", f"{apache}\nBundled works:\n\n{BSD_3_FILE}"]
+    assert [row.license for row in licenses_of(spark, texts)] == ["BSD-3-Clause", "Apache-2.0"]
+
+
+def test_licences_with_nearly_the_same_text_are_told_apart_by_title(spark):
+    whole = {name: text for name, text in TEMPLATES if len(text) > 10_000}
+    # Made up for the test: one licence's text under the title of its relative.
+    expected = {
+        re.sub("(?i)GNU General", "GNU Affero General", whole["GPL-3.0"]): "AGPL-3.0",
+        whole["CC-BY-SA-4.0"].replace("-ShareAlike", "-NonCommercial"): "CC-BY-NC-4.0",
+        whole["CC-BY-SA-4.0"].replace("-ShareAlike", ""): "CC-BY-4.0",
+    }
+    assert [row.license for row in licenses_of(spark, expected)] == list(expected.values())
+
+
 @pytest.mark.parametrize("min_cosine", [0.4, 0.8])
 def test_pruning_loses_no_match(spark, min_cosine):
     wordings = [("A", "free to use and to copy"), ("B", "copy only with leave"), ("C", "use with care")]
