@@ -38,14 +38,16 @@ class SecretScanner:
         """A scanner that takes the words of ``docs`` as ordinary. See ``markov.labelled_samples``."""
         return cls(RandomnessModel.fit(labelled_samples(docs)))
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, whole_assignments: bool = False) -> DataFrame:
         """``doc_id, spans`` for every row: the ``kind, start, end`` of its secrets, by start and kind.
 
         ``assign`` is the value, of six or more characters, given to a password, secret, token or API key.
         ``access`` is an access key id, and ``hex`` has 24 or more lower-case hexadecimal digits. Spans of
         different kinds may overlap, but ``random`` repeats none. A null or empty text has no spans.
+
+        With ``whole_assignments``, an ``assign`` span starts at the name to which the value is given.
         """
-        return corpus.texts(docs).selectExpr("doc_id", f"{self._spans('text')} AS spans")
+        return corpus.texts(docs).selectExpr("doc_id", f"{self._spans('text', whole_assignments)} AS spans")
 
     def redact(self, docs: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
         """Every row, with one placeholder for each stretch of secrets. A null text stays null."""
@@ -53,7 +55,7 @@ class SecretScanner:
         rewritten = f"IF(given IS NULL, NULL, {spans.replaced('given', stretches, literal(placeholder))})"
         return docs.withColumn("text", F.expr(spans.bind("given", "CAST(text AS STRING)", rewritten)))
 
-    def _spans(self, text: str) -> str:
+    def _spans(self, text: str, whole_assignments: bool = False) -> str:
         # Too short a value still uses up its match, so lengths are checked afterwards.
         start = f"found.end - length(regexp_extract(found.value, {literal(_ASSIGNMENT)}, 2))"
         assigned = _numbered(spans.matches(text, _ASSIGNMENT), "assign", start)
@@ -70,11 +72,16 @@ class SecretScanner:
         earlier = f"slice(listed, greatest(0, no - {n_patterns}) + 1, least(no, {n_patterns}))"
         is_new = f"""span.kind < {n_patterns}
                      OR NOT exists({earlier}, other -> other.start = span.start AND other.end = span.end)"""
-        named = f"""transform(filter(listed, (span, no) -> {is_new}), span ->
+        kept = f"filter(listed, (span, no) -> {is_new})"
+        if whole_assignments:
+            widened = "(span.match_start AS start, span.kind AS kind, span.end AS end)"
+            kept = f"sort_array(transform({kept}, span -> {widened}))"
+        named = f"""transform({kept}, span ->
                         ({text_array(KINDS)}[span.kind] AS kind, span.start AS start, span.end AS end))"""
         return spans.bind("listed", f"sort_array({by_pattern} || {by_model})", named)
 
 
 def _numbered(found: str, kind: str, start: str = "found.start") -> str:
-    """Matches as ``start, kind, end``, which sort in the order in which spans are listed."""
-    return f"transform({found}, found -> ({start} AS start, {KINDS.index(kind)} AS kind, found.end AS end))"
+    """Matches as ``start, kind, end, match_start``, which sort in the order in which spans are listed."""
+    fields = f"{start} AS start, {KINDS.index(kind)} AS kind, found.end AS end, found.start AS match_start"
+    return f"transform({found}, found -> ({fields}))"

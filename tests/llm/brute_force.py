@@ -54,11 +54,11 @@ def contamination(docs: Sequence[tuple], benchmark: Sequence[tuple], width: int
     return results
 
 
-def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_secrets(text: str | None, whole_assignments: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_assignments else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -29,7 +29,7 @@ def spans_of(spark, scanner, texts):
 
 def test_the_query_equals_brute_force(spark, leaky_dir):
     def summary(text):
-        found = slow.pattern_secrets(text)
+        found = slow.pattern_secrets(text, whole_assignments=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = (sum(span[0] == kind for span in found) for kind in PATTERN_KINDS)
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -38,6 +38,16 @@ def test_the_query_equals_brute_force(spark, leaky_dir):
     assert_rows(queries.secret_spans(spark, leaky_dir), expected)
 
 
+def test_the_query_lists_an_assignment_from_its_name(spark, tmp_path):
+    texts = [f'é Token = "{HEX}"', "AKIA" + "Z7" * 8 + "SECRET=abcdef", "password: short"]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:35,hex:11:35", "access:0:26,assign:20:33", ""]
+    assert_rows(
+        queries.secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256"),
+        enumerate(hashlib.sha256(listed.encode()).hexdigest() for listed in expected),
+    )
+
+
 def test_patterns_on_jumbles_of_their_own_parts(spark, scanner):
     parts = ["Token", "API_key=", "passwd: ", "ſecret=", "abc", "AKIA", "Z7" * 4, HEX[:12]]
     parts += ["'", '"', " ", "=", "\U0001f600"]
