@@ -21,7 +21,7 @@ from tabclass.operators.sampling import assign_folds, hold_out
 from tabclass.operators.selection import complete_rows
 from tabclass.plans.training import DEFAULTS, Settings, fit_on_split, predict_labelled, prepare
 from tabclass.schema import Roles, require_columns
-from tabclass.session import concurrently, spread
+from tabclass.session import concurrently
 from tabclass.sources.tables import literal_table
 from tabclass.storage.scratch import checkpoint
 from tabclass.storage.versions import Version, Versions
@@ -61,7 +61,7 @@ def cross_validate(
         lambda: Encoder.fit(rows, roles),
         lambda: assign_folds(rows, roles.key, n_folds, settings.seed),
     )
-    training = _for_models(spread(folded), f"array_remove(sequence(0L, {n_folds - 1}L), fold)")
+    training = _for_models(folded, f"array_remove(sequence(0L, {n_folds - 1}L), fold)")
     trees = Trees.fit_each(training, encoder, settings.limits)
     predictions = predict_labelled(trees, folded.withColumn("model_id", F.col("fold")), "fold")
 
@@ -104,7 +104,7 @@ def learning_curve(
     first_model = " ".join(f"WHEN {within} THEN {no}L" for no, within in enumerate(shares))
     last_model = literal(len(sizes) - 1)
 
-    training = _for_models(spread(split.train), f"sequence(CASE {first_model} END, {last_model})")
+    training = _for_models(split.train, f"sequence(CASE {first_model} END, {last_model})")
     trees = Trees.fit_each(training, encoder, settings.limits)
     scores = _scores(trees, _for_models(split.test, f"sequence(0L, {last_model})"))
     return _describe_models(scores, zip(percents, sizes), ["train_percent", "n_train"])
@@ -120,15 +120,8 @@ def feature_ablation(
     require_columns(roles.features, (name for dropped in variants.values() for name in dropped))
     encoder, split = prepare(table, roles, settings)
     all_models = f"sequence(0L, {len(variants) - 1}L)"
-
-    # A feature that is the same in all of a tree's rows is never tested, as if it were absent.
-    blanked = {}
-    for name in {name for dropped in variants.values() for name in dropped}:
-        models = ", ".join(str(no) for no, dropped in enumerate(variants.values()) if name in dropped)
-        blank = "0" if name in roles.numeric else "NULL"
-        blanked[name] = F.expr(f"IF(model_id IN ({models}), {blank}, {quote(name)})")
-    training = _for_models(spread(split.train), all_models).withColumns(blanked)
-    trees = Trees.fit_each(training, encoder, settings.limits)
+    training = _shared_by(split.train, all_models)
+    trees = Trees.fit_each(training, encoder, settings.limits, dict(enumerate(variants.values())))
 
     slots = {
         variant: encoder.n_slots - sum(encoder.widths.get(name, 1) for name in set(dropped))
@@ -155,7 +148,7 @@ def backtest_by_quarter(
         lambda: sorted(rows.groupBy("_quarter").count().collect()),
     )
     quarters = array_of((literal(quarter) for quarter, _ in sizes[1:]), "BIGINT")
-    training = _for_models(spread(rows), quarters).where("_quarter < model_id")
+    training = _for_models(rows, quarters).where("_quarter < model_id")
     trees = Trees.fit_each(training, encoder, replace(settings.limits, max_bins=None))
 
     roots = trees.nodes.where("node_path = 'T'").selectExpr("model_id", "n AS n_train")
@@ -164,6 +157,11 @@ def backtest_by_quarter(
     return roots.join(scores, "model_id").selectExpr(start, "n_train", "n_test", "n_right")
 
 
+def _shared_by(rows: DataFrame, model_ids: str) -> DataFrame:
+    """Each row once, to train every tree in an array expression."""
+    return rows.withColumn("model_id", F.expr(model_ids))
+
+
 def _for_models(rows: DataFrame, model_ids: str) -> DataFrame:
     """A copy of each row for every ``model_id`` in an array expression."""
     return rows.withColumn("model_id", F.expr(f"explode({model_ids})"))

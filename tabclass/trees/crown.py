@@ -1,9 +1,10 @@
 """Splitting the top of the trees, where open nodes are few, with at most one aggregation per level.
 
 Spark counts the rows by node, feature, value and class. While those counts stay within a fixed
-bound they are fetched, and the best splits are read off them. Rows find their node by walking the
-tests made so far, so a level needs neither a join nor a stored table. The splits are exactly those
-that ``splits`` finds, which takes over when the counts outgrow the bound.
+bound they are fetched, and the best splits are read off them. Once each feature's values are known,
+the rows are packed into ``blocks`` of about a byte per feature. Every pass reads only those, and
+rows find their node by walking the tests made so far, so a level needs no join and stores nothing.
+The splits are exactly those that ``splits`` finds, which takes over when the counts outgrow the bound.
 
 Trees are often lopsided, with split after split setting a few rows apart. Each pass therefore also
 counts the rows that the runners-up would set apart. If one of those wins the next level, that level
@@ -12,33 +13,40 @@ needs no pass. A wrong guess costs a little counting, and never changes the tree
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabclass.functions.sql_text import literal, unfused
-from tabclass.trees import splits, subtree
+from tabclass.functions.sql_text import literal, numbered_items
+from tabclass.storage.folders import Folder
+from tabclass.trees import blocks, splits, subtree
 from tabclass.trees.paths import ROOT
 
+cloudpickle.register_pickle_by_value(blocks)
+
 # Counts are fetched while their number, times that of the classes, is at most this.
-FETCHED_NUMBERS = 3_000_000
-# The crown is written into the plan, so it has no more than about this many trees, nodes and levels.
+FETCHED_NUMBERS = 9_000_000
+# The crown is sent to every task, so it has no more than about this many trees, nodes and levels.
 MAX_TREES = 64
-MAX_NODES = 4_096
-MAX_LEVELS = 48
+MAX_NODES = 65_536
+MAX_LEVELS = 128
 # Each pass guesses this many later tests, among those that set apart at most this share of a node.
 N_GUESSES = 6
 _GUESS_SHARE = 0.1
 
 _CELL = ["node", "feature_no", "value", "label"]
-_NONE = "CAST(NULL AS INT)"
-_ENDS_TYPE = "ARRAY<ARRAY<STRUCT<node: LONG, node_path: STRING, task: INT>>>"
+_RESTING_SCHEMA = pa.schema(
+    {"node": pa.int64(), "model_id": pa.int64(), "node_path": pa.string(), "task": pa.int32()}
+)
+# Spark reads thousands of cells at a time, but never past a row group. Small ones bound a task's memory.
+_ROW_GROUP_BYTES = 8 << 20
 
 
 class _Family(NamedTuple):
@@ -54,10 +62,6 @@ class _Side(NamedTuple):
     value: float
     is_left: bool
 
-    def condition(self, n_numeric: int) -> str:
-        left, right = ("<=", ">") if self.feature_no < n_numeric else ("!=", "=")
-        return f"features[{self.feature_no}] {left if self.is_left else right} {literal(self.value)}"
-
 
 class _Foresight(NamedTuple):
     """Counts of a ``node``'s rows on any guessed side. Their ``node`` column is minus a bit for each side."""
@@ -88,14 +92,35 @@ class Crown:
         self._trees, self._rules, self._task_rows = list(root_sizes), rules, task_rows
         self.open = list(range(len(self._nodes)))
         self.levels: list[pa.Table] = []
+        self.layout: blocks.Layout | None = None
+        self._blocks: DataFrame | None = None
         self._foresight: _Foresight | None = None
 
-    def grow(self, examples: DataFrame, n_classes: int) -> None:
-        """Split level by level, until no node is open or a bound is reached."""
+    @property
+    def root_number(self) -> str:
+        """An expression for the number of a row's root, which is null if its tree is not in the crown."""
+        trees = (f"WHEN model_id <=> {literal(tree)} THEN {no}L" for no, tree in enumerate(self._trees))
+        return f"CASE WHEN false THEN 0L {' '.join(trees)} END"
+
+    def grow(
+        self, examples: DataFrame, unused: Mapping[int, Sequence[int]], n_classes: int, folder: Folder
+    ) -> None:
+        """Split level by level, until no node is open or a bound is reached. ``folder`` takes the blocks.
+
+        An example trains all of its ``model_ids``. ``unused`` has the features that a tree may not test.
+        """
         max_counts = FETCHED_NUMBERS // max(1, n_classes)
         if not self.open or max_counts < n_classes:
             return
-        counts = self._count(examples, {number: str(number) for number in self.open}, max_counts + 1)
+        rows = examples.selectExpr("*", f"{self._root_bits} AS roots").where("roots != 0")
+        cells = rows.selectExpr(numbered_items("features", "feature_no", "value"))
+        seen = cells.distinct().limit(max_counts + 1).toArrow().to_pandas()
+        if len(seen) > max_counts:
+            return
+        values = [np.unique(own) for _, own in seen.groupby("feature_no")["value"]]
+        self.layout = blocks.Layout(values, self._rules.n_numeric, n_classes)
+        self._pack(rows, [unused.get(tree, []) for tree in self._trees], folder)
+        counts = self._count({number: [] for number in self.open}, max_counts + 1)
         while self.open and len(counts) <= max_counts:
             if len(self._nodes) > MAX_NODES or len(self.levels) == MAX_LEVELS:
                 return
@@ -103,26 +128,28 @@ class Crown:
             if families:
                 counted = self._foreseen(families)
                 if counted is None:
-                    counted = self._count_smaller(examples, counts, families, max_counts)
+                    counted = self._count_smaller(counts, families, max_counts)
                 counts = self._child_counts(counts, counted, families)
 
-    def place(self, examples: DataFrame, n_tasks: int) -> DataFrame:
-        """The rows with their ``node_path``, ``node`` if it is open, and ``task`` if it rests in the crown.
+    def resting_blocks(self, n_tasks: int) -> DataFrame:
+        """The blocks of the nodes that rest in the crown, with ``model_id``, ``node_path`` and ``task``.
 
         Rows of finished leaves are done with. Resting nodes go, largest first, to the least loaded task.
         """
-        ends, loads = [[] for _ in self._nodes], np.zeros(n_tasks)
-        for number, node in sorted(enumerate(self._nodes), key=lambda entry: -entry[1].n):
-            if number in self.open:
-                ends[number] = [{"node_path": node.path, "node": number}]
-            elif not node.is_decided:
-                task = int(loads.argmin())
-                loads[task] += node.n
-                ends[number] = [{"node_path": node.path, "task": task}]
-        ends.append([{"node_path": ROOT}])
-        listed = f"from_json({literal(json.dumps(ends))}, '{_ENDS_TYPE}')"
-        reached = self._reached({no: str(no) for no, node in enumerate(self._nodes) if node.left is None})
-        return examples.selectExpr("*", f"inline({listed}[coalesce({reached}, {len(self._nodes)})])")
+        undecided = {no for no, node in enumerate(self._nodes) if not node.is_decided}
+        resting = sorted(undecided.difference(self.open), key=lambda no: -self._nodes[no].n)
+        ends, loads = [], np.zeros(n_tasks)
+        for number in resting:
+            node, task = self._nodes[number], int(loads.argmin())
+            loads[task] += node.n
+            ends.append({"node": number, "model_id": node.model_id, "node_path": node.path, "task": task})
+        listed = self._blocks.sparkSession.createDataFrame(pa.Table.from_pylist(ends, _RESTING_SCHEMA))
+        return self._moved(resting).join(F.broadcast(listed), "node")
+
+    def open_rows(self, open_nodes: DataFrame) -> DataFrame:
+        """``label`` and ``features`` of the rows of the ``open_nodes``, beside the columns of those."""
+        own = self._moved(self.open).join(F.broadcast(open_nodes), "node", "semi")
+        return own.mapInArrow(self.layout.unpack, blocks.ROW_SCHEMA).join(F.broadcast(open_nodes), "node")
 
     def open_nodes(self) -> pa.Table:
         """``model_id, node, node_path``."""
@@ -131,27 +158,46 @@ class Crown:
             {"model_id": [n.model_id for n in nodes], "node": self.open, "node_path": [n.path for n in nodes]}
         )
 
-    def _reached(self, results: Mapping[int, str]) -> str:
-        """An expression for the result that is given for the childless node a row reaches, if any."""
-
-        def below(number: int) -> str:
-            node = self._nodes[number]
-            if node.left is None:
-                return results.get(number, _NONE)
-            sides = below(node.left), below(node.left + 1)
-            if sides == (_NONE, _NONE):
-                return _NONE
-            goes_left = _Side(node.feature_no, node.value, True).condition(self._rules.n_numeric)
-            return f"IF({goes_left}, {', '.join(sides)})"
-
-        trees = (f"WHEN model_id <=> {literal(tree)} THEN {below(no)}" for no, tree in enumerate(self._trees))
-        # Left out of the generated code, the tests let every level run the same compiled classes.
-        return unfused(f"CASE WHEN false THEN {_NONE} {' '.join(trees)} END")
-
-    def _count(self, examples: DataFrame, nodes: Mapping[int, str], max_counts: int) -> pd.DataFrame:
-        wanted = f"filter(array({self._reached(nodes)}), number -> number IS NOT NULL)"
-        rows = examples.selectExpr("label", "features", f"explode({wanted}) AS node")
-        return splits.value_counts(rows).limit(max_counts).toArrow().to_pandas()
+    @property
+    def _root_bits(self) -> str:
+        def trains(tree: int | None) -> str:
+            if tree is None:
+                return "exists(model_ids, id -> id IS NULL)"
+            return f"array_contains(model_ids, {literal(tree)})"
+
+        bits = (f"IF({trains(tree)}, shiftleft(1L, {no}), 0L)" for no, tree in enumerate(self._trees))
+        return " | ".join(bits)
+
+    def _pack(self, rows: DataFrame, unused: Sequence[Sequence[int]], folder: Folder) -> None:
+        layout = self.layout
+        features = (f"features[{no}] AS f{no}" for no in range(len(layout.values)))
+        columns = rows.selectExpr(*features, "label", "roots")
+        packed = columns.mapInArrow(lambda batches: layout.pack(batches, unused), blocks.BLOCK_SCHEMA)
+        packed.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path, compression="none")
+        self._blocks = folder.read(packed.schema)
+
+    def _tests_above(self, ends: Iterable[int]) -> dict[int, blocks.Test]:
+        """The tests on the way to some nodes."""
+        needed, tests = set(ends), {}
+        for number, node in reversed(list(enumerate(self._nodes))):
+            if node.left is not None and (node.left in needed or node.left + 1 in needed):
+                needed.add(number)
+                rank = self.layout.rank(node.feature_no, node.value)
+                tests[number] = blocks.Test(node.feature_no, rank, node.left)
+        return tests
+
+    def _moved(self, ends: Iterable[int]) -> DataFrame:
+        layout, tests = self.layout, self._tests_above(ends)
+        return self._blocks.mapInArrow(lambda batches: layout.move(batches, tests), blocks.BLOCK_SCHEMA)
+
+    def _count(self, nodes: Mapping[int, Sequence[_Side]], max_counts: int) -> pd.DataFrame:
+        layout, tests = self.layout, self._tests_above(nodes)
+        wanted = {
+            number: [(no, layout.rank(no, value), is_left) for no, value, is_left in sides]
+            for number, sides in nodes.items()
+        }
+        counts = self._blocks.mapInArrow(lambda own: layout.count(own, tests, wanted), blocks.COUNT_SCHEMA)
+        return splits.value_counts(counts).limit(max_counts).toArrow().to_pandas()
 
     def _split(self, counts: pd.DataFrame) -> list[_Family]:
         """Decide the open nodes. Returns those that have an open child."""
@@ -178,15 +224,13 @@ class Crown:
         return families
 
     def _count_smaller(
-        self, examples: DataFrame, counts: pd.DataFrame, families: Sequence[_Family], max_counts: int
+        self, counts: pd.DataFrame, families: Sequence[_Family], max_counts: int
     ) -> pd.DataFrame:
         """Count the smaller children. If there is only one, look ahead in its sibling."""
         (parent, _, larger), *others = families
         sides = [] if others or len(counts) << N_GUESSES > max_counts else self._guess(counts, parent)
-        bits = (f"IF({side.condition(self._rules.n_numeric)}, {1 << no}, 0)" for no, side in enumerate(sides))
-        wanted = {family.smaller: str(family.smaller) for family in families}
-        wanted[larger] = f"nullif({' - '.join(['0', *bits])}, 0)"
-        fetched = self._count(examples, wanted, len(counts) << len(sides))
+        wanted = {family.smaller: [] for family in families} | ({larger: sides} if sides else {})
+        fetched = self._count(wanted, len(counts) << len(sides))
         self._foresight = _Foresight(larger, sides, fetched[fetched["node"] < 0])
         return fetched[fetched["node"] >= 0]
 

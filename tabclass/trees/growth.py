@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
@@ -23,14 +24,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType
 
+from tabclass.functions.sql_text import array_of, literal
 from tabclass.operators import joins
 from tabclass.operators.encoding import Encoder
-from tabclass.session import parallelism, side_session, spread
+from tabclass.session import parallelism, spread
 from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import RollingTable, checkpoint, scratch_folder, settle
 from tabclass.trees import crown, splits, subtree
 from tabclass.trees.binning import Bins
+from tabclass.trees.blocks import Layout
 from tabclass.trees.examples import encode_examples, name_tests
 from tabclass.trees.paths import ROOT
 
@@ -74,32 +78,69 @@ NO_LIMITS = Limits()
 DEFAULT_LIMITS = Limits(max_depth=30)
 
 
-def grow(rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> DataFrame:
+def grow(
+    rows: DataFrame,
+    encoder: Encoder,
+    limits: Limits = NO_LIMITS,
+    without: Mapping[int, Collection[str]] | None = None,
+) -> DataFrame:
     """Grow one tree for each ``model_id`` of the labelled ``rows``, and return all their nodes.
 
+    ``model_id`` may be an array. The row then trains each of those trees, but is encoded only once.
+    ``without`` names the features that a tree may not test.
+
     A node is split, even at zero gain, unless it lies ``max_depth`` tests deep or its rows share
     their class or all features. Ties go to the earliest feature, then the lowest value.
     """
-    examples = encode_examples(spread(rows), encoder, "CAST(model_id AS BIGINT) AS model_id")
+    model_ids = "array(CAST(model_id AS BIGINT))"
+    if isinstance(rows.select("model_id").schema[0].dataType, ArrayType):
+        model_ids = "array_distinct(CAST(model_id AS ARRAY<BIGINT>))"
+    examples = encode_examples(spread(rows), encoder, f"{model_ids} AS model_ids")
+    unused = {tree: [*map(encoder.roles.features.index, names)] for tree, names in (without or {}).items()}
     with scratch_folder(rows.sparkSession) as scratch:
-        with closing(_Growth(examples, encoder, limits, scratch)) as growth:
+        with closing(_Growth(examples, unused, encoder, limits, scratch)) as growth:
             return checkpoint(_name_nodes(growth.run(), encoder))
 
 
+def _copies(examples: DataFrame, unused: Mapping[int, Sequence[int]], n_features: int) -> DataFrame:
+    """Each example once for every ``model_id``. Unused features become constant, so are never tested."""
+
+    def feature(no: int) -> str:
+        trees = ", ".join(literal(tree) for tree, numbers in unused.items() if no in numbers)
+        return f"IF(model_id IN ({trees}), 0D, features[{no}])" if trees else f"features[{no}]"
+
+    features = array_of(map(feature, range(n_features)), "DOUBLE") if unused else "features"
+    copies = examples.selectExpr("*", "explode(model_ids) AS model_id")
+    return copies.selectExpr("model_id", "label", f"{features} AS features")
+
+
 class _Growth:
     """One run of ``grow``. Rows carry their ``node_path``, and a ``node`` number while it is open."""
 
-    def __init__(self, examples: DataFrame, encoder: Encoder, limits: Limits, scratch: Folder):
-        roles = encoder.roles
-        self.scratch = scratch
+    def __init__(
+        self,
+        examples: DataFrame,
+        unused: Mapping[int, Sequence[int]],
+        encoder: Encoder,
+        limits: Limits,
+        scratch: Folder,
+    ):
+        roles, n_features = encoder.roles, len(encoder.roles.features)
+        self.scratch, self.unused = scratch, unused
         self.stored_rows, self.stored_counts = RollingTable(scratch), RollingTable(scratch)
-        self.bins = Bins(len(roles.features))
+        self.bins = Bins(n_features)
         if limits.max_bins:
-            self.bins = Bins.fit(examples, roles, limits.max_bins)
+            self.bins = Bins.fit(_copies(examples, unused, n_features), roles, limits.max_bins)
         size = Observation()
-        self.examples = (scratch / "examples").write(self.bins.snap(examples).observe(size, F.count("*")))
-        [self.n_rows] = size.get.values()
+        # Parquet writes and reads plain columns faster than an array.
+        columns = {f"f{no}": F.expr(f"features[{no}]") for no in range(n_features)}
+        flat = self.bins.snap(examples).withColumns(columns).drop("features")
+        stored = (scratch / "examples").write(flat.observe(size, F.expr("sum(array_size(model_ids)) AS n")))
+        self.shared = stored.selectExpr("model_ids", "label", f"{array_of(columns, 'DOUBLE')} AS features")
+        self.examples = _copies(self.shared, unused, n_features)
+        self.n_rows = size.get["n"] or 0
         self.n_classes = encoder.n_classes
+        self.layout: Layout | None = None
         self.rules = subtree.Rules(
             n_numeric=len(roles.numeric),
             positive=encoder.class_index(roles.positive),
@@ -114,9 +155,8 @@ class _Growth:
         self.n_tasks = max(1, min(self.n_rows // self.root_rows, _TASKS_PER_CORE * self.cores))
 
     def run(self) -> DataFrame:
-        spark, examples = self.examples.sparkSession, self.examples_for_counting()
         large = f"count > {self.root_rows}"
-        root_sizes = dict(examples.groupBy("model_id").count().where(large).take(crown.MAX_TREES + 1))
+        root_sizes = dict(self.examples.groupBy("model_id").count().where(large).take(crown.MAX_TREES + 1))
         if len(root_sizes) > crown.MAX_TREES:
             roots = self.examples.groupBy("model_id").count().where(large)
             roots = checkpoint(roots.selectExpr("model_id", "model_id AS node"))
@@ -125,26 +165,26 @@ class _Growth:
             return self.bins.pin_thresholds(self.split_open_nodes(rows, roots, roots.count(), 0))
 
         top = crown.Crown(root_sizes, self.rules, self.task_rows)
-        top.grow(examples, self.n_classes)
-        rows = top.place(self.examples, self.n_tasks)
+        top.grow(self.shared, self.unused, self.n_classes, self.scratch / "blocks")
+        self.layout = top.layout
+        has_small_trees = not root_sizes or sum(root_sizes.values()) < self.n_rows
+        return self.bins.pin_thresholds(reduce(DataFrame.unionByName, self.complete(top, has_small_trees)))
+
+    def complete(self, top: crown.Crown, has_small_trees: bool) -> Iterator[DataFrame]:
+        """The nodes of the crown, those below it, and those of the trees that are too small to have one."""
+        spark = self.examples.sparkSession
+        rows = self.examples.selectExpr("*", f"{top.root_number} AS node", f"'{ROOT}' AS node_path")
+        no_task = "int(NULL) AS task"
+        if has_small_trees:
+            yield self.finish(rows.where("node IS NULL").selectExpr("*", no_task))
+        if top.levels:
+            yield self.finish(top.resting_blocks(self.n_tasks))
+            yield spark.createDataFrame(pa.concat_tables(top.levels)).coalesce(1)
         if top.open:
             open_nodes = spark.createDataFrame(top.open_nodes())
-            nodes = self.split_open_nodes(rows, open_nodes, len(top.open), len(top.levels))
-        else:
-            nodes = self.finish(rows)
-        if top.levels:
-            nodes = nodes.unionByName(spark.createDataFrame(pa.concat_tables(top.levels)).coalesce(1))
-        return self.bins.pin_thresholds(nodes)
-
-    def examples_for_counting(self) -> DataFrame:
-        """The examples, in a session that runs each aggregation with a bounded result as a single job."""
-        settings = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(self.cores // 4 + 1),
-            "spark.sql.limit.initialNumPartitions": str(self.cores),
-        }
-        session = side_session(self.examples.sparkSession, settings)
-        return Folder(session, (self.scratch / "examples").path).read(self.examples.schema)
+            rows = top.open_rows(open_nodes) if top.levels else rows.where("node IS NOT NULL")
+            rows = rows.selectExpr("*", no_task)
+            yield self.split_open_nodes(rows, open_nodes, len(top.open), len(top.levels))
 
     def close(self) -> None:
         self.stored_rows.close()
@@ -269,17 +309,27 @@ class _Growth:
         )
 
     def finish(self, rows: DataFrame) -> DataFrame:
-        """Grow the subtree of every resting node. No group has more than ``task_rows`` rows."""
-        rules = self.rules
+        """Grow the subtree of every resting node, from single rows or from blocks of them.
+
+        No group has more than ``task_rows`` rows.
+        """
+        rules, layout = self.rules, self.layout
+
+        def from_rows(group: pa.Table) -> pa.Table:
+            return subtree.grow_subtree(group, rules)
+
+        def from_blocks(group: pa.Table) -> pa.Table:
+            *ranks, label = layout.columns(group.to_batches())
+            return subtree.grow_from_ranks(subtree.start_of(group), label, ranks, layout.values, rules)
+
+        is_packed = "records" in rows.columns
+        content = ("node", "records") if is_packed else ("label", "features")
         task = f"coalesce(task, pmod(hash(model_id, node_path), {self.n_tasks})) AS task"
         return (
-            rows.selectExpr(task, "model_id", "node_path", "label", "features")
+            rows.selectExpr(task, "model_id", "node_path", *content)
             .repartitionById(self.n_tasks, "task")
             .groupBy("task", "model_id", "node_path")
-            .applyInArrow(
-                lambda group: subtree.grow_subtree(group, rules),
-                from_arrow_schema(subtree.NODE_SCHEMA),
-            )
+            .applyInArrow(from_blocks if is_packed else from_rows, from_arrow_schema(subtree.NODE_SCHEMA))
         )
 
 

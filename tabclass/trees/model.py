@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Row
@@ -54,9 +54,18 @@ class Trees:
         return cls(grow(rows.withColumn("model_id", F.lit(0)), encoder, limits), encoder.roles, 0)
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, encoder: Encoder, limits: Limits = NO_LIMITS) -> Trees:
-        """Grow a tree for every ``model_id`` of the rows. All trees share each pass over the data."""
-        return cls(grow(rows, encoder, limits), encoder.roles)
+    def fit_each(
+        cls,
+        rows: DataFrame,
+        encoder: Encoder,
+        limits: Limits = NO_LIMITS,
+        without: Mapping[int, Collection[str]] | None = None,
+    ) -> Trees:
+        """Grow a tree for every ``model_id`` of the rows. All trees share each pass over the data.
+
+        A row may name an array of trees. ``without`` names the features that a tree may not test.
+        """
+        return cls(grow(rows, encoder, limits, without), encoder.roles)
 
     def model_ids(self) -> list[int]:
         """The trees that have a root, in ascending order. Having none is an error."""

@@ -28,8 +28,9 @@ def feature_cells(examples: DataFrame) -> DataFrame:
 
 
 def value_counts(examples: DataFrame) -> DataFrame:
-    """Count the examples, as ``n``, by ``node, feature_no, value, label``."""
-    return feature_cells(examples).groupBy(*_SEARCH, "value", "label").agg(F.expr("count(*) AS n"))
+    """Count the examples, as ``n``, by ``node, feature_no, value, label``; or add up such partial counts."""
+    cells = feature_cells(examples).withColumn("n", F.lit(1)) if "features" in examples.columns else examples
+    return cells.groupBy(*_SEARCH, "value", "label").agg(F.expr("sum(n) AS n"))
 
 
 def max_value_counts(stored_counts: DataFrame, n_rows: int) -> int:

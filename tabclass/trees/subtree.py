@@ -6,7 +6,8 @@ sent to the executors by value, so it imports nothing from the package.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -60,45 +61,140 @@ class _Splits(NamedTuple):
 
 
 def grow_subtree(rows: pa.Table, rules: Rules) -> pa.Table:
-    """All nodes from the one that ``rows`` have reached downwards, grown a level at a time."""
-    classes, label = np.unique(rows["label"].to_numpy(), return_inverse=True)
+    """All nodes from the one that ``rows`` have reached downwards."""
     values, ranks = _rank_features(rows["features"])
-    model_id, paths = rows["model_id"][0].as_py(), [rows["node_path"][0].as_py()]
+    return grow_from_ranks(start_of(rows), rows["label"].to_numpy(), ranks, values, rules)
+
+
+def start_of(group: pa.Table) -> tuple[int, str]:
+    """The ``model_id`` and ``node_path`` that a group shares."""
+    return group["model_id"][0].as_py(), group["node_path"][0].as_py()
+
+
+def grow_from_ranks(
+    start: tuple[int, str],
+    labels: np.ndarray,
+    ranks: Sequence[np.ndarray],
+    values: Sequence[np.ndarray],
+    rules: Rules,
+) -> pa.Table:
+    """Grow a subtree a level at a time. For each feature, ``ranks`` has the rows' places in ``values``."""
+    classes = np.unique(labels)
+    label = np.searchsorted(classes, labels).astype(np.min_scalar_type(len(classes)))
+    model_id, paths = start[0], [start[1]]
     node = np.zeros(len(label), dtype=np.int64)
+    tallies = [_Tally(own) for own in values]
+    parents = None
 
     levels = []
     while paths:
-        totals = np.bincount(label * len(paths) + node, minlength=len(classes) * len(paths))
-        totals = totals.reshape(len(classes), len(paths))
+        totals = np.bincount(node * len(classes) + label, minlength=len(classes) * len(paths))
+        totals = np.ascontiguousarray(totals.reshape(len(paths), len(classes)).T)
         may_split = (np.count_nonzero(totals, axis=0) > 1) & (len(paths[0]) - 1 != rules.max_depth)
-        node, label, ranks = _keep(may_split[node], node, label, ranks)
-        columns = zip(ranks, values) if len(node) else ()
-        splits = best_splits((_count_cells(node, label, *c, totals.shape) for c in columns), totals, rules)
+        level = _Level(node, label, totals, may_split, parents)
+        columns = zip(tallies, ranks) if may_split.any() else ()
+        splits = best_splits((tally.cells(level, rank) for tally, rank in columns), totals, rules)
         levels.append(describe([model_id] * len(paths), paths, classes, totals, splits, rules.positive))
 
         split_of_node = np.full(len(paths), -1)
         split_of_node[splits.node] = np.arange(len(splits.node))
-        split = split_of_node[node]
-        split, label, ranks = _keep(split >= 0, split, label, ranks)
-        feature_no, cut = splits.feature_no[split], splits.rank[split]
-        tested = ranks[feature_no, np.arange(len(split))]
-        node = 2 * split + np.where(feature_no < rules.n_numeric, tested > cut, tested == cut)
-        paths = [paths[parent] + side for parent in splits.node.tolist() for side in "LR"]
+        split = split_of_node.take(node)
+        split, label, *ranks = _keep(split >= 0, split, label, *ranks)
+        node, parents = 2 * split + _goes_right(split, ranks, splits, rules), splits.node
+        paths = [paths[parent] + side for parent in parents.tolist() for side in "LR"]
     return pa.concat_tables(levels).combine_chunks()
 
 
-def _rank_features(features: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each feature's sorted distinct values, and every row's places among them as features by rows."""
-    columns = pc.list_flatten(features).to_numpy().reshape(len(features), -1).T
-    values, ranks = [], np.empty(columns.shape, dtype=np.int32)
-    for feature_no, column in enumerate(columns):
-        distinct, ranks[feature_no] = np.unique(column, return_inverse=True)
+def _rank_features(features: pa.ChunkedArray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each feature's sorted distinct values, and every row's places among them."""
+    values, ranks = [], []
+    for column in pc.list_flatten(features).to_numpy().reshape(len(features), -1).T:
+        distinct, rank = np.unique(column, return_inverse=True)
         values.append(distinct)
+        ranks.append(rank.astype(np.min_scalar_type(len(distinct))))
     return values, ranks
 
 
 def _keep(mask: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
-    return list(arrays) if mask.all() else [array.compress(mask, axis=-1) for array in arrays]
+    if mask.all():
+        return list(arrays)
+    kept = np.flatnonzero(mask)
+    return [array.take(kept) for array in arrays]
+
+
+def _goes_right(split: np.ndarray, ranks: Sequence[np.ndarray], splits: _Splits, rules: Rules) -> np.ndarray:
+    tested = splits.feature_no.astype(np.min_scalar_type(len(ranks))).take(split)
+    goes_right = np.zeros(len(split), dtype=bool)
+    for feature_no in np.unique(splits.feature_no).tolist():
+        rows = np.flatnonzero(tested == feature_no)
+        rank, cut = ranks[feature_no].take(rows), splits.rank.take(split.take(rows))
+        goes_right[rows] = rank > cut if feature_no < rules.n_numeric else rank == cut
+    return goes_right
+
+
+class _Level:
+    """The nodes at one depth. Those numbered ``2 * i`` and ``2 * i + 1`` are children of ``parents[i]``."""
+
+    def __init__(self, node, label, totals, may_split, parents):
+        self._node, self._label = node, label
+        self.totals, self.may_split, self.parents = totals, may_split, parents
+
+    @cached_property
+    def searched_rows(self) -> list[np.ndarray]:
+        """The number, node and class of each row whose node may be split."""
+        return self._rows_of(self.may_split)
+
+    @cached_property
+    def smaller(self) -> np.ndarray:
+        """The smaller child of each parent."""
+        sizes = self.totals.sum(axis=0)
+        return np.arange(0, len(sizes), 2) + (sizes[1::2] < sizes[::2])
+
+    @cached_property
+    def smaller_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each row of a smaller child, and its place in a table of classes by parents."""
+        rows, node, label = self._rows_of(np.bincount(self.smaller, minlength=len(self.may_split)) > 0)
+        return rows, label * len(self.parents) + (node >> 1)
+
+    def _rows_of(self, is_wanted: np.ndarray) -> list[np.ndarray]:
+        rows = np.flatnonzero(is_wanted.take(self._node))
+        return [rows, self._node.take(rows), self._label.take(rows).astype(np.int64)]
+
+
+class _Tally:
+    """Counts one feature from level to level.
+
+    While a table of classes by nodes by values is small beside the rows, it is kept. The next level then
+    counts only the smaller children, since a larger child's counts are its parent's minus its sibling's.
+    """
+
+    def __init__(self, values: np.ndarray):
+        self._values, self._table = values, None
+
+    def cells(self, level: _Level, rank: np.ndarray) -> FeatureCounts:
+        (n_classes, n_nodes), width = level.totals.shape, len(self._values)
+        above, self._table = self._table, None
+        if n_classes * n_nodes * width > len(rank):
+            rows, node, label = level.searched_rows
+            return _count_cells(node, label, rank.take(rows), self._values, level.totals.shape)
+        if above is None:
+            rows, node, label = level.searched_rows
+            table = self._count(label * n_nodes + node, rank.take(rows), n_classes, n_nodes)
+        else:
+            rows, places = level.smaller_rows
+            counted = self._count(places, rank.take(rows), n_classes, len(level.parents))
+            table = np.empty((n_classes, n_nodes, width), np.int64)
+            table[:, level.smaller] = counted
+            table[:, level.smaller ^ 1] = above[:, level.parents] - counted
+        self._table = table
+        cells = np.flatnonzero(table.any(axis=0) & level.may_split[:, None])
+        counts = table.reshape(n_classes, -1).take(cells, axis=1)
+        return FeatureCounts(*np.divmod(cells, width), counts, self._values)
+
+    def _count(self, places: np.ndarray, rank: np.ndarray, n_classes: int, n_nodes: int) -> np.ndarray:
+        width = len(self._values)
+        counts = np.bincount(places * width + rank, minlength=n_classes * n_nodes * width)
+        return counts.reshape(n_classes, n_nodes, width)
 
 
 def best_splits(features: Iterable[FeatureCounts], totals: np.ndarray, rules: Rules) -> _Splits:

@@ -179,7 +179,7 @@ def test_no_task_gets_more_than_a_cores_share_of_a_lopsided_table(spark, monkeyp
     finish, sizes = growth._Growth.finish, []
 
     def measured_finish(self, rows):
-        sizes.extend(group["count"] for group in rows.groupBy("model_id", "node_path").count().collect())
+        sizes.extend(n for *_, n in rows.groupBy("model_id", "node_path").sum("n").collect())
         return finish(self, rows)
 
     monkeypatch.setattr(growth._Growth, "finish", measured_finish)
@@ -191,6 +191,33 @@ def test_no_task_gets_more_than_a_cores_share_of_a_lopsided_table(spark, monkeyp
     assert max(sizes) <= 40_000 / spark.sparkContext.defaultParallelism
 
 
+def test_a_row_trains_several_trees_and_each_leaves_out_its_features(spark, task_rows):
+    choices = [[1, 2], [2, None, 2], [], [1, 2, 3], [1, 2], [1]]
+    rows = [row | {"model_id": choices[no % 6]} for no, row in enumerate(noisy_rows(90))]
+    frame = spark.createDataFrame(rows, SCHEMA.replace("LONG", "ARRAY<LONG>"))
+    without = {2: ["a"], 3: ["a", "c"]}
+    grown = grow(frame, Encoder.fit(frame, ROLES), Limits(2, task_rows=task_rows), without)
+    kept = {1: ROLES, None: ROLES, 2: Roles("y", ("b",), ("c",)), 3: Roles("y", ("b",), ())}
+    expected = [
+        (model_id, *(node[name] for name in NODE))
+        for model_id, roles in kept.items()
+        for node in slow.fit([row for row in rows if model_id in row["model_id"]], roles, 2).values()
+    ]
+    assert_rows(grown.select("model_id", *NODE), expected)
+
+
+def test_rows_reach_their_task_in_about_a_byte_per_feature(spark, monkeypatch):
+    finish, sent = growth._Growth.finish, []
+
+    def measured_finish(self, rows):
+        sent.append(rows.selectExpr("sum(n)", "sum(length(records))").first())
+        return finish(self, rows)
+
+    monkeypatch.setattr(growth._Growth, "finish", measured_finish)
+    assert_grows_like_brute_force(spark, noisy_rows(120), None)
+    assert sent == [(120, 4 * 120)]
+
+
 def test_gains_stay_exact_for_trillions_of_rows(spark):
     # One stray row beside four trillion: squares overflow a bigint, and doubles would lose the row.
     cells = [(1.0, 0, 3 * 10**12), (1.0, 1, 7), (2.0, 0, 11), (2.0, 1, 10**12), (3.0, 0, 1)]
