@@ -147,8 +147,9 @@ def backtest_by_quarter(
         lambda: Encoder.fit(rows, roles),
         lambda: sorted(rows.groupBy("_quarter").count().collect()),
     )
-    quarters = array_of((literal(quarter) for quarter, _ in sizes[1:]), "BIGINT")
-    training = _for_models(rows, quarters).where("_quarter < model_id")
+    quarters = array_of((literal(quarter) for quarter, _ in sizes), "BIGINT")
+    later = f"slice({quarters}, int(array_position({quarters}, _quarter)) + 1, {len(sizes)})"
+    training = _shared_by(rows, later)
     trees = Trees.fit_each(training, encoder, replace(settings.limits, max_bins=None))
 
     roots = trees.nodes.where("node_path = 'T'").selectExpr("model_id", "n AS n_train")
