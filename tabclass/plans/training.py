@@ -63,9 +63,8 @@ class Fit:
 def predict_labelled(trees: Trees, rows: DataFrame, *keep: str) -> DataFrame:
     """The key and the ``keep`` expressions of labelled rows, with ``actual`` and ``predicted``."""
     roles = trees.roles
-    return trees.route(rows).selectExpr(
-        quote(roles.key), *keep, f"{as_text(roles.label)} AS actual", "node_class AS predicted"
-    )
+    routed = trees.route(rows, quote(roles.key), *keep, f"{as_text(roles.label)} AS actual")
+    return routed.drop("node_path", "yes_share").withColumnRenamed("node_class", "predicted")
 
 
 def prepare(table: DataFrame, roles: Roles, settings: Settings = DEFAULTS) -> tuple[Encoder, Holdout]:

@@ -61,7 +61,7 @@ def cross_validate(
         lambda: Encoder.fit(rows, roles),
         lambda: assign_folds(rows, roles.key, n_folds, settings.seed),
     )
-    training = _for_models(folded, f"array_remove(sequence(0L, {n_folds - 1}L), fold)")
+    training = _shared_by(folded, f"array_remove(sequence(0L, {n_folds - 1}L), fold)")
     trees = Trees.fit_each(training, encoder, settings.limits)
     predictions = predict_labelled(trees, folded.withColumn("model_id", F.col("fold")), "fold")
 

@@ -16,7 +16,14 @@ from tabclass.schema import Roles, require_columns, reserve_columns
 from tabclass.storage.scratch import checkpoint
 from tabclass.trees.growth import NO_LIMITS, Limits, grow
 from tabclass.trees.paths import ROOT
-from tabclass.trees.routing import END_COLUMNS, BroadcastRouter, ExpressionRouter, JoinRouter, Router
+from tabclass.trees.routing import (
+    END_COLUMNS,
+    BranchRouter,
+    BroadcastRouter,
+    ExpressionRouter,
+    JoinRouter,
+    Router,
+)
 
 NODE_COLUMNS = ("model_id", "node_path", "feature", "category", "threshold", "node_class", "yes_share")
 
@@ -24,7 +31,8 @@ NODE_COLUMNS = ("model_id", "node_path", "feature", "category", "threshold", "no
 INLINE_NODES = 4_096
 INLINE_DEPTH = 48
 INLINE_TREES = 32
-# Larger trees are broadcast up to this size, about two million nodes, and joined beyond it.
+# Larger trees are broadcast up to this size, about two million nodes. Beyond it they go to tasks branch by
+# branch or, for a stream or without training counts, are joined.
 BROADCAST_TREE_BYTES = 256 << 20
 
 # Jobs that send every row through every tree take this many trees in each pass over the rows.
@@ -107,17 +115,20 @@ class Trees:
             return size_in_bytes(self.nodes.selectExpr(*NODE_COLUMNS))
         return sum(16 + len(str(value).encode()) for node in self._listed for value in node)
 
-    def route(self, rows: DataFrame) -> DataFrame:
+    def route(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Add each row's ``node_path``, ``node_class`` and ``yes_share`` from its end node.
 
         Among several trees, a row goes through the one that its ``model_id`` names. The three
         columns are null if there is no such tree, or if any numeric feature is missing.
+        ``keep`` expressions, if any, replace the rows' own columns, so that a shuffle carries no others.
         """
         if self.model_id is not None:
             rows = rows.withColumn("model_id", F.expr(literal(self.model_id)))
         require_columns(rows.columns, ["model_id"])
         require_features(rows, self.roles)
-        kept = quoted(name for name in rows.columns if name not in END_COLUMNS)
+        kept = keep or quoted(name for name in rows.columns if name not in END_COLUMNS)
+        if not rows.isStreaming and self._branch_router:
+            return self._branch_router.route(rows, kept).selectExpr("* EXCEPT (_end)", "_end.*")
         return self._router.route(rows).selectExpr(*kept, "_end.*")
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -173,6 +184,14 @@ class Trees:
         )
         return nodes if fits else None
 
+    @cached_property
+    def _branch_router(self) -> BranchRouter | None:
+        if self._listed is None and "n" in self.nodes.columns and self.n_bytes > BROADCAST_TREE_BYTES:
+            top = BranchRouter.top_of(self.nodes).selectExpr(*NODE_COLUMNS)
+            if size_in_bytes(top) <= BROADCAST_TREE_BYTES:
+                return BranchRouter(self.nodes, self.roles)
+        return None
+
     @cached_property
     def _router(self) -> Router:
         if self._listed is not None:

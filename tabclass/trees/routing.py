@@ -11,18 +11,19 @@ null for a row that lacks a numeric feature.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.functions.sql_text import array_of, as_double, as_text, literal, text_array, unfused
 from tabclass.functions.validity import all_present
 from tabclass.operators import joins
 from tabclass.schema import Roles, require_columns
+from tabclass.session import parallelism, shuffle_partitions
 from tabclass.storage.scratch import checkpoint
 from tabclass.trees import walker
 from tabclass.trees.paths import DEPTH, ROOT
@@ -31,6 +32,13 @@ cloudpickle.register_pickle_by_value(walker)
 
 END_COLUMNS = ("node_path", "node_class", "yes_share")
 _END_TYPE = "STRUCT<node_path: STRING, node_class: STRING, yes_share: DOUBLE>"
+_ARROW_END = pa.struct(zip(END_COLUMNS, (pa.string(), pa.string(), pa.float64())))
+
+# The top of a tree is its root and the nodes with more training rows than this. A branch hangs from one
+# such node and has at most two smaller children, so it has fewer than four times as many nodes.
+BRANCH_ROWS = 50_000
+# This share of the rows shows which branches are busy. It decides on their tasks, never on a result.
+_TRAFFIC_SHARE = 0.01
 
 # Trees too large to broadcast are cut into pieces of this many levels, at most 511 nodes each.
 _PIECE_LEVELS = 8
@@ -85,26 +93,82 @@ class BroadcastRouter:
 
     def __init__(self, nodes: DataFrame, roles: Roles):
         self._roles = roles
-        tests = nodes.selectExpr(
-            "model_id", *END_COLUMNS, "category", "threshold", f"{feature_number(roles)} AS feature_no"
-        )
-        self._nodes = nodes.sparkSession.sparkContext.broadcast(walker.link(tests.toArrow()))
+        self._trees = _broadcast(nodes.sparkSession, _tests(nodes, roles).toArrow(), roles, END_COLUMNS)
 
     def route(self, rows: DataFrame) -> DataFrame:
-        nodes, n_numeric = self._nodes, len(self._roles.numeric)
-
-        @F.arrow_udf(_END_TYPE)
-        def end_node(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            trees = walker.Walker(nodes.value, n_numeric, ROOT, END_COLUMNS)
-            for model_id, *features in batches:
-                yield trees.ends(model_id, features)
-
-        arguments = [
-            f"IF({all_present(rows, self._roles.numeric)}, CAST(model_id AS BIGINT), NULL)",
-            *map(as_double, self._roles.numeric),
-            *map(as_text, self._roles.categorical),
-        ]
-        return rows.withColumn("_end", end_node(*map(F.expr, arguments)))
+        trees = self._trees
+        end_node = F.arrow_udf(lambda model_id, *features: trees().ends(model_id, features), _END_TYPE)
+        return rows.withColumn("_end", end_node(*map(F.expr, _walked_columns(rows, self._roles))))
+
+
+class BranchRouter:
+    """Fitted trees of any size. Rows walk the broadcast top, and one shuffle brings them to their branch."""
+
+    def __init__(self, nodes: DataFrame, roles: Roles):
+        self._roles = roles
+        tests = _tests(self.top_of(nodes), roles).toArrow()
+        numbered = tests.append_column("branch", pa.array(range(len(tests)), pa.int64()))
+        self._top = top = _broadcast(nodes.sparkSession, numbered, roles, ["branch"])
+        above = F.arrow_udf(lambda model_id, path: top().along(model_id, path).flatten()[0], "LONG")
+        placed = _tests(nodes, roles).select(
+            above("model_id", "node_path").alias("_branch"), F.struct("*").alias("_node")
+        )
+        self._nodes = placed.where("_branch IS NOT NULL")
+
+    @staticmethod
+    def top_of(nodes: DataFrame) -> DataFrame:
+        return nodes.where(f"n > {BRANCH_ROWS} OR node_path = '{ROOT}'")
+
+    def route(self, rows: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
+        top, n_numeric = self._top, len(self._roles.numeric)
+        n_tasks = max(shuffle_partitions(rows.sparkSession), parallelism(rows.sparkSession))
+        reached = F.arrow_udf(lambda tree, *features: top().ends(tree, features).flatten()[0], "LONG")
+        walked = [F.expr(column) for column in _walked_columns(rows, self._roles)]
+        branch = F.coalesce(reached(*walked), F.lit(-1)).alias("_branch")
+
+        traffic = rows.sample(_TRAFFIC_SHARE, seed=0).select(branch).groupBy("_branch").count()
+        share = f"CAST(ceil(count / sum(count) OVER () * {4 * n_tasks}) AS INT) AS _salts"
+        busy = checkpoint(traffic.selectExpr("_branch", share).where("_salts > 1"))
+        features = F.struct(*(column.alias(f"f{no}") for no, column in enumerate(walked)))
+        keyed = rows.select(branch, features.alias("_features"), F.expr(f"struct({', '.join(keep)}) AS _row"))
+        keyed, nodes = (side.join(F.broadcast(busy), "_branch", "left") for side in (keyed, self._nodes))
+        # The partition number is the same when a task is retried, and also tells exact copies apart.
+        salt = "pmod(spark_partition_id(), coalesce(_salts, 1)) AS _salt"
+        salts = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+        return (
+            keyed.selectExpr("2 * _branch + 1 AS _order", salt, "_features", "_row")
+            .unionByName(nodes.selectExpr("2 * _branch AS _order", salts, "_node"), allowMissingColumns=True)
+            .repartition(n_tasks, F.shiftright("_order", 1), "_salt")
+            .sortWithinPartitions("_order")
+            .mapInArrow(
+                lambda batches: walker.walk_branches(batches, n_numeric, _ARROW_END),
+                keyed.selectExpr("_row", f"CAST(NULL AS {_END_TYPE}) AS _end").schema.toNullable(),
+            )
+            .select("_row.*", "_end")
+        )
+
+
+def _tests(nodes: DataFrame, roles: Roles) -> DataFrame:
+    """The columns that a ``Walker`` is made from."""
+    feature_no = f"{feature_number(roles)} AS feature_no"
+    return nodes.selectExpr("model_id", *END_COLUMNS, "category", "threshold", feature_no)
+
+
+def _broadcast(
+    spark: SparkSession, tests: pa.Table, roles: Roles, end_columns: Sequence[str]
+) -> Callable[[], walker.Walker]:
+    """A function that gives a task the trees. They are linked once, so that tasks make no further copies."""
+    arrays = spark.sparkContext.broadcast(vars(walker.Walker(tests, len(roles.numeric), ROOT, end_columns)))
+    return lambda: walker.Walker.from_arrays(arrays.value)
+
+
+def _walked_columns(rows: DataFrame, roles: Roles) -> list[str]:
+    """What a ``Walker`` takes of a row: its tree, which is null if a number is missing, and its features."""
+    return [
+        f"IF({all_present(rows, roles.numeric)}, CAST(model_id AS BIGINT), NULL)",
+        *map(as_double, roles.numeric),
+        *map(as_text, roles.categorical),
+    ]
 
 
 class JoinRouter:

@@ -1,31 +1,29 @@
-"""Routing batches of rows through broadcast trees, inside a task.
+"""Routing batches of rows through trees, inside a task.
 
 The module is sent to the executors by value, so it imports nothing from the package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def link(nodes: pa.Table) -> pa.Table:
-    """Add ``left`` and ``right``: the row numbers of a node's children, or -1 where rows stop."""
+def _children(nodes: pa.Table) -> Iterator[np.ndarray]:
+    """The row numbers of the nodes' left children, then those of the right ones; -1 where rows stop."""
     tree = pc.cast(nodes["model_id"], nodes["node_path"].type)
     nothing = pa.scalar("", tree.type)
     names = pc.binary_join_element_wise(tree, nodes["node_path"], nothing)
-    for column, side in (("left", "L"), ("right", "R")):
+    for side in "LR":
         child = pc.index_in(pc.binary_join_element_wise(names, pa.scalar(side, tree.type), nothing), names)
-        child = pc.if_else(pc.is_valid(nodes["feature_no"]), child, None)
-        nodes = nodes.append_column(column, child.fill_null(-1))
-    return nodes.combine_chunks()
+        yield pc.if_else(pc.is_valid(nodes["feature_no"]), child, None).fill_null(-1).to_numpy()
 
 
 class Walker:
-    """Linked nodes as arrays. All rows of a batch take each step together."""
+    """Nodes as arrays, below those with the path ``root``. All rows of a batch take each step together."""
 
     def __init__(self, nodes: pa.Table, n_numeric: int, root: str, end_columns: Sequence[str]):
         self._n_numeric = n_numeric
@@ -37,15 +35,21 @@ class Walker:
         self._category = self._code(nodes["category"], -2)
         self._feature_no = nodes["feature_no"].fill_null(0).to_numpy()
         self._threshold = nodes["threshold"].to_numpy()
-        self._left, self._right = nodes["left"].to_numpy(), nodes["right"].to_numpy()
+        self._left, self._right = _children(nodes)
+
+    @classmethod
+    def from_arrays(cls, arrays: dict) -> Walker:
+        """The walker with the given ``vars``. Those can be broadcast to executors that lack this class."""
+        walker = cls.__new__(cls)
+        vars(walker).update(arrays)
+        return walker
 
     def ends(self, model_id: pa.Array, features: Sequence[pa.Array]) -> pa.Array:
         """Each row's end node in the tree ``model_id``; null if there is no such tree."""
         numbers = [column.to_numpy(zero_copy_only=False) for column in features[: self._n_numeric]]
         codes = [self._code(column, -1) for column in features[self._n_numeric :]]
         values = np.array(numbers + codes, dtype=np.float64)
-        roots = self._roots.take(pc.index_in(model_id, self._model_ids))
-        at = roots.fill_null(-1).to_numpy().copy()
+        at = self._start(model_id)
 
         moving = np.flatnonzero(at >= 0)
         while len(moving):
@@ -58,5 +62,44 @@ class Walker:
             at[moving] = child[child >= 0]
         return self._ends.take(pa.array(at, mask=at < 0))
 
+    def along(self, model_id: pa.Array, paths: pa.Array) -> pa.Array:
+        """The last of these nodes on each path from a tree's root; null if there is no such tree."""
+        at, depth = self._start(model_id), 1
+        moving = np.flatnonzero(at >= 0)
+        while len(moving):
+            side = pc.utf8_slice_codeunits(paths.take(moving), depth, depth + 1)
+            went = pc.index_in(side, pa.array(["L", "R"], side.type)).fill_null(2).to_numpy()
+            child = np.choose(went, [self._left[at[moving]], self._right[at[moving]], -1])
+            moving, depth = moving[child >= 0], depth + 1
+            at[moving] = child[child >= 0]
+        return self._ends.take(pa.array(at, mask=at < 0))
+
+    def _start(self, model_id: pa.Array) -> np.ndarray:
+        return self._roots.take(pc.index_in(model_id, self._model_ids)).fill_null(-1).to_numpy().copy()
+
     def _code(self, texts: pa.Array, unknown: int) -> np.ndarray:
         return pc.index_in(texts, self._categories).fill_null(unknown).to_numpy()
+
+
+def walk_branches(
+    batches: Iterable[pa.RecordBatch], n_numeric: int, end_type: pa.StructType
+) -> Iterator[pa.RecordBatch]:
+    """Give each ``_row`` its ``_end``. Rows come branch by branch, each after every ``_node`` of its branch.
+
+    ``_order`` is even for a branch's nodes and one more for its rows. Only one branch is held at a time.
+    """
+    branch, parts, walker = None, [], None
+    for batch in batches:
+        orders, starts, sizes = np.unique(batch["_order"].to_numpy(), return_index=True, return_counts=True)
+        for order, run in zip(orders.tolist(), map(batch.slice, starts, sizes)):
+            if order // 2 != branch:
+                branch, parts, walker = order // 2, [], None
+            if order % 2 == 0:
+                parts.append(pa.RecordBatch.from_struct_array(run["_node"]))
+                continue
+            if parts:
+                nodes, parts = pa.Table.from_batches(parts), []
+                walker = Walker(nodes, n_numeric, pc.min(nodes["node_path"]), [f.name for f in end_type])
+            model_id, *features = run["_features"].flatten()
+            ends = walker.ends(model_id, features).cast(end_type) if walker else pa.nulls(len(run), end_type)
+            yield pa.record_batch({"_row": run["_row"], "_end": ends})

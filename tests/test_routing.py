@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabclass.campaign import ROLES
+from tabclass.operators.encoding import Encoder
 from tabclass.queries import diagnosis
 from tabclass.queries.inputs import complete_contacts, saved_trees
 from tabclass.schema import MissingColumnError, Roles
@@ -46,6 +47,27 @@ def test_routing_equals_a_plain_walk(spark, request, router, folder):
     )
 
 
+@pytest.mark.parametrize("traffic_share", [0.0, 1.0])
+def test_large_fitted_trees_are_routed_by_branch(spark, sample_dir, monkeypatch, traffic_share):
+    training = complete_contacts(spark, sample_dir).selectExpr("*", "row_id % 2 AS model_id")
+    nodes = Trees.fit_each(training, Encoder.fit(training, ROLES)).nodes.where("node_path != 'TLLR'")
+    rows = read_table(spark, sample_dir, "contacts").repartition(5)
+    rows = rows.selectExpr("*", "explode(array(0, 1, 1, 7, NULL)) AS model_id", "map(1, age) AS `a.b`")
+    expected = Trees(nodes, ROLES).route(rows)
+
+    monkeypatch.setattr("tabclass.trees.model.INLINE_NODES", 0)
+    monkeypatch.setattr("tabclass.trees.model.BROADCAST_TREE_BYTES", Trees(nodes, ROLES).n_bytes - 1)
+    monkeypatch.setattr("tabclass.trees.routing.BRANCH_ROWS", 100)
+    monkeypatch.setattr("tabclass.trees.routing._TRAFFIC_SHARE", traffic_share)
+    routed = Trees(nodes, ROLES).route(rows)
+    assert "MapInArrow" in physical_plan(routed) and "SortMergeJoin" not in physical_plan(routed)
+    assert routed.dtypes == expected.dtypes
+    assert_rows(*(result.selectExpr("* EXCEPT (`a.b`)", "`a.b`[1]") for result in (routed, expected)))
+    narrow = Trees(nodes, ROLES).route(rows, "row_id", "y AS actual")
+    assert narrow.columns == ["row_id", "actual", "node_path", "node_class", "yes_share"]
+    assert_rows(narrow, expected.select("row_id", "y", *narrow.columns[2:]))
+
+
 def test_rows_of_an_unknown_or_rootless_tree_get_nulls(spark, small_dir, router):
     rows = complete_contacts(spark, small_dir).limit(1)
     routed = saved_trees(spark, small_dir).route(rows.selectExpr("*", "explode(array(1, 4, 99)) AS model_id"))
