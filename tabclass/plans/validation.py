@@ -104,7 +104,7 @@ def learning_curve(
     first_model = " ".join(f"WHEN {within} THEN {no}L" for no, within in enumerate(shares))
     last_model = literal(len(sizes) - 1)
 
-    training = _for_models(split.train, f"sequence(CASE {first_model} END, {last_model})")
+    training = _shared_by(split.train, f"sequence(CASE {first_model} END, {last_model})")
     trees = Trees.fit_each(training, encoder, settings.limits)
     scores = _scores(trees, _for_models(split.test, f"sequence(0L, {last_model})"))
     return _describe_models(scores, zip(percents, sizes), ["train_percent", "n_train"])
