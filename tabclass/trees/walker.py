@@ -11,6 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The rows that went down one more level, and whether each went right.
+_Step = tuple[np.ndarray, np.ndarray]
+
 
 def _children(nodes: pa.Table) -> Iterator[np.ndarray]:
     """The row numbers of the nodes' left children, then those of the right ones; -1 where rows stop."""
@@ -22,18 +25,35 @@ def _children(nodes: pa.Table) -> Iterator[np.ndarray]:
         yield pc.if_else(pc.is_valid(nodes["feature_no"]), child, None).fill_null(-1).to_numpy()
 
 
+def _narrowest(n_codes: int) -> np.dtype:
+    """The smallest signed type for the numbers from -2 to ``n_codes``."""
+    return np.min_scalar_type(-2 - n_codes)
+
+
+def _coded(column: pa.ChunkedArray) -> pa.DictionaryArray:
+    coded = column.combine_chunks().dictionary_encode()
+    return coded.cast(pa.dictionary(pa.from_numpy_dtype(_narrowest(len(coded.dictionary))), column.type))
+
+
 class Walker:
-    """Nodes as arrays, below those with the path ``root``. All rows of a batch take each step together."""
+    """Nodes as arrays, below those with the path ``root``. All rows of a batch take each step together.
+
+    Every Python worker holds a copy, so a node takes about 20 bytes, however deep it lies. Paths are not
+    kept, but spelt from the steps that a row took.
+    """
 
     def __init__(self, nodes: pa.Table, n_numeric: int, root: str, end_columns: Sequence[str]):
         self._n_numeric = n_numeric
-        self._ends = nodes.select(end_columns).to_struct_array().combine_chunks()
+        self._root, self._path_type = root.encode(), nodes["node_path"].type
+        self._end_columns = end_columns
+        self._ends = {name: _coded(nodes[name]) for name in end_columns if name != "node_path"}
         self._roots = pc.indices_nonzero(pc.equal(nodes["node_path"], root)).cast(pa.int64())
         self._model_ids = nodes["model_id"].take(self._roots)
         self._categories = pc.unique(nodes["category"]).drop_null()
         # Nodes without a category get another code than unknown values, so the two never match.
-        self._category = self._code(nodes["category"], -2)
-        self._feature_no = nodes["feature_no"].fill_null(0).to_numpy()
+        self._category = self._code(nodes["category"], -2).astype(_narrowest(len(self._categories)))
+        feature_no = nodes["feature_no"].fill_null(0).to_numpy()
+        self._feature_no = feature_no.astype(_narrowest(int(feature_no.max(initial=0))))
         self._threshold = nodes["threshold"].to_numpy()
         self._left, self._right = _children(nodes)
 
@@ -51,28 +71,50 @@ class Walker:
         values = np.array(numbers + codes, dtype=np.float64)
         at = self._start(model_id)
 
-        moving = np.flatnonzero(at >= 0)
+        moving, steps = np.flatnonzero(at >= 0), []
         while len(moving):
-            node = at[moving]
-            feature_no = self._feature_no[node]
-            value = values[feature_no, moving]
-            tested = np.where(feature_no < self._n_numeric, value, value == self._category[node])
-            child = np.where(tested > self._threshold[node], self._right[node], self._left[node])
-            moving = moving[child >= 0]
-            at[moving] = child[child >= 0]
-        return self._ends.take(pa.array(at, mask=at < 0))
+            node = at.take(moving)
+            feature_no = self._feature_no.take(node).astype(np.int64)
+            value = values.take(feature_no * len(at) + moving)
+            tested = np.where(feature_no < self._n_numeric, value, value == self._category.take(node))
+            goes_right = tested > self._threshold.take(node)
+            child = np.where(goes_right, self._right.take(node), self._left.take(node))
+            goes_on = child >= 0
+            moving = moving[goes_on]
+            at[moving] = child[goes_on]
+            steps.append((moving, goes_right[goes_on]))
+        return self._describe(at, steps)
 
     def along(self, model_id: pa.Array, paths: pa.Array) -> pa.Array:
         """The last of these nodes on each path from a tree's root; null if there is no such tree."""
-        at, depth = self._start(model_id), 1
-        moving = np.flatnonzero(at >= 0)
+        at = self._start(model_id)
+        moving, steps = np.flatnonzero(at >= 0), []
         while len(moving):
-            side = pc.utf8_slice_codeunits(paths.take(moving), depth, depth + 1)
+            side = pc.utf8_slice_codeunits(paths.take(moving), len(steps) + 1, len(steps) + 2)
             went = pc.index_in(side, pa.array(["L", "R"], side.type)).fill_null(2).to_numpy()
             child = np.choose(went, [self._left[at[moving]], self._right[at[moving]], -1])
-            moving, depth = moving[child >= 0], depth + 1
-            at[moving] = child[child >= 0]
-        return self._ends.take(pa.array(at, mask=at < 0))
+            goes_on = child >= 0
+            moving = moving[goes_on]
+            at[moving] = child[goes_on]
+            steps.append((moving, went[goes_on] == 1))
+        return self._describe(at, steps)
+
+    def _describe(self, at: np.ndarray, steps: Sequence[_Step]) -> pa.StructArray:
+        ends = pa.array(at, mask=at < 0)
+        columns = [
+            self._ends[name].take(ends).dictionary_decode() if name in self._ends else self._paths(at, steps)
+            for name in self._end_columns
+        ]
+        return pa.StructArray.from_arrays(columns, self._end_columns, mask=ends.is_null())
+
+    def _paths(self, at: np.ndarray, steps: Sequence[_Step]) -> pa.Array:
+        letters = np.zeros((len(self._root) + len(steps), len(at)), np.uint8)
+        letters[: len(self._root)] = np.frombuffer(self._root, np.uint8)[:, None]
+        for letter, (rows, went_right) in zip(letters[len(self._root) :], steps):
+            letter[rows] = np.frombuffer(b"LR", np.uint8).take(went_right)
+        # Fixed-width text ends at its first zero byte.
+        padded = np.ascontiguousarray(letters.T).view(f"S{len(letters)}").ravel()
+        return pa.array(padded, mask=at < 0).cast(self._path_type)
 
     def _start(self, model_id: pa.Array) -> np.ndarray:
         return self._roots.take(pc.index_in(model_id, self._model_ids)).fill_null(-1).to_numpy().copy()
@@ -99,7 +141,8 @@ def walk_branches(
                 continue
             if parts:
                 nodes, parts = pa.Table.from_batches(parts), []
-                walker = Walker(nodes, n_numeric, pc.min(nodes["node_path"]), [f.name for f in end_type])
+                top = pc.min(nodes["node_path"]).as_py()
+                walker = Walker(nodes, n_numeric, top, [field.name for field in end_type])
             model_id, *features = run["_features"].flatten()
             ends = walker.ends(model_id, features).cast(end_type) if walker else pa.nulls(len(run), end_type)
             yield pa.record_batch({"_row": run["_row"], "_end": ends})
