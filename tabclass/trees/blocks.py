@@ -2,6 +2,11 @@
 
 A row is a record of small integers: the place of each feature's value among that feature's sorted
 values, then the class. A block is the bytes of some records, with the ``node`` that they have reached.
+
+Those values are known only once all rows have been seen. The one pass over single rows therefore makes
+chunks, whose records refer to the chunk's own ``values``. A chunk lists the ``trees`` that its rows train,
+and ``members`` has the numbers of each tree's rows in turn.
+
 The module is sent to the executors by value, so it imports nothing from the package.
 """
 
@@ -18,10 +23,17 @@ import pyarrow.compute as pc
 BLOCK_SCHEMA = "node LONG, n LONG, records BINARY"
 COUNT_SCHEMA = "node LONG, feature_no INT, value DOUBLE, label LONG, n LONG"
 ROW_SCHEMA = "node LONG, label LONG, features ARRAY<DOUBLE>"
+CHUNK_SCHEMA = (
+    "n LONG, trees ARRAY<STRUCT<model_id: LONG, n: LONG>>, members BINARY,"
+    " values ARRAY<ARRAY<DOUBLE>>, records BINARY"
+)
+EXAMPLE_SCHEMA = "model_id LONG, label LONG, features ARRAY<DOUBLE>"
 
 BLOCK_BYTES = 64 << 10
 # A task works on this many blocks at a time.
 _BLOCKS_AT_ONCE = 128
+# A chunk is made from about this much of single rows, and gives them back in batches of no more.
+_CHUNK_BYTES = 8 << 20
 
 
 class Test(NamedTuple):
@@ -32,45 +44,121 @@ class Test(NamedTuple):
     left: int
 
 
+class _Chunk(NamedTuple):
+    model_ids: pa.Array
+    sizes: np.ndarray
+    members: np.ndarray
+    values: list[np.ndarray]
+    records: np.ndarray
+
+
+def to_chunks(batches: Iterable[pa.RecordBatch], n_classes: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``model_ids``, ``label`` and ``features``, as ``CHUNK_SCHEMA``."""
+    waiting, n_bytes = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _CHUNK_BYTES:
+            yield _make_chunk(pa.Table.from_batches(waiting), n_classes)
+            waiting, n_bytes = [], 0
+    if waiting:
+        yield _make_chunk(pa.Table.from_batches(waiting), n_classes)
+
+
+def from_chunks(batches: Iterable[pa.RecordBatch], n_classes: int) -> Iterator[pa.RecordBatch]:
+    """Each row of some chunks once for every tree that it trains, as ``EXAMPLE_SCHEMA``."""
+    for chunk in _read_chunks(batches, n_classes):
+        trees = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes)
+        size = max(1, _CHUNK_BYTES // (8 * (len(chunk.values) + 3)))
+        for at in range(0, len(trees), size):
+            columns = _unpacked(chunk.records.take(chunk.members[at : at + size]), chunk.values)
+            yield pa.record_batch({"model_id": chunk.model_ids.take(trees[at : at + size]), **columns})
+
+
+def _make_chunk(rows: pa.Table, n_classes: int) -> pa.RecordBatch:
+    features = pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
+    # Adding zero turns a negative zero into the plain one.
+    coded = [pa.array(column + 0.0).dictionary_encode() for column in features.T]
+    values = [column.dictionary.to_numpy() for column in coded]
+    records = np.empty(len(rows), _record_type(values, n_classes))
+    records["label"] = rows["label"].to_numpy()
+    for no, column in enumerate(coded):
+        records[f"f{no}"] = column.indices.to_numpy()
+
+    model_ids = rows["model_ids"].combine_chunks()
+    trees = model_ids.flatten().dictionary_encode(null_encoding="encode")
+    tree = trees.indices.to_numpy()
+    members = model_ids.value_parent_indices().to_numpy().take(np.argsort(tree, kind="stable"))
+    sizes = pa.StructArray.from_arrays([trees.dictionary, np.bincount(tree)], ["model_id", "n"])
+    return pa.record_batch(
+        {
+            "n": [len(members)],
+            "trees": pa.ListArray.from_arrays([0, len(sizes)], sizes),
+            "members": [members.astype(np.min_scalar_type(len(rows))).tobytes()],
+            "values": pa.array([values], pa.list_(pa.list_(pa.float64()))),
+            "records": [records.tobytes()],
+        }
+    )
+
+
+def _read_chunks(batches: Iterable[pa.RecordBatch], n_classes: int) -> Iterator[_Chunk]:
+    for batch in batches:
+        for at in range(len(batch)):
+            model_ids, sizes = batch["trees"][at].values.flatten()
+            values = [own.values.to_numpy() for own in batch["values"][at]]
+            records = np.frombuffer(batch["records"][at].as_buffer(), _record_type(values, n_classes))
+            members = np.frombuffer(batch["members"][at].as_buffer(), np.min_scalar_type(len(records)))
+            yield _Chunk(model_ids, sizes.to_numpy(), members, values, records)
+
+
+def _record_type(values: Sequence[np.ndarray], n_classes: int) -> np.dtype:
+    fields = [(f"f{no}", np.min_scalar_type(len(own))) for no, own in enumerate(values)]
+    return np.dtype([*fields, ("label", np.min_scalar_type(n_classes))])
+
+
+def _unpacked(records: np.ndarray, values: Sequence[np.ndarray]) -> dict[str, pa.Array]:
+    features = np.empty((len(records), len(values)))
+    for no, own in enumerate(values):
+        features[:, no] = own.take(records[f"f{no}"])
+    starts = np.arange(len(records) + 1, dtype=np.int32) * len(values)
+    label = pa.array(records["label"].astype(np.int64))
+    return {"label": label, "features": pa.ListArray.from_arrays(starts, features.ravel())}
+
+
 class Layout:
     """Each feature's sorted ``values``, and the narrowest record that can hold a row."""
 
     def __init__(self, values: Sequence[np.ndarray], n_numeric: int, n_classes: int):
         self.values, self._n_numeric, self._n_classes = values, n_numeric, n_classes
-        fields = [(f"f{no}", np.min_scalar_type(len(own))) for no, own in enumerate(values)]
-        self._record = np.dtype([*fields, ("label", np.min_scalar_type(n_classes))])
+        self._record = _record_type(values, n_classes)
 
     def rank(self, feature_no: int, value: float) -> int:
         return int(np.searchsorted(self.values[feature_no], value))
 
     def pack(
-        self, batches: Iterable[pa.RecordBatch], unused: Sequence[Sequence[int]]
+        self, batches: Iterable[pa.RecordBatch], trees: Sequence[int], unused: Mapping[int, Sequence[int]]
     ) -> Iterator[pa.RecordBatch]:
-        """Blocks of rows given as a column per feature, ``label``, and ``roots`` with a bit per tree.
+        """Blocks of the rows of chunks, for some ``trees``. A tree's place among those is its root's number.
 
-        For each root, ``unused`` lists the features that are made the same in all of its rows.
+        ``unused`` lists the features that are made the same in all rows of a tree.
         """
-        # Adding zero turns a negative zero into the plain one.
-        known = [pa.array(values + 0.0) for values in self.values]
-        for batch in batches:
-            records, roots = np.empty(len(batch), self._record), batch["roots"].to_numpy()
-            records["label"] = batch["label"].to_numpy()
-            for no, values in enumerate(known):
-                records[f"f{no}"] = pc.index_in(pc.add(batch[no], 0.0), values).to_numpy()
-            for root, blanked in enumerate(unused):
-                own = records.compress(roots >> root & 1)
-                for no in blanked:
-                    own[f"f{no}"] = 0
-                yield self._blocks(own, [(root, np.arange(len(own)))])
+        for chunk in _read_chunks(batches, self._n_classes):
+            records = np.empty(len(chunk.records), self._record)
+            records["label"] = chunk.records["label"]
+            for no, (known, own) in enumerate(zip(self.values, chunk.values)):
+                records[f"f{no}"] = np.searchsorted(known, own).take(chunk.records[f"f{no}"])
+            ends = np.cumsum(chunk.sizes)
+            for root, at in enumerate(pc.index_in(pa.array(trees, pa.int64()), chunk.model_ids).to_pylist()):
+                if at is not None:
+                    own = records.take(chunk.members[ends[at] - chunk.sizes[at] : ends[at]])
+                    for no in unused.get(trees[root], ()):
+                        own[f"f{no}"] = 0
+                    yield self._blocks(own, [(root, np.arange(len(own)))])
 
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of blocks, as ``ROW_SCHEMA``."""
         for node, records in self._gather(batches, 1):
-            features = np.column_stack([values[records[f"f{no}"]] for no, values in enumerate(self.values)])
-            starts = np.arange(0, features.size + 1, len(self.values), dtype=np.int32)
-            listed = pa.ListArray.from_arrays(starts, features.ravel())
-            label = records["label"].astype(np.int64)
-            yield pa.record_batch({"node": np.full(len(label), node), "label": label, "features": listed})
+            yield pa.record_batch({"node": np.full(len(records), node), **_unpacked(records, self.values)})
 
     def columns(self, batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
         """The ranks of each feature, then the classes, of all rows of some blocks."""

@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.sql_text import literal, numbered_items
+from tabclass.functions.sql_text import literal
 from tabclass.storage.folders import Folder
 from tabclass.trees import blocks, splits, subtree
 from tabclass.trees.paths import ROOT
@@ -46,7 +46,11 @@ _RESTING_SCHEMA = pa.schema(
     {"node": pa.int64(), "model_id": pa.int64(), "node_path": pa.string(), "task": pa.int32()}
 )
 # Spark reads thousands of cells at a time, but never past a row group. Small ones bound a task's memory.
-_ROW_GROUP_BYTES = 8 << 20
+_PACKED_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 class _Family(NamedTuple):
@@ -103,23 +107,23 @@ class Crown:
         return f"CASE WHEN false THEN 0L {' '.join(trees)} END"
 
     def grow(
-        self, examples: DataFrame, unused: Mapping[int, Sequence[int]], n_classes: int, folder: Folder
+        self, chunks: DataFrame, unused: Mapping[int, Sequence[int]], n_classes: int, folder: Folder
     ) -> None:
         """Split level by level, until no node is open or a bound is reached. ``folder`` takes the blocks.
 
-        An example trains all of its ``model_ids``. ``unused`` has the features that a tree may not test.
+        ``chunks`` hold the examples. ``unused`` has the features that a tree may not test.
         """
         max_counts = FETCHED_NUMBERS // max(1, n_classes)
         if not self.open or max_counts < n_classes:
             return
-        rows = examples.selectExpr("*", f"{self._root_bits} AS roots").where("roots != 0")
-        cells = rows.selectExpr(numbered_items("features", "feature_no", "value"))
+        listed = chunks.selectExpr("posexplode(values) AS (feature_no, own)")
+        cells = listed.selectExpr("feature_no", "explode(own) AS value")
         seen = cells.distinct().limit(max_counts + 1).toArrow().to_pandas()
         if len(seen) > max_counts:
             return
         values = [np.unique(own) for _, own in seen.groupby("feature_no")["value"]]
         self.layout = blocks.Layout(values, self._rules.n_numeric, n_classes)
-        self._pack(rows, [unused.get(tree, []) for tree in self._trees], folder)
+        self._pack(chunks, unused, folder)
         counts = self._count({number: [] for number in self.open}, max_counts + 1)
         while self.open and len(counts) <= max_counts:
             if len(self._nodes) > MAX_NODES or len(self.levels) == MAX_LEVELS:
@@ -158,23 +162,10 @@ class Crown:
             {"model_id": [n.model_id for n in nodes], "node": self.open, "node_path": [n.path for n in nodes]}
         )
 
-    @property
-    def _root_bits(self) -> str:
-        def trains(tree: int | None) -> str:
-            if tree is None:
-                return "exists(model_ids, id -> id IS NULL)"
-            return f"array_contains(model_ids, {literal(tree)})"
-
-        bits = (f"IF({trains(tree)}, shiftleft(1L, {no}), 0L)" for no, tree in enumerate(self._trees))
-        return " | ".join(bits)
-
-    def _pack(self, rows: DataFrame, unused: Sequence[Sequence[int]], folder: Folder) -> None:
-        layout = self.layout
-        features = (f"features[{no}] AS f{no}" for no in range(len(layout.values)))
-        columns = rows.selectExpr(*features, "label", "roots")
-        packed = columns.mapInArrow(lambda batches: layout.pack(batches, unused), blocks.BLOCK_SCHEMA)
-        packed.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path, compression="none")
-        self._blocks = folder.read(packed.schema)
+    def _pack(self, chunks: DataFrame, unused: Mapping[int, Sequence[int]], folder: Folder) -> None:
+        layout, trees = self.layout, self._trees
+        packed = chunks.mapInArrow(lambda batches: layout.pack(batches, trees, unused), blocks.BLOCK_SCHEMA)
+        self._blocks = store_packed(packed, folder)
 
     def _tests_above(self, ends: Iterable[int]) -> dict[int, blocks.Test]:
         """The tests on the way to some nodes."""
@@ -271,6 +262,12 @@ class Crown:
         return sums[sums["n"] > 0]
 
 
+def store_packed(packed: DataFrame, folder: Folder) -> DataFrame:
+    """Store chunks or blocks, and return the stored table."""
+    packed.write.options(**_PACKED_OPTIONS).parquet(folder.path, compression="none")
+    return folder.read(packed.schema)
+
+
 def _tabulate(counts: pd.DataFrame, nodes: Sequence[int]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
     """The counts with nodes and classes numbered from 0, those classes, and the rows as classes by nodes."""
     classes, labels = np.unique(counts["label"], return_inverse=True)

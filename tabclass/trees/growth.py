@@ -32,9 +32,8 @@ from tabclass.operators.encoding import Encoder
 from tabclass.session import parallelism, spread
 from tabclass.storage.folders import Folder
 from tabclass.storage.scratch import RollingTable, checkpoint, scratch_folder, settle
-from tabclass.trees import crown, splits, subtree
+from tabclass.trees import blocks, crown, splits, subtree
 from tabclass.trees.binning import Bins
-from tabclass.trees.blocks import Layout
 from tabclass.trees.examples import encode_examples, name_tests
 from tabclass.trees.paths import ROOT
 
@@ -102,15 +101,14 @@ def grow(
             return checkpoint(_name_nodes(growth.run(), encoder))
 
 
-def _copies(examples: DataFrame, unused: Mapping[int, Sequence[int]], n_features: int) -> DataFrame:
-    """Each example once for every ``model_id``. Unused features become constant, so are never tested."""
+def _blanked(copies: DataFrame, unused: Mapping[int, Sequence[int]], n_features: int) -> DataFrame:
+    """Examples with one ``model_id`` each. Unused features become constant, so are never tested."""
 
     def feature(no: int) -> str:
         trees = ", ".join(literal(tree) for tree, numbers in unused.items() if no in numbers)
         return f"IF(model_id IN ({trees}), 0D, features[{no}])" if trees else f"features[{no}]"
 
     features = array_of(map(feature, range(n_features)), "DOUBLE") if unused else "features"
-    copies = examples.selectExpr("*", "explode(model_ids) AS model_id")
     return copies.selectExpr("model_id", "label", f"{features} AS features")
 
 
@@ -130,17 +128,16 @@ class _Growth:
         self.stored_rows, self.stored_counts = RollingTable(scratch), RollingTable(scratch)
         self.bins = Bins(n_features)
         if limits.max_bins:
-            self.bins = Bins.fit(_copies(examples, unused, n_features), roles, limits.max_bins)
-        size = Observation()
-        # Parquet writes and reads plain columns faster than an array.
-        columns = {f"f{no}": F.expr(f"features[{no}]") for no in range(n_features)}
-        flat = self.bins.snap(examples).withColumns(columns).drop("features")
-        stored = (scratch / "examples").write(flat.observe(size, F.expr("sum(array_size(model_ids)) AS n")))
-        self.shared = stored.selectExpr("model_ids", "label", f"{array_of(columns, 'DOUBLE')} AS features")
-        self.examples = _copies(self.shared, unused, n_features)
+            copies = examples.selectExpr("*", "explode(model_ids) AS model_id")
+            self.bins = Bins.fit(_blanked(copies, unused, n_features), roles, limits.max_bins)
+        self.n_classes = n_classes = encoder.n_classes
+        size, snapped = Observation(), self.bins.snap(examples)
+        chunks = snapped.mapInArrow(lambda own: blocks.to_chunks(own, n_classes), blocks.CHUNK_SCHEMA)
+        self.chunks = crown.store_packed(chunks.observe(size, F.expr("sum(n) AS n")), scratch / "examples")
+        copies = self.chunks.mapInArrow(lambda own: blocks.from_chunks(own, n_classes), blocks.EXAMPLE_SCHEMA)
+        self.examples = _blanked(copies, unused, n_features)
         self.n_rows = size.get["n"] or 0
-        self.n_classes = encoder.n_classes
-        self.layout: Layout | None = None
+        self.layout: blocks.Layout | None = None
         self.rules = subtree.Rules(
             n_numeric=len(roles.numeric),
             positive=encoder.class_index(roles.positive),
@@ -155,17 +152,17 @@ class _Growth:
         self.n_tasks = max(1, min(self.n_rows // self.root_rows, _TASKS_PER_CORE * self.cores))
 
     def run(self) -> DataFrame:
-        large = f"count > {self.root_rows}"
-        root_sizes = dict(self.examples.groupBy("model_id").count().where(large).take(crown.MAX_TREES + 1))
+        sizes = self.chunks.selectExpr("inline(trees)").groupBy("model_id").agg(F.expr("sum(n) AS n"))
+        large = sizes.where(f"n > {self.root_rows}")
+        root_sizes = dict(large.take(crown.MAX_TREES + 1))
         if len(root_sizes) > crown.MAX_TREES:
-            roots = self.examples.groupBy("model_id").count().where(large)
-            roots = checkpoint(roots.selectExpr("model_id", "model_id AS node"))
+            roots = checkpoint(large.selectExpr("model_id", "model_id AS node"))
             rows = joins.lookup(self.examples, roots, ["model_id"]).selectExpr("*", "int(NULL) AS task")
             rows, roots = (table.withColumn("node_path", F.lit(ROOT)) for table in (rows, roots))
             return self.bins.pin_thresholds(self.split_open_nodes(rows, roots, roots.count(), 0))
 
         top = crown.Crown(root_sizes, self.rules, self.task_rows)
-        top.grow(self.shared, self.unused, self.n_classes, self.scratch / "blocks")
+        top.grow(self.chunks, self.unused, self.n_classes, self.scratch / "blocks")
         self.layout = top.layout
         has_small_trees = not root_sizes or sum(root_sizes.values()) < self.n_rows
         return self.bins.pin_thresholds(reduce(DataFrame.unionByName, self.complete(top, has_small_trees)))

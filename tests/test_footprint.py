@@ -1,11 +1,17 @@
 """What tasks hold and pass on while they fit and apply large trees."""
 
 import pickle
+from unittest import mock
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 
+from tabclass.schema import Roles
+from tabclass.trees import blocks
+from tabclass.trees.classifier import Classifier
 from tabclass.trees.routing import END_COLUMNS
 from tabclass.trees.walker import Walker
+from tests.helpers import assert_rows
 
 
 def test_a_worker_holds_a_few_bytes_per_node_however_deep_it_lies():
@@ -21,3 +27,33 @@ def test_a_worker_holds_a_few_bytes_per_node_however_deep_it_lies():
     expected = [dict(node_path=path, node_class="no", yes_share=0.25) for path in paths]
     assert ends.to_pylist() == [*expected, None, None]
     assert len(pickle.dumps(vars(walker))) < 25 * len(nodes)
+
+
+def test_a_fit_stores_no_single_rows_and_partitions_may_hold_different_values(spark):
+    roles = Roles("y", ("a", "b"), ())
+    rule = "IF(a >= 45000 OR b = 0, 'yes', 'no') AS y"
+    rows = spark.range(0, 500_000, numPartitions=2).selectExpr("id DIV 10 AS a", "id % 100 AS b", rule)
+    write, n_stored = DataFrameWriter.parquet, []
+
+    def measured_write(self, path, **options):
+        write(self, path, **options)
+        n_stored.append(spark.read.parquet(path).count())
+
+    with mock.patch.object(DataFrameWriter, "parquet", measured_write):
+        nodes = Classifier.fit(rows, roles).tree.nodes
+    tests = [("T", "a", 44_999.5, 500_000), ("TL", "b", 0.5, 450_000)]
+    leaves = [("TLL", None, None, 4_500), ("TLR", None, None, 445_500), ("TR", None, None, 50_000)]
+    assert_rows(nodes.select("node_path", "feature", "threshold", "n"), tests + leaves)
+    assert max(n_stored) < 500
+
+
+def test_chunks_give_back_every_row_for_each_of_its_trees(monkeypatch):
+    monkeypatch.setattr(blocks, "_CHUNK_BYTES", 20_000)
+    choices = [[1, 2], [None], [], [2, None, -3]]
+    rows = [dict(model_ids=choices[no % 4], label=no % 3, features=[no / 7, no % 2]) for no in range(1_100)]
+    chunks = list(blocks.to_chunks(pa.Table.from_pylist(rows).to_batches(100), 3))
+    assert len(chunks) > 1
+    assert_rows(
+        [row.values() for batch in blocks.from_chunks(chunks, 3) for row in batch.to_pylist()],
+        [(tree, row["label"], row["features"]) for row in rows for tree in row["model_ids"]],
+    )
