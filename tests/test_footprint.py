@@ -1,16 +1,21 @@
 """What tasks hold and pass on while they fit and apply large trees."""
 
 import pickle
+import random
+import re
 from unittest import mock
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrameWriter
 
+from tabclass.queries import training
 from tabclass.schema import Roles
 from tabclass.trees import blocks
 from tabclass.trees.classifier import Classifier
 from tabclass.trees.routing import END_COLUMNS
 from tabclass.trees.walker import Walker
+from tests import small_campaign
 from tests.helpers import assert_rows
 
 
@@ -57,3 +62,24 @@ def test_chunks_give_back_every_row_for_each_of_its_trees(monkeypatch):
         [row.values() for batch in blocks.from_chunks(chunks, 3) for row in batch.to_pylist()],
         [(tree, row["label"], row["features"]) for row in rows for tree in row["model_ids"]],
     )
+
+
+@pytest.fixture(scope="module")
+def calls_dir(tmp_path_factory):
+    """Calls made up for the test. Their classes are random, so their tree is large."""
+    draw = random.Random(0).choice
+    calls = [
+        small_campaign.call(row_id=no, age=draw(range(18, 90)), duration=draw(range(900)), y=draw("ab"))
+        for no in range(300)
+    ]
+    return small_campaign.write(tmp_path_factory.mktemp("calls"), small_campaign.TABLES | {"contacts": calls})
+
+
+@pytest.mark.parametrize("query", [training.train_and_score])
+def test_a_job_broadcasts_its_tree_without_the_paths(spark, calls_dir, monkeypatch, query):
+    expected = query(spark, calls_dir).collect()
+    monkeypatch.setattr("tabclass.trees.model.INLINE_NODES", 0)
+    with mock.patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        assert_rows(query(spark, calls_dir), expected)
+    [sent] = broadcast.call_args_list
+    assert not re.search(b"T[LR]{4}", pickle.dumps(sent.args))
