@@ -133,7 +133,7 @@ def retrain_and_promote(
     roles = saved.roles
     fit = fit_on_split(table, roles, settings)
     by_saved = saved.route(fit.split.test).withColumnRenamed("node_class", "_saved_class")
-    scores = fit.model.tree.route(by_saved).selectExpr(
+    scores = fit.model.tree.route(by_saved, "_saved_class", quote(roles.label)).selectExpr(
         "count(*) AS n_test",
         f"count_if(_saved_class = {as_text(roles.label)}) AS saved_right",
         f"count_if(node_class = {as_text(roles.label)}) AS new_right",

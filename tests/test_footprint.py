@@ -13,7 +13,7 @@ from tabclass.queries import training
 from tabclass.schema import Roles
 from tabclass.trees import blocks
 from tabclass.trees.classifier import Classifier
-from tabclass.trees.routing import END_COLUMNS
+from tabclass.trees.routing import END_COLUMNS, BranchRouter
 from tabclass.trees.walker import Walker
 from tests import small_campaign
 from tests.helpers import assert_rows
@@ -83,3 +83,20 @@ def test_a_job_broadcasts_its_tree_without_the_paths(spark, calls_dir, monkeypat
         assert_rows(query(spark, calls_dir), expected)
     [sent] = broadcast.call_args_list
     assert not re.search(b"T[LR]{4}", pickle.dumps(sent.args))
+
+
+def carried_to_branches(spark, data_dir, query):
+    """The columns that rows take along when the fitted tree is too large to broadcast."""
+    expected, route = query(spark, data_dir).collect(), BranchRouter.route
+    with (
+        mock.patch.multiple("tabclass.trees.model", INLINE_NODES=100, BROADCAST_TREE_BYTES=5_000),
+        mock.patch.object(BranchRouter, "route", autospec=True, side_effect=route) as routed,
+    ):
+        assert_rows(query(spark, data_dir), expected)
+    [call] = routed.call_args_list
+    _, rows, keep = call.args
+    return rows.selectExpr(*keep).columns
+
+
+def test_comparing_two_trees_carries_only_the_classes(spark, calls_dir):
+    assert carried_to_branches(spark, calls_dir, training.retrain_and_promote) == ["_saved_class", "y"]
