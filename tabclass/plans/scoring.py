@@ -29,7 +29,8 @@ def score_records(
     # Only the quarantine needs the features, so most rows are narrow when copies are dropped.
     features = f"IF(status = 'scored', NULL, struct({', '.join(quoted(model.roles.features))})) AS _features"
     verdict = [key, "status", "predicted", "yes_share", "n_unseen"]
-    scored = model.score(records, unseen).selectExpr(*quoted(verdict), "offending", features).distinct()
+    needed = records.selectExpr(quoted(dict.fromkeys([key, *model.roles.features])))
+    scored = model.score(needed, unseen).selectExpr(*quoted(verdict), "offending", features).distinct()
     refused = [key, *model.roles.features, "status", "offending"]
     with Versions(records.sparkSession, output).publish(unseen=unseen) as version:
         version.write_divided(

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tabclass.campaign import ROLES
 from tabclass.queries import training
 from tabclass.schema import Roles
 from tabclass.trees import blocks
@@ -100,3 +101,8 @@ def carried_to_branches(spark, data_dir, query):
 
 def test_comparing_two_trees_carries_only_the_classes(spark, calls_dir):
     assert carried_to_branches(spark, calls_dir, training.retrain_and_promote) == ["_saved_class", "y"]
+
+
+def test_scoring_records_carries_only_their_key_and_features(spark, calls_dir):
+    carried = carried_to_branches(spark, calls_dir, training.reload_and_score)
+    assert carried == ["request_id", *ROLES.features, "model_id"]
