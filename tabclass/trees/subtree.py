@@ -177,13 +177,15 @@ class _Tally:
         if n_classes * n_nodes * width > len(rank):
             rows, node, label = level.searched_rows
             return _count_cells(node, label, rank.take(rows), self._values, level.totals.shape)
+        # All features keep their tables at once, so each gets the smallest signed type for its counts.
+        narrow = np.min_scalar_type(-1 - int(level.totals.max()))
         if above is None:
             rows, node, label = level.searched_rows
-            table = self._count(label * n_nodes + node, rank.take(rows), n_classes, n_nodes)
+            table = self._count(label * n_nodes + node, rank.take(rows), n_classes, n_nodes).astype(narrow)
         else:
             rows, places = level.smaller_rows
             counted = self._count(places, rank.take(rows), n_classes, len(level.parents))
-            table = np.empty((n_classes, n_nodes, width), np.int64)
+            table = np.empty((n_classes, n_nodes, width), narrow)
             table[:, level.smaller] = counted
             table[:, level.smaller ^ 1] = above[:, level.parents] - counted
         self._table = table

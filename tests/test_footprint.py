@@ -5,6 +5,7 @@ import random
 import re
 from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from tabclass.campaign import ROLES
 from tabclass.queries import training
 from tabclass.schema import Roles
-from tabclass.trees import blocks
+from tabclass.trees import blocks, subtree
 from tabclass.trees.classifier import Classifier
 from tabclass.trees.routing import END_COLUMNS, BranchRouter
 from tabclass.trees.walker import Walker
@@ -106,3 +107,11 @@ def test_comparing_two_trees_carries_only_the_classes(spark, calls_dir):
 def test_scoring_records_carries_only_their_key_and_features(spark, calls_dir):
     carried = carried_to_branches(spark, calls_dir, training.reload_and_score)
     assert carried == ["request_id", *ROLES.features, "model_id"]
+
+
+@pytest.mark.parametrize(("n", "n_bytes"), [(127, 1), (128, 2), (32_767, 2), (32_768, 4)])
+def test_kept_counts_are_no_wider_than_they_need_be(n, n_bytes):
+    zeros = np.zeros(n, np.int64)
+    tally = subtree._Tally(np.array([0.0, 1.0]))
+    cells = tally.cells(subtree._Level(zeros, zeros, np.array([[n]]), np.array([True]), None), zeros)
+    assert (cells.counts.tolist(), tally._table.itemsize) == ([[n]], n_bytes)
