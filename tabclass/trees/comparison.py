@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.sql_text import array_of, as_text, literal, quoted
+from tabclass.functions.sql_text import array_of, as_text, literal, quote, quoted
 from tabclass.operators.encoding import per_category
 from tabclass.operators.joins import lookup
 from tabclass.storage.scratch import checkpoint
@@ -85,11 +85,9 @@ def accuracy_by_depth(tree: Trees, held_out: DataFrame, depths: Sequence[int]) -
         .groupBy("max_depth")
         .agg(F.expr("count(*) AS n_leaves"), F.expr("sum(n_majority) AS train_right"))
     )
-    reached = (
-        end_counts(tree.route(held_out), tree.roles.label)
-        .selectExpr("*", limits)
-        .withColumn("node_path", F.expr("left(node_path, max_depth + 1)"))
-    )
+    # A lookup in a large tree reads its rows twice, so they are routed and counted beforehand.
+    ends = checkpoint(end_counts(tree.route(held_out, "model_id", quote(tree.roles.label)), tree.roles.label))
+    reached = ends.selectExpr("*", limits).withColumn("node_path", F.expr("left(node_path, max_depth + 1)"))
     classes = tree.nodes.select("node_path", "node_class")
     on_held_out = (
         lookup(reached, classes, ["node_path"], n_bytes=tree.n_bytes)

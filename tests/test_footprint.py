@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tabclass.campaign import ROLES
-from tabclass.queries import training
+from tabclass.queries import training, validation
 from tabclass.schema import Roles
 from tabclass.trees import blocks, subtree
 from tabclass.trees.classifier import Classifier
@@ -115,3 +115,7 @@ def test_kept_counts_are_no_wider_than_they_need_be(n, n_bytes):
     tally = subtree._Tally(np.array([0.0, 1.0]))
     cells = tally.cells(subtree._Level(zeros, zeros, np.array([[n]]), np.array([True]), None), zeros)
     assert (cells.counts.tolist(), tally._table.itemsize) == ([[n]], n_bytes)
+
+
+def test_a_depth_sweep_carries_only_the_class(spark, calls_dir):
+    assert carried_to_branches(spark, calls_dir, validation.depth_sweep) == ["model_id", "y"]
