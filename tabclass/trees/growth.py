@@ -18,6 +18,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -315,9 +316,14 @@ class _Growth:
         def from_rows(group: pa.Table) -> pa.Table:
             return subtree.grow_subtree(group, rules)
 
-        def from_blocks(group: pa.Table) -> pa.Table:
-            *ranks, label = layout.columns(group.to_batches())
-            return subtree.grow_from_ranks(subtree.start_of(group), label, ranks, layout.values, rules)
+        def from_blocks(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = next(group)
+            start, (*ranks, label) = subtree.start_of(first), layout.columns(chain([first], group))
+            levels = subtree.grow_from_ranks(start, label, ranks, layout.values, rules)
+            # Only the rows that are still being split stay in memory, and no finished level does.
+            del first, ranks, label
+            for level in levels:
+                yield from level.to_batches()
 
         is_packed = "records" in rows.columns
         content = ("node", "records") if is_packed else ("label", "features")

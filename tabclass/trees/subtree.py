@@ -63,10 +63,11 @@ class _Splits(NamedTuple):
 def grow_subtree(rows: pa.Table, rules: Rules) -> pa.Table:
     """All nodes from the one that ``rows`` have reached downwards."""
     values, ranks = _rank_features(rows["features"])
-    return grow_from_ranks(start_of(rows), rows["label"].to_numpy(), ranks, values, rules)
+    levels = grow_from_ranks(start_of(rows), rows["label"].to_numpy(), ranks, values, rules)
+    return pa.concat_tables(levels).combine_chunks()
 
 
-def start_of(group: pa.Table) -> tuple[int, str]:
+def start_of(group: pa.Table | pa.RecordBatch) -> tuple[int, str]:
     """The ``model_id`` and ``node_path`` that a group shares."""
     return group["model_id"][0].as_py(), group["node_path"][0].as_py()
 
@@ -77,8 +78,8 @@ def grow_from_ranks(
     ranks: Sequence[np.ndarray],
     values: Sequence[np.ndarray],
     rules: Rules,
-) -> pa.Table:
-    """Grow a subtree a level at a time. For each feature, ``ranks`` has the rows' places in ``values``."""
+) -> Iterator[pa.Table]:
+    """Yield a subtree a level at a time. For each feature, ``ranks`` has the rows' places in ``values``."""
     classes = np.unique(labels)
     label = np.searchsorted(classes, labels).astype(np.min_scalar_type(len(classes)))
     model_id, paths = start[0], [start[1]]
@@ -86,7 +87,6 @@ def grow_from_ranks(
     tallies = [_Tally(own) for own in values]
     parents = None
 
-    levels = []
     while paths:
         totals = np.bincount(node * len(classes) + label, minlength=len(classes) * len(paths))
         totals = np.ascontiguousarray(totals.reshape(len(paths), len(classes)).T)
@@ -94,7 +94,7 @@ def grow_from_ranks(
         level = _Level(node, label, totals, may_split, parents)
         columns = zip(tallies, ranks) if may_split.any() else ()
         splits = best_splits((tally.cells(level, rank) for tally, rank in columns), totals, rules)
-        levels.append(describe([model_id] * len(paths), paths, classes, totals, splits, rules.positive))
+        yield describe([model_id] * len(paths), paths, classes, totals, splits, rules.positive)
 
         split_of_node = np.full(len(paths), -1)
         split_of_node[splits.node] = np.arange(len(splits.node))
@@ -102,7 +102,6 @@ def grow_from_ranks(
         split, label, *ranks = _keep(split >= 0, split, label, *ranks)
         node, parents = 2 * split + _goes_right(split, ranks, splits, rules), splits.node
         paths = [paths[parent] + side for parent in parents.tolist() for side in "LR"]
-    return pa.concat_tables(levels).combine_chunks()
 
 
 def _rank_features(features: pa.ChunkedArray) -> tuple[list[np.ndarray], list[np.ndarray]]:

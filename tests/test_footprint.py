@@ -119,3 +119,11 @@ def test_kept_counts_are_no_wider_than_they_need_be(n, n_bytes):
 
 def test_a_depth_sweep_carries_only_the_class(spark, calls_dir):
     assert carried_to_branches(spark, calls_dir, validation.depth_sweep) == ["model_id", "y"]
+
+
+def test_a_subtree_is_handed_over_level_by_level():
+    ranks, rules = np.arange(60), subtree.Rules(1, 0, None, 1e-12)
+    with mock.patch.object(subtree, "describe", wraps=subtree.describe) as describe:
+        levels = subtree.grow_from_ranks((0, "T"), ranks % 2, [ranks], [ranks * 1.0], rules)
+        assert (next(levels)["node_path"].to_pylist(), describe.call_count) == (["T"], 1)
+        assert [len(level) for level in levels] == [2] * 59
