@@ -77,7 +77,9 @@ def calls_dir(tmp_path_factory):
     return small_campaign.write(tmp_path_factory.mktemp("calls"), small_campaign.TABLES | {"contacts": calls})
 
 
-@pytest.mark.parametrize("query", [training.train_and_score, training.train_and_evaluate])
+@pytest.mark.parametrize(
+    "query", [training.train_and_score, training.train_and_evaluate, training.predict_holdout]
+)
 def test_a_job_broadcasts_its_tree_without_the_paths(spark, calls_dir, monkeypatch, query):
     expected = query(spark, calls_dir).collect()
     monkeypatch.setattr("tabclass.trees.model.INLINE_NODES", 0)
