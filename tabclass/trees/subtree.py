@@ -6,8 +6,9 @@ sent to the executors by value, so it imports nothing from the package.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ NODE_SCHEMA = pa.schema(
     ]
 )
 
+# A level is cut in two as soon as each part gets this many rows.
+_PART_ROWS = 100_000
+
 
 class Rules(NamedTuple):
     """The settings of a fit. The first ``n_numeric`` features are numbers, the rest categories."""
@@ -79,29 +83,54 @@ def grow_from_ranks(
     values: Sequence[np.ndarray],
     rules: Rules,
 ) -> Iterator[pa.Table]:
-    """Yield a subtree a level at a time. For each feature, ``ranks`` has the rows' places in ``values``."""
+    """Yield a subtree a level at a time. For each feature, ``ranks`` has the rows' places in ``values``.
+
+    The counts of a wide level take many times the memory of its rows. Such a level is cut in two, and each
+    part is grown to its end in turn. A split depends only on its node's rows, so the nodes are the same.
+    """
     classes = np.unique(labels)
     label = np.searchsorted(classes, labels).astype(np.min_scalar_type(len(classes)))
-    model_id, paths = start[0], [start[1]]
-    node = np.zeros(len(label), dtype=np.int64)
-    tallies = [_Tally(own) for own in values]
-    parents = None
-
-    while paths:
-        totals = np.bincount(node * len(classes) + label, minlength=len(classes) * len(paths))
-        totals = np.ascontiguousarray(totals.reshape(len(paths), len(classes)).T)
-        may_split = (np.count_nonzero(totals, axis=0) > 1) & (len(paths[0]) - 1 != rules.max_depth)
-        level = _Level(node, label, totals, may_split, parents)
-        columns = zip(tallies, ranks) if may_split.any() else ()
-        splits = best_splits((tally.cells(level, rank) for tally, rank in columns), totals, rules)
-        yield describe([model_id] * len(paths), paths, classes, totals, splits, rules.positive)
-
-        split_of_node = np.full(len(paths), -1)
-        split_of_node[splits.node] = np.arange(len(splits.node))
-        split = split_of_node.take(node)
-        split, label, *ranks = _keep(split >= 0, split, label, *ranks)
-        node, parents = 2 * split + _goes_right(split, ranks, splits, rules), splits.node
-        paths = [paths[parent] + side for parent in parents.tolist() for side in "LR"]
+    model_id, path = start
+    waiting = [([path], np.zeros(len(label), dtype=np.int64), label, *ranks)]
+
+    while waiting:
+        paths, node, label, *ranks = waiting.pop()
+        tallies, parents = [_Tally(own) for own in values], None
+        while paths:
+            totals = np.bincount(node * len(classes) + label, minlength=len(classes) * len(paths))
+            totals = np.ascontiguousarray(totals.reshape(len(paths), len(classes)).T)
+            if parts := _halves(totals.sum(axis=0)):
+                waiting += [_part(is_member, paths, node, label, *ranks) for is_member in parts]
+                break
+            may_split = (np.count_nonzero(totals, axis=0) > 1) & (len(paths[0]) - 1 != rules.max_depth)
+            level = _Level(node, label, totals, may_split, parents)
+            columns = zip(tallies, ranks) if may_split.any() else ()
+            splits = best_splits((tally.cells(level, rank) for tally, rank in columns), totals, rules)
+            yield describe([model_id] * len(paths), paths, classes, totals, splits, rules.positive)
+
+            split_of_node = np.full(len(paths), -1)
+            split_of_node[splits.node] = np.arange(len(splits.node))
+            split = split_of_node.take(node)
+            split, label, *ranks = _keep(split >= 0, split, label, *ranks)
+            node, parents = 2 * split + _goes_right(split, ranks, splits, rules), splits.node
+            paths = [paths[parent] + side for parent in parents.tolist() for side in "LR"]
+
+
+def _halves(sizes: np.ndarray) -> list[np.ndarray]:
+    """Masks of the larger and the smaller nodes, as even in rows as can be; none if either has too few."""
+    order = np.argsort(sizes, kind="stable")
+    n_rows = sizes[order].cumsum()
+    lesser = np.minimum(n_rows, n_rows[-1] - n_rows)
+    if lesser.max() < _PART_ROWS:
+        return []
+    is_small = np.bincount(order[: lesser.argmax() + 1], minlength=len(sizes)) > 0
+    return [~is_small, is_small]
+
+
+def _part(is_member: np.ndarray, paths: Sequence[str], node: np.ndarray, *columns: np.ndarray) -> tuple:
+    """The paths of some nodes, their rows' places among those, and the ``columns`` of these rows."""
+    node, *columns = _keep(is_member.take(node), node, *columns)
+    return list(compress(paths, is_member)), (is_member.cumsum() - 1).take(node), *columns
 
 
 def _rank_features(features: pa.ChunkedArray) -> tuple[list[np.ndarray], list[np.ndarray]]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import threading
+import tracemalloc
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -49,6 +50,16 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python objects and NumPy arrays made by an action take at once."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @contextmanager
 def stopped_before_commit(folder_name: str, after: int = 0) -> Iterator[None]:
     """Expect the block to die when it has written a version of a folder but not yet committed it."""

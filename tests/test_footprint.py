@@ -18,7 +18,7 @@ from tabclass.trees.classifier import Classifier
 from tabclass.trees.routing import END_COLUMNS, BranchRouter
 from tabclass.trees.walker import Walker
 from tests import small_campaign
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, peak_bytes
 
 
 def test_a_worker_holds_a_few_bytes_per_node_however_deep_it_lies():
@@ -129,3 +129,26 @@ def test_a_subtree_is_handed_over_level_by_level():
         levels = subtree.grow_from_ranks((0, "T"), ranks % 2, [ranks], [ranks * 1.0], rules)
         assert (next(levels)["node_path"].to_pylist(), describe.call_count) == (["T"], 1)
         assert [len(level) for level in levels] == [2] * 59
+
+
+def noisy_levels(n_rows, max_depth):
+    """The levels of a bushy tree, fitted on random numbers whose class loosely follows their sum."""
+    draws = np.random.default_rng(0)
+    ranks = draws.integers(5_000, size=(4, n_rows), dtype=np.uint16)
+    labels = (ranks.sum(axis=0) > draws.normal(10_000, 8_000, n_rows)).astype(np.uint8)
+    rules = subtree.Rules(4, 1, max_depth, 1e-12)
+    return subtree.grow_from_ranks((0, "T"), labels, ranks, [np.arange(5_000.0)] * 4, rules)
+
+
+def test_the_wide_levels_of_a_subtree_are_not_counted_at_once():
+    levels = noisy_levels(600_000, max_depth=11)
+    assert peak_bytes(lambda: list(levels)) < 90 * 600_000
+
+
+@pytest.mark.parametrize("part_rows", [1, 100])
+def test_growing_a_subtree_in_parts_gives_the_same_nodes(monkeypatch, part_rows):
+    whole = list(noisy_levels(1_000, max_depth=None))
+    monkeypatch.setattr(subtree, "_PART_ROWS", part_rows)
+    parts = list(noisy_levels(1_000, max_depth=None))
+    assert len(parts) > len(whole)
+    assert pa.concat_tables(parts).sort_by("node_path") == pa.concat_tables(whole).sort_by("node_path")
