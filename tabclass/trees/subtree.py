@@ -253,25 +253,35 @@ def best_splits(features: Iterable[FeatureCounts], totals: np.ndarray, rules: Ru
 
 def _count_cells(node, label, rank, values, shape: tuple[int, int]) -> FeatureCounts:
     (n_classes, n_nodes), width = shape, len(values)
-    cell_of_row = node * width + rank
+    # This is the only array of a number per row, and it is changed in place.
+    keys = node * width
+    keys += rank
     if n_nodes * width <= len(node):
         n_cells = n_nodes * width
-        counts = np.bincount(label * n_cells + cell_of_row, minlength=n_classes * n_cells)
-        counts = counts.reshape(n_classes, n_cells)
+        keys *= n_classes
+        keys += label
+        counts = np.bincount(keys, minlength=n_cells * n_classes).reshape(n_cells, n_classes).T
         cells = np.flatnonzero(counts.any(axis=0))
         counts = counts.take(cells, axis=1)
     else:
         bits = n_classes.bit_length()
-        keys = np.sort(cell_of_row << bits | label)
-        sorted_cells, sorted_labels = keys >> bits, keys & ((1 << bits) - 1)
-        starts_cell = np.diff(sorted_cells, prepend=-1) != 0
-        cells = sorted_cells[starts_cell]
-        places = sorted_labels * len(cells) + np.cumsum(starts_cell) - 1
-        counts = np.bincount(places, minlength=n_classes * len(cells)).reshape(n_classes, -1)
+        keys <<= bits
+        keys |= label
+        keys.sort()
+        keys, sizes = _runs(keys)
+        cells, n_labels = _runs(keys >> bits)
+        counts = np.zeros((n_classes, len(cells)), np.int64)
+        counts[keys & ((1 << bits) - 1), np.repeat(np.arange(len(cells)), n_labels)] = sizes
     at = cells // width
     return FeatureCounts(at, cells - at * width, counts, values)
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted ``keys``, and how often each occurs."""
+    lasts = np.flatnonzero(np.append(keys[:-1] != keys[1:], True))
+    return keys.take(lasts), np.diff(lasts, prepend=-1)
+
+
 def gini_gains(at, counts, totals, is_numeric: bool) -> tuple[np.ndarray, np.ndarray]:
     """Gini gain and rows sent left if each cell is set apart or, for a number, all cells up to it."""
     whole = totals.take(at, axis=1)

@@ -152,3 +152,16 @@ def test_growing_a_subtree_in_parts_gives_the_same_nodes(monkeypatch, part_rows)
     parts = list(noisy_levels(1_000, max_depth=None))
     assert len(parts) > len(whole)
     assert pa.concat_tables(parts).sort_by("node_path") == pa.concat_tables(whole).sort_by("node_path")
+
+
+def test_counting_a_feature_with_many_values_takes_one_number_per_row():
+    rows = np.arange(300_000)
+    node, label, rank, values = rows % 2 * 999, rows % 3, rows % 5, np.arange(5_000.0)
+
+    def count():
+        return subtree._count_cells(node, label, rank, values, (3, 1_000))
+
+    cells = count()
+    assert list(zip(cells.node, cells.rank)) == [(at, value) for at in (0, 999) for value in range(5)]
+    assert cells.counts.tolist() == [[10_000] * 10] * 3
+    assert peak_bytes(count) < 12 * len(rows)
