@@ -162,7 +162,8 @@ class Layout:
 
     def columns(self, batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
         """The ranks of each feature, then the classes, of all rows of some blocks."""
-        parts = [records for _, records in self._gather(batches, _BLOCKS_AT_ONCE)]
+        cells = (cell for batch in batches for cell in batch["records"])
+        parts = [np.frombuffer(cell.as_buffer(), self._record) for cell in cells]
         return [np.concatenate([part[name] for part in parts]) for name in self._record.names]
 
     def move(self, batches: Iterable[pa.RecordBatch], tests: Mapping[int, Test]) -> Iterator[pa.RecordBatch]:

@@ -326,7 +326,7 @@ class _Growth:
                 yield from level.to_batches()
 
         is_packed = "records" in rows.columns
-        content = ("node", "records") if is_packed else ("label", "features")
+        content = ("records",) if is_packed else ("label", "features")
         task = f"coalesce(task, pmod(hash(model_id, node_path), {self.n_tasks})) AS task"
         return (
             rows.selectExpr(task, "model_id", "node_path", *content)

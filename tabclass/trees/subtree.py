@@ -106,13 +106,12 @@ def grow_from_ranks(
             level = _Level(node, label, totals, may_split, parents)
             columns = zip(tallies, ranks) if may_split.any() else ()
             splits = best_splits((tally.cells(level, rank) for tally, rank in columns), totals, rules)
+            # A level keeps several numbers for each row, which need not stay while the rows are copied.
+            del level, columns
             yield describe([model_id] * len(paths), paths, classes, totals, splits, rules.positive)
 
-            split_of_node = np.full(len(paths), -1)
-            split_of_node[splits.node] = np.arange(len(splits.node))
-            split = split_of_node.take(node)
-            split, label, *ranks = _keep(split >= 0, split, label, *ranks)
-            node, parents = 2 * split + _goes_right(split, ranks, splits, rules), splits.node
+            node, label, *ranks = _descend(node, label, ranks, len(paths), splits, rules)
+            parents = splits.node
             paths = [paths[parent] + side for parent in parents.tolist() for side in "LR"]
 
 
@@ -150,6 +149,15 @@ def _keep(mask: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
     return [array.take(kept) for array in arrays]
 
 
+def _descend(node, label, ranks, n_nodes: int, splits: _Splits, rules: Rules) -> list[np.ndarray]:
+    """The child, class and ranks of each row whose node is split."""
+    split_of_node = np.full(n_nodes, -1)
+    split_of_node[splits.node] = np.arange(len(splits.node))
+    split = split_of_node.take(node)
+    split, label, *ranks = _keep(split >= 0, split, label, *ranks)
+    return [2 * split + _goes_right(split, ranks, splits, rules), label, *ranks]
+
+
 def _goes_right(split: np.ndarray, ranks: Sequence[np.ndarray], splits: _Splits, rules: Rules) -> np.ndarray:
     tested = splits.feature_no.astype(np.min_scalar_type(len(ranks))).take(split)
     goes_right = np.zeros(len(split), dtype=bool)

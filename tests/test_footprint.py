@@ -165,3 +165,12 @@ def test_counting_a_feature_with_many_values_takes_one_number_per_row():
     assert list(zip(cells.node, cells.rank)) == [(at, value) for at in (0, 999) for value in range(5)]
     assert cells.counts.tolist() == [[10_000] * 10] * 3
     assert peak_bytes(count) < 12 * len(rows)
+
+
+def test_the_blocks_of_a_subtree_are_copied_only_once():
+    layout = blocks.Layout([np.arange(200.0)] * 3, n_numeric=3, n_classes=2)
+    cells = [bytes([no, no + 1, no + 2, no % 2]) * 10_000 for no in range(50)]
+    batch = pa.record_batch({"node": [0] * len(cells), "records": cells})
+    batches = [batch[:20], batch[20:]]
+    assert np.column_stack(layout.columns(batches)).tobytes() == b"".join(cells)
+    assert peak_bytes(lambda: layout.columns(batches)) < 1.2 * batch.nbytes
