@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators import joins
 from tabclass.session import parallelism
-from tabclass.storage.scratch import checkpoint
+from tabclass.storage.scratch import checkpoint_with_sums
 
 _EDGE_BYTES = 32
 _EDGES_PER_TASK = 2_000_000
@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.toDF("a", "b").selectExpr("a", "b", "true AS moved")
     while True:
-        stored = checkpoint(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour", "moved"))
-        n_edges, n_moved = stored.selectExpr("count_if(node != neighbour)", "count_if(moved)").first()
+        ordered = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour", "moved")
+        stored, (n_edges, n_moved) = checkpoint_with_sums(ordered, "int(node != neighbour)", "int(moved)")
         n_tasks = max(parallelism(edges.sparkSession), n_edges // _EDGES_PER_TASK)
         stored = stored.where("node != neighbour").coalesce(n_tasks)
         hooks = stored.groupBy("node").agg(F.min("neighbour").alias("root"))

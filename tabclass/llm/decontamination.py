@@ -70,9 +70,9 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _judge(docs: DataFrame | PositionalIndex, benchmark: DataFrame, rule: Rule) -> DataFrame:
     windows = benchmark_windows(benchmark, rule.window_words)
     # A window that many items share, such as an instruction, is searched for once.
-    distinct = windows.groupBy("words").count()
-    phrases = checkpoint(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
-    owners = joins.lookup(windows, phrases, ["words"], demand=phrases).select("phrase_id", "item")
+    distinct = windows.groupBy("words").count().withColumn("phrase_id", F.monotonically_increasing_id())
+    phrases, phrase_bytes = joins.checkpoint_with_size(distinct)
+    owners = joins.lookup(windows, phrases, ["words"], n_bytes=phrase_bytes, demand=phrases)
 
     with scratch_folder(benchmark.sparkSession) as scratch:
         index = docs
@@ -80,9 +80,10 @@ def _judge(docs: DataFrame | PositionalIndex, benchmark: DataFrame, rule: Rule)
             terms = phrases.selectExpr("explode(words) AS term").distinct()
             index = PositionalIndex.build(docs, scratch.path, terms)
         found = checkpoint(index.search(phrases, rule.slop))
-        quoting = checkpoint(_items(found, owners).join(_hit_words(found), "doc", "left"))
+        quotes = _items(found, owners).join(_hit_words(found), "doc", "left")
+        quoting, n_bytes = joins.checkpoint_with_size(quotes)
         return checkpoint(
-            joins.lookup(index.lengths(), quoting, ["doc"], is_unique=True).selectExpr(
+            joins.lookup(index.lengths(), quoting, ["doc"], n_bytes=n_bytes, is_unique=True).selectExpr(
                 "doc",
                 "n_words",
                 "coalesce(n_hit, 0) AS n_hit",
@@ -103,8 +104,9 @@ def _hit_words(found: DataFrame) -> DataFrame:
 
 def _items(found: DataFrame, owners: DataFrame) -> DataFrame:
     """``doc, items, near_items``."""
+    owners, n_bytes = joins.checkpoint_with_size(owners.select("phrase_id", "item"))
     return (
-        joins.lookup(found, owners, ["phrase_id"], "inner")
+        joins.lookup(found, owners, ["phrase_id"], "inner", n_bytes)
         .groupBy("doc", "item")
         .agg(F.expr("min(distance) = 0 AS is_exact"))
         .groupBy("doc")

@@ -93,8 +93,9 @@ def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
         return 1.0
     # Softened targets (Platt, 1999) keep a few perfectly divided examples from claiming certainty.
     targets = np.where(labels == 1, (n_ones + 1) / (n_ones + 2), 1 / (n_zeros + 2))
-    scaled = logits / _TEMPERATURES[:, None]
-    return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
+    tried = (logits / temperature for temperature in _TEMPERATURES)
+    losses = [(np.logaddexp(0, scaled) - targets * scaled).sum() for scaled in tried]
+    return float(_TEMPERATURES[np.argmin(losses)])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from tabclass.llm.bin_completion import complete_bins
 from tabclass.llm.tokens import Vocabulary
 from tabclass.operators import joins
 from tabclass.session import parallelism, shuffle_partitions
-from tabclass.storage.scratch import checkpoint
+from tabclass.storage.scratch import checkpoint_with_sums
 
 _MEASURED = pa.schema(
     {
@@ -73,27 +73,29 @@ def measure_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Da
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int, search_steps: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of ``measure_pieces``."""
     spark = pieces.sparkSession
-    stored = checkpoint(pieces.selectExpr("*", "xxhash64(*) AS lot", "monotonically_increasing_id() AS row"))
+    numbered = pieces.selectExpr("*", "xxhash64(*) AS lot", "monotonically_increasing_id() AS row")
+    stored, [n_loose] = checkpoint_with_sums(numbered, "1")
     # Exact copies would all be dealt to one shard, so they alone draw their lots by row.
-    repeated = stored.groupBy("lot").count().where("count > 1")
-    loose = joins.lookup(stored, repeated, ["lot"], demand=repeated).selectExpr(
+    repeated, n_bytes = joins.checkpoint_with_size(stored.groupBy("lot").count().where("count > 1"))
+    loose = joins.lookup(stored, repeated, ["lot"], n_bytes=n_bytes, demand=repeated).selectExpr(
         *pieces.columns, "IF(count IS NULL, lot, xxhash64(lot, row)) AS sequence_id", "0L AS offset"
     )
     schema = loose.selectExpr("*", "true AS is_full").schema.toNullable()
 
-    finished, n_loose, first_shard = [], stored.count(), 0
+    finished, first_shard = [], 0
     while True:
         n_shards = max(1, -(-n_loose // shard_pieces))
         n_tasks = min(n_shards, max(2 * parallelism(spark), shuffle_partitions(spark)))
         shard = f"{first_shard} + pmod(xxhash64(sequence_id), {n_shards}) AS shard"
-        packed = checkpoint(
+        n_before = n_loose
+        packed, [n_loose] = checkpoint_with_sums(
             loose.selectExpr("*", shard)
             .repartition(n_tasks, "shard")
             .groupBy("shard")
-            .applyInArrow(lambda rows: _pack_shard(rows, capacity, search_steps), schema)
+            .applyInArrow(lambda rows: _pack_shard(rows, capacity, search_steps), schema),
+            "int(NOT is_full)",
         )
         loose = packed.where("NOT is_full").drop("is_full")
-        n_before, n_loose = n_loose, loose.count()
         # Each pass must have shrunk the work, so all passes together cost a few times the first.
         if n_shards == 1 or not 0 < n_loose <= 0.75 * n_before:
             return reduce(DataFrame.union, finished, packed).drop("is_full")

@@ -52,8 +52,8 @@ class PositionalIndex:
         closed = f"array_append({words('text')}, {_END})"
         postings = corpus.keyed_texts(docs).selectExpr("doc", numbered_items(closed, "position", "term"))
         if terms is not None:
-            wanted = terms.union(docs.sparkSession.sql(f"SELECT {_END}"))
-            postings = joins.lookup(postings, wanted, ["term"], "inner")
+            wanted, n_bytes = joins.checkpoint_with_size(terms.union(docs.sparkSession.sql(f"SELECT {_END}")))
+            postings = joins.lookup(postings, wanted, ["term"], "inner", n_bytes)
         return cls(Folder(docs.sparkSession, path).write(postings.select("term", "doc", "position")))
 
     @classmethod
@@ -71,8 +71,7 @@ class PositionalIndex:
         no more than ``slop`` positions from its own. ``distance`` is the largest such displacement,
         so 0 marks an exact phrase. Of equally rare words the first counts as the rarest.
         """
-        slots = checkpoint(self._rank_by_rarity(phrases))
-        n_bytes = joins.size_in_bytes(slots)
+        slots, n_bytes = joins.checkpoint_with_size(self._rank_by_rarity(phrases))
         rarest = slots.where("rarity = 1").drop("rarity")
         candidates = joins.lookup(self.postings, rarest, ["term"], "inner", n_bytes).selectExpr(
             "phrase_id", "doc", "position - offset AS start", "n_words", "0 AS distance"
@@ -83,15 +82,15 @@ class PositionalIndex:
 
         others = slots.where("rarity >= least(3, n_words)")
         others = others.selectExpr("*", "greatest(1, n_words - 2) AS n_wanted")
-        nearby = verdicts.attach(self.postings, checkpoint(likely.select("doc").distinct()), "inner")
+        suspects, suspect_bytes = joins.checkpoint_with_size(likely.select("doc").distinct())
+        nearby = verdicts.attach(self.postings, suspects, "inner", suspect_bytes)
         return _intersect(likely, others, nearby, slop, n_bytes)
 
     def _rank_by_rarity(self, phrases: DataFrame) -> DataFrame:
         """``phrase_id, n_words, offset, term`` for each word, with its ``rarity`` in the phrase from 1."""
-        slots = checkpoint(
+        slots, n_bytes = joins.checkpoint_with_size(
             phrases.selectExpr("phrase_id", "size(words) AS n_words", "posexplode(words) AS (offset, term)")
         )
-        n_bytes = joins.size_in_bytes(slots)
         terms = slots.select("term").distinct()
         counts = joins.lookup(self.postings.select("term"), terms, ["term"], "inner", n_bytes)
         rarity = "row_number() OVER (PARTITION BY phrase_id ORDER BY count NULLS FIRST, offset) AS rarity"

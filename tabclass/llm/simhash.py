@@ -26,7 +26,7 @@ from tabclass.llm.components import connected_components
 from tabclass.llm.spans import bind
 from tabclass.operators import joins
 from tabclass.session import parallelism
-from tabclass.storage.scratch import checkpoint
+from tabclass.storage.scratch import checkpoint, checkpoint_with_sums
 
 SHINGLE_SEED = 42
 N_PIVOTS = 16
@@ -56,12 +56,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     groups = _groups(docs, shingle_words, max_distance)
     counted = groups.groupBy("doc", F.expr("doc = leader AS leads")).count()
-    surplus = checkpoint(counted.where("NOT leads OR count > 1"))
+    surplus, [n_repeated] = checkpoint_with_sums(counted.where("NOT leads OR count > 1"), "int(leads)")
     kept = verdicts.without(docs, surplus)
-    repeated_leaders = surplus.where("leads")
-    if repeated_leaders.isEmpty():
+    if not n_repeated:
         return kept
-    copies = verdicts.attach(corpus.keyed_rows(docs), repeated_leaders, "inner")
+    copies = verdicts.attach(corpus.keyed_rows(docs), surplus.where("leads"), "inner")
     return kept.union(copies.dropDuplicates(["doc"]).select("given.*"))
 
 
@@ -117,12 +116,11 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     roots = checkpoint(connected_components(spanning_links(distinct, max_distance)))
     linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     # Most documents are alone in their group. Leaving those out keeps the last lookup small.
-    grouped = checkpoint(
+    grouped, n_bytes = joins.checkpoint_with_size(
         distinct.join(linked, "fingerprint", "left")
         .where("root IS NOT NULL OR count > 1")
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    n_bytes = joins.size_in_bytes(grouped)
     leaders = grouped.groupBy("root").agg(F.expr("min(earliest).doc AS leader"))
     led = joins.lookup(grouped, leaders, ["root"], n_bytes=n_bytes).select("fingerprint", "leader")
     return joins.lookup(prints, led, ["fingerprint"], n_bytes=n_bytes, demand=grouped).selectExpr(
@@ -141,13 +139,12 @@ def _deal_into_blocks(table: DataFrame, max_distance: int) -> DataFrame:
     while True:
         children = "explode(transform(masks, mask -> xxhash64(block, mask, fingerprint & mask))) AS block"
         entries = members.selectExpr("fingerprint", "distances", children)
-        crowded = checkpoint(
+        crowded, n_bytes = joins.checkpoint_with_size(
             entries.groupBy("block")
             .agg(F.expr("count(*) AS count"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"))
             .where(f"count > {BLOCK_ROWS} AND bit_count(varying) > {max_distance}")
             .selectExpr("block", "count", f"{_masks('varying', max_distance)} AS masks")
         )
-        n_bytes = joins.size_in_bytes(crowded)
         if not n_bytes:
             return reduce(DataFrame.unionByName, finished, entries)
         marked = joins.lookup(entries, crowded, ["block"], n_bytes=n_bytes, demand=crowded)

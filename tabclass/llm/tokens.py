@@ -58,9 +58,14 @@ class Vocabulary:
     def __init__(self, spark: SparkSession, path: str, end_id: int, special_as_text: bool = False):
         definition = Path(path).read_text(encoding="utf-8")
         self.end_id, self.special_as_text = end_id, special_as_text
-        self.n_ids = max(end_id + 1, tokenizers.Tokenizer.from_str(definition).get_vocab_size())
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
+    @property
+    def n_ids(self) -> int:
+        """How many ids there are. This builds the tokenizer, whose memory a process never gets back."""
+        tokenizer = tokenizers.Tokenizer.from_str(self._shared.value["definition"])
+        return max(self.end_id + 1, tokenizer.get_vocab_size())
+
     def pieces(self, batches: Iterable[pa.RecordBatch], max_length: int) -> Iterator[Piece]:
         """The ids of each ``doc_id, text`` and the end id, cut after every ``max_length`` of them."""
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.

@@ -26,9 +26,13 @@ SCREENED_KEYS = 32 * _MAX_WORDS
 _KEY_BITS = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(doc), {low}) & 63))" for low in (46, 52, 58))
 
 
-def attach(rows: DataFrame, verdicts: DataFrame, how: str = "left") -> DataFrame:
-    """Left or inner join on ``doc`` to stored ``verdicts``, which have at most one row for each."""
-    n_bytes = joins.size_in_bytes(verdicts)
+def attach(rows: DataFrame, verdicts: DataFrame, how: str = "left", n_bytes: int | None = None) -> DataFrame:
+    """Left or inner join on ``doc`` to stored ``verdicts``, which have at most one row for each.
+
+    ``n_bytes`` is their size; without it they are measured first.
+    """
+    if n_bytes is None:
+        n_bytes = joins.size_in_bytes(verdicts)
 
     def joined(some: DataFrame) -> DataFrame:
         return joins.lookup(some, verdicts, ["doc"], how, n_bytes, is_unique=True)
@@ -44,8 +48,9 @@ def attach(rows: DataFrame, verdicts: DataFrame, how: str = "left") -> DataFrame
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not in the ``doc`` column of ``unwanted``."""
-    marks = checkpoint(unwanted.selectExpr("doc", "true AS is_unwanted").distinct())
-    return attach(corpus.keyed_rows(docs), marks).where("is_unwanted IS NULL").select("given.*")
+    marks, n_bytes = joins.checkpoint_with_size(unwanted.selectExpr("doc", "true AS is_unwanted").distinct())
+    marked = attach(corpus.keyed_rows(docs), marks, n_bytes=n_bytes)
+    return marked.where("is_unwanted IS NULL").select("given.*")
 
 
 def screen(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:

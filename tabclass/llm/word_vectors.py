@@ -26,6 +26,8 @@ from tabclass.llm.words import mix, portions, scan
 _SIGNS = (1, -1, 1, -1)
 # A long document is pooled this many words at a time.
 _POOL_WORDS = 4096
+# Scaling makes several copies in double precision, so it takes this many buckets at a time.
+_SCALED_BUCKETS = 512
 
 
 @dataclass(frozen=True)
@@ -92,15 +94,23 @@ def learn_word_vectors(
         .agg(F.expr(f"array({', '.join(f'float(sum(sums[{no}]))' for no in range(n_dimensions))}) AS sums"))
         .toArrow()
     )
-    contexts = np.zeros((n_buckets, n_dimensions))
-    fetched = totals["sums"].combine_chunks().flatten().to_numpy()
-    contexts[totals["bucket"].to_numpy()] = fetched.reshape(-1, n_dimensions)
+    matrix = np.zeros((n_buckets, n_dimensions), np.float32)
+    for batch in totals.to_batches():
+        matrix[batch["bucket"].to_numpy()] = batch["sums"].flatten().to_numpy().reshape(-1, n_dimensions)
+    for first in range(0, n_buckets, _SCALED_BUCKETS):
+        some = matrix[first : first + _SCALED_BUCKETS]
+        some[:] = _scaled(some.astype(np.float64), first)
+    return WordVectors(matrix)
 
+
+def _scaled(contexts: np.ndarray, first_bucket: int) -> np.ndarray:
+    """The vectors of consecutive buckets, from their summed contexts."""
     # Common words have nearly the same contexts. A vector of its own keeps each bucket distinct.
-    own, buckets = np.zeros_like(contexts), np.arange(n_buckets)
-    for sign, dimensions in zip(_SIGNS, _index_dimensions(mix(buckets.astype(np.uint64)), n_dimensions)):
-        own[buckets, dimensions] = sign
-    return WordVectors(_unit(_unit(contexts) + _unit(own)).astype(np.float32))
+    own, rows = np.zeros_like(contexts), np.arange(len(contexts))
+    hashes = mix((first_bucket + rows).astype(np.uint64))
+    for sign, dimensions in zip(_SIGNS, _index_dimensions(hashes, contexts.shape[1])):
+        own[rows, dimensions] = sign
+    return _unit(_unit(contexts) + _unit(own))
 
 
 def _add_contexts(sums: np.ndarray, texts: list[str], window: int) -> None:

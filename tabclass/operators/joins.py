@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tabclass.functions.sql_text import any_of, quote
 from tabclass.session import shuffle_partitions
-from tabclass.storage.scratch import checkpoint
+from tabclass.storage.scratch import checkpoint, checkpoint_with_sums
 
 # A table is broadcast only if it is known to hold no more than this.
 BROADCAST_BYTES = 64 << 20
@@ -53,6 +53,12 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({row_bytes(table.schema)})").first()[0] or 0
 
 
+def checkpoint_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """The stored table and its ``size_in_bytes``, which is measured while it is stored."""
+    stored, [n_bytes] = checkpoint_with_sums(table, row_bytes(table.schema))
+    return stored, n_bytes
+
+
 def row_bytes(schema: StructType) -> str:
     """An expression for the memory that one row takes, text and arrays included."""
     return " + ".join(["16L", *(_value_bytes(quote(f.name), f.dataType) for f in schema)])

@@ -7,7 +7,8 @@ import threading
 import uuid
 from contextlib import AbstractContextManager, ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tabclass.session import is_local
 from tabclass.storage.folders import Folder
@@ -46,6 +47,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_sums(rows: DataFrame, *terms: str) -> tuple[DataFrame, list[int]]:
+    """Like ``checkpoint``, and adds up integer expressions over the rows without a further job."""
+    seen = Observation()
+    sums = (F.expr(f"sum({term}) AS sum_{no}") for no, term in enumerate(terms))
+    stored = checkpoint(rows.observe(seen, *sums))
+    return stored, [total or 0 for total in seen.get.values()]
+
+
 def settle(rows: DataFrame, max_rows: int) -> DataFrame:
     """Like ``checkpoint``, but skips the files when ``max_rows``, a proven bound, is small."""
     if max_rows > LOCAL_ROWS:

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +110,13 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_rows([piece[:5] for piece in plan], expected_pieces(ODD_ROWS, 512))
     checked_loads(plan, 512)
     assert packing.pack_documents(table(spark, []), vocabulary).collect() == []
+
+
+def test_only_tasks_build_the_tokenizer_for_a_plan(spark):
+    with mock.patch.object(tokenizers, "Tokenizer") as tokenizer:
+        vocabulary = queries.packing_vocabulary(spark)
+        plan = packing.pack_documents(odd_table(spark), vocabulary)
+    assert tokenizer.mock_calls == []
+    assert_rows(plan.drop("sequence_id", "offset"), expected_pieces(ODD_ROWS, 4096))
+    built = tokenizers.Tokenizer.from_file(tokens.tokenizer_file("word_bpe_49k.json"))
+    assert vocabulary.n_ids == built.get_vocab_size()

@@ -10,7 +10,7 @@ from tabclass.llm import queries, word_vectors
 from tabclass.llm.network import Network
 from tabclass.llm.quality import QualityClassifier
 from tabclass.sources.tables import read_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, peak_bytes
 from tests.llm.samples import ODD_ROWS, odd_table, prose, table
 
 
@@ -62,6 +62,11 @@ def test_words_with_the_same_neighbours_get_closer_vectors(spark):
     assert cats @ dogs > cats @ divide + 0.25
 
 
+def test_learning_word_vectors_makes_no_further_copy_of_them(spark, model):
+    docs = table(spark, labelled(range(20)))
+    assert peak_bytes(lambda: word_vectors.learn_word_vectors(docs)) < 2 * model.vectors.matrix.nbytes
+
+
 def test_a_long_text_is_pooled_whole(model, monkeypatch):
     at_once = model.vectors.pool(pa.array([prose(1, 500)]))
     monkeypatch.setattr(word_vectors, "_POOL_WORDS", 7)

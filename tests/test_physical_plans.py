@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.operators.joins import lookup, size_in_bytes
+from tabclass.operators.joins import checkpoint_with_size, lookup, size_in_bytes
 from tabclass.operators.ordering import arrange, running_totals
 from tabclass.queries import diagnosis, evaluation, features, scoring, splitting
 from tabclass.session import side_session
@@ -97,3 +97,11 @@ def test_executors_need_not_have_the_package(tmp_path):
     task_code = cloudpickle.dumps((subtree.grow_subtree, subtree.Rules, walker.Walker))
     load = "import pickle, sys; sys.modules['tabclass'] = None; pickle.loads(sys.stdin.buffer.read())"
     subprocess.run([sys.executable, "-c", load], input=task_code, cwd=tmp_path, check=True)
+
+
+@pytest.mark.parametrize("condition", ["true", "id < 0", "false"])
+def test_a_table_measured_while_it_is_stored_has_the_same_size(spark, condition):
+    words = spark.range(500).where(condition).selectExpr("id % 7 AS key", "string(nullif(id, 3)) AS word")
+    table = words.groupBy("key").agg({"word": "collect_list"}).toDF("key", "words").join(words, "key")
+    stored, n_bytes = checkpoint_with_size(table)
+    assert (stored.count(), n_bytes) == (table.count(), size_in_bytes(table))
